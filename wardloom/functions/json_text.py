@@ -55,6 +55,6 @@ def as_boolean(value: Column) -> Column:
 
 def has_empty_value(value: Column) -> Column:
     """Whether a variant holds a null, an empty string, list or object at any depth."""
-    empty = r'(?:""|null|\[\]|\{\})'
+    empty = r'(?:""(?!:)|null|\[\]|\{\})'
     other_token = rf'(?!{empty})(?:{_STRING_TOKEN}|[^"])'
     return F.to_json(value).rlike(rf"\A(?:{other_token})*+{empty}")

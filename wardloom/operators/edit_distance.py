@@ -60,7 +60,9 @@ def close_texts(
         candidates = _meet(wanted, offered, on, heavy)
 
     if right is None:
-        is_pair = (F.length(text) > F.length("other")) | (F.col(text) > F.col("other"))
+        same_length = F.length(text) == F.length("other")
+        longer = F.length(text) > F.length("other")
+        is_pair = F.when(same_length, F.col(text) > F.col("other")).otherwise(longer)
     else:
         is_pair = F.col(text) != F.col("other")
     distance = F.levenshtein(text, "other", max_distance)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 
 def greatest_per_key(
-    rows: DataFrame, keys: Sequence[str], ranking: Sequence[str], **totals: Column
+    rows: DataFrame, keys: Sequence[str], ranking: Sequence[str], /, **totals: Column
 ) -> DataFrame:
     """Per key, the ``ranking`` columns of the row that is greatest by them, plus ``totals``.
 

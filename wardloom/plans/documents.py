@@ -61,8 +61,9 @@ def as_json(table: DataFrame) -> DataFrame:
 
 
 def with_ids(lines: DataFrame) -> DataFrame:
-    """``(ipp, fhir_json)`` for stored ``fhir_json`` lines."""
-    return lines.select(F.get_json_object("fhir_json", "$.id").alias("ipp"), "fhir_json")
+    """Put ``ipp`` before stored ``fhir_json`` lines. Only pruning an empty key removes an id."""
+    key = F.coalesce(F.get_json_object("fhir_json", "$.id"), F.lit(""))
+    return lines.select(key.alias("ipp"), "*")
 
 
 def pruned(table: DataFrame) -> DataFrame:

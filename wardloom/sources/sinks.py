@@ -4,6 +4,8 @@ What is returned is a lazy read of the files, so later steps start from them ins
 computing the rows again.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -22,15 +24,25 @@ def write_table(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def write_lines(rows: DataFrame, column: str, folder: str, files: int | None = None) -> DataFrame:
-    """Write one text column as lines, in ``files`` files or as many as there are tasks."""
-    _in_files(rows.select(column), files).write.mode("overwrite").text(folder)
-    return read_lines(rows.sparkSession, folder, column)
+def write_lines(
+    rows: DataFrame,
+    column: str,
+    folder: str,
+    files: int | None = None,
+    split_by: Sequence[str] = (),
+) -> DataFrame:
+    """Write one text column as lines, with a subfolder per value of the ``split_by`` columns.
+
+    There are ``files`` files, or by default as many as there are tasks.
+    """
+    lines = rows.select(column, *split_by)
+    _in_files(lines, files).write.mode("overwrite").partitionBy(*split_by).text(folder)
+    return read_lines(rows.sparkSession, folder, lines.schema)
 
 
-def read_lines(spark: SparkSession, folder: str, column: str) -> DataFrame:
+def read_lines(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read what `write_lines` wrote."""
-    return spark.read.text(folder, lineSep="\n").toDF(column)
+    return spark.read.schema(schema).text(folder, lineSep="\n")
 
 
 def write_csv(rows: DataFrame, folder: str, files: int | None = None) -> DataFrame:
