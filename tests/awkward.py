@@ -35,7 +35,8 @@ LINES = [
     *("1 rue des Orme", "1 rue des Armes", "2 bis av du Lac", "2 Bis Avenue du Lac,", "all Brève"),
 ]
 ODD_LINES = [None, "", " ", "12", "12 ter", "3,4,5", ",x", "7 bisou", "2b bd X", '9 pl "A\\",\nb']
-TOWNS = ["Valmont", "VALMONT ", "La Brève-sur-On", "la breve sur on", "Ailleurs", None, "", " ", "?"]
+TOWNS = ["Valmont", "VALMONT ", "La Brève-sur-On", "la breve sur on", "Ailleurs"]
+ODD_TOWNS = [None, "", " ", "?"]
 POST_CODES = ["10000", "10001", " 20000", "1000", "10 000", "NW1", None, "", " "]
 LABELS = ["actuelle", "Domicile ", "ANCIENNE", "ancienne", "autre", None, " "]
 ANSWERS = ["O", "oui ", "true", "1", "Opposé", "N", "non", "FALSE", "0", "opposée", "o\t", "", None]
@@ -91,7 +92,7 @@ class _Maker:
             self.key(),
             self.pick(LINES, ODD_LINES),
             self.pick(POST_CODES),
-            self.pick(TOWNS),
+            self.pick(TOWNS + ODD_TOWNS),
             self.pick(["orvanie", "PAYS-BAS", " ", None]),
             self.pick(LABELS),
             self.day(),
@@ -170,7 +171,8 @@ class _Maker:
             Gender=member(1.5),
         )
         text = json.dumps(resource, ensure_ascii=self.pick([True, False]))
-        broken = [text[:-1], f"{text} x", f"{text},{text}", f"[{text}]", f" {text} ", "", f"{text}]"]
+        broken = [text[:-1], f"{text} x", f"{text},{text}", f"[{text}]", f" {text} ", ""]
+        broken.append(f"{text}]")
         return self.pick(["north", "south"]), self.pick([text], broken, 0.15)
 
 

@@ -1,6 +1,8 @@
 """Build small tables, and compare results regardless of row order."""
 
 from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -69,6 +71,12 @@ def assert_same_rows(actual, expected) -> None:
     assert not surplus and not missing, f"surplus: {surplus}\nmissing: {missing}"
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def apply_to(spark, function, values) -> list:
     """What a column function makes of each of some text values."""
     rows = frame(spark, "position bigint, value string", enumerate(values))

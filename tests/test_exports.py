@@ -2,6 +2,7 @@
 
 import csv
 import json
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -144,8 +145,27 @@ def test_only_a_readable_no_releases_a_record(spark, tmp_path):
     assert_same_rows(withheld.select(["ipp", "status"]), reasons)
 
 
+def test_an_objection_two_merges_away_is_not_overlooked(spark, tmp_path):
+    def chain(name, objected_on):
+        return {
+            "patients": [(name,)],
+            "identifiants_ipp": [
+                (name, "ACTIF"),
+                (f"{name}1", "DEPRECIE", name),
+                (f"{name}2", "DEPRECIE", f"{name}1"),
+            ],
+            "opposition_recherche": [(name, "non", "2010-01-01"), (f"{name}2", "oui", objected_on)],
+        }
+
+    later, earlier = chain("later", "2011-01-01"), chain("earlier", "2009-01-01")
+    folder = write_tables(tmp_path, **{table: later[table] + earlier[table] for table in later})
+    expected = [("later", date(2010, 1, 1), "later2", date(2011, 1, 1))]
+    assert_same_rows(research.overlooked_objections(spark, folder), expected)
+
+
 def test_every_received_line_is_read_or_quarantined_untouched(spark, awkward_dir, tmp_path):
-    read = {row[0] for row in tuples(exchange.read_external_resources(spark, awkward_dir, str(tmp_path)))}
+    received = exchange.read_external_resources(spark, awkward_dir, str(tmp_path))
+    read = {row[0] for row in tuples(received)}
     lines = tuples(sql_table(awkward_dir, "FROM ressources_externes"))
     quarantined = pq.read_table(tmp_path / "external_quarantine").drop_columns("fault")
     assert_same_rows(quarantined, [line for line in lines if line[0] not in read])

@@ -1,6 +1,5 @@
 """Column functions, value by value. All names and addresses are made up."""
 
-import unicodedata
 from datetime import date
 
 import pytest

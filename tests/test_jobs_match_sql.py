@@ -24,7 +24,8 @@ def results(request, spark):
     def run(name, folder):
         return JOBS[name](spark, folder).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [item.callspec.params for item in selected]
     with ThreadPoolExecutor(4) as pool:
         yield {
             (case["name"], case["folder"]): pool.submit(

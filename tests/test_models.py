@@ -12,12 +12,19 @@ from pyspark.ml.classification import LogisticRegressionModel
 from tests import brute_force
 from tests.awkward import awkward_tables
 from tests.helpers import sql_table, tuples, write_tables
-from wardloom.jobs import addresses_sql, audits, consolidation_sql, identities
+from wardloom.jobs import addresses_sql, audits, consolidation_sql, identities, identities_sql
 from wardloom.sources.layouts import EXTRACT_COLUMNS
 
 
-def test_the_matcher_agrees_with_later_verdicts(spark, larger_dir, tmp_path):
-    scored = tuples(identities.learn_duplicate_matcher(spark, larger_dir, str(tmp_path)))
+@pytest.fixture(scope="module")
+def trained(spark, larger_dir, tmp_path_factory):
+    """The output folder of a trained matcher, and its scores."""
+    folder = tmp_path_factory.mktemp("matcher")
+    return folder, tuples(identities.learn_duplicate_matcher(spark, larger_dir, str(folder)))
+
+
+def test_the_matcher_agrees_with_later_verdicts(larger_dir, trained):
+    out_dir, scored = trained
     keys = {row[0] for row in tuples(sql_table(larger_dir, consolidation_sql.CLEAN_PATIENTS))}
     verdicts = {
         number: verdict
@@ -29,10 +36,40 @@ def test_the_matcher_agrees_with_later_verdicts(spark, larger_dir, tmp_path):
     hits = [same == verdicts[number] for number, _, same in scored if verdicts[number] is not None]
     assert sum(hits) >= 0.93 * len(hits)
 
-    report = json.loads((tmp_path / "matcher_report.json").read_text())
+    report = json.loads((out_dir / "matcher_report.json").read_text())
     assert report["accuracy"] == pytest.approx(sum(hits) / len(hits))
     assert min(report["precision"], report["recall"]) > 0.9
-    assert LogisticRegressionModel.load(str(tmp_path / "matcher_model")).numClasses == 2
+    assert LogisticRegressionModel.load(str(out_dir / "matcher_model")).numClasses == 2
+
+
+def test_the_saved_matcher_tells_a_duplicate_from_a_twin(spark, trained, tmp_path):
+    # Made up for the test: one person under two keys, and a twin of the other sex.
+    given = {"a": ("Ana", "F"), "b": ("Ana", "F"), "twin": ("Ino", "M")}
+    folder = write_tables(
+        tmp_path,
+        patients=[
+            (key, "Brunol", None, f'["{name}"]', "1980-01-01", sex)
+            for key, (name, sex) in given.items()
+        ],
+        identifiants_ipp=[(key, "ACTIF") for key in given],
+        adresses=[(key, "1 rue des Ormes", None, "Valmont") for key in given],
+    )
+    rows = tuples(identities.score_unreviewed_duplicates(spark, folder, str(trained[0])))
+    scores = {(a, b): score for a, b, _, score, _ in rows}
+    assert len(rows) == 3 and scores["a", "b"] > max(0.9, scores["a", "twin"])
+
+
+def test_every_candidate_without_a_verdict_is_scored(spark, sample_dir):
+    decided = {
+        tuple(sorted([a.strip(" "), b.strip(" ")]))
+        for _, a, b, _, verdict in tuples(sql_table(sample_dir, "FROM paires_revues"))
+        if verdict is not None
+    }
+    candidates = tuples(sql_table(sample_dir, identities_sql.DUPLICATE_CANDIDATES))
+    pending = [(a, b, distance) for a, b, _, distance in candidates if (a, b) not in decided]
+    rows = tuples(identities.score_unreviewed_duplicates(spark, sample_dir))
+    assert sorted(row[:3] for row in rows) == sorted(pending) and 0 < len(pending) < len(candidates)
+    assert all(0 <= score <= 1 and same == (score >= 0.5) for *_, score, same in rows)
 
 
 def test_the_order_within_a_pair_does_not_matter(spark, tmp_path):
@@ -76,7 +113,8 @@ def test_linkage_weights_equal_a_fit_on_the_pairs_themselves(spark, folder):
         return math.prod(r if agrees else 1 - r for agrees, r in zip(pattern, rates, strict=True))
 
     def rates(weights):
-        return [sum(w for p, w in weights.items() if p[i]) / sum(weights.values()) for i in range(4)]
+        total = sum(weights.values())
+        return [sum(w for p, w in weights.items() if p[i]) / total for i in range(4)]
 
     patterns = agreement_patterns(folder)
     share, m, u = 0.01, [0.9] * 4, [0.1] * 4
@@ -125,7 +163,8 @@ def test_planted_oddities_rank_at_the_top(spark, sample_dir, tmp_path):
     # Three records made up for the test, one of each kind.
     tables["patients"] += [
         ("test_patient", "TEST 0001"),
-        *((key, "Brunol", None, '["Ana"]', "1980-01-01", "F") for key in ("wrong_merge", "shared_key")),
+        ("wrong_merge", "Brunol", None, '["Ana"]', "1980-01-01", "F"),
+        ("shared_key", "Brunol", None, '["Ana"]', "1980-01-01", "F"),
         *((f"m{n}", "Tørvik", None, '["Tom"]', f"195{n}-01-01", "M") for n in range(3)),
     ]
     planted = ["test_patient", "wrong_merge", "shared_key"]
@@ -147,6 +186,7 @@ def test_planted_oddities_rank_at_the_top(spark, sample_dir, tmp_path):
     "job",
     [
         identities.learn_duplicate_matcher,
+        identities.score_unreviewed_duplicates,
         identities.learn_linkage_weights,
         audits.learn_sex_code_check,
         audits.learn_unusual_records,

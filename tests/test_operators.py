@@ -15,7 +15,7 @@ from wardloom.operators.agreement import pattern_counts
 from wardloom.operators.chains import chain_ends, loops
 from wardloom.operators.components import connected_components
 from wardloom.operators.edit_distance import close_texts, one_slip_apart
-from wardloom.operators.minhash import banding, similar_texts
+from wardloom.operators.minhash import band_count, band_width, similar_texts
 from wardloom.operators.pairs import holders_of
 from wardloom.operators.sequences import with_neighbours
 from wardloom.operators.survivors import greatest_per_key, latest_versions
@@ -28,7 +28,8 @@ def chance():
 
 
 def words(chance, count, letters="abø😀", longest=8):
-    return sorted({"".join(chance.choices(letters, k=chance.randint(0, longest))) for _ in range(count)})
+    lengths = (chance.randint(0, longest) for _ in range(count))
+    return sorted({"".join(chance.choices(letters, k=length)) for length in lengths})
 
 
 def test_greatest_row_survives_whole(spark):
@@ -82,11 +83,11 @@ def test_a_rising_tail_is_not_taken_for_part_of_the_loop(spark):
     assert_same_rows(loops(links, "a", "b"), [("39", ["39"], 1, 39)])
 
 
-def test_connected_components(spark, chance):
+def test_connected_components(shuffling, chance):
     edges = [*tangled_links(chance).items(), *(("hub", f"leaf{n}") for n in range(3000))]
     edges += [(None, "hub"), ("alone", "alone"), ("leaf1", "hub")]
     found = defaultdict(set)
-    labels = connected_components(frame(spark, "x string, y string", edges), "x", "y")
+    labels = connected_components(frame(shuffling, "x string, y string", edges), "x", "y")
     for node, component in tuples(labels):
         found[component].add(node)
     assert set(map(frozenset, found.values())) == brute_force.components(edges)
@@ -128,11 +129,13 @@ def test_one_slip_apart(spark, chance):
     assert_same_rows(one_slip_apart(*sides, "key"), expected)
 
 
-def test_similar_texts_are_exact_in_what_they_report_and_miss_few(spark, chance):
+@pytest.mark.parametrize("crowded_above", [1000, 2])
+def test_similar_texts_are_exact_in_what_they_report_and_miss_few(spark, chance, crowded_above):
     stems = words(chance, 150, "abcdefgh ø😀", 40)
     texts = {*stems, "abab", "ababab", *(stem + "xyz"[:n] for stem in stems for n in (1, 3))}
     expected = brute_force.similar_pairs({text: text for text in texts}, 0.7)
-    rows = tuples(similar_texts(frame(spark, "text string", zip(texts)), "text", len(texts), 0.7))
+    table = frame(spark, "text string", zip(texts))
+    rows = tuples(similar_texts(table, "text", len(texts), 0.7, crowded_above=crowded_above))
     found = {(one, other): similarity for one, other, similarity in rows}
     assert found == pytest.approx({pair: expected[pair] for pair in found})
     assert len(rows) == len(found) >= 0.95 * len(expected) > 100
@@ -141,7 +144,8 @@ def test_similar_texts_are_exact_in_what_they_report_and_miss_few(spark, chance)
 
 @pytest.mark.parametrize("texts", [0, 10**3, 10**6, 10**11])
 def test_banding_keeps_its_recall_at_any_size(texts):
-    bands, width = banding(texts, 0.7, 0.95)
+    width = band_width(texts)
+    bands = band_count(width, 0.7, 0.95)
     assert 1 - (1 - 0.7**width) ** bands >= 0.95
     assert texts * 0.1**width < 1
 
@@ -153,14 +157,14 @@ def test_holders_of_matching_values(spark):
     assert_same_rows(holders_of(matches, rows, "id", "v"), expected)
 
 
-def test_stretches_of_a_heavy_key_are_sewn_together(spark, chance):
+def test_stretches_of_a_heavy_key_are_sewn_together(shuffling, chance):
     moments = {"heavy": sorted(chance.sample(range(50_000), 5000)), "light": [3, 900], "one": [5]}
     expected = [
         (key, at, i + 1, (times[i - 1],) if i else None, tuple(times[i + 1 : i + 2]) or None)
         for key, times in moments.items()
         for i, at in enumerate(times)
     ]
-    rows = frame(spark, "key string, at bigint", [row[:2] for row in expected])
+    rows = frame(shuffling, "key string, at bigint", [row[:2] for row in expected])
     heavy = skew.heavy_keys(rows, ["key"])
     assert len(heavy) == 1
     stretch = F.floor(F.col("at") / 40)
@@ -168,7 +172,8 @@ def test_stretches_of_a_heavy_key_are_sewn_together(spark, chance):
 
 
 def test_day_coverage(spark, chance):
-    spans = [(chance.choice("abcdef"), chance.randrange(60), chance.randrange(9)) for _ in range(40)]
+    keys = (chance.choice("abcdef") for _ in range(40))
+    spans = [(key, chance.randrange(60), chance.randrange(9)) for key in keys]
     spans += [("touching", 0, 4), ("touching", 5, 0)]
 
     def day(number):
@@ -190,7 +195,8 @@ def minute(number):
 
 def test_a_late_event_joins_two_sessions(spark):
     def merged(*sessions):
-        schema = "k string, start timestamp_ntz, end timestamp_ntz, events bigint, last_event bigint"
+        bounds = "start timestamp_ntz, end timestamp_ntz"
+        schema = f"k string, {bounds}, events bigint, last_event bigint"
         return tuples(merge_sessions(frame(spark, schema, sessions), "k", timedelta(minutes=10)))
 
     def event(at, number):

@@ -148,7 +148,8 @@ def test_files_column_order_and_quoting_do_not_matter_in_a_delivery(spark, tmp_p
     for name, content in EXTRACTS.items():
         header, *rows = csv.reader(content.splitlines())
         for part, (step, quoting) in enumerate([(1, csv.QUOTE_MINIMAL), (-1, csv.QUOTE_ALL)]):
-            with open(tmp_path / f"{name}_{part}.csv", "w", encoding="utf-8-sig", newline="") as file:
+            path = tmp_path / f"{name}_{part}.csv"
+            with path.open("w", encoding="utf-8-sig", newline="") as file:
                 lines = (row[::step] for row in [header, [], *rows[part::2]])
                 csv.writer(file, quoting=quoting).writerows(lines)
     outputs = Outputs(str(tmp_path / "out"))

@@ -14,14 +14,6 @@ from wardloom.sources import layouts
 HEAVY_ROWS = 6000
 
 
-@pytest.fixture(scope="module")
-def shuffling(spark):
-    """A session that shuffles every join, as happens with large tables."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    return session
-
-
 @pytest.fixture(scope="module")
 def sides(shuffling):
     keys = ["hot"] * 10_000 + [None] * 10_000 + [str(number) for number in range(10_000)]
@@ -45,6 +37,12 @@ def test_identical_rows_of_a_heavy_key_go_to_many_tasks(shuffling, sides):
     assert largest < 3500
 
 
+def test_heavy_keys_are_weighed_unless_the_input_is_slight(spark, sides):
+    sizes = skew.heavy_keys(sides[0], ["key"]).values()
+    assert list(sizes) == pytest.approx([10_000, 10_000], rel=0.3)
+    assert not skew.heavy_keys(frame(spark, "key string", [("hot",)] * 10_000), ["key"])
+
+
 def test_a_join_that_keeps_lookup_rows_is_refused(sides):
     with pytest.raises(ValueError, match="full"):
         skew.salted_join(*sides, ["key"], "full")
@@ -96,12 +94,14 @@ def skewed_dir(tmp_path_factory):
         "consolidate_patients",
         "full_reject_ledger",
         "conflicting_duplicates",
+        "superseded_addresses",
         "resolve_key_chains",
         "relocation_flows",
         "repair_post_codes",
         "patient_history",
         "quarantine_csv_lines",
         "validate_external_resources",
+        "stream_refresh_resources",
     ],
 )
 def test_jobs_are_exact_under_skew(shuffling, skewed_dir, monkeypatch, name):

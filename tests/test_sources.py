@@ -2,12 +2,14 @@
 
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, frame
+from tests.helpers import arrow_table, assert_same_rows, frame, physical_plan
 from wardloom.plans import deliveries
-from wardloom.sources import csv_files, sinks, storage
+from wardloom.sources import csv_files, sinks, storage, tables
+from wardloom.sources.layouts import SCHEMAS
 
 
 def test_raw_csv_is_all_text_without_unnamed_columns(spark, tmp_path):
@@ -37,6 +39,26 @@ def test_the_header_is_found_when_many_tasks_read_a_file(spark, tmp_path):
     assert_same_rows(deliveries.extracts(deliveries.records(lines))["patients"].select("ipp"), keys)
 
 
+def test_an_extract_is_read_from_csv_if_it_has_no_parquet_table(spark, tmp_path):
+    (tmp_path / "opposition_recherche.csv").write_text("opposition,note,ipp,\noui,x,007,\n")
+    answers = tables.read_table(spark, str(tmp_path), "opposition_recherche")
+    assert answers.columns == ["ipp", "opposition", "date_recueil"]
+    assert_same_rows(answers, [("007", "oui", None)])
+
+
+@pytest.mark.parametrize(("rows_per_group", "shuffled"), [(400, True), (1, False)])
+def test_only_a_file_that_cannot_be_split_is_spread(
+    spark, tmp_path, monkeypatch, rows_per_group, shuffled
+):
+    monkeypatch.setattr(tables, "_BYTES_PER_TASK", 1)
+    monkeypatch.setattr(tables, "_MIN_SPREAD", 1)
+    name, rows = "opposition_recherche", [(str(number), "O", None) for number in range(400)]
+    pq.write_table(arrow_table(SCHEMAS[name], rows), tmp_path / f"{name}.parquet", rows_per_group)
+    table = tables.read_table(spark, str(tmp_path), name)
+    assert ("Exchange" in physical_plan(table)) == shuffled
+    assert_same_rows(table, rows)
+
+
 def test_keys_survive_a_csv_file(spark, tmp_path):
     rows = [(key, "why") for key in ["007", "007\t", " 7", 'a,"b"', "#7", "a\nb", "\\", None]]
     stored = sinks.write_csv(frame(spark, "ipp string, motif string", rows), str(tmp_path / "csv"))

@@ -30,7 +30,8 @@ def answer_status(objects: Column) -> Column:
 
 def key_status(text: Column) -> Column:
     """A registry status in capitals and without accents, whether or not it is a known one."""
-    return fold_e_accents(F.upper(trimmed(text)))
+    is_clean = text.isin(codes.ACTIVE, codes.RETIRED)
+    return F.when(is_clean, text).otherwise(fold_e_accents(F.upper(trimmed(text))))
 
 
 def address_use(label: Column) -> Column:

@@ -14,29 +14,36 @@ ISO_DAY = "yyyy-MM-dd"
 
 
 def _shape(layout: str) -> str:
-    """A pattern for the digits and separators of a numeric layout. There is no year zero."""
-    return re.sub("[yMd]", "[0-9]", re.escape(layout).replace("yyyy", "(?!0000)yyyy"))
+    """A pattern for a numeric layout, with a named group per field. There is no year zero."""
+    fields = re.sub(
+        "yyyy|MM|dd", lambda field: f"(?<{field[0]}>[0-9]{{{len(field[0])}}})", re.escape(layout)
+    )
+    return fields.replace("<yyyy>", "<yyyy>(?!0000)")
+
 
+def _padded(layout: str) -> str:
+    return rf"\A *{_shape(layout)} *\z"
 
-def _looks_like(text: Column, layout: str) -> Column:
-    return text.rlike(rf"\A *{_shape(layout)} *\z")
+
+def _in_iso_order(text: Column, layout: str) -> Column:
+    if layout == ISO_DAY:
+        return text
+    return F.regexp_replace(text, _padded(layout), "${yyyy}-${MM}-${dd}")
 
 
 def parse_date(text: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> Column:
     """The day that ``text`` spells in one of ``layouts``, outer spaces aside; else null.
 
-    Layouts consist of ``yyyy``, ``MM``, ``dd`` and separators, and must differ in shape. The
-    shape picks the one layout to try, because every failed attempt costs a JVM exception.
+    Layouts consist of ``yyyy``, ``MM``, ``dd`` and separators, and must differ in shape. Picking
+    the layout by shape and casting is several times cheaper than trying formatters in turn.
     """
-    value = F.trim(text)
-    return first_case(
-        (_looks_like(text, layout), F.try_to_date(value, layout)) for layout in layouts
-    )
+    cases = ((text.rlike(_padded(layout)), _in_iso_order(text, layout)) for layout in layouts)
+    return first_case(cases).try_cast("date")
 
 
 def date_layout(text: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> Column:
     """The layout by which `parse_date` reads ``text``; null if it cannot read it."""
-    shaped = first_that_applies({layout: _looks_like(text, layout) for layout in layouts})
+    shaped = first_that_applies({layout: text.rlike(_padded(layout)) for layout in layouts})
     return F.when(parse_date(text, layouts).isNotNull(), shaped)
 
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from wardloom.functions.conditions import once
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_PLAIN_STRING = r'"([^"\\\x00-\x1F]*+)"'
+_PLAIN_LIST = rf"\A\[{_PLAIN_STRING}(?:, ?{_PLAIN_STRING})*+\]\z"
 _STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
 
 
@@ -23,9 +25,14 @@ def _sealed(text: Column) -> Column:
 
 
 def parse_string_list(text: Column) -> Column:
-    """The elements of a JSON array as text, nulls kept; null for anything but a JSON array."""
+    """The elements of a JSON array as text, nulls kept; null for anything but a JSON array.
+
+    The usual list, of strings without escapes, is cut up without starting a JSON parser.
+    """
     parts = F.from_json(_sealed(text), "array<array<string>>", _STANDARD_JSON)
-    return once(parts, lambda p: F.when(F.get(F.get(p, 1), 0) == _seal(text), F.get(p, 0)))
+    parsed = once(parts, lambda p: F.when(F.get(F.get(p, 1), 0) == _seal(text), F.get(p, 0)))
+    plain = F.regexp_extract_all(text, F.lit(_PLAIN_STRING))
+    return F.when(text.rlike(_PLAIN_LIST), plain).otherwise(parsed)
 
 
 def parse_value(text: Column) -> Column:

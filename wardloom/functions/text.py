@@ -40,7 +40,8 @@ def fold_e_accents(text: Column) -> Column:
 
 def match_key(text: Column) -> Column:
     """A comparison key that ignores case and the length of runs of ASCII white space."""
-    return F.regexp_replace(F.lower(text), r"\s+", " ")
+    # Leaving single spaces unmatched spares most texts any rewriting.
+    return F.regexp_replace(F.lower(text), r"\s{2,}|[\t-\r]", " ")
 
 
 def search_form(text: Column) -> Column:

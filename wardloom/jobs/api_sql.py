@@ -110,3 +110,16 @@ EXPORT_CHANGED_RESOURCES = f"""
         now.fhir_json
     FROM ({PATIENT_DOCUMENTS}) was FULL JOIN ({STREAM_REFRESH_RESOURCES}) now USING (ipp)
     WHERE was.fhir_json IS DISTINCT FROM now.fhir_json"""
+
+EXPORT_REPLACED_PATIENTS = using(
+    """
+    SELECT identifier_value AS ipp, to_json({
+        'resourceType': 'Patient',
+        'id': identifier_value,
+        'identifier': [{'use': 'old', 'system': 'urn:example:ipp', 'value': identifier_value}],
+        'active': false,
+        'link': [{'other': {'reference': 'Patient/' || i.ipp}, 'type': 'replaced-by'}]
+    })::VARCHAR AS fhir_json
+    FROM carried i WHERE owner_count = 1 AND identifier_value <> i.ipp""",
+    carried=IDENTIFIER_INDEX,
+)

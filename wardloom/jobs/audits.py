@@ -39,6 +39,11 @@ def retired_record_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.retired_differences(Population.read(spark, data_dir))
 
 
+def superseded_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the addresses dropped as repeats of a line, and whether they were another place."""
+    return audits.superseded_addresses(Population.read(spark, data_dir))
+
+
 def implausible_dates(
     spark: SparkSession, data_dir: str, run_date: date = EXTRACT_DATE
 ) -> DataFrame:

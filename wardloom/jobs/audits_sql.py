@@ -1,6 +1,6 @@
 """The results of the audit jobs in DuckDB's SQL."""
 
-from wardloom.jobs.common_sql import for_each, rules_broken, trimmed
+from wardloom.jobs.common_sql import for_each, rules_broken, search_form, trimmed
 from wardloom.jobs.consolidation_sql import CLEAN_REGISTRY_COLUMNS, with_stages
 from wardloom.sources.layouts import EXTRACT_COLUMNS
 
@@ -120,3 +120,20 @@ _DATE_RULES = {
 IMPLAUSIBLE_DATES = with_stages(
     f"SELECT ipp, {rules_broken(_DATE_RULES)} AS rule FROM consolidated"
 )
+
+_ADDRESS = (
+    "{0}.date_debut, {0}.date_fin, {0}.ligne_adresse, {0}.code_postal, {0}.ville, {0}.pays, "
+    "{0}.type_adresse"
+)
+SUPERSEDED_ADDRESSES = with_stages(
+    f"""
+    SELECT r.ipp,
+        CASE WHEN {search_form("r.ville")} <> {search_form("e.ville")} THEN 'other_town'
+            WHEN r.code_postal <> e.code_postal THEN 'other_post_code'
+            ELSE 'older_entry' END AS kind,
+        {_ADDRESS.format("r")}, count(*) AS row_count,
+        e.code_postal AS kept_code_postal, e.ville AS kept_ville
+    FROM remapped r JOIN entries e ON e.ipp = r.ipp AND e.line_key IS NOT DISTINCT FROM r.line_key
+    WHERE ({_ADDRESS.format("r")}) IS DISTINCT FROM ({_ADDRESS.format("e")})
+    GROUP BY ALL"""
+)

@@ -24,12 +24,15 @@ def _full_date(text: str) -> str:
 
 _LINES = f"""
     SELECT *, CASE WHEN json_type(j) IS DISTINCT FROM 'OBJECT' THEN 'not_object'
-        WHEN {_text("j", "$.resourceType")} IS DISTINCT FROM 'Patient' THEN 'not_patient' END AS fault
-    FROM (SELECT *, CASE WHEN json_valid(texte) THEN texte::JSON END AS j FROM ressources_externes)"""
+        WHEN {_text("j", "$.resourceType")} IS DISTINCT FROM 'Patient' THEN 'not_patient'
+        END AS fault
+    FROM (SELECT *, CASE WHEN json_valid(texte) THEN texte::JSON END AS j
+        FROM ressources_externes)"""
 
 READ_EXTERNAL_RESOURCES = f"""
     SELECT ligne_id, emetteur, {_text("j", "$.id")} AS id, {_text("cited", "$.value")} AS local_ipp,
-        CASE WHEN json_type(j, '$.active') = 'BOOLEAN' THEN (j ->> '$.active') = 'true' END AS active,
+        CASE WHEN json_type(j, '$.active') = 'BOOLEAN'
+            THEN (j ->> '$.active') = 'true' END AS active,
         {_text("official", "$.family")} AS family,
         CASE WHEN json_type(official, '$.given') = 'ARRAY'
             THEN [{_text("g")} FOR g IN json_extract(official, '$.given[*]')] END AS given,

@@ -2,10 +2,12 @@
 
 from datetime import date
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardloom.jobs import EXTRACT_DATE
+from wardloom.operators.reshape import stack
 from wardloom.plans import duplicates, linkage, registry
 from wardloom.plans.population import Population
 from wardloom.sources import storage
@@ -13,6 +15,7 @@ from wardloom.sources.layouts import REGISTRY, REVIEWED_PAIRS
 from wardloom.sources.tables import read_table
 
 TRAINING_CUTOFF = date(2023, 1, 1)
+MODEL_FOLDER = "matcher_model"
 
 
 def registry_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,23 +67,39 @@ def learn_duplicate_matcher(
     are all alike there is nothing to learn: no model is saved and every score is 0.5.
     """
     out_dir = storage.output_folder(spark, out_dir)
-    reviews = read_table(spark, data_dir, REVIEWED_PAIRS)
-    training, verdict = linkage.is_training_pair(cutoff), F.col("meme_personne")
-    features, counts = storage.checkpoint_counting(
-        linkage.pair_features(reviews, Population.read(spark, data_dir)),
-        same=training & verdict,
-        different=training & ~verdict,
-    )
-    model = None
-    if counts["same"] and counts["different"]:
-        model = linkage.train_matcher(features.where(training))
-        model.write().overwrite().save(f"{out_dir}/matcher_model")
+    reviewed = linkage.reviewed_pairs(read_table(spark, data_dir, REVIEWED_PAIRS))
+    features = storage.checkpoint(linkage.pair_features(reviewed, Population.read(spark, data_dir)))
+    training = linkage.is_training_pair(cutoff)
+    model = linkage.train_matcher(features.where(training))
+    if model is not None:
+        model.write().overwrite().save(f"{out_dir}/{MODEL_FOLDER}")
     scored = linkage.score_pairs(features.where(~training), model)
     report = {"trained": model is not None, **linkage.evaluate(scored)}
     storage.write_summary(spark, f"{out_dir}/matcher_report.json", report)
     return scored.select("paire_id", "score", "same_person")
 
 
+def score_unreviewed_duplicates(
+    spark: SparkSession, data_dir: str, trained_dir: str | None = None
+) -> DataFrame:
+    """Score the duplicate candidates that no clerk has decided on, to order the clerks' work.
+
+    ``trained_dir`` is the output folder of `learn_duplicate_matcher`. Without it, a matcher is
+    first trained on all verdicts.
+    """
+    population = Population.read(spark, data_dir)
+    reviewed = linkage.reviewed_pairs(read_table(spark, data_dir, REVIEWED_PAIRS))
+    pending = linkage.without_verdict(duplicates.same_birth_date(population), reviewed)
+    pairs = storage.checkpoint(pending if trained_dir else stack([pending, reviewed]))
+    features = storage.checkpoint(linkage.pair_features(pairs, population))
+    if trained_dir:
+        model = LogisticRegressionModel.load(f"{trained_dir}/{MODEL_FOLDER}")
+    else:
+        model = linkage.train_matcher(features)
+    scored = linkage.score_pairs(features.where(F.col("distance").isNotNull()), model)
+    return scored.select(*linkage.PAIR, "distance", "score", "same_person")
+
+
 def learn_linkage_weights(
     spark: SparkSession, data_dir: str, run_date: date = EXTRACT_DATE
 ) -> DataFrame:

@@ -84,7 +84,8 @@ CODE_VALUE_INVENTORY = "\nUNION ALL ".join(
 
 
 def _failures(source: str) -> dict[str, str]:
-    unreadable = (f"trim({name}, ' ') <> '' AND {day(name)} IS NULL" for name in date_columns(source))
+    dates = date_columns(source)
+    unreadable = (f"trim({name}, ' ') <> '' AND {day(name)} IS NULL" for name in dates)
     failures = {
         "key_present": "count(*) FILTER (coalesce(k, '') = '')",
         "dates_readable": f"count(*) FILTER ({' OR '.join(unreadable)})",

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from wardloom.jobs import EXTRACT_DATE
 from wardloom.operators.reshape import stack
-from wardloom.plans import estimates, research
+from wardloom.plans import duplicates, estimates, research
 from wardloom.plans.population import Population
 from wardloom.session import together
+from wardloom.sources.layouts import REVIEWED_PAIRS
 from wardloom.sources.sinks import write_table
 from wardloom.sources.storage import checkpoint, output_folder
+from wardloom.sources.tables import read_table
 
 
 def research_cohort(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -48,6 +50,13 @@ def merge_consent_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return research.changed_by_merges(Population.read(spark, data_dir))
 
 
+def overlooked_objections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find released patients who have since objected under another key of the same person."""
+    population = Population.read(spark, data_dir)
+    clusters = duplicates.person_clusters(population, read_table(spark, data_dir, REVIEWED_PAIRS))
+    return research.overlooked_objections(population, checkpoint(clusters))
+
+
 def suggest_keys_for_unknown_consents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For answers filed under unknown keys, list the registered keys one typing slip away."""
     return research.key_suggestions(Population.read(spark, data_dir))

@@ -2,6 +2,7 @@
 
 from wardloom.jobs.common_sql import using
 from wardloom.jobs.consolidation_sql import LATEST_ANSWER_FIRST, with_stages
+from wardloom.jobs.identities_sql import PERSON_CLUSTERS
 
 RESEARCH_COHORT = with_stages(
     """
@@ -89,6 +90,21 @@ SUGGEST_KEYS_FOR_UNKNOWN_CONSENTS = with_stages(
     slips="""
         SELECT ipp, unnest([
             ipp[:i - 1] || letter || ipp[i + 1:], ipp[:i - 1] || letter || ipp[i:],
-            ipp[:i - 1] || ipp[i + 1:], ipp[:i - 1] || ipp[i + 1] || ipp[i] || ipp[i + 2:]]) AS meant
+            ipp[:i - 1] || ipp[i + 1:],
+            ipp[:i - 1] || ipp[i + 1] || ipp[i] || ipp[i + 2:]]) AS meant
         FROM (SELECT ipp, unnest(range(1, length(ipp) + 2)) AS i FROM unregistered), alphabet""",
 )
+
+OVERLOOKED_OBJECTIONS = with_stages(
+    f"""
+    SELECT c.ipp, c.date_recueil, a.ipp AS objection_ipp, a.date_recueil AS objection_date
+    FROM ({RESEARCH_COHORT}) c
+    JOIN persons own ON own.ipp = c.ipp
+    JOIN persons other ON other.cluster_ipp = own.cluster_ipp
+    JOIN answer_rows a ON a.ipp = other.ipp
+    WHERE c.released AND a.opposition
+        AND (c.date_recueil IS NULL OR a.date_recueil >= c.date_recueil)
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY c.ipp ORDER BY a.date_recueil DESC NULLS LAST, a.ipp DESC)""",
+    persons=PERSON_CLUSTERS,
+)

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardloom.operators.reshape import stack
-from wardloom.operators.skew import heavy_keys, salted_join
+from wardloom.operators.skew import salted_join
 from wardloom.sources.storage import checkpoint_counting
 
 
-def _jump(walks: DataFrame, row_count: int, known: DataFrame, how: str) -> DataFrame:
+def _jump(walks: DataFrame, known: DataFrame, how: str) -> DataFrame:
     """Give each walk, as ``onward``, the walk that starts at the node it has reached."""
     onward = known.select(F.col("node").alias("ahead"), F.struct(*known.columns).alias("onward"))
-    return salted_join(walks, onward, ["ahead"], how, heavy_keys(walks, ["ahead"], row_count))
+    return salted_join(walks, onward, ["ahead"], how)
 
 
 def chain_ends(links: DataFrame, source: str, target: str) -> DataFrame:
@@ -33,7 +33,7 @@ def chain_ends(links: DataFrame, source: str, target: str) -> DataFrame:
     )
     open_count, finished = counts["rows"], []
     while open_count:
-        moved = _jump(walks, open_count, stack([walks, *finished]), "left").select(
+        moved = _jump(walks, stack([walks, *finished]), "left").select(
             "node",
             F.coalesce("onward.ahead", "ahead").alias("ahead"),
             (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),
@@ -88,7 +88,7 @@ def _walk_into_loops(links: DataFrame, source: str, target: str) -> DataFrame:
         before, count_before = walks, counts["rows"]
         improved = F.col("onward.least") < F.col("least")
         hops = F.when(improved, F.col("onward.hops_to_least") + span)
-        moved = _jump(walks, count_before, walks, "inner").select(
+        moved = _jump(walks, walks, "inner").select(
             "node",
             F.col("onward.ahead").alias("ahead"),
             F.least("least", "onward.least").alias("least"),

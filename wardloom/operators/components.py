@@ -22,7 +22,7 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     while counts["rows"]:
         ends = _both_directions(edges)
         # A node that many others join has as many edges, so one list serves all joins of a step.
-        heavy = heavy_keys(ends, ["node"], counts["rows"])
+        heavy = heavy_keys(ends, ["node"])
         groups = _join_lowest_neighbour(ends, seed=len(steps))
         steps.append((groups, heavy))
         for end in ("a", "b"):

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardloom.operators.skew import heavy_keys, salted_join
+from wardloom.operators.skew import HeavyKeys, heavy_keys, salted_join
 from wardloom.sources.storage import checkpoint, checkpoint_counting
 
 CROWDED_SEGMENT_TEXTS = 256
@@ -50,11 +50,9 @@ def close_texts(
     heavy = heavy_keys(wanted, on)
     if counts["rows"]:
         sparse = salted_join(offered, crowded, on, "left_anti")
-        through_deletions = _meet(
-            _deletions(_texts_in(wanted, crowded), text, max_distance),
-            _deletions(_texts_in(offered, crowded), "other", max_distance),
-            on,
-        )
+        variants = _deletions(_texts_in(wanted, crowded), text, max_distance)
+        others = _deletions(_texts_in(offered, crowded), "other", max_distance)
+        through_deletions = _meet(variants, others, on, heavy_keys(variants, on))
         candidates = _meet(wanted, sparse, on, heavy).unionByName(through_deletions)
     else:
         candidates = _meet(wanted, offered, on, heavy)
@@ -141,8 +139,6 @@ def _texts_in(signed: DataFrame, crowded: DataFrame) -> DataFrame:
     return checkpoint(members.drop("signature").distinct())
 
 
-def _meet(
-    wanted: DataFrame, offered: DataFrame, on: Sequence[str], heavy: Sequence[int] | None = None
-) -> DataFrame:
+def _meet(wanted: DataFrame, offered: DataFrame, on: Sequence[str], heavy: HeavyKeys) -> DataFrame:
     # Spark's size estimates ignore explode, and would have these sides broadcast too readily.
     return salted_join(wanted, offered.hint("merge"), on, heavy=heavy).drop("signature")

@@ -1,7 +1,10 @@
 """Find texts with similar sets of three-character substrings, by MinHash with banding.
 
-Texts that agree on a whole band of minimum hashes become candidates, and candidates are then
-compared exactly. So a reported similarity is always right, while a pair can be missed.
+Texts that agree on a whole band of minimum hashes share a bucket and become candidates, which are
+then compared exactly. So a reported similarity is always right, while a pair can be missed.
+
+Many texts that only share a part, such as a very common name, can crowd one bucket. They are not
+paired there, but hashed again with longer bands, which only truly similar texts agree on.
 """
 
 import math
@@ -11,57 +14,100 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardloom.operators.skew import salted_join
+from wardloom.operators.reshape import with_computed
+from wardloom.operators.skew import NO_HEAVY_KEYS, HeavyKeys, heavy_keys, salted_join
 from wardloom.sources.storage import checkpoint
 
 GRAM = 3
+CROWDED_BUCKET_TEXTS = 256
+# The second search misses a fifth as many pairs as the first, to add little to its losses.
+_SECOND_SEARCH_MISSES = 0.2
 
 
-def banding(text_count: int, threshold: float, recall: float) -> tuple[int, int]:
-    """``(bands, hashes per band)`` that find a pair right at ``threshold`` with chance ``recall``.
-
-    Chance collisions grow with the square of the number of texts, so bands get one hash longer
-    for each tenfold of it.
-    """
-    width = max(4, round(math.log10(max(text_count, 1))) + 1)
-    band_missed = 1 - threshold**width
-    return (math.ceil(math.log(1 - recall, band_missed)) if band_missed else 1), width
+def band_width(text_count: int) -> int:
+    """The hashes per band: one more per tenfold of texts, to keep chance collisions in check."""
+    return max(4, round(math.log10(max(text_count, 1))) + 1)
 
 
-def trigram_similarity(one: Column, other: Column) -> Column:
-    """The Jaccard similarity of the trigram sets of two texts of three characters or more."""
-    first, second = _trigrams(one), _trigrams(other)
-    return F.size(F.array_intersect(first, second)) / F.size(F.array_union(first, second))
+def band_count(width: int, threshold: float, recall: float) -> int:
+    """The number of bands that finds a pair right at ``threshold`` with chance ``recall``."""
+    band_missed = 1 - threshold**width
+    return math.ceil(math.log(1 - recall, band_missed)) if band_missed else 1
 
 
 def similar_texts(
-    texts: DataFrame, text: str, text_count: int, threshold: float, recall: float = 0.95
+    texts: DataFrame,
+    text: str,
+    text_count: int,
+    threshold: float,
+    recall: float = 0.95,
+    crowded_above: int = CROWDED_BUCKET_TEXTS,
 ) -> DataFrame:
     """``(text, other, similarity)`` for pairs of the distinct ``texts`` that reach ``threshold``.
 
-    A pair at the threshold is found with chance ``recall``, closer pairs more surely, and texts
-    with equal sets always. ``text_count`` may be rough. Texts without a trigram are ignored.
+    A pair at the threshold is found with a chance of about ``recall``, closer pairs more surely,
+    and texts with equal sets always. ``text_count`` may be rough. Texts without a trigram are
+    ignored.
     """
-    bands = _band_hashes(*banding(text_count, threshold, recall))
-    usable = texts.where(F.length(text) >= GRAM)
-    signed = checkpoint(usable.select(text, bands(F.col(text)).alias("bands")))
-    buckets = signed.select(text, F.explode("bands").alias("band"))
-    others = buckets.withColumnRenamed(text, "other").hint("merge")
-    met = salted_join(buckets, others, ["band"]).where(F.col(text) < F.col("other"))
-    # As an aggregate, the comparison runs once per pair rather than once per shared band.
-    pairs = met.groupBy(text, "other").agg(F.count("*").alias("shared_bands"))
-    similarity = F.when(F.col("shared_bands") > 0, trigram_similarity(F.col(text), F.col("other")))
-    scored = pairs.select(text, "other", similarity.alias("similarity"))
-    return scored.where(F.col("similarity") >= threshold)
+    # Buckets hold a hash in place of the text. A collision only adds a candidate.
+    named = texts.where(F.length(text) >= GRAM).select(text, F.xxhash64(text).alias("id"))
+    width = band_width(text_count)
+    signed = _signed(named, text, band_count(width, threshold, recall), width)
+    named, buckets = signed.drop("bands"), _buckets(signed)
+
+    # Most buckets hold a single text, and are left out before any pair is formed.
+    shared = checkpoint(buckets.groupBy("band").count().where(F.col("count") > 1))
+    largest = shared.agg(F.max("count")).first()[0] or 0
+    is_crowded = F.col("count") > crowded_above
+    heavy = heavy_keys(buckets, ["band"]) if largest > crowded_above else NO_HEAVY_KEYS
+    sparse = salted_join(buckets, shared.where(~is_crowded), ["band"], "left_semi", heavy)
+    met = _sharing_a_bucket(sparse, NO_HEAVY_KEYS)
+
+    if largest > crowded_above:
+        crowd = salted_join(buckets, shared.where(is_crowded), ["band"], "left_semi", heavy)
+        crowd = named.join(crowd.select("id").distinct(), "id", "left_semi")
+        # Each further hash splits a bucket of dissimilar texts about three ways or more.
+        width += math.ceil(math.log(largest / crowded_above, 3))
+        bands = band_count(width, threshold, 1 - (1 - recall) * _SECOND_SEARCH_MISSES)
+        finer = _buckets(_signed(crowd, text, bands, width))
+        met = met.unionByName(_sharing_a_bucket(finer, heavy_keys(finer, ["band"])))
+
+    pairs = met.distinct().join(named, "id").join(named.toDF("other", "other_id"), "other_id")
+    ordered = pairs.select(F.least(text, "other"), F.greatest(text, "other")).toDF(text, "other")
+    return _compared(ordered, text).where(F.col("similarity") >= threshold)
+
+
+def _signed(named: DataFrame, text: str, bands: int, width: int) -> DataFrame:
+    return checkpoint(named.withColumn("bands", _band_hashes(bands, width)(F.col(text))))
+
+
+def _buckets(signed: DataFrame) -> DataFrame:
+    return signed.select("id", F.explode("bands").alias("band"))
+
+
+def _sharing_a_bucket(buckets: DataFrame, heavy: HeavyKeys) -> DataFrame:
+    # Spark's size estimates ignore explode, and would have the buckets broadcast too readily.
+    others = buckets.withColumnRenamed("id", "other_id").hint("merge")
+    met = salted_join(buckets, others, ["band"], heavy=heavy)
+    return met.where(F.col("id") < F.col("other_id")).select("id", "other_id")
+
+
+def _compared(pairs: DataFrame, text: str) -> DataFrame:
+    """Add the Jaccard ``similarity`` of the trigram sets of each pair."""
+    sets = pairs.withColumns({"_a": _trigrams(F.col(text)), "_b": _trigrams(F.col("other"))})
+    shared = F.col("_shared")
+    return with_computed(sets, "_shared", F.size(F.array_intersect("_a", "_b"))).select(
+        text, "other", (shared / (F.size("_a") + F.size("_b") - shared)).alias("similarity")
+    )
 
 
 def _trigrams(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{GRAM}}}))."), 1)
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{GRAM}}}))."), 1))
 
 
 def _band_hashes(bands: int, width: int):
     """A function from text to its band hashes. As a closure, it needs no package on executors."""
-    random = np.random.default_rng(0)
+    random = np.random.default_rng(width)
     factors = random.integers(0, 2**32, (bands, width), dtype=np.uint32) | np.uint32(1)
     mixer = np.uint64(0x9E3779B97F4A7C15)
 

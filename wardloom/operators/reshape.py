@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from wardloom.functions.conditions import all_that_apply
 
@@ -16,6 +17,26 @@ def clean_columns(rows: DataFrame, cleaners: Cleaners) -> DataFrame:
     return rows.withColumns({name: clean(F.col(name)) for name, clean in cleaners.items()})
 
 
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of ``schema``, in its order and types; one that ``rows`` lack is null."""
+    present = set(rows.columns)
+
+    def column(field: StructField) -> Column:
+        value = F.col(field.name) if field.name in present else F.lit(None)
+        return value.cast(field.dataType).alias(field.name)
+
+    return rows.select(*map(column, schema))
+
+
+def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn`` for a costly value that a later filter must not compute a second time.
+
+    Spark pushes a filter through a projection by repeating its expressions, but not through a
+    generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

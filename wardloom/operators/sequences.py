@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardloom.operators.skew import is_heavy
+from wardloom.operators.skew import HeavyKeys, is_heavy
 from wardloom.sources.storage import checkpoint
 
 
@@ -15,7 +15,7 @@ def with_neighbours(
     order: Sequence[str],
     carry: Sequence[str],
     stretch: Column,
-    heavy: Sequence[int],
+    heavy: HeavyKeys,
 ) -> DataFrame:
     """Add each row's ``position`` within its key, from 1, and its ``previous`` and ``next`` row.
 

@@ -4,7 +4,8 @@ Adaptive execution splits a skewed join only if both sides come straight from a
 lookup table that was just aggregated by its key does not. So heavy keys are salted explicitly.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,28 +13,42 @@ from pyspark.sql import functions as F
 HEAVY_KEY_ROWS = 2_000
 MAX_HEAVY_KEYS = 500
 SAMPLE_SHARE = 0.01
-MIN_SALTS = 64
+# A heavy key gets one salt per so many of its rows, up to a few per shuffle partition.
+ROWS_PER_SALT = 200
+SALTS_PER_PARTITION = 8
 BROADCAST_BYTES = 32 * 1024 * 1024
 
+# The estimated number of rows of each heavy key, by the key's hash.
+HeavyKeys = Mapping[int, int]
+NO_HEAVY_KEYS: HeavyKeys = MappingProxyType({})
+
 _SALT = "_salt"
 
 
-def heavy_keys(rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> list[int]:
-    """Hashes of the heaviest keys among those with about `HEAVY_KEY_ROWS` rows or more.
+def _is_slight(rows: DataFrame) -> bool:
+    """Whether all that ``rows`` are computed from is within the session's broadcast threshold."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> HeavyKeys:
+    """The heaviest keys among those with about `HEAVY_KEY_ROWS` rows or more.
 
-    This runs one job over the key columns, so give it a scan or a checkpoint; a known small
-    ``row_count`` saves the job. The list only steers where rows are processed, never the result.
-    It has at most `MAX_HEAVY_KEYS` entries, and a key that is left out for that reason holds no
-    more than about 0.2% of the rows.
+    This runs one job over the key columns, so give it a scan or a checkpoint; input too small to
+    burden a task is not searched. The result only steers where rows are processed. It has at most
+    `MAX_HEAVY_KEYS` entries, and a key that is left out for that reason holds no more than about
+    0.2% of the rows.
     """
-    if row_count is not None and row_count < HEAVY_KEY_ROWS:
-        return []
+    if _is_slight(rows):
+        return NO_HEAVY_KEYS
     sample = rows.select(F.xxhash64(*keys).alias("key")).sample(SAMPLE_SHARE, seed=0)
     counts = sample.groupBy("key").count().where(F.col("count") >= HEAVY_KEY_ROWS * SAMPLE_SHARE)
-    return [row.key for row in counts.orderBy(F.desc("count")).take(MAX_HEAVY_KEYS)]
+    heaviest = counts.orderBy(F.desc("count")).take(MAX_HEAVY_KEYS)
+    return {key: round(count / SAMPLE_SHARE) for key, count in heaviest}
 
 
-def is_heavy(keys: Sequence[str], heavy: Sequence[int]) -> Column:
+def is_heavy(keys: Sequence[str], heavy: HeavyKeys) -> Column:
     """Whether a row's key is one of `heavy_keys`."""
     return F.xxhash64(*keys).isin(list(heavy))
 
@@ -43,24 +58,26 @@ def salted_join(
     lookup: DataFrame,
     on: Sequence[str],
     how: str = "inner",
-    heavy: Sequence[int] | None = None,
+    heavy: HeavyKeys | None = None,
 ) -> DataFrame:
     """``rows.join(lookup, on, how)``, with the rows of each heavy key spread over many tasks.
 
-    Only the ``lookup`` rows of heavy keys are replicated. The key columns must have the same
-    types on both sides. Pass ``heavy`` if there is a cheaper place to find the keys than ``rows``.
+    Only the ``lookup`` rows of heavy keys are replicated, in proportion to the key's weight. The
+    key columns must have the same types on both sides. Without ``heavy``, the keys are looked for
+    in ``rows``, unless ``lookup`` is so small that Spark will not shuffle for the join.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the replicated lookup rows")
-    heavy = heavy_keys(rows, on) if heavy is None else heavy
+    if heavy is None and not _is_slight(lookup):
+        heavy = heavy_keys(rows, on)
     if not heavy:
         return rows.join(lookup, list(on), how)
 
-    salts = max(MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    spread = is_heavy(on, heavy)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts, spread = _salt_count(on, heavy, partitions * SALTS_PER_PARTITION), is_heavy(on, heavy)
     # The partition number separates identical rows. Unlike a random salt, this one does not
     # depend on row order, so a task that is run again sends each row to the same place.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
     all_salts = F.sequence(F.lit(0), F.when(spread, salts - 1).otherwise(0))
     return (
         rows.withColumn(_SALT, F.when(spread, salt).otherwise(0))
@@ -69,6 +86,11 @@ def salted_join(
     )
 
 
+def _salt_count(keys: Sequence[str], heavy: HeavyKeys, most: int) -> Column:
+    counts = [min(size // ROWS_PER_SALT, most) for size in heavy.values()]
+    return F.map_from_arrays(F.lit(list(heavy)), F.lit(counts))[F.xxhash64(*keys)]
+
+
 def is_small(table: DataFrame) -> bool:
     """Measure whether a table, written out as text, takes at most `BROADCAST_BYTES`."""
     size = table.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]

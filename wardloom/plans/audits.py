@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardloom.codes import UNKNOWN_SEX
-from wardloom.functions.conditions import all_that_apply
+from wardloom.functions.conditions import all_that_apply, first_that_applies
 from wardloom.functions.dates import iso_day
-from wardloom.functions.text import non_empty, trimmed
+from wardloom.functions.text import non_empty, search_form, trimmed
 from wardloom.operators.reshape import findings
 from wardloom.operators.skew import salted_join
 from wardloom.plans import cleaning, identity
-from wardloom.plans.population import Population
+from wardloom.plans.population import ADDRESS_ORDER, Population
+from wardloom.sources.storage import checkpoint
 
 MAX_AGE_YEARS = 120
 
@@ -69,6 +70,36 @@ def retired_differences(population: Population) -> DataFrame:
     )
 
 
+def superseded_addresses(population: Population) -> DataFrame:
+    """The distinct address entries that lose to a different one with the same line.
+
+    Only lines are compared when entries are collapsed, so ``kind`` tells what was lost with them:
+    other_town, other_post_code, or merely an older_entry of the same place.
+    """
+    # Inside a struct, a missing line joins like any other.
+    on = ["ipp", "line"]
+    entries = checkpoint(
+        population.remapped_addresses.groupBy(
+            "ipp", F.struct("line_key").alias("line"), F.struct(*ADDRESS_ORDER).alias("entry")
+        ).agg(F.count("*").alias("row_count"))
+    )
+    lines = entries.groupBy(*on).agg(F.max("entry").alias("kept"), F.count("*").alias("entries"))
+    rivals = salted_join(entries, lines.where(F.col("entries") > 1), on)
+    lost, kept = F.col("entry"), F.col("kept")
+    losses = {
+        "other_town": search_form(lost["ville"]) != search_form(kept["ville"]),
+        "other_post_code": lost["code_postal"] != kept["code_postal"],
+    }
+    return rivals.where(lost != kept).select(
+        "ipp",
+        first_that_applies(losses, "older_entry").alias("kind"),
+        "entry.*",
+        "row_count",
+        kept["code_postal"].alias("kept_code_postal"),
+        kept["ville"].alias("kept_ville"),
+    )
+
+
 def implausible_dates(population: Population, run_date: date) -> DataFrame:
     """``(ipp, rule)`` for each way in which a published patient's dates cannot all be true."""
     first_address = population.distinct_addresses.groupBy("ipp").agg(

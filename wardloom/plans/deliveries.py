@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from wardloom.functions.conditions import first_that_applies
 from wardloom.functions.csv_fields import field_value, is_unclosed, split_fields
 from wardloom.operators.skew import heavy_keys, salted_join
-from wardloom.sources.layouts import EXTRACT_COLUMNS
-from wardloom.sources.tables import Tables
+from wardloom.sources.layouts import EXTRACT_COLUMNS, Tables
 
 KNOWN_COLUMNS = tuple(dict.fromkeys(name for names in EXTRACT_COLUMNS.values() for name in names))
 

@@ -93,6 +93,20 @@ def changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return compared.where(F.col("change").isNotNull())
 
 
+def replaced_patients(successors: DataFrame, uris: Uris = DEFAULT_URIS) -> DataFrame:
+    """For each ``(ipp, replaced_by)``, the ``fhir_json`` of an inactive Patient that links on."""
+    successor = fhir.element(reference=fhir.patient_reference(F.col("replaced_by")))
+    former_key = fhir.element(use="old", system=uris.identifier_system, value=F.col("ipp"))
+    stub = fhir.element(
+        resourceType="Patient",
+        id=F.col("ipp"),
+        identifier=F.array(former_key),
+        active=F.lit(False),
+        link=F.array(fhir.element(other=successor, type="replaced-by")),
+    )
+    return successors.select(fhir.to_json(stub).alias("fhir_json"))
+
+
 def _concept(coding: tuple[str, str]) -> Column:
     system, code = coding
     return fhir.element(coding=F.array(fhir.element(system=system, code=code)))

@@ -13,8 +13,7 @@ from wardloom.functions.text import search_form
 from wardloom.operators.reshape import stack
 from wardloom.plans import cleaning, identity
 from wardloom.plans.population import Population
-from wardloom.sources.layouts import EXTRACT_COLUMNS
-from wardloom.sources.tables import Tables
+from wardloom.sources.layouts import EXTRACT_COLUMNS, Tables
 
 # Distinct-count sketches keep 2**14 entries, for a standard error of 0.8%.
 SKETCH_BITS = 14

@@ -19,6 +19,7 @@ from wardloom.functions.json_text import (
     parse_value,
 )
 from wardloom.functions.text import search_form
+from wardloom.operators.reshape import with_computed
 from wardloom.operators.skew import heavy_keys, salted_join
 from wardloom.plans import indexes
 from wardloom.plans.population import Population
@@ -35,8 +36,7 @@ PATIENT_SCHEMA = """struct<
 
 def _parsed(lines: DataFrame) -> DataFrame:
     """Add each line's ``json`` value, its members as ``resource``, and its ``fault``, if any."""
-    # Through a generator, so that no later filter is pushed down and parses the text again.
-    values = lines.withColumn("json", F.explode(F.array(parse_value(F.col("texte")))))
+    values = with_computed(lines, "json", parse_value(F.col("texte")))
     parsed = values.withColumn("resource", F.try_variant_get("json", "$", PATIENT_SCHEMA))
     faults = {
         "not_object": F.col("resource").isNull(),

@@ -4,14 +4,12 @@ It comes before every other join, because addresses and answers are often filed
 has since been merged into another.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardloom.codes import ACTIVE, RETIRED
 from wardloom.functions.conditions import first_that_applies
-from wardloom.operators.skew import heavy_keys, salted_join
+from wardloom.operators.skew import HeavyKeys, heavy_keys, salted_join
 from wardloom.plans import cleaning
 
 ATTACHED = "attached"
@@ -66,7 +64,7 @@ def registered_keys(registry: DataFrame) -> DataFrame:
     return cleaning.with_key(cleaning.keys(registry)).distinct()
 
 
-def heavy_principals(registry: DataFrame) -> list[int]:
+def heavy_principals(registry: DataFrame) -> HeavyKeys:
     """The principals that very many rows of a raw registry name, for `salted_join`."""
     named = cleaning.registry_rows(registry).where(F.col("ipp_principal").isNotNull())
     return heavy_keys(named, ["ipp_principal"])
@@ -89,11 +87,11 @@ def routes(links: DataFrame) -> DataFrame:
     return links.select("ipp", "ipp_ref").distinct()
 
 
-def remap(rows: DataFrame, links: DataFrame, heavy: Sequence[int] | None = None) -> DataFrame:
+def remap(rows: DataFrame, links: DataFrame, heavy: HeavyKeys | None = None) -> DataFrame:
     """File cleaned rows under each of their reference keys; their own becomes ``source_ipp``.
 
-    Rows on unmapped keys are left out. Pass ``heavy=()`` if ``rows`` are already reduced to a
-    bounded number per key.
+    Rows on unmapped keys are left out. Pass `NO_HEAVY_KEYS` if ``rows`` are already reduced to
+    a bounded number per key.
     """
     return salted_join(rows, routes(links), ["ipp"], heavy=heavy).select(*_refiled(rows))
 

@@ -30,6 +30,14 @@ def identifiers_with_owners(population: Population) -> DataFrame:
     return salted_join(entries, shared, ["identifier_value"], "left").fillna({"owner_count": 1})
 
 
+def successors(population: Population) -> DataFrame:
+    """``(ipp, replaced_by)`` for each former key that exactly one patient carries."""
+    carriers = identifiers(population).groupBy("identifier_value")
+    values = carriers.agg(F.min("ipp"), F.max("ipp")).toDF("ipp", "replaced_by", "last")
+    successor = F.col("replaced_by")
+    return values.where((successor == F.col("last")) & (successor != F.col("ipp"))).drop("last")
+
+
 def name_terms(population: Population) -> DataFrame:
     """The distinct ``(ipp, kind, term)`` of the search forms of birth, usual and given names."""
 

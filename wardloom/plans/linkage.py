@@ -15,7 +15,7 @@ from wardloom.functions.dates import iso_day
 from wardloom.functions.text import search_form, trimmed
 from wardloom.operators.agreement import Mixture, agreement_flags, fit_mixture, pattern_counts
 from wardloom.operators.reshape import clean_columns
-from wardloom.operators.skew import heavy_keys, salted_join
+from wardloom.operators.skew import HeavyKeys, heavy_keys, salted_join
 from wardloom.plans import residence
 from wardloom.plans.duplicates import known_birth_date
 from wardloom.plans.places import PLACE, with_place
@@ -23,8 +23,8 @@ from wardloom.plans.population import Population
 from wardloom.sources.storage import checkpoint
 
 EM_ITERATIONS = 50
+PAIR = ("ipp_a", "ipp_b")
 _SIDES = ("a", "b")
-_PAIR_COLUMNS = ("paire_id", "date_revue", "meme_personne")
 
 
 def _known_sex() -> Column:
@@ -94,8 +94,8 @@ def _comparisons(a: Column, b: Column) -> dict[str, Column]:
     }
 
 
-def _sharing_a_place(pairs: DataFrame, addresses: DataFrame, heavy: list[int]) -> DataFrame:
-    """The ``paire_id`` of the pairs whose keys have an address in common.
+def _sharing_a_place(pairs: DataFrame, addresses: DataFrame, heavy: HeavyKeys) -> DataFrame:
+    """The distinct pairs whose keys have an address in common.
 
     The key with fewer places looks them up under the other key. A catch-all key with very many
     places is thus never multiplied by the pairs that it is in.
@@ -103,24 +103,37 @@ def _sharing_a_place(pairs: DataFrame, addresses: DataFrame, heavy: list[int]) -
     placed = with_place(addresses).where(F.col("street").isNotNull())
     places = checkpoint(placed.select("ipp", F.xxhash64(*PLACE).alias("place")).distinct())
     sizes = places.groupBy("ipp").agg(F.struct(F.count("*").alias("places"), "ipp"))
-    sized = pairs.select("paire_id", "ipp_a", "ipp_b")
+    sized = pairs.select(*PAIR).distinct()
     for side in _SIDES:
         sized = salted_join(sized, sizes.toDF(f"ipp_{side}", side), [f"ipp_{side}"], heavy=heavy)
-    ordered = sized.select("paire_id", F.least(*_SIDES)["ipp"], F.greatest(*_SIDES)["ipp"])
-    asked = salted_join(ordered.toDF("paire_id", "ipp", "other"), places, ["ipp"], heavy=heavy)
+    ordered = sized.select(
+        *PAIR, F.least(*_SIDES)["ipp"].alias("ipp"), F.greatest(*_SIDES)["ipp"].alias("other")
+    )
+    asked = salted_join(ordered, places, ["ipp"], heavy=heavy)
     found = asked.join(places.toDF("other", "place"), ["other", "place"], "left_semi")
-    return found.select("paire_id").distinct()
+    return found.select(*PAIR).distinct()
+
+
+def reviewed_pairs(reviews: DataFrame) -> DataFrame:
+    """The clerks' reviews with their keys cleaned."""
+    return clean_columns(reviews, dict.fromkeys(PAIR, trimmed))
+
+
+def without_verdict(candidates: DataFrame, reviewed: DataFrame) -> DataFrame:
+    """The pairs ``ipp_a < ipp_b`` on which none of the `reviewed_pairs` decides."""
+    decided = reviewed.dropna(subset=[*PAIR, "meme_personne"])
+    ordered = decided.select(F.least(*PAIR), F.greatest(*PAIR)).toDF(*PAIR)
+    return candidates.join(ordered.distinct(), list(PAIR), "left_anti")
 
 
-def pair_features(reviews: DataFrame, population: Population) -> DataFrame:
-    """The reviewed pairs whose keys both have a record, with their evidence as ``features``.
+def pair_features(pairs: DataFrame, population: Population) -> DataFrame:
+    """The ``pairs`` whose keys both have a record, with their evidence added as ``features``.
 
     Evidence is the keys' own records and addresses. The registry is left out on purpose: a merge
     there is the consequence of a verdict. Missing evidence counts as zero.
     """
-    pairs = clean_columns(reviews, {"ipp_a": trimmed, "ipp_b": trimmed})
-    mentions = pairs.select(F.explode(F.array("ipp_a", "ipp_b")).alias("ipp"))
-    heavy, reviewed = heavy_keys(mentions, ["ipp"]), mentions.distinct()
+    mentions = pairs.select(F.explode(F.array(*PAIR)).alias("ipp"))
+    heavy, mentioned = heavy_keys(mentions, ["ipp"]), mentions.distinct()
     person = F.struct(
         search_form(F.col("nom_naissance")).alias("birth_name"),
         search_form(F.col("nom_usuel")).alias("usual_name"),
@@ -130,22 +143,22 @@ def pair_features(reviews: DataFrame, population: Population) -> DataFrame:
         _known_sex().alias("sex"),
         F.col("date_deces").alias("died"),
     )
-    people = population.records.join(reviewed, "ipp", "left_semi").select("ipp", person)
+    people = population.records.join(mentioned, "ipp", "left_semi").select("ipp", person)
     compared = pairs
     for side in _SIDES:
         key = f"ipp_{side}"
         compared = salted_join(compared, people.toDF(key, side), [key], heavy=heavy)
 
     addresses = population.addresses.select("ipp", "ligne_adresse", "ville")
-    addresses = salted_join(addresses, reviewed, ["ipp"], "left_semi")
+    addresses = salted_join(addresses, mentioned, ["ipp"], "left_semi")
     sharing = _sharing_a_place(pairs, addresses, heavy).withColumn("place_shared", F.lit(True))
     evidence = {**_comparisons(F.col("a"), F.col("b")), "place_shared": F.col("place_shared")}
-    numeric = compared.join(sharing, "paire_id", "left").select(
-        *_PAIR_COLUMNS,
+    numeric = salted_join(compared, sharing, PAIR, "left", heavy_keys(pairs, PAIR)).select(
+        *pairs.columns,
         *(F.coalesce(v.cast("double"), F.lit(0.0)).alias(name) for name, v in evidence.items()),
     )
     assembler = VectorAssembler(inputCols=list(evidence), outputCol="features")
-    return assembler.transform(numeric).select(*_PAIR_COLUMNS, "features")
+    return assembler.transform(numeric).select(*pairs.columns, "features")
 
 
 def is_training_pair(cutoff: date) -> Column:
@@ -153,9 +166,12 @@ def is_training_pair(cutoff: date) -> Column:
     return F.col("meme_personne").isNotNull() & (F.col("date_revue") < F.lit(cutoff))
 
 
-def train_matcher(training: DataFrame) -> LogisticRegressionModel:
-    """Fit a logistic regression to `pair_features` rows that hold both verdicts."""
-    labelled = training.select("features", F.col("meme_personne").cast("double").alias("label"))
+def train_matcher(features: DataFrame) -> LogisticRegressionModel | None:
+    """Fit a logistic regression to the verdicts of `pair_features`; None unless both occur."""
+    labelled = features.select("features", F.col("meme_personne").cast("double").alias("label"))
+    labelled = labelled.dropna(subset="label")
+    if labelled.select("label").distinct().count() < 2:
+        return None
     return LogisticRegression(regParam=1e-3, tol=1e-4).fit(labelled)
 
 
@@ -165,7 +181,8 @@ def score_pairs(features: DataFrame, model: LogisticRegressionModel | None) -> D
         scored = features.withColumn("score", F.lit(0.5))
     else:
         scored = model.transform(features).withColumn("score", vector_to_array("probability")[1])
-    return scored.select(*_PAIR_COLUMNS, "score", (F.col("score") >= 0.5).alias("same_person"))
+    kept = features.drop("features").columns
+    return scored.select(*kept, "score", (F.col("score") >= 0.5).alias("same_person"))
 
 
 def evaluate(scored: DataFrame) -> dict[str, float | None]:

@@ -1,16 +1,15 @@
 """Consolidation: one record per published patient, with everything that belongs to them."""
 
-from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardloom.operators.skew import salted_join
+from wardloom.operators.skew import NO_HEAVY_KEYS, HeavyKeys, salted_join
 from wardloom.operators.survivors import greatest_per_key, nest
 from wardloom.plans import cleaning, identity
-from wardloom.sources.layouts import ADDRESSES, ANSWERS, PATIENTS, REGISTRY
-from wardloom.sources.tables import TableFolder, Tables
+from wardloom.sources.layouts import ADDRESSES, ANSWERS, PATIENTS, REGISTRY, Tables
+from wardloom.sources.tables import TableFolder
 
 # The fields of an address in the order that ranks repeated entries and sorts a history.
 ADDRESS_ORDER = (
@@ -41,8 +40,8 @@ class Population:
     """The patients that four raw extracts describe, at each stage of their consolidation.
 
     A patient is *published* if their key is active and has a record. Stages are planned on
-    first use, so a job reads only the extracts that it needs. The four cleaned inputs can be
-    given ready-made, for instance a key map that follows merges to their end.
+    first use, so a job reads only the extracts that it needs. Some stages can be given
+    ready-made, for instance a key map that follows merges to their end.
     """
 
     def __init__(
@@ -52,7 +51,7 @@ class Population:
         records: DataFrame | None = None,
         key_map: DataFrame | None = None,
         addresses: DataFrame | None = None,
-        answers: DataFrame | None = None,
+        own_answers: DataFrame | None = None,
     ):
         self.extracts = extracts
         if records is not None:
@@ -61,8 +60,8 @@ class Population:
             self.key_map = key_map
         if addresses is not None:
             self.addresses = addresses
-        if answers is not None:
-            self.answers = answers
+        if own_answers is not None:
+            self.own_answers = own_answers
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "Population":
@@ -89,6 +88,11 @@ class Population:
         """The cleaned answers on research use, under the keys they were entered with."""
         return cleaning.answer_rows(self.extracts[ANSWERS])
 
+    @cached_property
+    def own_answers(self) -> DataFrame:
+        """The latest answer filed under each key itself, whatever the registry says."""
+        return latest_answers(self.answers)
+
     @cached_property
     def patients(self) -> DataFrame:
         """The records of the published patients. Retired records contribute nothing."""
@@ -107,8 +111,7 @@ class Population:
     @cached_property
     def standing_answers(self) -> DataFrame:
         """The latest answer of each reference key, across all keys merged into it."""
-        per_key = latest_answers(self.answers)
-        return latest_answers(identity.remap(per_key, self.key_map, heavy=()))
+        return latest_answers(identity.remap(self.own_answers, self.key_map, NO_HEAVY_KEYS))
 
     @cached_property
     def consolidated(self) -> DataFrame:
@@ -133,7 +136,7 @@ class Population:
             result = result.join(part.hint("merge"), "ipp", "left")
         return result
 
-    def only_published(self, rows: DataFrame, heavy: Sequence[int] = ()) -> DataFrame:
+    def only_published(self, rows: DataFrame, heavy: HeavyKeys = NO_HEAVY_KEYS) -> DataFrame:
         """The rows whose ``ipp`` is a published patient; name the ``heavy`` keys, if any."""
         return salted_join(rows, self.patients.select("ipp"), ["ipp"], "left_semi", heavy)
 

@@ -19,9 +19,9 @@ from wardloom.sources.layouts import (
     EXTRACT_COLUMNS,
     PATIENTS,
     REGISTRY,
+    Tables,
     date_columns,
 )
-from wardloom.sources.tables import Tables
 
 CODED_COLUMNS = {
     PATIENTS: ["sexe"],

@@ -11,8 +11,7 @@ from wardloom.operators.reshape import stack
 from wardloom.operators.skew import salted_join
 from wardloom.plans import cleaning, identity
 from wardloom.plans.population import Population
-from wardloom.sources.layouts import ADDRESSES, ANSWERS, EXTRACT_COLUMNS, PATIENTS, REGISTRY
-from wardloom.sources.tables import Tables
+from wardloom.sources.layouts import ADDRESSES, ANSWERS, EXTRACT_COLUMNS, PATIENTS, REGISTRY, Tables
 
 BASELINE_MONTHS = 12
 

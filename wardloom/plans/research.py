@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from wardloom.functions.coded import answer_status
 from wardloom.operators.edit_distance import one_slip_apart
-from wardloom.operators.survivors import nest
+from wardloom.operators.skew import heavy_keys, salted_join
+from wardloom.operators.survivors import greatest_per_key, nest
 from wardloom.plans import identity
 from wardloom.plans.population import Population, latest_answers
 from wardloom.sources.layouts import REGISTRY
@@ -106,7 +107,7 @@ def monthly_census(population: Population) -> DataFrame:
 
 def changed_by_merges(population: Population) -> DataFrame:
     """The patients whose standing answer is not the one filed under their own key."""
-    own = latest_answers(population.answers).toDF("ipp", "own_opposition", "own_date")
+    own = population.own_answers.toDF("ipp", "own_opposition", "own_date")
     merged = population.standing_answers.toDF("ipp", "merged_opposition", "merged_date")
     before, after = F.col("own_opposition"), F.col("merged_opposition")
     lost = before.eqNullSafe(True).alias("objection_lost")
@@ -114,6 +115,27 @@ def changed_by_merges(population: Population) -> DataFrame:
     return changed.select("ipp", before, "own_date", after, "merged_date", lost)
 
 
+def overlooked_objections(population: Population, clusters: DataFrame) -> DataFrame:
+    """The released patients who object under another key of their ``(ipp, cluster_ipp)`` cluster.
+
+    The cluster's latest objection counts if it would have beaten the answer that released them.
+    """
+    members = clusters.select("ipp", "cluster_ipp")
+    objections = latest_answers(population.answers.where("opposition")).join(members, "ipp")
+    latest = greatest_per_key(objections, ["cluster_ipp"], ["date_recueil", "ipp"])
+    released = population.only_published(population.standing_answers.where(~F.col("opposition")))
+    compared = salted_join(
+        released.join(members, "ipp"),
+        latest.toDF("cluster_ipp", "objection_date", "objection_ipp"),
+        ["cluster_ipp"],
+        heavy=heavy_keys(members, ["cluster_ipp"]),
+    )
+    answered = F.col("date_recueil")
+    return compared.where(answered.isNull() | (F.col("objection_date") >= answered)).select(
+        "ipp", answered, "objection_ipp", "objection_date"
+    )
+
+
 def key_suggestions(population: Population) -> DataFrame:
     """Each unregistered key among the answers, with the registered keys one typing slip away."""
     registered = identity.registered_keys(population.extracts[REGISTRY])

@@ -13,7 +13,7 @@ from wardloom.functions.conditions import all_that_apply
 from wardloom.functions.text import search_form
 from wardloom.operators.skew import salted_join
 from wardloom.plans import identity
-from wardloom.plans.duplicates import known_birth_date
+from wardloom.plans.duplicates import MAX_NAME_DISTANCE, known_birth_date
 from wardloom.plans.population import Population
 from wardloom.sources.storage import checkpoint
 
@@ -80,7 +80,9 @@ def _merge_traits(population: Population) -> DataFrame:
     merges = salted_join(former, records.toDF("ipp", "own"), ["ipp"])
     compared = merges.join(records.toDF("former_ipp", "old"), "former_ipp", "left")
     differs = {name: F.col("own")[name] != F.col("old")[name] for name in facts}
-    differs["merged_names"] = F.levenshtein("own.merged_names", "old.merged_names") > 2
+    differs["merged_names"] = (
+        F.levenshtein("own.merged_names", "old.merged_names", MAX_NAME_DISTANCE) < 0
+    )
     return compared.groupBy("ipp").agg(
         F.count("*").alias("former_keys"),
         *(F.count_if(condition).alias(name) for name, condition in differs.items()),

@@ -18,9 +18,8 @@ from wardloom.operators.survivors import latest_versions, newest_per_key
 from wardloom.plans import cleaning, identity
 from wardloom.plans.cleaning import PATIENT_FIELDS
 from wardloom.plans.population import Population
-from wardloom.sources.layouts import PATIENT_FEED, REGISTRY_FEED
+from wardloom.sources.layouts import PATIENT_FEED, REGISTRY_FEED, Tables
 from wardloom.sources.storage import checkpoint
-from wardloom.sources.tables import Tables
 
 VERSION = ("emis_le", "maj_id")
 

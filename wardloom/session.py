@@ -13,8 +13,13 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression slows plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # One consolidation generates more classes than the default cache of 100 holds.
+    # Cleaning text costs much time per byte, so even small shuffles are worth several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Generated code is reused across the steps of a job and the restarts of a stream only if the
+    # cache holds it, its class name is not numbered, and all sessions share one class loader.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -1,14 +1,16 @@
 """Extracts delivered as CSV files. Every value is read as text and left as written."""
 
 import re
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from wardloom.sources.layouts import EXTRACT_COLUMNS
+from wardloom.session import together
+from wardloom.sources import storage
+from wardloom.sources.layouts import EXTRACT_COLUMNS, Tables
 from wardloom.sources.sinks import CSV_DIALECT
-from wardloom.sources.tables import Tables
 
 # A blank header field, or the name that Spark makes up for an empty one.
 _UNNAMED = re.compile(r"\s*|_c[0-9]+")
@@ -28,7 +30,7 @@ def read_raw_csv(spark: SparkSession, path: str, multiline: bool = False) -> Dat
     """
     options = {**CSV_DIALECT, "multiLine": multiline}
     rows = spark.read.csv(path, **options)
-    if len(rows.inputFiles()) > 1:
+    if storage.is_folder(spark, path):
         # Spark checks every file's header against a schema that has the names as written.
         written = (re.sub(r"\A_c[0-9]+\Z", "", name) for name in rows.columns)
         header = StructType([StructField(name, StringType()) for name in written])
@@ -38,9 +40,9 @@ def read_raw_csv(spark: SparkSession, path: str, multiline: bool = False) -> Dat
 
 def read_extracts(spark: SparkSession, folder: str, multiline: bool = False) -> Tables:
     """The four extracts by name, each from ``<folder>/<name>.csv``."""
-    return {
-        name: read_raw_csv(spark, f"{folder}/{name}.csv", multiline) for name in EXTRACT_COLUMNS
-    }
+    paths = (f"{folder}/{name}.csv" for name in EXTRACT_COLUMNS)
+    opened = together(spark, *(partial(read_raw_csv, spark, path, multiline) for path in paths))
+    return dict(zip(EXTRACT_COLUMNS, opened, strict=True))
 
 
 def read_delivery_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,12 @@
 """Names and declared schemas of the input tables. Nothing is ever inferred from the data."""
 
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+
+# Input tables under the names below.
+Tables = Mapping[str, DataFrame]
+
 PATIENTS = "patients"
 REGISTRY = "identifiants_ipp"
 ADDRESSES = "adresses"

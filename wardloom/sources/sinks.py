@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wardloom.operators.reshape import conform
+
 # RFC 4180: a header line, and quotes inside a field are doubled.
 CSV_DIALECT = {"header": True, "quote": '"', "escape": '"', "encoding": "UTF-8"}
 
@@ -37,12 +39,13 @@ def write_lines(
     """
     lines = rows.select(column, *split_by)
     _in_files(lines, files).write.mode("overwrite").partitionBy(*split_by).text(folder)
-    return read_lines(rows.sparkSession, folder, lines.schema)
+    # Without rows there are no subfolders in whose names the split columns could be found.
+    return conform(read_lines(rows.sparkSession, folder, column), lines.schema)
 
 
-def read_lines(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+def read_lines(spark: SparkSession, folder: str, column: str) -> DataFrame:
     """Read what `write_lines` wrote."""
-    return spark.read.schema(schema).text(folder, lineSep="\n")
+    return spark.read.schema(f"{column} string").text(folder, lineSep="\n")
 
 
 def write_csv(rows: DataFrame, folder: str, files: int | None = None) -> DataFrame:

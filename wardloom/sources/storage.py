@@ -9,7 +9,6 @@ import tempfile
 import uuid
 from collections.abc import Mapping
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,7 +58,7 @@ def checkpoint_counting(rows: DataFrame, **conditions: Column) -> tuple[DataFram
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -69,15 +68,28 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is there."""
+    files, location = _locate(spark, path)
+    return files.isDirectory(location)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")
 
 
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The size in bytes of one of a DataFrame's ``inputFiles``."""
-    files, location = _locate(spark, unquote(uri))
-    return files.getFileStatus(location).getLen()
+def file_size(spark: SparkSession, path: str) -> int:
+    """The size in bytes of a plain file; zero for a folder."""
+    files, location = _locate(spark, path)
+    return files.getFileStatus(location).getLen() if files.isFile(location) else 0
+
+
+def row_group_count(spark: SparkSession, path: str) -> int:
+    """The number of row groups in a Parquet file."""
+    files, location = _locate(spark, path)
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    return reader.readFooter(files.getConf(), location).getBlocks().size()
 
 
 def numbered_children(spark: SparkSession, folder: str, label: str) -> list[int]:

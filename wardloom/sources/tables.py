@@ -1,38 +1,52 @@
-"""Input tables stored as Parquet."""
+"""A folder of input tables: Parquet, or for the four extracts also the CSV files as delivered."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from wardloom.sources.layouts import EXTRACT_COLUMNS, SCHEMAS
-from wardloom.sources.storage import file_size
+from wardloom.operators.reshape import conform
+from wardloom.sources import storage
+from wardloom.sources.csv_files import read_raw_csv
+from wardloom.sources.layouts import EXTRACT_COLUMNS, SCHEMAS, Tables
 
-Tables = Mapping[str, DataFrame]
-
-_MIB = 1024 * 1024
-_WORTH_SPREADING = range(2 * _MIB, 128 * _MIB)
-_BYTES_PER_TASK = _MIB // 2
+_BYTES_PER_TASK = 256 * 1024
+# Spreading costs a shuffle, so it has to put this many times more cores to work.
+_MIN_SPREAD = 4
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return _use_idle_cores(spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet"))
+    """Read ``<folder>/<name>.parquet`` with its declared schema, or else ``<name>.csv``.
+
+    Either may be a file or a folder of files. A declared column that the files lack is null.
+    """
+    if _is_csv(spark, folder, name):
+        rows = read_raw_csv(spark, f"{folder}/{name}.csv")
+        return conform(rows, StructType.fromDDL(SCHEMAS[name]))
+    path = f"{folder}/{name}.parquet"
+    return _use_idle_cores(spark.read.schema(SCHEMAS[name]).parquet(path), path)
+
 
+def _is_csv(spark: SparkSession, folder: str, name: str) -> bool:
+    return (
+        name in EXTRACT_COLUMNS
+        and storage.exists(spark, f"{folder}/{name}.csv")
+        and not storage.exists(spark, f"{folder}/{name}.parquet")
+    )
 
-def _use_idle_cores(scan: DataFrame) -> DataFrame:
-    """Spread a table that is one modest file, which a single task would have to clean alone.
 
-    Parquet cannot be split inside a row group. Larger tables split by themselves and are left
-    as they are.
+def _use_idle_cores(scan: DataFrame, path: str) -> DataFrame:
+    """Spread a table that is one file of few row groups, which few tasks would clean alone.
+
+    Parquet cannot be split inside a row group. Tables of many files or row groups split by
+    themselves and are left as they are.
     """
-    files = scan.inputFiles()
-    if len(files) != 1:
-        return scan
-    size = file_size(scan.sparkSession, files[0])
-    if size not in _WORTH_SPREADING:
+    spark = scan.sparkSession
+    size = storage.file_size(spark, path)
+    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_PER_TASK)
+    if tasks < _MIN_SPREAD or tasks < _MIN_SPREAD * storage.row_group_count(spark, path):
         return scan
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(min(cores, size // _BYTES_PER_TASK))
+    return scan.repartition(tasks, "_metadata.row_index").select(*scan.columns)
 
 
 class TableFolder(Tables):
@@ -41,9 +55,12 @@ class TableFolder(Tables):
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
+        self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return read_table(self._spark, self._folder, name)
+        if name not in self._opened:
+            self._opened[name] = read_table(self._spark, self._folder, name)
+        return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
         return iter(SCHEMAS)
@@ -54,7 +71,13 @@ class TableFolder(Tables):
 
 def stored_extracts(spark: SparkSession, folder: str) -> Tables:
     """The four extracts with the columns that their files have, whatever is declared."""
-    return {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in EXTRACT_COLUMNS}
+
+    def read(name: str) -> DataFrame:
+        if _is_csv(spark, folder, name):
+            return read_raw_csv(spark, f"{folder}/{name}.csv")
+        return spark.read.parquet(f"{folder}/{name}.parquet")
+
+    return {name: read(name) for name in EXTRACT_COLUMNS}
 
 
 def missing_columns(extracts: Tables) -> list[str]:

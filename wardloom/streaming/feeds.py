@@ -13,8 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wardloom.functions.dates import time_slot
 from wardloom.operators.reshape import stack
 from wardloom.sources import storage
-from wardloom.sources.layouts import SCHEMAS
-from wardloom.sources.tables import Tables
+from wardloom.sources.layouts import SCHEMAS, Tables
 
 REPLAY_DELIVERIES = 3
 

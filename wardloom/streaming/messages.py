@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from wardloom.codes import UNKNOWN_SEX
 from wardloom.functions.dates import time_slot
 from wardloom.functions.text import non_empty
-from wardloom.operators.reshape import stack
 from wardloom.operators.survivors import greatest_per_key
 from wardloom.operators.timelines import events_around, merge_sessions
 from wardloom.plans import cleaning, identity
@@ -157,15 +156,23 @@ class RegistrationPairing(FeedJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self._log.add(batch, batch_id)
-        log = self._log.read()
+        log = self._logged_around(arrived)
         activations = self._near(log.where(F.col("feed") == REGISTRY_FEED), arrived, slots=1)
         records = self._near(log.where(F.col("feed") == PATIENT_FEED), arrived, slots=2)
         paired = events_around(activations, records, "ipp", "emis_le", "maj_id", self._radius)
         names = {"event_count": "record_count", "first_event": "first_record_id"}
         self._pairings.add(paired.withColumnsRenamed(names), batch_id)
 
+    def _logged_around(self, arrived: DataFrame) -> DataFrame:
+        """The stretch of the log that a batch can affect. Parquet statistics skip the rest."""
+        reach = F.lit(3 * self._radius)
+        span = arrived.agg(F.min("emis_le") - reach, F.max("emis_le") + reach).first()
+        # As text, because a datetime literal would be read in the session's time zone.
+        first, last = (F.lit(bound and str(bound)).cast("timestamp_ntz") for bound in span)
+        return self._log.read().where(F.col("emis_le").between(first, last))
+
     def _near(self, logged: DataFrame, arrived: DataFrame, slots: int) -> DataFrame:
-        """The logged messages up to ``slots`` radius-long slots from an arrived one of their key."""
+        """The logged messages within ``slots`` radius-long slots of a new one of their key."""
         slot = time_slot(F.col("emis_le"), self._radius)
         around = F.explode(F.sequence(slot - slots, slot + slots)).alias("slot")
         wanted = arrived.select("ipp", around).distinct()

@@ -7,7 +7,6 @@ from wardloom.operators.reshape import stack
 from wardloom.operators.survivors import greatest_per_key
 from wardloom.plans import cleaning, identity
 from wardloom.plans.population import ANSWER_ORDER
-from wardloom.session import together
 from wardloom.sources.layouts import ADDRESSES, ANSWERS
 from wardloom.streaming.feeds import FeedJob
 from wardloom.streaming.store import BatchTable
@@ -40,13 +39,15 @@ class _RoutingJob(FeedJob):
         return attached
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        routed = identity.route(batch, self._routes.read())
+        # For a small batch this filters the routes as they are read, and none are shuffled.
+        routes = self._routes.read().join(batch.select("ipp").distinct(), "ipp", "left_semi")
+        routed = identity.route(batch, routes).persist()
         is_attached = F.col("route") == identity.ATTACHED
-        together(
-            self.spark,
-            lambda: self.attached.add(self.reduce(routed.where(is_attached)), batch_id),
-            lambda: self.rejects.add(routed.where(~is_attached), batch_id),
-        )
+        try:
+            self.attached.add(self.reduce(routed.where(is_attached)), batch_id)
+            self.rejects.add(routed.where(~is_attached), batch_id)
+        finally:
+            routed.unpersist()
 
 
 class AddressRouter(_RoutingJob):

@@ -9,14 +9,21 @@ from pyspark.sql.types import StructType
 from wardloom.codes import ORPHAN_KEY_REASON
 from wardloom.functions.text import trimmed
 from wardloom.operators.reshape import stack
+from wardloom.operators.skew import heavy_keys, salted_join
 from wardloom.operators.survivors import latest_versions
 from wardloom.plans import cleaning, documents, identity, updates
 from wardloom.plans.documents import DEFAULT_URIS, Uris
-from wardloom.plans.population import Population, latest_answers, latest_entries
+from wardloom.plans.population import Population, latest_entries
 from wardloom.session import together
-from wardloom.sources.layouts import PATIENT_FEED, PATIENTS, REGISTRY, REGISTRY_FEED, SCHEMAS
+from wardloom.sources.layouts import (
+    PATIENTS,
+    PATIENT_FEED,
+    REGISTRY,
+    REGISTRY_FEED,
+    SCHEMAS,
+    Tables,
+)
 from wardloom.sources.sinks import write_table
-from wardloom.sources.tables import Tables
 from wardloom.streaming.feeds import FeedJob
 from wardloom.streaming.messages import RECORD_FIELDS
 from wardloom.streaming.routing import ADDRESS_FIELDS, ANSWER_FIELDS
@@ -137,7 +144,7 @@ class DocumentRefresh(FeedJob):
             self.patients.prepare,
             self.key_map.prepare,
             lambda: self._addresses.load(lambda: latest_entries(extracted.addresses)),
-            lambda: self._answers.load(lambda: latest_answers(extracted.answers)),
+            lambda: self._answers.load(lambda: extracted.own_answers),
         )
         records, links = self.patients.table, self.key_map.table
         self.documents.load(lambda: self._build(records.unmerged(0), links.unmerged(0), None))
@@ -178,16 +185,17 @@ class DocumentRefresh(FeedJob):
         """The current key map rows that start or end at an affected key."""
         links = self.key_map.read().drop("maj_id")
         ends = links.withColumn("end", F.explode(F.array_distinct(F.array("ipp", "ipp_ref"))))
-        return ends.join(affected.toDF("end"), "end", "left_semi").drop("end").distinct()
+        principals = heavy_keys(self.key_map.table.unmerged(), ["ipp_ref"])
+        touching = salted_join(ends, affected.toDF("end"), ["end"], "left_semi", principals)
+        return touching.drop("end").distinct()
 
     def _build(self, records: DataFrame, links: DataFrame, batch_id: int | None) -> DataFrame:
-        keys = links.select("ipp")
         population = Population(
             self._extracts,
             records=records.drop(*updates.VERSION),
             key_map=links.drop(*updates.VERSION),
-            addresses=self._addresses.read().join(keys, "ipp", "left_semi"),
-            answers=self._answers.read().join(keys, "ipp", "left_semi"),
+            addresses=self._addresses.read(),
+            own_answers=self._answers.read(),
         )
         table = documents.patient_table(population.consolidated, self._run_date, self._uris)
         return documents.as_json(table).withColumn("batch_id", F.lit(batch_id).cast("long"))
