@@ -163,3 +163,18 @@ def test_any_job_can_be_listed_and_run(spark, awkward_dir, tmp_path, capsys):
     cli.main(["run", "current_address", awkward_dir, str(tmp_path), "--run-date", "1800-01-01"])
     stored = spark.read.parquet(f"{tmp_path}/current_address.parquet")
     assert stored.count() > 0 and stored.where("date_debut IS NOT NULL").count() == 0
+
+
+def test_a_job_can_start_from_a_published_table(spark, tmp_path):
+    outputs = Outputs(str(tmp_path / "out"))
+    publish_by_command(write_extracts(tmp_path / "in"), outputs)
+    options = ["--set", f"published_dir={outputs.folder}", "--set", "max_entries=2"]
+    cli.main(["run", "export_api_bundles", "unused", outputs.folder, *options])
+    bundles = [json.loads(line) for line in stored_lines(f"{outputs.folder}/bundles_ndjson")]
+    resources = sorted(([e["resource"] for e in bundle["entry"]] for bundle in bundles), key=len)
+    assert resources[1] + resources[0] == [json.loads(text) for text in DOCUMENTS]
+
+
+def test_an_unknown_option_is_refused():
+    with pytest.raises(SystemExit, match="no option limit"):
+        cli.main(["run", "key_map", "in", "out", "--set", "limit=1"])

@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -37,6 +38,8 @@ _JOB_MODULES = (
     research,
     updates,
 )
+# How to read an option's text, by the type of its default. Options without a value are folders.
+_READERS = {int: int, float: float, date: date.fromisoformat, type(None): str}
 
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -67,6 +70,19 @@ def _publish(args: argparse.Namespace) -> None:
     print(f"{report.patients} patients and {report.rejects} rejects written to {args.output}")
 
 
+def _job_options(job: Callable[..., DataFrame], assignments: Sequence[str]) -> dict[str, Any]:
+    """Read ``name=value`` texts as the job's parameters, each in the type of its default."""
+    parameters = inspect.signature(job).parameters.values()
+    defaults = {each.name: each.default for each in parameters if type(each.default) in _READERS}
+    options = {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        if name not in defaults:
+            raise SystemExit(f"{job.__name__} has no option {name}; it has {sorted(defaults)}")
+        options[name] = _READERS[type(defaults[name])](text)
+    return options
+
+
 def _run(args: argparse.Namespace) -> None:
     job = available_jobs()[args.job]
     offered = {
@@ -76,9 +92,11 @@ def _run(args: argparse.Namespace) -> None:
     }
     accepted = inspect.signature(job).parameters
     options = {name: value for name, value in offered.items() if name in accepted}
-    folder = f"{args.output}/{args.job}.parquet"
-    stored = write_table(job(build_session(), args.input, **options), folder)
-    print(f"{stored.count()} rows written to {folder}")
+    options |= _job_options(job, args.set)
+    result = job(build_session(), args.input, **options)
+    if "out_dir" not in options:
+        result = write_table(result, f"{args.output}/{args.job}.parquet")
+    print(f"{args.job}: {result.count()} rows, stored under {args.output}")
 
 
 def _list(args: argparse.Namespace) -> None:
@@ -115,6 +133,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     run = commands.add_parser("run", help="run one job on a folder of Parquet tables")
     run.add_argument("job", choices=available_jobs(), metavar="job", help="a name from 'list'")
     _add_run_options(run)
+    run.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="an option of the job"
+    )
     run.set_defaults(command=_run)
 
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)

@@ -72,7 +72,7 @@ def population_by_age_and_area(
     if published_dir is None:
         table = publish_patient_table(spark, data_dir, run_date=run_date)
     else:
-        table = spark.read.parquet(Outputs(published_dir).table)
+        table = Outputs(published_dir).read_table(spark)
     return residence.by_age_and_area(table, run_date)
 
 

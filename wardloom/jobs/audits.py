@@ -9,7 +9,7 @@ from wardloom.plans import audits, rejects, screening
 from wardloom.plans.population import Population
 from wardloom.sources.layouts import PATIENTS
 from wardloom.sources.sinks import write_csv, write_table
-from wardloom.sources.storage import checkpoint, output_folder
+from wardloom.sources.storage import output_folder
 from wardloom.sources.tables import TableFolder, read_table
 
 
@@ -55,9 +55,11 @@ def learn_sex_code_check(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Score each record's sex code against its given names, and write the suspects for review."""
-    scores = checkpoint(screening.sex_code_scores(Population.read(spark, data_dir).records))
-    write_csv(scores.where("suspect"), f"{output_folder(spark, out_dir)}/sex_code_review")
-    return scores
+    out_dir = output_folder(spark, out_dir)
+    scores = screening.sex_code_scores(Population.read(spark, data_dir).records)
+    stored = write_table(scores, f"{out_dir}/sex_code_scores")
+    write_csv(stored.where("suspect"), f"{out_dir}/sex_code_review")
+    return stored
 
 
 def learn_unusual_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardloom.plans import external
 from wardloom.plans.documents import DEFAULT_URIS, Uris
 from wardloom.plans.population import Population
+from wardloom.session import together
 from wardloom.sources.layouts import EXTERNAL_RESOURCES
 from wardloom.sources.sinks import write_table
 from wardloom.sources.storage import checkpoint, output_folder
@@ -15,10 +16,15 @@ def read_external_resources(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, uris: Uris = DEFAULT_URIS
 ) -> DataFrame:
     """Read received Patient lines into a flat typed table, and quarantine all other lines."""
+    out_dir = output_folder(spark, out_dir)
     lines = read_table(spark, data_dir, EXTERNAL_RESOURCES)
     flat = checkpoint(external.flatten(lines, uris.identifier_system))
-    write_table(external.unreadable(flat), f"{output_folder(spark, out_dir)}/external_quarantine")
-    return external.patients(flat)
+    patients, _ = together(
+        spark,
+        lambda: write_table(external.patients(flat), f"{out_dir}/external_patients"),
+        lambda: write_table(external.unreadable(flat), f"{out_dir}/external_quarantine"),
+    )
+    return patients
 
 
 def validate_external_resources(

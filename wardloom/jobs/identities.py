@@ -12,6 +12,7 @@ from wardloom.plans import duplicates, linkage, registry
 from wardloom.plans.population import Population
 from wardloom.sources import storage
 from wardloom.sources.layouts import REGISTRY, REVIEWED_PAIRS
+from wardloom.sources.sinks import write_table
 from wardloom.sources.tables import read_table
 
 TRAINING_CUTOFF = date(2023, 1, 1)
@@ -63,8 +64,8 @@ def learn_duplicate_matcher(
 ) -> DataFrame:
     """Learn from the verdicts before ``cutoff``, and score the later and the undecided pairs.
 
-    Saves the model, and its precision and recall on the later verdicts. If the earlier verdicts
-    are all alike there is nothing to learn: no model is saved and every score is 0.5.
+    Saves the scores, the model, and its precision and recall on the later verdicts. If the earlier
+    verdicts are all alike there is nothing to learn: no model is saved and every score is 0.5.
     """
     out_dir = storage.output_folder(spark, out_dir)
     reviewed = linkage.reviewed_pairs(read_table(spark, data_dir, REVIEWED_PAIRS))
@@ -73,7 +74,8 @@ def learn_duplicate_matcher(
     model = linkage.train_matcher(features.where(training))
     if model is not None:
         model.write().overwrite().save(f"{out_dir}/{MODEL_FOLDER}")
-    scored = linkage.score_pairs(features.where(~training), model)
+    scores = linkage.score_pairs(features.where(~training), model)
+    scored = write_table(scores, f"{out_dir}/matcher_scores")
     report = {"trained": model is not None, **linkage.evaluate(scored)}
     storage.write_summary(spark, f"{out_dir}/matcher_report.json", report)
     return scored.select("paire_id", "score", "same_person")

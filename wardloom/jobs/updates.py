@@ -1,8 +1,8 @@
 """Build the tables that the live feeds maintain, from the archive of those feeds.
 
-Except for the history, each job replays the archive through a job of `wardloom.streaming`, which
-can afterwards go on from live files in ``<out_dir>/inbox``. So here ``out_dir`` is resumed, not
-replaced.
+Except for the history, each job replays the archive through a job of `wardloom.streaming`, in a
+folder of its own under ``out_dir``. That folder is resumed, not replaced: running the job again
+takes in the files that have since arrived in its ``inbox/<feed>``.
 """
 
 from datetime import date
@@ -32,14 +32,14 @@ def patient_history(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def upsert_patients(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge deliveries of patient messages into the stored clean patient table."""
-    tables = TableFolder(spark, data_dir)
-    return replay(PatientUpserts(spark, output_folder(spark, out_dir), tables[PATIENTS]), tables)
+    tables, out_dir = TableFolder(spark, data_dir), output_folder(spark, out_dir)
+    return replay(PatientUpserts(spark, f"{out_dir}/live_patients", tables[PATIENTS]), tables)
 
 
 def upsert_key_map(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the stored key map current as keys are issued, merged, orphaned and unmerged."""
-    tables = TableFolder(spark, data_dir)
-    return replay(KeyMapUpserts(spark, output_folder(spark, out_dir), tables[REGISTRY]), tables)
+    tables, out_dir = TableFolder(spark, data_dir), output_folder(spark, out_dir)
+    return replay(KeyMapUpserts(spark, f"{out_dir}/live_key_map", tables[REGISTRY]), tables)
 
 
 def stream_refresh_resources(
@@ -50,8 +50,8 @@ def stream_refresh_resources(
     uris: Uris = DEFAULT_URIS,
 ) -> DataFrame:
     """Keep the stored Patient documents current from the patient and registry feeds."""
-    tables = TableFolder(spark, data_dir)
-    job = DocumentRefresh(spark, output_folder(spark, out_dir), tables, run_date, uris)
+    tables, out_dir = TableFolder(spark, data_dir), output_folder(spark, out_dir)
+    job = DocumentRefresh(spark, f"{out_dir}/live_documents", tables, run_date, uris)
     return replay(job, tables)
 
 
@@ -59,38 +59,41 @@ def stream_latest_consent(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep each patient's research status current as answers stream in, in any order."""
-    tables = TableFolder(spark, data_dir)
-    return replay(ConsentStatus(spark, output_folder(spark, out_dir), tables[REGISTRY]), tables)
+    tables, out_dir = TableFolder(spark, data_dir), output_folder(spark, out_dir)
+    return replay(ConsentStatus(spark, f"{out_dir}/live_consents", tables[REGISTRY]), tables)
 
 
 def stream_route_addresses(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Clean arriving addresses and send each, exactly once, to its patient or to the rejects."""
-    tables = TableFolder(spark, data_dir)
-    return replay(AddressRouter(spark, output_folder(spark, out_dir), tables[REGISTRY]), tables)
+    tables, out_dir = TableFolder(spark, data_dir), output_folder(spark, out_dir)
+    return replay(AddressRouter(spark, f"{out_dir}/live_addresses", tables[REGISTRY]), tables)
 
 
 def stream_land_updates(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Land the at-least-once patient feed as a clean log that holds each message once."""
-    return replay(MessageLog(spark, output_folder(spark, out_dir)), TableFolder(spark, data_dir))
+    tables, out_dir = TableFolder(spark, data_dir), output_folder(spark, out_dir)
+    return replay(MessageLog(spark, f"{out_dir}/message_log"), tables)
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Watch the patient feed hour by hour for late, keyless and unreadable messages."""
-    return replay(FeedHealth(spark, output_folder(spark, out_dir)), TableFolder(spark, data_dir))
+    tables, out_dir = TableFolder(spark, data_dir), output_folder(spark, out_dir)
+    return replay(FeedHealth(spark, f"{out_dir}/feed_health"), tables)
 
 
 def stream_edit_bursts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Group rapid edits of a record, so that consumers are notified once per burst."""
-    return replay(EditBursts(spark, output_folder(spark, out_dir)), TableFolder(spark, data_dir))
+    tables, out_dir = TableFolder(spark, data_dir), output_folder(spark, out_dir)
+    return replay(EditBursts(spark, f"{out_dir}/edit_bursts"), tables)
 
 
 def stream_pair_registrations(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Pair key activations with patient records, exposing keys whose record is overdue."""
-    job = RegistrationPairing(spark, output_folder(spark, out_dir))
-    return replay(job, TableFolder(spark, data_dir))
+    tables, out_dir = TableFolder(spark, data_dir), output_folder(spark, out_dir)
+    return replay(RegistrationPairing(spark, f"{out_dir}/registration_pairs"), tables)

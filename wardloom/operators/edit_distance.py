@@ -39,19 +39,20 @@ def close_texts(
     targets = (left if right is None else right).select(block, F.col(text).alias("other"))
     # Within one table it is enough that the longer text of a pair looks for the shorter.
     length_gaps = range(0 if right is None else -max_distance, max_distance + 1)
-    wanted = _segments(probes, text, max_distance, _placements(length_gaps, max_distance))
+    wanted = _segments(probes, max_distance, _placements(length_gaps, max_distance))
     in_place = [(0, segment, 0) for segment in range(max_distance + 1)]
-    offered = _segments(targets, "other", max_distance, in_place)
+    offered = _segments(targets, max_distance, in_place)
 
-    on = [block, "signature"]
+    # The signature includes the block and comes first, so that sorting rarely looks any further.
+    on = ["signature", block]
     crowded, counts = checkpoint_counting(
         offered.groupBy(*on).count().where(F.col("count") > crowded_above).select(*on)
     )
     heavy = heavy_keys(wanted, on)
     if counts["rows"]:
         sparse = salted_join(offered, crowded, on, "left_anti")
-        variants = _deletions(_texts_in(wanted, crowded), text, max_distance)
-        others = _deletions(_texts_in(offered, crowded), "other", max_distance)
+        variants = _deletions(_texts_in(wanted, crowded), max_distance)
+        others = _deletions(_texts_in(offered, crowded), max_distance)
         through_deletions = _meet(variants, others, on, heavy_keys(variants, on))
         candidates = _meet(wanted, sparse, on, heavy).unionByName(through_deletions)
     else:
@@ -91,7 +92,11 @@ def one_slip_apart(typed: DataFrame, known: DataFrame, text: str) -> DataFrame:
         at.alias("cut"),
         F.when(at == uncut, value).otherwise(_without(value, at)).alias("rest"),
     )
-    matches = wanted.join(offered.hint("merge"), ["cut", "rest"])
+    # Keys tend to start alike, so sorting is far cheaper with a hash in front.
+    wanted, offered = (
+        side.withColumn("hash", F.xxhash64("cut", "rest")) for side in (wanted, offered)
+    )
+    matches = wanted.join(offered.hint("merge"), ["hash", "cut", "rest"])
     return matches.where(value != F.col("other")).select(text, "other").distinct()
 
 
@@ -115,23 +120,25 @@ def _placements(length_gaps: Sequence[int], edits: int) -> list[tuple[int, int,
     ]
 
 
-def _segments(
-    rows: DataFrame, text: str, edits: int, placements: Sequence[tuple[int, int, int]]
-) -> DataFrame:
+def _segments(rows: DataFrame, edits: int, placements: Sequence[tuple[int, int, int]]) -> DataFrame:
+    """Each ``(block, text)`` with the ``signature`` of its segment at each placement."""
+    block, text = rows.columns
     placed = rows.withColumn("_at", F.explode(F.lit([list(place) for place in placements])))
     gap, segment, shift = (F.col("_at")[index] for index in range(3))
     length = F.length(text) - gap
     start, end = ((length * cut / (edits + 1)).cast("int") for cut in (segment, segment + 1))
     piece = F.substr(F.col(text), start + shift + 1, end - start)
-    return placed.select(*rows.columns, F.xxhash64(length, segment, piece).alias("signature"))
+    return placed.select(block, text, F.xxhash64(block, length, segment, piece).alias("signature"))
 
 
-def _deletions(rows: DataFrame, text: str, edits: int) -> DataFrame:
+def _deletions(rows: DataFrame, edits: int) -> DataFrame:
+    """Each ``(block, text)`` with a ``signature`` per way of deleting up to ``edits`` letters."""
+    block, text = rows.columns
     variants = rows.withColumns({"_rest": F.col(text), "_at": F.lit(1)})
     for _ in range(edits):
         variants = variants.withColumn("_at", F.explode(F.sequence("_at", F.length("_rest") + 1)))
         variants = variants.withColumn("_rest", _without(F.col("_rest"), F.col("_at")))
-    return variants.select(*rows.columns, F.xxhash64("_rest").alias("signature"))
+    return variants.select(block, text, F.xxhash64(block, "_rest").alias("signature"))
 
 
 def _texts_in(signed: DataFrame, crowded: DataFrame) -> DataFrame:

@@ -140,7 +140,7 @@ def consent_summaries(lines: DataFrame) -> DataFrame:
     )
 
 
-def bundles(table: DataFrame, patient_count: int, max_entries: int) -> DataFrame:
+def bundles(table: DataFrame, max_entries: int) -> DataFrame:
     """Pack a `patient_table` into transaction Bundles of PUT requests, as ``bundle_json``.
 
     Patients are hashed into shards of a few bundles each and numbered within their shard. That
@@ -148,7 +148,8 @@ def bundles(table: DataFrame, patient_count: int, max_entries: int) -> DataFrame
     """
     if max_entries < 1:
         raise ValueError("a bundle must hold at least one entry")
-    shards = max(1, patient_count // (max_entries * _BUNDLES_PER_SHARD))
+    # Counting reads keys only: Spark drops the joins whose columns are not needed.
+    shards = max(1, table.count() // (max_entries * _BUNDLES_PER_SHARD))
     request = fhir.element(method="PUT", url=fhir.patient_reference(F.col("ipp")))
     entries = table.select(
         "ipp",
