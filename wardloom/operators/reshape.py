@@ -1,8 +1,9 @@
 """Row-by-row reshaping. Nothing here shuffles."""
 
 from collections.abc import Callable, Iterable, Mapping
-from functools import reduce
+from functools import lru_cache, reduce
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -14,7 +15,14 @@ Cleaners = Mapping[str, Callable[[Column], Column]]
 
 def clean_columns(rows: DataFrame, cleaners: Cleaners) -> DataFrame:
     """Replace each named column by its cleaned value. Other columns and the order stay."""
-    return rows.withColumns({name: clean(F.col(name)) for name, clean in cleaners.items()})
+    context = rows.sparkSession.sparkContext
+    return rows.withColumns({name: _cleaned(context, name, cleaners[name]) for name in cleaners})
+
+
+@lru_cache
+def _cleaned(context: SparkContext, name: str, clean: Callable[[Column], Column]) -> Column:
+    """Building an expression takes hundreds of calls to the JVM, so each context does it once."""
+    return clean(F.col(name))
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from wardloom.functions.conditions import first_that_applies
 from wardloom.functions.csv_fields import field_value, is_unclosed, split_fields
-from wardloom.operators.skew import heavy_keys, salted_join
+from wardloom.operators.skew import salted_join
 from wardloom.sources.layouts import EXTRACT_COLUMNS, Tables
+from wardloom.sources.storage import checkpoint
 
 KNOWN_COLUMNS = tuple(dict.fromkeys(name for names in EXTRACT_COLUMNS.values() for name in names))
 
@@ -28,9 +29,9 @@ def _data_lines(lines: DataFrame) -> DataFrame:
         F.size("names").alias("expected_fields"),
         positions.alias("positions"),
     )
-    filled = lines.where(F.trim("texte") != "")
-    joined = salted_join(filled, headers, ["fichier"], heavy=heavy_keys(lines, ["fichier"]))
-    data = joined.where(F.col("ligne_id") != F.col("header_id"))
+    # Once stored, the headers have a known size; if that is small, no line is shuffled.
+    joined = salted_join(lines, checkpoint(headers), ["fichier"])
+    data = joined.where((F.col("ligne_id") != F.col("header_id")) & (F.trim("texte") != ""))
     return data.withColumn("fields", split_fields(F.col("texte")))
 
 

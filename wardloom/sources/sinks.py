@@ -6,7 +6,7 @@ computing the rows again.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from wardloom.operators.reshape import conform
@@ -14,15 +14,19 @@ from wardloom.operators.reshape import conform
 # RFC 4180: a header line, and quotes inside a field are doubled.
 CSV_DIALECT = {"header": True, "quote": '"', "escape": '"', "encoding": "UTF-8"}
 
+_MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
-def _in_files(rows: DataFrame, files: int | None) -> DataFrame:
+
+def _replacing(rows: DataFrame, files: int | None = None) -> DataFrameWriter:
+    """A writer that replaces a whole folder and marks it complete, whatever the session says."""
     # Unlike coalesce, a shuffle leaves the work before the write spread over the cluster.
-    return rows if files is None else rows.repartition(files)
+    writer = (rows if files is None else rows.repartition(files)).write.mode("overwrite")
+    return writer.option("partitionOverwriteMode", "static").option(_MARK_COMPLETE, True)
 
 
-def write_table(rows: DataFrame, folder: str) -> DataFrame:
-    """Write a Parquet table."""
-    rows.write.mode("overwrite").parquet(folder)
+def write_table(rows: DataFrame, folder: str, split_by: Sequence[str] = ()) -> DataFrame:
+    """Write a Parquet table, with a subfolder per value of the ``split_by`` columns."""
+    _replacing(rows).partitionBy(*split_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -38,7 +42,7 @@ def write_lines(
     There are ``files`` files, or by default as many as there are tasks.
     """
     lines = rows.select(column, *split_by)
-    _in_files(lines, files).write.mode("overwrite").partitionBy(*split_by).text(folder)
+    _replacing(lines, files).partitionBy(*split_by).text(folder)
     # Without rows there are no subfolders in whose names the split columns could be found.
     return conform(read_lines(rows.sparkSession, folder, column), lines.schema)
 
@@ -50,7 +54,7 @@ def read_lines(spark: SparkSession, folder: str, column: str) -> DataFrame:
 
 def write_csv(rows: DataFrame, folder: str, files: int | None = None) -> DataFrame:
     """Write CSV files with a header, keeping the white space around values."""
-    _in_files(rows, files).write.mode("overwrite").options(**CSV_DIALECT).csv(
+    _replacing(rows, files).options(**CSV_DIALECT).csv(
         folder, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
     return read_csv(rows.sparkSession, folder, rows.schema)

@@ -14,6 +14,7 @@ from wardloom.functions.dates import time_slot
 from wardloom.operators.reshape import stack
 from wardloom.sources import storage
 from wardloom.sources.layouts import SCHEMAS, Tables
+from wardloom.sources.sinks import write_table
 
 REPLAY_DELIVERIES = 3
 
@@ -112,7 +113,7 @@ def replay(job: FeedJob, archive: Tables, deliveries: int = REPLAY_DELIVERIES) -
         if not storage.is_complete(spark, f"{waiting}/{name}"):
             rows = archive[name]
             cut = rows.withColumn("delivery", _delivery(rows, deliveries))
-            cut.write.mode("overwrite").partitionBy("delivery").parquet(f"{waiting}/{name}")
+            write_table(cut, f"{waiting}/{name}", split_by=["delivery"])
 
     pending = {
         name: storage.numbered_children(spark, f"{waiting}/{name}", "delivery")
