@@ -1,5 +1,6 @@
 """Column functions, value by value. All names and addresses are made up."""
 
+import json
 from datetime import date
 
 import pytest
@@ -81,6 +82,13 @@ def test_given_names_are_cleaned_in_place(spark):
     check(spark, coded.given_names, cases)
 
 
+def test_plain_lists_read_the_same_as_through_the_parser(spark):
+    lists = [[""], ["a,b", ",", "]"], ["é😀", "\x7f", " "], ["x"] * 20_000]
+    plain = {json.dumps(names, ensure_ascii=False): names for names in lists}
+    check(spark, json_text.parse_string_list, plain | {f" {key}": plain[key] for key in plain})
+    check(spark, json_text.parse_string_list, dict.fromkeys(['["a\tb"]', '["a",]', '["a""b"]']))
+
+
 def test_only_a_whole_json_array_gives_given_names(spark):
     others = [None, "", "null", '"Noa"', "Noa", '["Noa"', "['Noa']", '["Noa"] x', '["a"],["b"]']
     check(spark, coded.given_names, dict.fromkeys([*others, '["a"]]', "{}", "[NaN]"]))

@@ -55,20 +55,22 @@ def test_the_saved_matcher_tells_a_duplicate_from_a_twin(spark, trained, tmp_pat
         adresses=[(key, "1 rue des Ormes", None, "Valmont") for key in given],
     )
     rows = tuples(identities.score_unreviewed_duplicates(spark, folder, str(trained[0])))
-    scores = {(a, b): score for a, b, _, score, _ in rows}
-    assert len(rows) == 3 and scores["a", "b"] > max(0.9, scores["a", "twin"])
+    scores = {(a, b): score for a, b, score, _ in rows}
+    assert scores.keys() == {("a", "b"), ("a", "twin")}
+    assert scores["a", "b"] > max(0.9, scores["a", "twin"])
 
 
-def test_every_candidate_without_a_verdict_is_scored(spark, sample_dir):
+def test_scored_and_decided_pairs_together_connect_all_candidates(spark, sample_dir):
     decided = {
         tuple(sorted([a.strip(" "), b.strip(" ")]))
         for _, a, b, _, verdict in tuples(sql_table(sample_dir, "FROM paires_revues"))
         if verdict is not None
     }
-    candidates = tuples(sql_table(sample_dir, identities_sql.DUPLICATE_CANDIDATES))
-    pending = [(a, b, distance) for a, b, _, distance in candidates if (a, b) not in decided]
+    pairs = {row[:2] for row in tuples(sql_table(sample_dir, identities_sql.DUPLICATE_CANDIDATES))}
     rows = tuples(identities.score_unreviewed_duplicates(spark, sample_dir))
-    assert sorted(row[:3] for row in rows) == sorted(pending) and 0 < len(pending) < len(candidates)
+    scored = {row[:2] for row in rows}
+    assert len(scored) == len(rows) > 0 and scored <= pairs - decided
+    assert brute_force.components(scored | pairs & decided) == brute_force.components(pairs)
     assert all(0 <= score <= 1 and same == (score >= 0.5) for *_, score, same in rows)
 
 

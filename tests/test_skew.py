@@ -107,3 +107,15 @@ def skewed_dir(tmp_path_factory):
 def test_jobs_are_exact_under_skew(shuffling, skewed_dir, monkeypatch, name):
     monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
     assert_same_rows(JOBS[name](shuffling, skewed_dir), sql_table(skewed_dir, STATEMENTS[name]))
+
+
+def test_copies_of_one_identity_are_clustered_without_forming_their_pairs(spark, tmp_path):
+    keys = [f"{number:05}" for number in range(30_000)]
+    names = {**dict.fromkeys([" ", *keys], "Brunol"), "near": "Brumol"}
+    folder = write_tables(
+        tmp_path,
+        patients=[(key, name, None, '["Ana"]', "1980-01-01") for key, name in names.items()],
+        identifiants_ipp=[(key, "ACTIF") for key in names],
+    )
+    expected = [(key, keys[0], 30_001, 30_001) for key in [*keys, "near"]]
+    assert_same_rows(JOBS["person_clusters"](spark, folder), expected)

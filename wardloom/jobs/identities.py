@@ -86,20 +86,22 @@ def score_unreviewed_duplicates(
 ) -> DataFrame:
     """Score the duplicate candidates that no clerk has decided on, to order the clerks' work.
 
-    ``trained_dir`` is the output folder of `learn_duplicate_matcher`. Without it, a matcher is
-    first trained on all verdicts.
+    Patients of one name and birth date are each paired with one of them only, which is all that a
+    clerk has to see. ``trained_dir`` is the output folder of `learn_duplicate_matcher`; without
+    it, a matcher is first trained on all verdicts.
     """
     population = Population.read(spark, data_dir)
     reviewed = linkage.reviewed_pairs(read_table(spark, data_dir, REVIEWED_PAIRS))
-    pending = linkage.without_verdict(duplicates.same_birth_date(population), reviewed)
+    candidates = duplicates.spanning_pairs(population)
+    pending = linkage.without_verdict(candidates, reviewed).withColumn("pending", F.lit(True))
     pairs = storage.checkpoint(pending if trained_dir else stack([pending, reviewed]))
     features = storage.checkpoint(linkage.pair_features(pairs, population))
     if trained_dir:
         model = LogisticRegressionModel.load(f"{trained_dir}/{MODEL_FOLDER}")
     else:
         model = linkage.train_matcher(features)
-    scored = linkage.score_pairs(features.where(F.col("distance").isNotNull()), model)
-    return scored.select(*linkage.PAIR, "distance", "score", "same_person")
+    scored = linkage.score_pairs(features.where("pending"), model)
+    return scored.select(*duplicates.PAIR, "score", "same_person")
 
 
 def learn_linkage_weights(

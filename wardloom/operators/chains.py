@@ -7,7 +7,6 @@ it points at. A chain of any length n takes about log2(n) joins, each cut off by
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardloom.operators.reshape import stack
 from wardloom.operators.skew import salted_join
 from wardloom.sources.storage import checkpoint_counting
 
@@ -22,33 +21,31 @@ def chain_ends(links: DataFrame, source: str, target: str) -> DataFrame:
     """For each ``source``, the first node without a link (``end``) and the ``hops`` to it.
 
     Both are null if the walk never ends. ``source`` must be unique and ``target`` not null.
+    ``links`` are read twice, so give a checkpoint.
     """
-    walks, counts = checkpoint_counting(
-        links.select(
-            F.col(source).alias("node"),
-            F.col(target).alias("ahead"),
-            F.lit(1).cast("long").alias("hops"),
-            F.lit(False).alias("ended"),
-        )
+    walks = links.select(
+        F.col(source).alias("node"),
+        F.col(target).alias("ahead"),
+        F.lit(1).cast("long").alias("hops"),
+        F.lit(False).alias("ended"),
     )
-    open_count, finished = counts["rows"], []
-    while open_count:
-        moved = _jump(walks, stack([walks, *finished]), "left").select(
+    ended, ended_before = F.col("ended"), 0
+    while True:
+        moved = _jump(walks.where(~ended), walks, "left").select(
             "node",
             F.coalesce("onward.ahead", "ahead").alias("ahead"),
             (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),
             F.coalesce("onward.ended", F.lit(True)).alias("ended"),
         )
-        step, counts = checkpoint_counting(moved, ended=F.col("ended"), open=~F.col("ended"))
-        finished.append(step.where("ended"))
-        walks, open_count = step.where(~F.col("ended")), counts["open"]
+        walks, counts = checkpoint_counting(walks.where(ended).unionByName(moved), ended=ended)
         # While any open walk can still end, the shortest such walk ends in every step.
-        if not counts["ended"]:
+        if counts["ended"] in (counts["rows"], ended_before):
             break
-    return stack([walks, *finished]).select(
+        ended_before = counts["ended"]
+    return walks.select(
         F.col("node").alias(source),
-        F.when(F.col("ended"), F.col("ahead")).alias("end"),
-        F.when(F.col("ended"), F.col("hops")).alias("hops"),
+        F.when(ended, F.col("ahead")).alias("end"),
+        F.when(ended, F.col("hops")).alias("hops"),
     )
 
 

@@ -8,6 +8,7 @@ shape, and finished components drop out, so the first step costs about as much a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardloom.operators.pairs import distinct_pairs
 from wardloom.operators.skew import heavy_keys, salted_join
 from wardloom.sources.storage import checkpoint_counting
 
@@ -17,7 +18,7 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
 
     Direction and repetition do not matter. Links with a null end or to the node itself are ignored.
     """
-    edges, counts = checkpoint_counting(_simple_edges(links, one, other))
+    edges, counts = checkpoint_counting(distinct_pairs(links, one, other))
     steps = []
     while counts["rows"]:
         ends = _both_directions(edges)
@@ -27,7 +28,7 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
         steps.append((groups, heavy))
         for end in ("a", "b"):
             edges = salted_join(edges, groups.toDF(end, f"group_{end}"), [end], heavy=heavy)
-        edges, counts = checkpoint_counting(_simple_edges(edges, "group_a", "group_b"))
+        edges, counts = checkpoint_counting(distinct_pairs(edges, "group_a", "group_b"))
 
     labels = (steps.pop()[0] if steps else edges).toDF("node", "component")
     for groups, heavy in reversed(steps):
@@ -36,12 +37,6 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     return labels
 
 
-def _simple_edges(links: DataFrame, one: str, other: str) -> DataFrame:
-    proper = links.where(F.col(one) != F.col(other))
-    ordered = proper.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
-    return ordered.distinct()
-
-
 def _both_directions(edges: DataFrame) -> DataFrame:
     return edges.union(edges.select("b", "a")).toDF("node", "neighbour")
 

@@ -1,4 +1,4 @@
-"""Go from pairs of matching values to the pairs of rows that hold them.
+"""Unordered pairs, and the step from matching values to the pairs of rows that hold them.
 
 Similarity joins run on distinct values, so that a value with a million copies is compared once.
 """
@@ -11,6 +11,12 @@ from pyspark.sql import functions as F
 from wardloom.operators.skew import heavy_keys, salted_join
 
 
+def distinct_pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
+    """The distinct ``a < b`` of two columns. Rows with a null or two equal values give none."""
+    proper = rows.where(F.col(one) != F.col(other))
+    return proper.select(F.least(one, other), F.greatest(one, other)).toDF("a", "b").distinct()
+
+
 def holders_of(
     matches: DataFrame, rows: DataFrame, key: str, value: str, blocks: Sequence[str] = ()
 ) -> DataFrame:

@@ -64,10 +64,14 @@ def registry_rows(raw: DataFrame) -> DataFrame:
     return clean_columns(raw, REGISTRY_CLEANERS)
 
 
+def with_line_key(addresses: DataFrame) -> DataFrame:
+    """Add the ``line_key`` by which repeated entries of a cleaned address are found."""
+    return addresses.withColumn("line_key", match_key(F.col("ligne_adresse")))
+
+
 def address_rows(raw: DataFrame) -> DataFrame:
-    """Every address row, cleaned, with the ``line_key`` by which repeated entries are found."""
-    cleaned = clean_columns(raw, ADDRESS_CLEANERS)
-    return cleaned.withColumn("line_key", match_key(F.col("ligne_adresse")))
+    """Every address row, cleaned and `with_line_key`."""
+    return with_line_key(clean_columns(raw, ADDRESS_CLEANERS))
 
 
 def answer_rows(raw: DataFrame) -> DataFrame:

@@ -9,13 +9,14 @@ from wardloom.functions.text import search_form
 from wardloom.operators.components import connected_components
 from wardloom.operators.edit_distance import close_texts
 from wardloom.operators.minhash import GRAM, similar_texts
-from wardloom.operators.pairs import holders_of
+from wardloom.operators.pairs import distinct_pairs, holders_of
 from wardloom.operators.reshape import stack
 from wardloom.operators.skew import salted_join
 from wardloom.plans import identity
 from wardloom.plans.population import Population
 from wardloom.sources.storage import checkpoint, checkpoint_counting
 
+PAIR = ("ipp_a", "ipp_b")
 MAX_NAME_DISTANCE = 2
 MIN_SIMILARITY = 0.7
 
@@ -31,12 +32,12 @@ def _repeated(counted: DataFrame, value: str, **measure: Column) -> DataFrame:
     return shared.withColumns({"other": F.col(value), **measure})
 
 
-def same_birth_date(population: Population, max_distance: int = MAX_NAME_DISTANCE) -> DataFrame:
-    """All pairs of patients born on one day whose names are within ``max_distance`` edits.
+def _labels(patients: DataFrame) -> DataFrame:
+    """``(ipp, date_naissance, label)`` for the patients whose birth date is known.
 
     A patient goes by their birth name or their usual name, followed by their first given name.
     """
-    names = population.patients.where(known_birth_date().isNotNull()).select(
+    names = patients.where(known_birth_date().isNotNull()).select(
         "ipp",
         "date_naissance",
         search_form(F.col("nom_naissance")).alias("birth"),
@@ -44,11 +45,13 @@ def same_birth_date(population: Population, max_distance: int = MAX_NAME_DISTANC
         search_form(F.get("prenoms", 0)).alias("given"),
     )
     spellings = F.array(*(F.concat(family, F.lit(" "), "given") for family in ("birth", "usual")))
-    labels = checkpoint(
-        names.select(
-            "ipp", "date_naissance", F.explode(F.array_distinct(spellings)).alias("label")
-        ).dropna()
-    )
+    label = F.explode(F.array_distinct(spellings)).alias("label")
+    return checkpoint(names.select("ipp", "date_naissance", label).dropna())
+
+
+def same_birth_date(population: Population, max_distance: int = MAX_NAME_DISTANCE) -> DataFrame:
+    """All pairs of patients born on one day whose names are within ``max_distance`` edits."""
+    labels = _labels(population.patients)
     distinct = checkpoint(labels.groupBy("date_naissance", "label").count())
     matches = stack(
         [
@@ -63,6 +66,24 @@ def same_birth_date(population: Population, max_distance: int = MAX_NAME_DISTANC
     )
 
 
+def spanning_pairs(population: Population) -> DataFrame:
+    """Just enough `same_birth_date` pairs ``(ipp_a, ipp_b)`` to connect the same patients.
+
+    The smallest key of each name stands in for all who share it, so n copies of an identity take
+    n - 1 pairs instead of n(n - 1)/2. A blank key identifies nobody and connects nobody.
+    """
+    on = ["date_naissance", "label"]
+    labels = _labels(population.patients.where(F.col("ipp") != ""))
+    names = checkpoint(labels.groupBy(*on).agg(F.min("ipp").alias("stand_in")))
+    namesakes = salted_join(labels, names, on)
+    near_namesakes = (
+        close_texts(names, None, *on, MAX_NAME_DISTANCE)
+        .join(names, on)
+        .join(names.toDF("date_naissance", "other", "ipp"), ["date_naissance", "other"])
+    )
+    return distinct_pairs(stack([namesakes, near_namesakes]), "ipp", "stand_in").toDF(*PAIR)
+
+
 def similar_identities(population: Population, threshold: float = MIN_SIMILARITY) -> DataFrame:
     """Pairs of patients whose names and birth date, as one text, share most of their trigrams.
 
@@ -91,7 +112,7 @@ def person_clusters(population: Population, reviews: DataFrame) -> DataFrame:
     """
     evidence = [
         identity.former_keys(population.key_map),
-        same_birth_date(population).select("ipp_a", "ipp_b"),
+        spanning_pairs(population),
         reviews.where("meme_personne").select(F.trim("ipp_a"), F.trim("ipp_b")),
     ]
     links = stack(rows.toDF("one", "other") for rows in evidence)

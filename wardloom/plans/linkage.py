@@ -14,16 +14,16 @@ from wardloom.codes import UNKNOWN_SEX
 from wardloom.functions.dates import iso_day
 from wardloom.functions.text import search_form, trimmed
 from wardloom.operators.agreement import Mixture, agreement_flags, fit_mixture, pattern_counts
+from wardloom.operators.pairs import distinct_pairs
 from wardloom.operators.reshape import clean_columns
 from wardloom.operators.skew import HeavyKeys, heavy_keys, salted_join
 from wardloom.plans import residence
-from wardloom.plans.duplicates import known_birth_date
+from wardloom.plans.duplicates import PAIR, known_birth_date
 from wardloom.plans.places import PLACE, with_place
 from wardloom.plans.population import Population
 from wardloom.sources.storage import checkpoint
 
 EM_ITERATIONS = 50
-PAIR = ("ipp_a", "ipp_b")
 _SIDES = ("a", "b")
 
 
@@ -121,9 +121,8 @@ def reviewed_pairs(reviews: DataFrame) -> DataFrame:
 
 def without_verdict(candidates: DataFrame, reviewed: DataFrame) -> DataFrame:
     """The pairs ``ipp_a < ipp_b`` on which none of the `reviewed_pairs` decides."""
-    decided = reviewed.dropna(subset=[*PAIR, "meme_personne"])
-    ordered = decided.select(F.least(*PAIR), F.greatest(*PAIR)).toDF(*PAIR)
-    return candidates.join(ordered.distinct(), list(PAIR), "left_anti")
+    decided = distinct_pairs(reviewed.dropna(subset="meme_personne"), *PAIR)
+    return candidates.join(decided.toDF(*PAIR), list(PAIR), "left_anti")
 
 
 def pair_features(pairs: DataFrame, population: Population) -> DataFrame:

@@ -101,7 +101,8 @@ class Population:
     @cached_property
     def remapped_addresses(self) -> DataFrame:
         """Every address row under its reference key."""
-        return identity.remap(self.addresses, self.key_map)
+        # The line key is as long as the line, so it is derived after the join's shuffle.
+        return cleaning.with_line_key(identity.remap(self.addresses.drop("line_key"), self.key_map))
 
     @cached_property
     def distinct_addresses(self) -> DataFrame:

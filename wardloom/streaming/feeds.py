@@ -1,7 +1,7 @@
 """What all feed jobs share: reading the feeds, checkpointed runs, and replay of an archive."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import timedelta
 from typing import Any, ClassVar
@@ -36,9 +36,19 @@ def read_feed(
     return reader.option("maxFileAge", "36500d").parquet(f"{inbox}/{name}")
 
 
-def each_once(messages: DataFrame) -> DataFrame:
-    """Drop redelivered messages, however far apart. The state is one number per message."""
-    return messages.dropDuplicates(["maj_id"])
+def each_once(messages: DataFrame, ids: Sequence[str] = ("maj_id",)) -> DataFrame:
+    """Pass each message of a stream on once, however often and far apart it is delivered.
+
+    Unlike a streaming ``dropDuplicates``, an aggregate thins out the copies of a message in every
+    task before they are shuffled. It reports a message in each batch that holds it; only the
+    first time, its earliest and latest batch are the same. Select the needed columns beforehand,
+    since they are kept in the state.
+    """
+    stamped = messages.select(*ids, F.struct("*").alias("row"), F.current_timestamp().alias("at"))
+    seen = stamped.groupBy(*ids).agg(
+        F.first("row").alias("row"), (F.min("at") == F.max("at")).alias("is_new")
+    )
+    return seen.where("is_new").select("row.*")
 
 
 @contextmanager
@@ -90,7 +100,7 @@ class FeedJob(ABC):
     def start(self, *streams: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start on one stream per feed, from any source. By default, run until stopped."""
         self.prepare()
-        writer = self.transform(*streams).writeStream.foreachBatch(self.store)
+        writer = self.transform(*streams).writeStream.outputMode("update").foreachBatch(self.store)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         with _state_on_disk(self.spark):
             return (writer.trigger(**trigger) if trigger else writer).start()

@@ -152,7 +152,7 @@ class RegistrationPairing(FeedJob):
     def transform(self, registry: DataFrame, patients: DataFrame) -> DataFrame:
         activations = _envelopes(cleaning.registry_rows(registry).where(identity.is_active()))
         records = _envelopes(cleaning.patient_rows(patients))
-        return super().transform(activations, records).dropDuplicates(["feed", "maj_id"])
+        return each_once(super().transform(activations, records), ["feed", "maj_id"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self._log.add(batch, batch_id)

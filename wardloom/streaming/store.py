@@ -69,9 +69,9 @@ class BatchTable:
         return f"{self._folder}/{kind}={number}"
 
     def _complete(self, kind: str, after: float, before: float) -> list[int]:
-        return [
-            number
-            for number in storage.numbered_children(self._spark, self._folder, kind)
-            if after < number < before
-            and storage.is_complete(self._spark, self._path(kind, number))
-        ]
+        stored = storage.numbered_children(self._spark, self._folder, kind)
+        numbers = [number for number in stored if after < number < before]
+        # Batches run one after the other, so only the last folder can be unfinished.
+        if numbers and not storage.is_complete(self._spark, self._path(kind, numbers[-1])):
+            numbers.pop()
+        return numbers
