@@ -49,6 +49,7 @@ STREETS = [
     (7, "--", "20000", "La Brève-sur-On", "c"),
     (8, "?", "40000", "Ailleurs", "d"),
 ]
+HEAVY_ROWS = 6000
 # The clocks in Paris skip from 02:00 to 03:00 on this night.
 FEED_START = datetime(2024, 3, 31, 0, 0)
 
@@ -200,3 +201,34 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         layouts.REVIEWED_PAIRS: [(number, *review) for number, review in enumerate(reviews)],
         layouts.STREETS: STREETS,
     }
+
+
+def skewed_tables(seed: int) -> dict[str, list[tuple]]:
+    """The odd tables, plus a key, a principal, a file and a line that each hold most rows."""
+    tables, chance = awkward_tables(seed), random.Random(seed)
+
+    def many(name):
+        return enumerate(chance.choices(tables[name], k=HEAVY_ROWS), 10_000)
+
+    def emitted(number, row):
+        return row[1].replace(second=number % 60)
+
+    added = {
+        layouts.PATIENTS: [("hot", *row[1:]) for _, row in many(layouts.PATIENTS)],
+        layouts.REGISTRY: [
+            *[("hot", "ACTIF"), ("via", "DEPRECIE", "hot")],
+            *((f"m{n}", "DEPRECIE", key) for key in ("hot", "via") for n in range(HEAVY_ROWS)),
+        ],
+        layouts.ADDRESSES: [("hot", f"{n} {r[1]}", *r[2:]) for n, r in many(layouts.ADDRESSES)],
+        layouts.ANSWERS: [("hot", *row[1:]) for _, row in many(layouts.ANSWERS)],
+        layouts.PATIENT_FEED: [
+            (n, emitted(n, row), row[2], "hot", "AB"[n % 3 // 2])
+            for n, row in many(layouts.PATIENT_FEED)
+        ],
+        layouts.CSV_LINES: [(n, "other.csv", "other", "1,2,3") for n, _ in many(layouts.CSV_LINES)],
+        layouts.EXTERNAL_RESOURCES: [
+            (n, "north", '{"resourceType":"Patient","id":"a"}')
+            for n, _ in many(layouts.EXTERNAL_RESOURCES)
+        ],
+    }
+    return {name: rows + added.get(name, []) for name, rows in tables.items()}

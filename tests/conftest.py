@@ -1,10 +1,11 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
-from tests.awkward import awkward_tables
-from tests.helpers import write_tables
+from tests.awkward import awkward_tables, skewed_tables
+from tests.helpers import JOBS, write_tables
 from wardloom.session import build_session
 
 
@@ -28,14 +29,18 @@ def spark(tmp_path_factory):
     return session
 
 
-@pytest.fixture(scope="session")
-def shuffling(spark):
-    """A session that shuffles every join and looks for heavy keys, as with large tables."""
+def without_broadcasts(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
 
 
+@pytest.fixture(scope="session")
+def shuffling(spark):
+    """A session that shuffles every join and looks for heavy keys, as with large tables."""
+    return without_broadcasts(spark)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
@@ -51,6 +56,11 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def skewed_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("skewed"), **skewed_tables(seed=3))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
@@ -60,3 +70,29 @@ def empty_dir(tmp_path_factory):
 def folder(request):
     """One of the folders above, chosen by indirect parametrisation."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def job_result(request, started_jobs):
+    """The rows of the job in the test's ``name`` parameter on the tables of its ``folder``."""
+    return started_jobs[request.node].result()
+
+
+@pytest.fixture(scope="session", autouse=True)
+def started_jobs(request, spark):
+    """Compute every `job_result` while other tests run: one small job leaves most cores idle."""
+    usual, for_skew = spark.newSession(), without_broadcasts(spark)
+
+    def start(name, folder):
+        session = for_skew if folder == "skewed_dir" else usual
+        path = request.getfixturevalue(folder)
+        return pool.submit(lambda: JOBS[name](session, path).toArrow())
+
+    waiting = (test for test in request.session.items if "job_result" in test.fixturenames)
+    with ThreadPoolExecutor(3) as pool:
+        yield {test: start(**test.callspec.params) for test in waiting}
+        pool.shutdown(cancel_futures=True)
+
+
+def pytest_collection_modifyitems(items):
+    items.sort(key=lambda test: "job_result" in test.fixturenames)

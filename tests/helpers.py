@@ -2,6 +2,7 @@
 
 from collections import Counter
 from contextlib import redirect_stdout
+from importlib import import_module
 from io import StringIO
 from pathlib import Path
 
@@ -11,8 +12,17 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardloom.cli import available_jobs
 from wardloom.sources.layouts import SCHEMAS
 
+JOBS = available_jobs()
+# The SQL of each job that has one: a constant of the same name in the module beside the job's.
+STATEMENTS = {
+    name: statement
+    for name, job in JOBS.items()
+    if (statement := getattr(import_module(f"{job.__module__}_sql"), name.upper(), None))
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),

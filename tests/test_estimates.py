@@ -7,11 +7,12 @@ import pytest
 
 from tests import brute_force
 from tests.helpers import sql_table, tuples, write_tables
-from wardloom.jobs import EXTRACT_DATE, addresses, consolidation_sql, identities, intake, research
+from wardloom.jobs import EXTRACT_DATE, consolidation_sql, intake
 
-every_folder = pytest.mark.parametrize(
-    "folder", ["larger_dir", "awkward_dir", "empty_dir"], indirect=True
-)
+
+def results_of(name, sample="larger_dir"):
+    cases = [(name, folder) for folder in (sample, "awkward_dir", "empty_dir")]
+    return pytest.mark.parametrize(("name", "folder"), cases, indirect=["folder"])
 
 
 def key_counts(folder, table):
@@ -19,26 +20,26 @@ def key_counts(folder, table):
     return Counter(key.strip(" ") for (key,) in keys if key)
 
 
-@every_folder
-def test_patients_by_town(spark, folder):
+@results_of("approx_patients_by_town")
+def test_patients_by_town(job_result, name, folder):
     patients = defaultdict(list)
     for row in sql_table(folder, consolidation_sql.REMAP_ADDRESSES).to_pylist():
         if town := brute_force.search_form(row["ville"]):
             patients[town].append(row["ipp"])
             patients["*"].append(row["ipp"])
-    rows = tuples(addresses.approx_patients_by_town(spark, folder))
+    rows = tuples(job_result)
     assert sorted(row[:2] for row in rows) == sorted((t, len(p)) for t, p in patients.items())
     for town, _, estimate in rows:
         assert estimate == pytest.approx(len(set(patients[town])), rel=0.05, abs=2)
 
 
-@every_folder
-def test_answer_age_quantiles(spark, folder):
+@results_of("approx_consent_age_quantiles")
+def test_answer_age_quantiles(job_result, name, folder):
     ages, names = defaultdict(list), {True: "opposed", False: "not_opposed", None: "unreadable"}
     for _, answer, day in tuples(sql_table(folder, consolidation_sql.LATEST_CONSENT)):
         if day:
             ages[names[answer]].append((EXTRACT_DATE - day).days)
-    rows = tuples(research.approx_consent_age_quantiles(spark, folder))
+    rows = tuples(job_result)
     assert sorted(row[:2] for row in rows) == sorted((s, len(a)) for s, a in ages.items())
     for status, count, *quantiles in rows:
         for share, value in zip((0.5, 0.9, 0.99), quantiles, strict=True):
@@ -47,9 +48,9 @@ def test_answer_age_quantiles(spark, folder):
             assert sum(age <= value for age in ages[status]) >= (share - 0.005) * count
 
 
-@every_folder
-def test_overused_keys(spark, folder):
-    rows = tuples(intake.approx_overused_keys(spark, folder))
+@results_of("approx_overused_keys")
+def test_overused_keys(job_result, name, folder):
+    rows = tuples(job_result)
     for source in ("adresses", "opposition_recherche", "patients_maj"):
         counts = key_counts(folder, source)
         reported = {key: figures for name, key, *figures in rows if name == source}
@@ -59,8 +60,8 @@ def test_overused_keys(spark, folder):
             assert abs(estimate - counts[key]) <= 0.005 * total
 
 
-def assert_overlap_is_close(spark, folder):
-    rows = tuples(intake.approx_source_overlap(spark, folder))
+def assert_overlap_is_close(overlap, folder):
+    rows = tuples(overlap)
     assert len({row[:2] for row in rows}) == len(rows) == 6
     for a, b, keys_a, keys_b, shared in rows:
         first, second = set(key_counts(folder, a)), set(key_counts(folder, b))
@@ -69,9 +70,9 @@ def assert_overlap_is_close(spark, folder):
         assert abs(shared - len(first & second)) <= max(2, 0.05 * len(first | second))
 
 
-@every_folder
-def test_source_overlap(spark, folder):
-    assert_overlap_is_close(spark, folder)
+@results_of("approx_source_overlap")
+def test_source_overlap(job_result, name, folder):
+    assert_overlap_is_close(job_result, folder)
 
 
 def test_sketches_beyond_their_exact_range(spark, tmp_path):
@@ -80,13 +81,13 @@ def test_sketches_beyond_their_exact_range(spark, tmp_path):
 
     addresses = keys(60_000, 158_500) + [("frequent",)] * 1010 + [("less",)] * 490
     folder = write_tables(tmp_path, patients=keys(100_000), adresses=addresses)
-    assert_overlap_is_close(spark, folder)
+    assert_overlap_is_close(intake.approx_source_overlap(spark, folder), folder)
     ((_, key, total, estimate),) = tuples(intake.approx_overused_keys(spark, folder))
     assert (key, total) == ("frequent", 100_000) and abs(estimate - 1010) <= 500
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"], indirect=True)
-def test_similar_identities(spark, folder):
+@results_of("approx_similar_identities", sample="sample_dir")
+def test_similar_identities(job_result, name, folder):
     texts = {}
     for row in sql_table(folder, consolidation_sql.CONSOLIDATE_PATIENTS).to_pylist():
         born = row["date_naissance"] and f"{row['date_naissance']:%Y%m%d}"
@@ -95,7 +96,7 @@ def test_similar_identities(spark, folder):
             texts[row["ipp"]] = brute_force.search_form(" ".join(filter(None, parts))) or ""
     expected = brute_force.similar_pairs(texts, 0.7)
 
-    rows = tuples(identities.approx_similar_identities(spark, folder))
+    rows = tuples(job_result)
     found = {(a, b): similarity for a, b, similarity in rows}
     assert len(found) == len(rows)
     assert found == pytest.approx({pair: expected[pair] for pair in found})

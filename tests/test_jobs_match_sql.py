@@ -1,45 +1,13 @@
 """Every job that has a statement in SQL returns the same rows, on ordinary, odd and no data."""
 
-from concurrent.futures import ThreadPoolExecutor
-from importlib import import_module
-
 import pytest
 
-from tests.helpers import assert_same_rows, sql_table
-from wardloom.cli import available_jobs
-
-JOBS = available_jobs()
-STATEMENTS = {
-    name: statement
-    for name, job in JOBS.items()
-    if (statement := getattr(import_module(f"{job.__module__}_sql"), name.upper(), None))
-}
-FOLDERS = ["sample_dir", "awkward_dir", "empty_dir"]
-
-
-@pytest.fixture(scope="module")
-def results(request, spark):
-    """The selected cases, started ahead: one job on so few rows leaves most cores idle."""
-
-    def run(name, folder):
-        return JOBS[name](spark, folder).toArrow()
-
-    selected = (item for item in request.session.items if item.module is request.module)
-    cases = [item.callspec.params for item in selected]
-    with ThreadPoolExecutor(4) as pool:
-        yield {
-            (case["name"], case["folder"]): pool.submit(
-                run, case["name"], request.getfixturevalue(case["folder"])
-            )
-            for case in cases
-        }
-        pool.shutdown(cancel_futures=True)
+from tests.helpers import STATEMENTS, assert_same_rows, sql_table
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_job_matches_its_statement(request, results, name, folder):
-    expected = sql_table(request.getfixturevalue(folder), STATEMENTS[name])
-    actual = results[name, folder].result()
-    assert actual.column_names == expected.column_names
-    assert_same_rows(actual, expected)
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"], indirect=True)
+def test_job_matches_its_statement(job_result, name, folder):
+    expected = sql_table(folder, STATEMENTS[name])
+    assert job_result.column_names == expected.column_names
+    assert_same_rows(job_result, expected)

@@ -1,17 +1,10 @@
 """A key that holds a third of the rows is spread over tasks, and results stay whole."""
 
-import random
-
 import pytest
 from pyspark.sql import functions as F
 
-from tests.awkward import awkward_tables
-from tests.helpers import assert_same_rows, frame, sql_table, write_tables
-from tests.test_jobs_match_sql import JOBS, STATEMENTS
+from tests.helpers import JOBS, STATEMENTS, assert_same_rows, frame, sql_table, write_tables
 from wardloom.operators import skew
-from wardloom.sources import layouts
-
-HEAVY_ROWS = 6000
 
 
 @pytest.fixture(scope="module")
@@ -55,39 +48,6 @@ def test_only_a_measured_small_table_is_broadcast(sides, monkeypatch):
     assert not skew.is_small(lookup)
 
 
-@pytest.fixture(scope="module")
-def skewed_dir(tmp_path_factory):
-    """The odd tables, plus a key, a principal, a file and a line that each hold most rows."""
-    tables, chance = awkward_tables(seed=3), random.Random(3)
-
-    def many(name):
-        return enumerate(chance.choices(tables[name], k=HEAVY_ROWS), 10_000)
-
-    def emitted(number, row):
-        return row[1].replace(second=number % 60)
-
-    added = {
-        layouts.PATIENTS: [("hot", *row[1:]) for _, row in many(layouts.PATIENTS)],
-        layouts.REGISTRY: [
-            *[("hot", "ACTIF"), ("via", "DEPRECIE", "hot")],
-            *((f"m{n}", "DEPRECIE", key) for key in ("hot", "via") for n in range(HEAVY_ROWS)),
-        ],
-        layouts.ADDRESSES: [("hot", f"{n} {r[1]}", *r[2:]) for n, r in many(layouts.ADDRESSES)],
-        layouts.ANSWERS: [("hot", *row[1:]) for _, row in many(layouts.ANSWERS)],
-        layouts.PATIENT_FEED: [
-            (n, emitted(n, row), row[2], "hot", "AB"[n % 3 // 2])
-            for n, row in many(layouts.PATIENT_FEED)
-        ],
-        layouts.CSV_LINES: [(n, "other.csv", "other", "1,2,3") for n, _ in many(layouts.CSV_LINES)],
-        layouts.EXTERNAL_RESOURCES: [
-            (n, "north", '{"resourceType":"Patient","id":"a"}')
-            for n, _ in many(layouts.EXTERNAL_RESOURCES)
-        ],
-    }
-    merged = {name: rows + added.get(name, []) for name, rows in tables.items()}
-    return write_tables(tmp_path_factory.mktemp("skewed"), **merged)
-
-
 @pytest.mark.parametrize(
     "name",
     [
@@ -97,15 +57,20 @@ def skewed_dir(tmp_path_factory):
         "superseded_addresses",
         "resolve_key_chains",
         "relocation_flows",
-        "repair_post_codes",
         "patient_history",
         "quarantine_csv_lines",
         "validate_external_resources",
         "stream_refresh_resources",
     ],
 )
-def test_jobs_are_exact_under_skew(shuffling, skewed_dir, monkeypatch, name):
+@pytest.mark.parametrize("folder", ["skewed_dir"], indirect=True)
+def test_jobs_are_exact_under_skew(job_result, name, folder):
+    assert_same_rows(job_result, sql_table(folder, STATEMENTS[name]))
+
+
+def test_a_street_list_too_large_to_broadcast_is_joined(shuffling, skewed_dir, monkeypatch):
     monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    name = "repair_post_codes"
     assert_same_rows(JOBS[name](shuffling, skewed_dir), sql_table(skewed_dir, STATEMENTS[name]))
 
 

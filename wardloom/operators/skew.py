@@ -75,9 +75,9 @@ def salted_join(
 
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts, spread = _salt_count(on, heavy, partitions * SALTS_PER_PARTITION), is_heavy(on, heavy)
-    # The partition number separates identical rows. Unlike a random salt, this one does not
-    # depend on row order, so a task that is run again sends each row to the same place.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
+    # Adding the partition number deals identical rows out evenly. Unlike a random salt, this one
+    # does not depend on row order, so a task that is run again sends each row to the same place.
+    salt = F.pmod(F.hash(*rows.columns).cast("long") + F.spark_partition_id(), salts)
     all_salts = F.sequence(F.lit(0), F.when(spread, salts - 1).otherwise(0))
     return (
         rows.withColumn(_SALT, F.when(spread, salt).otherwise(0))
@@ -87,7 +87,8 @@ def salted_join(
 
 
 def _salt_count(keys: Sequence[str], heavy: HeavyKeys, most: int) -> Column:
-    counts = [min(size // ROWS_PER_SALT, most) for size in heavy.values()]
+    # Powers of two, so that noise in the sample rarely changes the plan from run to run.
+    counts = [min(2 ** (size // ROWS_PER_SALT).bit_length(), most) for size in heavy.values()]
     return F.map_from_arrays(F.lit(list(heavy)), F.lit(counts))[F.xxhash64(*keys)]
 
 

@@ -1,6 +1,6 @@
 """Profiles and checks of the raw extracts, before anything is consolidated."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -11,8 +11,9 @@ from wardloom import codes
 from wardloom.functions.coded import key_status, objection, sex_code
 from wardloom.functions.conditions import decode, first_case
 from wardloom.functions.dates import date_layout, parse_date
-from wardloom.functions.text import lower_label, non_empty, trimmed
+from wardloom.functions.text import lower_label, non_empty
 from wardloom.operators.reshape import stack
+from wardloom.plans import cleaning
 from wardloom.sources.layouts import (
     ADDRESSES,
     ANSWERS,
@@ -110,8 +111,22 @@ def column_profiles(extracts: Tables) -> DataFrame:
     )
 
 
-def _row_failures(source: str) -> dict[str, Column]:
-    """The conditions under which a raw row fails the rules that need no other row."""
+def _result(source: str, rule: str, row_count: Column, failed: Column) -> Column:
+    return F.struct(
+        F.lit(source).alias("source"),
+        F.lit(rule).alias("rule"),
+        F.coalesce(row_count, F.lit(0)).alias("row_count"),
+        F.coalesce(failed, F.lit(0)).alias("failed"),
+    )
+
+
+def _report(rows: DataFrame, results: Iterable[Column]) -> DataFrame:
+    """One row for each `_result`, all aggregated in one pass over ``rows``."""
+    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
+
+
+def _row_checks(extracts: Tables, source: str) -> DataFrame:
+    """The results of the rules that judge each row of an extract on its own."""
     unreadable_dates = (
         (F.trim(name) != "") & parse_date(F.col(name)).isNull() for name in date_columns(source)
     )
@@ -121,44 +136,37 @@ def _row_failures(source: str) -> dict[str, Column]:
         "status_known": _known_status(F.col("statut")).isNull(),
         "answer_readable": objection(F.col("opposition")).isNull(),
     }
-    return {rule: failure for rule, failure in failures.items() if rule in GATE_RULES[source]}
-
-
-def gate(extracts: Tables, tolerance: float) -> DataFrame:
-    """For each of `GATE_RULES`, the offending rows and whether their share is within ``tolerance``.
-
-    All extracts are counted per key in one aggregate, which also answers the rules that compare
-    rows, so there is no join.
-    """
-    marked = stack(
-        extracts[source].select(
-            trimmed(F.col("ipp")).alias("ipp"),
-            F.lit(True).alias(source),
-            *(fails.alias(f"{source}_{rule}") for rule, fails in _row_failures(source).items()),
-        )
-        for source in GATE_RULES
-    )
-    per_key = marked.groupBy("ipp").agg(
-        *(F.count_if(name).alias(name) for name in marked.drop("ipp").columns)
+    results = (
+        _result(source, rule, F.count("*"), F.count_if(fails))
+        for rule, fails in failures.items()
+        if rule in GATE_RULES[source]
     )
+    return _report(extracts[source], results)
 
-    def total(count: Column) -> Column:
-        return F.coalesce(F.sum(count), F.lit(0))
 
-    def result(source: str, rule: str) -> Column:
-        rows, has_key = F.col(source), F.col("ipp").isNotNull()
-        across_rows = {
+def _key_checks(extracts: Tables) -> DataFrame:
+    """The results of the rules that compare rows. One count per key answers all without a join."""
+    keys = stack(
+        cleaning.keys(extracts[source]).withColumn(source, F.lit(True)) for source in GATE_RULES
+    )
+    per_key = keys.groupBy("ipp").agg(*(F.count(source).alias(source) for source in GATE_RULES))
+    has_key, results = F.col("ipp").isNotNull(), []
+    for source, rules in GATE_RULES.items():
+        rows = F.col(source)
+        offending = {
             "key_unique": F.when(has_key & (rows > 1), rows - 1),
             "key_registered": F.when(has_key & (F.col(REGISTRY) == 0), rows),
         }
-        return F.struct(
-            F.lit(source).alias("source"),
-            F.lit(rule).alias("rule"),
-            total(rows).alias("row_count"),
-            total(across_rows.get(rule, F.col(f"{source}_{rule}"))).alias("failed"),
-        )
+        results += [
+            _result(source, rule, F.sum(rows), F.sum(count))
+            for rule, count in offending.items()
+            if rule in rules
+        ]
+    return _report(per_key, results)
+
 
-    results = (result(source, rule) for source, rules in GATE_RULES.items() for rule in rules)
-    report = per_key.agg(F.array(*results).alias("results")).select(F.inline("results"))
+def gate(extracts: Tables, tolerance: float) -> DataFrame:
+    """For each of `GATE_RULES`, the offending rows and whether their share is tolerable."""
+    report = stack([*(_row_checks(extracts, name) for name in GATE_RULES), _key_checks(extracts)])
     allowed = F.col("row_count") * F.lit(str(tolerance)).cast("decimal(12,10)")
     return report.withColumn("passed", F.col("failed") <= allowed)
