@@ -36,6 +36,12 @@ def test_heavy_keys_are_weighed_unless_the_input_is_slight(spark, sides):
     assert not skew.heavy_keys(frame(spark, "key string", [("hot",)] * 10_000), ["key"])
 
 
+def test_a_large_lookup_is_narrowed_for_a_few_rows_only(spark):
+    few, many, lookup = spark.range(3), spark.range(2_000_000), spark.range(3_000_000)
+    assert skew.narrowed(lookup, few, ["id"]).count() == 3
+    assert skew.narrowed(lookup, many, ["id"]) is lookup
+
+
 def test_a_join_that_keeps_lookup_rows_is_refused(sides):
     with pytest.raises(ValueError, match="full"):
         skew.salted_join(*sides, ["key"], "full")

@@ -13,48 +13,80 @@ from wardloom.sources.tables import read_table
 
 
 def standardise_street_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each distinct address line into house number, standard street name and remark."""
+    """Split each distinct address line into house number, standard street name and remark.
+
+    Street names are in search form and their type is written out, so that different spellings
+    compare equal.
+    """
     return places.line_parts(Population.read(spark, data_dir).addresses)
 
 
 def repair_post_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check post codes against the street list, and correct those it settles beyond doubt."""
+    """Check post codes against the street list, and correct those it settles beyond doubt.
+
+    Returns every address row with its ``status`` (valid, repaired, ambiguous or unknown_town) and
+    its ``final_code``.
+    """
     addresses = Population.read(spark, data_dir).addresses
     return places.repaired_post_codes(addresses, read_table(spark, data_dir, STREETS))
 
 
 def match_misspelt_streets(spark: SparkSession, data_dir: str, max_distance: int = 2) -> DataFrame:
-    """Find the official street of its town that each misspelt street most likely means."""
+    """Find the official street of its town that each misspelt street most likely means.
+
+    Returns one row per unlisted street of a listed town. ``voie_id`` and ``distance`` are null if
+    no official street is within ``max_distance`` edits.
+    """
     addresses = Population.read(spark, data_dir).addresses
     return places.misspelt_streets(addresses, read_table(spark, data_dir, STREETS), max_distance)
 
 
 def merge_address_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild address histories by place, so that spellings merge and towns stay apart."""
+    """Rebuild address histories by place, so that spellings merge and towns stay apart.
+
+    Returns one row per reference key, town, street and house number, with the latest entry and the
+    number of rows and spellings behind it.
+    """
     return places.merged_variants(Population.read(spark, data_dir))
 
 
 def current_address(spark: SparkSession, data_dir: str, run_date: date = EXTRACT_DATE) -> DataFrame:
-    """Pick the one address at which each published patient can be reached on the run date."""
+    """Pick the one address at which each published patient can be reached on the run date.
+
+    Of the addresses that are valid on that day and not marked as former, the one that starts last
+    is taken. A patient without any has a ``current_count`` of zero.
+    """
     return residence.current_addresses(Population.read(spark, data_dir), run_date)
 
 
 def address_gaps_and_overlaps(
     spark: SparkSession, data_dir: str, run_date: date = EXTRACT_DATE
 ) -> DataFrame:
-    """Count, in each patient's history, the days with no address and those with several."""
+    """Count, in each patient's history, the days with no address and those with several.
+
+    Returns one row per patient with a dated address. A period includes its last day, and none
+    counts beyond the run date.
+    """
     return residence.gaps_and_overlaps(Population.read(spark, data_dir), run_date)
 
 
 def shared_addresses(
     spark: SparkSession, data_dir: str, run_date: date = EXTRACT_DATE
 ) -> DataFrame:
-    """Find households, care homes and placeholders: places where several patients live."""
+    """Find households, care homes and placeholders: places where several patients live.
+
+    Returns one row per town, street and house number, with the number of patients and of birth
+    names at that current address.
+    """
     return residence.shared_places(Population.read(spark, data_dir), run_date)
 
 
 def relocation_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count patients' moves between towns per year."""
+    """Count patients' moves between towns per year.
+
+    A move is a change of town between two consecutive dated addresses, in the year that the second
+    one starts.
+    """
     return residence.relocations(Population.read(spark, data_dir))
 
 
@@ -66,8 +98,8 @@ def population_by_age_and_area(
 ) -> DataFrame:
     """Count the living, active patients of the published table by area, gender and age.
 
-    ``published_dir`` is the output folder of an earlier run. Without it, the table is published
-    first.
+    The area is the first two digits of the latest home post code. ``published_dir`` is the output
+    folder of an earlier run. Without it, the table is published first.
     """
     if published_dir is None:
         table = publish_patient_table(spark, data_dir, run_date=run_date)
@@ -77,5 +109,8 @@ def population_by_age_and_area(
 
 
 def approx_patients_by_town(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the catchment: how many different patients ever had an address in each town."""
+    """Estimate the catchment: how many different patients ever had an address in each town.
+
+    The row for the town ``*`` covers all towns together, and counts each patient once.
+    """
     return estimates.patients_by_town(Population.read(spark, data_dir))

@@ -14,47 +14,79 @@ from wardloom.sources.tables import TableFolder, read_table
 
 
 def full_reject_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write every source row that reaches no published patient, with its values and the cause."""
+    """Write every source row that reaches no published patient, with its values and the cause.
+
+    ``rejects_full`` gets ``(source, ipp, reason, raw_values)``. A row that only loses to a
+    duplicate or a newer entry is not listed.
+    """
     ledger = rejects.full_ledger(Population.read(spark, data_dir))
     return write_table(ledger, f"{output_folder(spark, out_dir)}/rejects_full")
 
 
 def row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for each extract how many rows were published, superseded or rejected."""
+    """Show for each extract how many rows were published, superseded or rejected.
+
+    Returns one row per extract. The three add up to its input rows, plus the ``copies`` that a
+    contradictory registry sent to further patients.
+    """
     return rejects.accounting(Population.read(spark, data_dir))
 
 
 def reject_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each source's monthly reject rate against the twelve months before."""
+    """Follow each source's monthly reject rate against the twelve months before.
+
+    Covers the basic ledger, by the month of the registry change or of the answer. Rows without a
+    readable date fall in the month ``unknown``.
+    """
     return rejects.monthly_rates(TableFolder(spark, data_dir))
 
 
 def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the keys whose repeated rows disagree, so that keeping one loses information."""
+    """List the keys whose repeated rows disagree, so that keeping one loses information.
+
+    Returns one row per such key, with its number of rows and of variants and the fields that
+    differ. Spellings that cleaning makes equal are no conflict.
+    """
     return audits.conflicting_duplicates(read_table(spark, data_dir, PATIENTS))
 
 
 def retired_record_differences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the values of retired records that their principal record lacks or contradicts."""
+    """List the values of retired records that their principal record lacks or contradicts.
+
+    The consolidation takes nothing from retired records, and this shows what that costs. Returns
+    one row per merge and field, with both values as text.
+    """
     return audits.retired_differences(Population.read(spark, data_dir))
 
 
 def superseded_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the addresses dropped as repeats of a line, and whether they were another place."""
+    """List the addresses dropped as repeats of a line, and whether they were another place.
+
+    Returns each distinct dropped entry with its number of rows, beside the post code and town of
+    the entry that was kept.
+    """
     return audits.superseded_addresses(Population.read(spark, data_dir))
 
 
 def implausible_dates(
     spark: SparkSession, data_dir: str, run_date: date = EXTRACT_DATE
 ) -> DataFrame:
-    """Flag the patients whose birth, death, address and answer dates cannot all be true."""
+    """Flag the patients whose birth, death, address and answer dates cannot all be true.
+
+    Returns ``(ipp, rule)``, with rules such as death_before_birth. A missing date contradicts
+    nothing.
+    """
     return audits.implausible_dates(Population.read(spark, data_dir), run_date)
 
 
 def learn_sex_code_check(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Score each record's sex code against its given names, and write the suspects for review."""
+    """Score each record's sex code against its given names, and write the suspects for review.
+
+    Writes ``sex_code_scores``, which is returned, and ``sex_code_review``. No code is changed, and
+    an unknown sex is not guessed.
+    """
     out_dir = output_folder(spark, out_dir)
     scores = screening.sex_code_scores(Population.read(spark, data_dir).records)
     stored = write_table(scores, f"{out_dir}/sex_code_scores")
@@ -63,5 +95,8 @@ def learn_sex_code_check(
 
 
 def learn_unusual_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all patients by how much they look like a wrong merge, shared key or test patient."""
+    """Rank all patients by how much they look like a wrong merge, shared key or test patient.
+
+    Returns ``(ipp, rank, score, suspicion, evidence)``; review from rank 1 downwards.
+    """
     return screening.unusual_records(Population.read(spark, data_dir))

@@ -7,41 +7,71 @@ from wardloom.plans.population import Population
 
 
 def clean_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean and type the patient records and keep one per key."""
+    """Clean and type the patient records and keep one per key.
+
+    Names are put in capitals, given names become a list, and sex becomes male, female or unknown.
+    Where a key's rows differ, the greatest one is kept whole.
+    """
     return Population.read(spark, data_dir).records
 
 
 def clean_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean and type every address row, and give it a key that ignores case and spacing."""
+    """Clean and type every address row, and give it a key that ignores case and spacing.
+
+    No row is dropped and no post code is corrected. Towns and countries are title-cased.
+    """
     return Population.read(spark, data_dir).addresses
 
 
 def clean_consents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read every answer on research use as objects, does not object or unknown."""
+    """Read every answer on research use as objects, does not object or unknown.
+
+    No row is dropped. ``opposition`` is false only for a recognised no.
+    """
     return Population.read(spark, data_dir).answers
 
 
 def key_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map each usable key to its reference key: itself, or the principal it was merged into."""
+    """Map each usable key to its reference key: itself, or the principal it was merged into.
+
+    Returns the distinct ``(ipp, ipp_ref, statut)``. Only one merge is followed, and a key with
+    contradictory rows keeps them all.
+    """
     return Population.read(spark, data_dir).key_map
 
 
 def remap_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """File every address row under its reference key, keeping the key it came from."""
+    """File every address row under its reference key, keeping the key it came from.
+
+    Rows on keys outside the key map are left out; `wardloom.jobs.audits.full_reject_ledger` lists
+    them.
+    """
     return Population.read(spark, data_dir).remapped_addresses
 
 
 def dedupe_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the latest entry of each address line of a patient, across old and new keys."""
+    """Keep the latest entry of each address line of a patient, across old and new keys.
+
+    Returns one row per reference key and ``line_key``. Towns are not compared, and an abbreviated
+    line stays apart from its full spelling.
+    """
     fields = (name for name in ADDRESS_CLEANERS if name != "ipp")
     return Population.read(spark, data_dir).distinct_addresses.select("ipp", "line_key", *fields)
 
 
 def latest_consent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each reference key's most recent answer on research use, across merged keys."""
+    """Find each reference key's most recent answer on research use, across merged keys.
+
+    The newest answer stands even if it is unreadable. Within one day, an objection beats a no, and
+    a no beats an unreadable answer.
+    """
     return Population.read(spark, data_dir).standing_answers
 
 
 def consolidate_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build one typed record per published patient, with former keys, addresses and answer."""
+    """Build one typed record per published patient, with former keys, addresses and answer.
+
+    ``ipp_anciens`` and ``adresses`` are sorted lists, the oldest address first, and null for a
+    patient who has none.
+    """
     return Population.read(spark, data_dir).consolidated

@@ -15,7 +15,11 @@ from wardloom.sources.tables import read_table
 def read_external_resources(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, uris: Uris = DEFAULT_URIS
 ) -> DataFrame:
-    """Read received Patient lines into a flat typed table, and quarantine all other lines."""
+    """Read received Patient lines into a flat typed table, and quarantine all other lines.
+
+    Writes ``external_patients``, which is returned, and ``external_quarantine``. A member of the
+    wrong JSON type reads as null, and no value is cleaned.
+    """
     out_dir = output_folder(spark, out_dir)
     lines = read_table(spark, data_dir, EXTERNAL_RESOURCES)
     flat = checkpoint(external.flatten(lines, uris.identifier_system))
@@ -30,7 +34,11 @@ def read_external_resources(
 def validate_external_resources(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Write which rules each received line breaks, to be reported to its sender."""
+    """Write which rules each received line breaks, to be reported to its sender.
+
+    ``external_violations`` gets ``(ligne_id, rule, emetteur)``. The rules cover JSON syntax,
+    resource type, ids, empty values, codes and dates.
+    """
     violations = external.violations(read_table(spark, data_dir, EXTERNAL_RESOURCES))
     return write_table(violations, f"{output_folder(spark, out_dir)}/external_violations")
 
@@ -38,7 +46,11 @@ def validate_external_resources(
 def match_external_patients(
     spark: SparkSession, data_dir: str, uris: Uris = DEFAULT_URIS
 ) -> DataFrame:
-    """Link received Patients to published ones, by a cited key or by name and birth date."""
+    """Link received Patients to published ones, by a cited key or by name and birth date.
+
+    Returns one row per received Patient, with the ``basis`` of the match and the number of
+    candidates. ``ipp`` is filled only if there is exactly one.
+    """
     lines = read_table(spark, data_dir, EXTERNAL_RESOURCES)
     received = external.patients(external.flatten(lines, uris.identifier_system))
     return external.matches(received, Population.read(spark, data_dir))

@@ -20,41 +20,68 @@ MODEL_FOLDER = "matcher_model"
 
 
 def registry_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the contradictions and broken links in the registry that misroute or lose data."""
+    """List the contradictions and broken links in the registry that misroute or lose data.
+
+    Returns the distinct ``(ipp, anomaly)``, with anomalies such as active_and_retired or
+    principal_unregistered.
+    """
     return registry.anomalies(read_table(spark, data_dir, REGISTRY))
 
 
 def registry_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the registry to the latest state of each key."""
+    """Reduce the registry to the latest state of each key.
+
+    Within one day, a retirement beats an activation. ``state_count`` is the number of different
+    states among the key's rows.
+    """
     return registry.current_state(read_table(spark, data_dir, REGISTRY))
 
 
 def resolve_key_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow repeated merges to the final active key, or say why a chain leads nowhere."""
+    """Follow repeated merges to the final active key, or say why a chain leads nowhere.
+
+    Returns ``(ipp, outcome, end_ipp, hops)`` for each key, by its current state. Chains may be of
+    any length.
+    """
     return registry.resolve_chains(read_table(spark, data_dir, REGISTRY))
 
 
 def key_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the loops of merges, and count the keys trapped behind them, for clerks to break."""
+    """List the loops of merges, and count the keys trapped behind them, for clerks to break.
+
+    Returns one row per loop, with its members in link order from the smallest key.
+    """
     return registry.cycles(read_table(spark, data_dir, REGISTRY))
 
 
 def duplicate_candidates(
     spark: SparkSession, data_dir: str, max_distance: int = duplicates.MAX_NAME_DISTANCE
 ) -> DataFrame:
-    """Find all pairs of published patients with one birth date and nearly the same name."""
+    """Find all pairs of published patients with one birth date and nearly the same name.
+
+    Returns each pair once, with the edit ``distance`` between the closest of their names. Patients
+    without a known birth date take no part.
+    """
     return duplicates.same_birth_date(Population.read(spark, data_dir), max_distance)
 
 
 def approx_similar_identities(
     spark: SparkSession, data_dir: str, threshold: float = duplicates.MIN_SIMILARITY
 ) -> DataFrame:
-    """Find near-identical identities, also where the birth dates differ or are missing."""
+    """Find near-identical identities, also where the birth dates differ or are missing.
+
+    Returns ``(ipp_a, ipp_b, similarity)``. Each similarity is exact, but a few pairs just above
+    ``threshold`` are missed.
+    """
     return duplicates.similar_identities(Population.read(spark, data_dir), threshold)
 
 
 def person_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the keys of one real person, from merges, clerks' verdicts and likely duplicates."""
+    """Group the keys of one real person, from merges, clerks' verdicts and likely duplicates.
+
+    Returns one row per linked key, with the smallest key and the size of its cluster. A
+    ``published_count`` above one suggests that a person has several documents.
+    """
     reviews = read_table(spark, data_dir, REVIEWED_PAIRS)
     return duplicates.person_clusters(Population.read(spark, data_dir), reviews)
 
@@ -64,8 +91,9 @@ def learn_duplicate_matcher(
 ) -> DataFrame:
     """Learn from the verdicts before ``cutoff``, and score the later and the undecided pairs.
 
-    Saves the scores, the model, and its precision and recall on the later verdicts. If the earlier
-    verdicts are all alike there is nothing to learn: no model is saved and every score is 0.5.
+    Returns ``(paire_id, score, same_person)``. Saves the scores, the model, and its precision and
+    recall on the later verdicts. If the earlier verdicts are all alike there is nothing to learn:
+    no model is saved and every score is 0.5.
     """
     out_dir = storage.output_folder(spark, out_dir)
     reviewed = linkage.reviewed_pairs(read_table(spark, data_dir, REVIEWED_PAIRS))
@@ -86,9 +114,10 @@ def score_unreviewed_duplicates(
 ) -> DataFrame:
     """Score the duplicate candidates that no clerk has decided on, to order the clerks' work.
 
-    Patients of one name and birth date are each paired with one of them only, which is all that a
-    clerk has to see. ``trained_dir`` is the output folder of `learn_duplicate_matcher`; without
-    it, a matcher is first trained on all verdicts.
+    Returns ``(ipp_a, ipp_b, score, same_person)``. Patients of one name and birth date are each
+    paired with one of them only, which is all that a clerk has to see. ``trained_dir`` is the
+    output folder of `learn_duplicate_matcher`; without it, a matcher is first trained on all
+    verdicts.
     """
     population = Population.read(spark, data_dir)
     reviewed = linkage.reviewed_pairs(read_table(spark, data_dir, REVIEWED_PAIRS))
@@ -107,5 +136,9 @@ def score_unreviewed_duplicates(
 def learn_linkage_weights(
     spark: SparkSession, data_dir: str, run_date: date = EXTRACT_DATE
 ) -> DataFrame:
-    """Learn without labels how much each agreeing field suggests that two patients are one."""
+    """Learn without labels how much each agreeing field suggests that two patients are one.
+
+    Returns one row each for family name, given name, sex and town, with the chance of agreeing
+    within one person (``m``) and between two people born on the same day (``u``).
+    """
     return linkage.field_weights(Population.read(spark, data_dir), run_date)

@@ -16,7 +16,9 @@ from wardloom.sources.tables import TableFolder, missing_columns, read_table, st
 def read_csv_extracts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse a site's raw CSV lines into all-text records, each file by its own header.
 
-    The four extracts are written by name, so ``out_dir`` can be the input of the other jobs.
+    Returns one row per non-blank data line, with its file, its extract and the columns of all four
+    extracts. A short line is padded with nulls and a long one is cut. The four extracts are written
+    by name, so ``out_dir`` can be the input of the other jobs.
     """
     out_dir = storage.output_folder(spark, out_dir)
     records = storage.checkpoint(deliveries.records(read_table(spark, data_dir, CSV_LINES)))
@@ -31,23 +33,39 @@ def read_csv_extracts(spark: SparkSession, data_dir: str, out_dir: str | None =
 def quarantine_csv_lines(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Write the CSV lines that reading would pad or cut, so that the sender can repair them."""
+    """Write the CSV lines that reading would pad or cut, so that the sender can repair them.
+
+    ``csv_quarantine`` gets each such line untouched, with its ``reason`` (unclosed_quote,
+    too_few_fields or too_many_fields) and the number of fields expected and found.
+    """
     misfits = deliveries.misfits(read_table(spark, data_dir, CSV_LINES))
     return write_table(misfits, f"{storage.output_folder(spark, out_dir)}/csv_quarantine")
 
 
 def profile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count missing, blank, padded and distinct values in every raw column of the extracts."""
+    """Count missing, blank, padded and distinct values in every raw column of the extracts.
+
+    Returns one row per extract and column. All counts are exact, and an empty string counts as
+    missing.
+    """
     return quality.column_profiles(TableFolder(spark, data_dir))
 
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every spelling in the date columns with the day it is read as, or null."""
+    """List every spelling in the date columns with the day it is read as, or null.
+
+    Returns one row per date column and raw value, with the layout that fitted and the number of
+    rows that hold it. Frequent values without a layout show what a source system should change.
+    """
     return quality.date_spellings(TableFolder(spark, data_dir))
 
 
 def code_value_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every spelling in the coded columns with its meaning, or null if no list has it."""
+    """List every spelling in the coded columns with its meaning, or null if no list has it.
+
+    Returns one row per coded column and raw value, with its number of rows. A frequent value
+    without a code is a candidate for the lists in `wardloom.codes`.
+    """
     return quality.code_spellings(TableFolder(spark, data_dir))
 
 
@@ -56,7 +74,9 @@ def input_quality_gate(
 ) -> DataFrame:
     """Run pass-or-fail checks on the extracts; write the report and an overall verdict.
 
-    The verdict also fails if an extract lacks a column. A failure is reported, never raised.
+    ``quality_checks`` gets one row per extract and rule, which passes if the share of offending
+    rows is within ``tolerance``. The verdict goes to ``quality_verdict.json``. The verdict also
+    fails if an extract lacks a column. A failure is reported, never raised.
     """
     out_dir = storage.output_folder(spark, out_dir)
     missing = missing_columns(stored_extracts(spark, data_dir))
@@ -69,11 +89,18 @@ def input_quality_gate(
 
 
 def approx_overused_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
-    """Spot catch-all keys: those with ``share`` or more of the addresses, answers or messages."""
+    """Spot catch-all keys: those with ``share`` or more of the addresses, answers or messages.
+
+    Such a key would mix many people in one document. Returns one row per source and key, with the
+    source's exact row count and the key's estimated one.
+    """
     sources = (ADDRESSES, ANSWERS, PATIENT_FEED)
     return estimates.overused_keys(TableFolder(spark, data_dir), sources, share)
 
 
 def approx_source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many keys each two extracts share, to see that they belong together."""
+    """Estimate how many keys each two extracts share, to see that they belong together.
+
+    Returns one row per pair of extracts. Keys are compared as filed, without following merges.
+    """
     return estimates.source_overlap(TableFolder(spark, data_dir))

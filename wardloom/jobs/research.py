@@ -17,7 +17,11 @@ from wardloom.sources.tables import read_table
 
 
 def research_cohort(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Release the records of patients known not to object; of all others, only key and reason."""
+    """Release the records of patients known not to object; of all others, only key and reason.
+
+    Writes ``research_cohort`` and ``research_withheld``, and returns every published patient's
+    ``status``: not_opposed, opposed, unreadable or never_asked.
+    """
     out_dir = output_folder(spark, out_dir)
     patients = checkpoint(research.with_status(Population.read(spark, data_dir)))
     decision = ("ipp", "status", "date_recueil", "released")
@@ -31,39 +35,66 @@ def research_cohort(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def consent_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how completely choices are collected, by sex and birth decade, with subtotals."""
+    """Measure how completely choices are collected, by sex and birth decade, with subtotals.
+
+    Returns the number of patients per status and the share with a readable answer. In a subtotal,
+    the dimension that is summed over reads ``all``.
+    """
     return research.coverage(Population.read(spark, data_dir))
 
 
 def consent_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn answers into validity periods, which prove a patient's choice on any past day."""
+    """Turn answers into validity periods, which prove a patient's choice on any past day.
+
+    Returns one row per reference key and change of answer. ``valid_to`` is the first day of the
+    next period, and undated answers are left out.
+    """
     return research.periods(Population.read(spark, data_dir))
 
 
 def monthly_consent_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the standing objections at each month's end, and those raised and withdrawn."""
+    """Count the standing objections at each month's end, and those raised and withdrawn.
+
+    Returns one row per calendar month from the first change to the last, quiet months included.
+    """
     return research.monthly_census(Population.read(spark, data_dir))
 
 
 def merge_consent_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show whose status a merge has changed, since a wrong merge could lift an objection."""
+    """Show whose status a merge has changed, since a wrong merge could lift an objection.
+
+    Returns the answer under the patient's own key beside the one that stands. ``objection_lost``
+    marks the cases to look at first.
+    """
     return research.changed_by_merges(Population.read(spark, data_dir))
 
 
 def overlooked_objections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find released patients who have since objected under another key of the same person."""
+    """Find released patients who have since objected under another key of the same person.
+
+    One person's keys are those of `wardloom.jobs.identities.person_clusters`. Returns each such
+    patient with the key and date of the objection.
+    """
     population = Population.read(spark, data_dir)
     clusters = duplicates.person_clusters(population, read_table(spark, data_dir, REVIEWED_PAIRS))
     return research.overlooked_objections(population, checkpoint(clusters))
 
 
 def suggest_keys_for_unknown_consents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For answers filed under unknown keys, list the registered keys one typing slip away."""
+    """For answers filed under unknown keys, list the registered keys one typing slip away.
+
+    Returns one row per unknown key, with its ``candidates`` and whether any of its answers is an
+    objection. Reattaching them is left to a clerk.
+    """
     return research.key_suggestions(Population.read(spark, data_dir))
 
 
 def approx_consent_age_quantiles(
     spark: SparkSession, data_dir: str, run_date: date = EXTRACT_DATE
 ) -> DataFrame:
-    """Estimate how old the standing answers are, to plan asking patients again."""
+    """Estimate how old the standing answers are, to plan asking patients again.
+
+    Returns, per status, the number of dated answers and their median, 90th and 99th percentile of
+    age in days.
+    """
     return estimates.answer_age_quantiles(Population.read(spark, data_dir), run_date)

@@ -24,20 +24,32 @@ from wardloom.streaming.upserts import DocumentRefresh, KeyMapUpserts, PatientUp
 
 
 def patient_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write every version of each patient record with its validity, for identity audits."""
+    """Write every version of each patient record with its validity, for identity audits.
+
+    ``patient_history`` gets one row per key and version. The extract's row has no ``valid_from``,
+    and a message that changes nothing makes no version.
+    """
     tables = TableFolder(spark, data_dir)
     history = updates.record_history(Population(tables).records, tables[PATIENT_FEED])
     return write_table(history, f"{output_folder(spark, out_dir)}/patient_history")
 
 
 def upsert_patients(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge deliveries of patient messages into the stored clean patient table."""
+    """Merge deliveries of patient messages into the stored clean patient table.
+
+    Keeps ``live_patients``. The message emitted last replaces the whole record and is named in
+    ``maj_id``; messages without a key are set aside.
+    """
     tables, out_dir = TableFolder(spark, data_dir), output_folder(spark, out_dir)
     return replay(PatientUpserts(spark, f"{out_dir}/live_patients", tables[PATIENTS]), tables)
 
 
 def upsert_key_map(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep the stored key map current as keys are issued, merged, orphaned and unmerged."""
+    """Keep the stored key map current as keys are issued, merged, orphaned and unmerged.
+
+    Keeps ``live_key_map``. The message emitted last replaces all of a key's rows, or removes them
+    if it leaves the key unusable.
+    """
     tables, out_dir = TableFolder(spark, data_dir), output_folder(spark, out_dir)
     return replay(KeyMapUpserts(spark, f"{out_dir}/live_key_map", tables[REGISTRY]), tables)
 
@@ -49,7 +61,11 @@ def stream_refresh_resources(
     run_date: date = REFRESH_DATE,
     uris: Uris = DEFAULT_URIS,
 ) -> DataFrame:
-    """Keep the stored Patient documents current from the patient and registry feeds."""
+    """Keep the stored Patient documents current from the patient and registry feeds.
+
+    Keeps ``live_documents`` and returns ``(ipp, fhir_json)``. A merge hands a key's addresses and
+    answers to its principal, and an unmerge gives them back.
+    """
     tables, out_dir = TableFolder(spark, data_dir), output_folder(spark, out_dir)
     job = DocumentRefresh(spark, f"{out_dir}/live_documents", tables, run_date, uris)
     return replay(job, tables)
@@ -58,7 +74,11 @@ def stream_refresh_resources(
 def stream_latest_consent(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep each patient's research status current as answers stream in, in any order."""
+    """Keep each patient's research status current as answers stream in, in any order.
+
+    Keeps ``live_consents`` and returns each reference key's standing answer and number of answers.
+    Answers that cannot be attached go to a reject table.
+    """
     tables, out_dir = TableFolder(spark, data_dir), output_folder(spark, out_dir)
     return replay(ConsentStatus(spark, f"{out_dir}/live_consents", tables[REGISTRY]), tables)
 
@@ -66,7 +86,11 @@ def stream_latest_consent(
 def stream_route_addresses(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Clean arriving addresses and send each, exactly once, to its patient or to the rejects."""
+    """Clean arriving addresses and send each, exactly once, to its patient or to the rejects.
+
+    Keeps ``live_addresses`` and returns the rows of both outputs, with a ``route`` that is attached
+    or the cause of the rejection.
+    """
     tables, out_dir = TableFolder(spark, data_dir), output_folder(spark, out_dir)
     return replay(AddressRouter(spark, f"{out_dir}/live_addresses", tables[REGISTRY]), tables)
 
@@ -74,19 +98,31 @@ def stream_route_addresses(
 def stream_land_updates(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Land the at-least-once patient feed as a clean log that holds each message once."""
+    """Land the at-least-once patient feed as a clean log that holds each message once.
+
+    Keeps ``message_log``. Messages are told apart by ``maj_id`` alone, and those without a key stay
+    in the log.
+    """
     tables, out_dir = TableFolder(spark, data_dir), output_folder(spark, out_dir)
     return replay(MessageLog(spark, f"{out_dir}/message_log"), tables)
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Watch the patient feed hour by hour for late, keyless and unreadable messages."""
+    """Watch the patient feed hour by hour for late, keyless and unreadable messages.
+
+    Keeps ``feed_health``. Each message counts once, in the hour it was emitted, however late it
+    arrives.
+    """
     tables, out_dir = TableFolder(spark, data_dir), output_folder(spark, out_dir)
     return replay(FeedHealth(spark, f"{out_dir}/feed_health"), tables)
 
 
 def stream_edit_bursts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Group rapid edits of a record, so that consumers are notified once per burst."""
+    """Group rapid edits of a record, so that consumers are notified once per burst.
+
+    Keeps ``edit_bursts``. A pause of over ten minutes ends a burst, so a late message can join two
+    bursts into one.
+    """
     tables, out_dir = TableFolder(spark, data_dir), output_folder(spark, out_dir)
     return replay(EditBursts(spark, f"{out_dir}/edit_bursts"), tables)
 
@@ -94,6 +130,10 @@ def stream_edit_bursts(spark: SparkSession, data_dir: str, out_dir: str | None =
 def stream_pair_registrations(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Pair key activations with patient records, exposing keys whose record is overdue."""
+    """Pair key activations with patient records, exposing keys whose record is overdue.
+
+    Keeps ``registration_pairs``. Returns each activation with the number of its key's records sent
+    within an hour of it, and the first of them.
+    """
     tables, out_dir = TableFolder(spark, data_dir), output_folder(spark, out_dir)
     return replay(RegistrationPairing(spark, f"{out_dir}/registration_pairs"), tables)

@@ -92,6 +92,16 @@ def _salt_count(keys: Sequence[str], heavy: HeavyKeys, most: int) -> Column:
     return F.map_from_arrays(F.lit(list(heavy)), F.lit(counts))[F.xxhash64(*keys)]
 
 
+def narrowed(lookup: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Of a large ``lookup``, the part that a few ``rows`` can match; in other cases all of it.
+
+    A left join cannot broadcast its left side, and would shuffle the whole lookup for those rows.
+    """
+    if _is_slight(rows) and not _is_slight(lookup):
+        return lookup.join(rows.select(*on), list(on), "left_semi")
+    return lookup
+
+
 def is_small(table: DataFrame) -> bool:
     """Measure whether a table, written out as text, takes at most `BROADCAST_BYTES`."""
     size = table.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]

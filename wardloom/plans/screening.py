@@ -178,6 +178,11 @@ def unusual_records(population: Population) -> DataFrame:
         F.when(F.size(evidence) > 0, F.greatest(*causes)["cause"]).alias("suspicion"),
         evidence.alias("evidence"),
     )
+    return _ranked(checkpoint(scored))
+
+
+def _ranked(scored: DataFrame) -> DataFrame:
+    """Add the rank of each score, from the number of patients per score and without a full sort."""
     # A surprise is below 20 and scores have two decimals, so there are under 30,000 of them.
     higher = F.sum("count").over(Window.orderBy(F.desc("score"))) - F.col("count")
     ranks = scored.groupBy("score").count().select("score", (higher + 1).alias("rank"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardloom.operators.reshape import stack
+from wardloom.operators.skew import narrowed
 from wardloom.operators.survivors import greatest_per_key
 from wardloom.plans import cleaning, identity
 from wardloom.plans.population import ANSWER_ORDER
@@ -39,9 +40,7 @@ class _RoutingJob(FeedJob):
         return attached
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        # For a small batch this filters the routes as they are read, and none are shuffled.
-        routes = self._routes.read().join(batch.select("ipp").distinct(), "ipp", "left_semi")
-        routed = identity.route(batch, routes).persist()
+        routed = identity.route(batch, narrowed(self._routes.read(), batch, ["ipp"])).persist()
         is_attached = F.col("route") == identity.ATTACHED
         try:
             self.attached.add(self.reduce(routed.where(is_attached)), batch_id)
