@@ -82,6 +82,7 @@ def input_quality_gate(
     missing = missing_columns(stored_extracts(spark, data_dir))
     checks = quality.gate(TableFolder(spark, data_dir), tolerance)
     report = write_table(checks, f"{out_dir}/quality_checks")
+    # At most one row per rule.
     failed = [f"{row.source}.{row.rule}" for row in report.where(~F.col("passed")).collect()]
     verdict = {"passed": not failed and not missing, "failed": failed, "missing_columns": missing}
     storage.write_summary(spark, f"{out_dir}/quality_verdict.json", verdict)

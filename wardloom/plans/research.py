@@ -90,6 +90,7 @@ def monthly_census(population: Population) -> DataFrame:
             *(F.count_if(condition).alias(name) for name, condition in flows.items()),
         )
     )
+    # One task suffices here: four-digit years make fewer than 120,000 months.
     in_order = Window.orderBy("month")
     to_next = F.months_between(F.lead("month").over(in_order), "month").cast("int")
     standing = months.withColumns(

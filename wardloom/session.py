@@ -10,7 +10,6 @@ from pyspark.sql import SparkSession
 # No result depends on these settings; the jobs also run in any other Spark 4.1 session.
 SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression slows plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Cleaning text costs much time per byte, so even small shuffles are worth several tasks.
