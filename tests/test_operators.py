@@ -118,6 +118,15 @@ def test_close_texts_between_two_tables(spark, chance, crowded_above):
     assert_same_rows(close_texts(*sides, "block", "text", 2, crowded_above), expected)
 
 
+def test_very_long_texts_that_start_alike_are_compared_whole(spark):
+    # Spelling out all deletions of these would take a billion signatures.
+    endings = ["anna", "anne", "toma", "yves", "zizi"]
+    rows = [("x", "see file " * 2500 + ending) for ending in endings]
+    texts = frame(spark, "block string, text string", rows)
+    found = tuples(close_texts(texts, None, "block", "text", 2, crowded_above=2))
+    assert [(one[-4:], other[-4:], n) for _, one, other, n in found] == [("anne", "anna", 1)]
+
+
 def test_one_slip_apart(spark, chance):
     def is_slip(one, other):
         swaps = (one[:i] + one[i + 1] + one[i] + one[i + 2 :] for i in range(len(one) - 1))

@@ -19,6 +19,8 @@ from wardloom.operators.skew import HeavyKeys, heavy_keys, salted_join
 from wardloom.sources.storage import checkpoint, checkpoint_counting
 
 CROWDED_SEGMENT_TEXTS = 256
+# Longer texts have so many more deletions that their segments must be fuller to repay them.
+_SHORT_TEXT_LENGTH = 24
 
 
 def close_texts(
@@ -45,9 +47,10 @@ def close_texts(
 
     # The signature includes the block and comes first, so that sorting rarely looks any further.
     on = ["signature", block]
-    crowded, counts = checkpoint_counting(
-        offered.groupBy(*on).count().where(F.col("count") > crowded_above).select(*on)
-    )
+    relative_length = F.greatest(F.max(F.length("other")) / _SHORT_TEXT_LENGTH, F.lit(1))
+    is_crowded = F.count("*") > crowded_above * relative_length**max_distance
+    segments = offered.groupBy(*on).agg(is_crowded.alias("is_crowded"))
+    crowded, counts = checkpoint_counting(segments.where("is_crowded").select(*on))
     heavy = heavy_keys(wanted, on)
     if counts["rows"]:
         sparse = salted_join(offered, crowded, on, "left_anti")
