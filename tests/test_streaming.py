@@ -91,6 +91,18 @@ def test_a_message_delivered_again_after_a_restart_lands_once(spark, tmp_path):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_message_in_every_batch_of_one_run_lands_once(spark, tmp_path):
+    inbox = tmp_path / "inbox" / PATIENT_FEED
+    inbox.mkdir(parents=True)
+    for number in (1, 2, 3):
+        messages = arrow_table(SCHEMAS[PATIENT_FEED], [message(0, 9)] * 100 + [message(number, 9)])
+        pq.write_table(messages, inbox / f"{number}.parquet")
+    job = MessageLog(spark, str(tmp_path))
+    job.drain(str(inbox.parent), files_per_batch=1)
+    assert (tmp_path / "log" / "batch=2").exists()
+    assert_same_rows(job.read().select("maj_id"), [(0,), (1,), (2,), (3,)])
+
+
 def test_late_and_replayed_deliveries_leave_the_patient_table_alone(spark, tmp_path):
     patients = frame(spark, SCHEMAS[PATIENTS], [("a", "first", "usual"), ("b", "first")])
     job = PatientUpserts(spark, str(tmp_path), patients)
