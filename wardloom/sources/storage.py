@@ -9,12 +9,15 @@ import tempfile
 import uuid
 from collections.abc import Mapping
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_checkpoint_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -36,18 +39,39 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
     return chosen or f"{shared_root(spark)}/wardloom-output-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
+def checkpoint(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``rows`` once into a new table in shared storage, where they outlive any executor.
 
     A Parquet table is used rather than ``DataFrame.checkpoint`` because later plans then know
-    its real size and read only the columns they need. It is removed when the application ends.
+    its real size and read only the columns they need. ``options`` go to the writer. The table is
+    removed by `release`, or else when the application ends.
     """
     spark = rows.sparkSession
     folder = f"{shared_root(spark)}/wardloom-step-{uuid.uuid4().hex}"
-    rows.write.mode("errorifexists").parquet(folder)
+    rows.write.mode("errorifexists").options(**(options or {})).parquet(folder)
     files, location = _locate(spark, folder)
     files.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(folder)
+    saved = spark.read.schema(rows.schema).parquet(folder)
+    _checkpoint_folders[saved] = folder
+    return saved
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that `checkpoint` returned and nothing will read again; others are ignored."""
+    for table in tables:
+        if folder := _checkpoint_folders.pop(table, None):
+            files, location = _locate(table.sparkSession, folder)
+            files.delete(location, True)
+            files.cancelDeleteOnExit(location)
+
+
+def share_file(spark: SparkSession, content: bytes, suffix: str) -> str:
+    """Put ``content`` into a new shared file that lasts as long as the application; its URI."""
+    path = f"{shared_root(spark)}/wardloom-file-{uuid.uuid4().hex}{suffix}"
+    _write_file(spark, path, content)
+    files, location = _locate(spark, path)
+    files.deleteOnExit(location)
+    return full_uri(spark, path)
 
 
 def checkpoint_counting(rows: DataFrame, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
@@ -62,6 +86,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The absolute URI of a path, which means the same on every machine."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toUri().toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     files, location = _locate(spark, path)
@@ -118,9 +148,13 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 def write_summary(spark: SparkSession, path: str, summary: Mapping[str, Any]) -> None:
     """Write a few figures as one JSON file."""
+    _write_file(spark, path, f"{json.dumps(summary, default=str)}\n".encode())
+
+
+def _write_file(spark: SparkSession, path: str, content: bytes) -> None:
     files, location = _locate(spark, path)
     stream = files.create(location, True)
     try:
-        stream.write(f"{json.dumps(summary, default=str)}\n".encode())
+        stream.write(content)
     finally:
         stream.close()

@@ -24,7 +24,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
         rows = read_raw_csv(spark, f"{folder}/{name}.csv")
         return conform(rows, StructType.fromDDL(SCHEMAS[name]))
     path = f"{folder}/{name}.parquet"
-    return _use_idle_cores(spark.read.schema(SCHEMAS[name]).parquet(path), path)
+    return use_idle_cores(spark.read.schema(SCHEMAS[name]).parquet(path), path)
 
 
 def _is_csv(spark: SparkSession, folder: str, name: str) -> bool:
@@ -35,7 +35,7 @@ def _is_csv(spark: SparkSession, folder: str, name: str) -> bool:
     )
 
 
-def _use_idle_cores(scan: DataFrame, path: str) -> DataFrame:
+def use_idle_cores(scan: DataFrame, path: str) -> DataFrame:
     """Spread a table that is one file of few row groups, which few tasks would clean alone.
 
     Parquet cannot be split inside a row group. Tables of many files or row groups split by
