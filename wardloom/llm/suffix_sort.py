@@ -75,7 +75,9 @@ def _mergesort(hashed: _HashedSuffixes, groups: np.ndarray) -> np.ndarray:
             probe = (low[searching] + high[searching]) // 2
             smaller = hashed.precedes(order[probe], order[left[searching]])
             low[searching[smaller]], high[searching[~smaller]] = probe[smaller] + 1, probe[~smaller]
-        targets, from_left, from_right = left + low - middle[left], order[left], order[right]
+        # The running maximum keeps this a permutation even if a collision has misled a search.
+        targets = left + np.maximum.accumulate(low) - middle[left]
+        from_left, from_right = order[left], order[right]
         merging[targets] = False
         order[targets], order[merging] = from_left, from_right
         width *= 2
