@@ -12,8 +12,9 @@ GOOD, ABSTAIN, BAD = 1, 0, -1
 # Spark reduces any number of rows to one count per pattern of votes: at most 3 ** MAX_RULES.
 MAX_RULES = 11
 
-# Each estimate is drawn towards this accuracy, as if a small share of the votes had shown it.
-_PRESUMED_ACCURACY = 0.8
+# Each estimate is drawn towards a presumption, as if a small share of the votes had shown it:
+# a rule rarely faults a good text, but catches only some of the many kinds of bad ones.
+_PRESUMED_ACCURACY = {GOOD: 0.95, BAD: 0.3}
 _PRESUMED_SHARE = 0.02
 _MAX_STEPS = 200
 _TOLERANCE = 1e-7
@@ -73,7 +74,7 @@ class LabelModel:
             right = sum(rows[truth] for pattern, rows in weighed if pattern[rule] == truth)
             cast = sum(rows[truth] for pattern, rows in weighed if pattern[rule] != ABSTAIN)
             presumed = 2 + _PRESUMED_SHARE * cast
-            return (right + presumed * _PRESUMED_ACCURACY) / (cast + presumed)
+            return (right + presumed * _PRESUMED_ACCURACY[truth]) / (cast + presumed)
 
         good, total = sum(rows[GOOD] for _, rows in weighed), sum(count for _, count in tallies)
         accuracies = (Accuracy(accuracy(at, GOOD), accuracy(at, BAD)) for at in range(len(rules)))
