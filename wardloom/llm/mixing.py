@@ -6,6 +6,7 @@ turn until they stand still. A cell's weight is then the probability with which
 sampled. All of it is DataFrame operations, so the number of levels is not limited.
 """
 
+import math
 import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -128,9 +129,8 @@ def rake(
     make up the budget. Fitting ends when a sweep moves no probability by ``tolerance``, or with a
     warning after ``max_sweeps``. Where margins contradict each other, the last one prevails.
     """
-    counted = store(cells.where(F.col("tokens") > 0))
-    fitted = store(_with_targets(counted, margins, budget).withColumn("weight", F.lit(1.0)))
-    release(counted)
+    counted = cells.where(F.col("tokens") > 0)
+    fitted = _with_targets(counted, margins, budget).withColumn("weight", F.lit(1.0))
     for _ in range(0, max_sweeps, _SWEEPS_PER_STEP):
         swept = previous = fitted
         for _ in range(_SWEEPS_PER_STEP):
@@ -150,20 +150,31 @@ def _probability() -> Column:
 
 def _with_targets(cells: DataFrame, margins: Sequence[Margin], budget: float) -> DataFrame:
     """Add ``level_<i>`` and ``target_<i>``, the tokens that the level should have, per margin."""
-    totals = [F.sum("tokens")]
     for at, margin in enumerate(margins):
-        level, share = F.col(f"level_{at}"), F.col(f"target_{at}")
+        level = F.col(f"level_{at}")
         available = F.sum("tokens").over(Window.partitionBy(level))
         cells = cells.withColumn(f"level_{at}", F.col("cell")[at]).withColumns(
-            {f"target_{at}": margin.share(level, available), f"available_{at}": available}
+            {f"share_{at}": margin.share(level, available), f"available_{at}": available}
         )
-        totals.append(F.sum(share * F.col("tokens") / F.col(f"available_{at}")))
-    tokens, *share_sums = cells.agg(*totals).first()
-    for at, share_sum in enumerate(share_sums):
-        scale = budget * tokens / share_sum if share_sum else 0.0
-        cells = cells.withColumn(f"target_{at}", F.col(f"target_{at}") * scale)
-        cells = cells.drop(f"available_{at}")
-    return cells
+    cells, tokens = store(cells), F.col("tokens")
+    levels = [(F.col(f"share_{at}"), F.col(f"available_{at}")) for at in range(len(margins))]
+
+    def raised(scale: float, share: Column, available: Column) -> Column:
+        """The tokens per share if the levels that ``scale`` exhausts leave the rest to others."""
+        has_more = available > share * scale
+        left = budget * F.sum(tokens) - F.sum(F.when(has_more, 0).otherwise(tokens))
+        shares = F.sum(F.when(has_more, share * tokens / available))
+        return F.greatest(F.try_divide(left, shares), F.lit(scale))
+
+    scales, rising = [0.0] * len(margins), True
+    while rising:
+        before, scales = scales, cells.agg(*map(raised, scales, *zip(*levels, strict=True))).first()
+        rising = not all(map(math.isclose, before, scales))
+    targets = {
+        f"target_{at}": F.least(available, share * scales[at])
+        for at, (share, available) in enumerate(levels)
+    }
+    return cells.withColumns(targets)
 
 
 def _sweep(cells: DataFrame, margins: int) -> DataFrame:
