@@ -1,8 +1,8 @@
 """Find the literals that source code or configuration assigns to sensitive names.
 
 One lexer serves Python, JavaScript, Go, shell, JSON, YAML, TOML, INI, XML and command lines, also
-in the midst of prose. Values are followed through variables, concatenation and ``${name}``, so a
-literal is judged by the name that it finally reaches.
+in the midst of prose or inside a string. Values are followed through variables, concatenation and
+``${name}``, so a literal is judged by the name that it finally reaches.
 """
 
 import re
@@ -28,7 +28,7 @@ _PLACEHOLDER = re.compile(
 
 _TOKEN = re.compile(
     r"""
-      (?<!\w)[bfru]?(?P<quote>["'`])(?P<string>(?:(?!(?P=quote))[^\\\n]|\\.)*+)(?P=quote)
+      (?<![\w\\])[bfru]?(?P<quote>["'`])(?P<string>(?:(?!(?P=quote))[^\\\n]|\\.)*+)(?P=quote)
     | <(?P<tag>[A-Za-z_][\w.-]*+)>(?P<element>[^<>\n]*+)</(?P=tag)>
     | (?P<comparison>[=!<>]=++)
     | (?P<assign>:=|=>|[:=])
@@ -107,7 +107,7 @@ def sensitive_literals(text: str, min_score: float = 0.5) -> Iterator[Finding]:
 
     Assignments take effect in the order of the text, and a literal is reported once.
     """
-    for name, value in _assignments(text):
+    for name, value in _Parser(text, 0, len(text), {}).assignments():
         score = round(sensitivity(name) * value.plausibility(), 3)
         waiting = [value] if score and score >= min_score else []
         while waiting:
@@ -118,20 +118,70 @@ def sensitive_literals(text: str, min_score: float = 0.5) -> Iterator[Finding]:
                     yield Finding(start, end, name, score, constant is not value)
 
 
-def _assignments(text: str) -> Iterator[tuple[str, _Constant]]:
-    constants: dict[str, _Constant] = {}
-    before, position = [], 0
-    while token := _TOKEN.search(text, position):
-        name, value, position = None, _Constant(), token.end()
-        if token.lastgroup == "element":
-            name = token["tag"]
-            _interpolate(text, *token.span("element"), constants, value)
-        elif token.lastgroup == "assign" and (name := _target(before)):
-            position = _read_value(text, token, constants, value)
-        if name:
-            constants[name] = value
-            yield name, value
-        before = [*before[-2:], token] if position == token.end() else []
+@dataclass
+class _Parser:
+    """Reads ``text`` from ``position`` to ``end``, noting in ``constants`` what names stand for."""
+
+    text: str
+    position: int
+    end: int
+    constants: dict[str, _Constant]
+
+    def assignments(self) -> Iterator[tuple[str, _Constant]]:
+        """Each name that is given a value, with that value."""
+        before = []
+        while token := self._token_at(self.position):
+            name, value, self.position = None, _Constant(), token.end()
+            if token.lastgroup == "element":
+                name = token["tag"]
+                self._interpolate(*token.span("element"), value)
+            elif token.lastgroup == "string":
+                yield from self._inside(token)
+            elif token.lastgroup == "assign" and (name := _target(before)):
+                yield from self._read_value(token[0], value)
+            if name:
+                self.constants[name] = value
+                yield name, value
+            before = [*before[-2:], token] if self.position == token.end() else []
+
+    def _token_at(self, position: int) -> re.Match | None:
+        return _TOKEN.search(self.text, position, self.end)
+
+    def _inside(self, token: re.Match) -> Iterator[tuple[str, _Constant]]:
+        """The assignments within a string, such as a connection string or a quoted command."""
+        return _Parser(self.text, *token.span("string"), self.constants).assignments()
+
+    def _read_value(self, sign: str, value: _Constant) -> Iterator[tuple[str, _Constant]]:
+        """Add the terms after the ``sign`` to ``value``; yield what its strings assign."""
+        while token := self._token_at(self.position):
+            following, end = self._token_at(token.end()), token.end()
+            upcoming = following[0] if following else ""
+            is_type = sign == ":" and upcoming == "=" and token[0].isalpha()
+            if token.lastgroup == "string":
+                self._interpolate(*token.span("string"), value)
+                yield from self._inside(token)
+            elif token.lastgroup != "word" or upcoming in ("(", "[") or is_type:
+                return
+            elif (known := self.constants.get(token[0])) is not None:
+                value.include(known)
+            else:
+                end = (_UNQUOTED_VALUE.match(self.text, token.start(), self.end) or token).end()
+                if not _WORDLIKE.fullmatch(self.text, token.start(), end):
+                    self._interpolate(token.start(), end, value)
+            self.position = end
+            if upcoming != "+" or end != token.end():
+                return
+            self.position = following.end()
+
+    def _interpolate(self, start: int, end: int, value: _Constant) -> None:
+        """Add a literal to ``value``, with the constants that it names in place of their names."""
+        for reference in _INTERPOLATION.finditer(self.text, start, end):
+            known = self.constants.get(reference[1] or reference[2])
+            if known is not None or reference[1] or reference.span() == (start, end):
+                value.add_literal(self.text, start, reference.start())
+                value.include(known or _Constant())
+                start = reference.end()
+        value.add_literal(self.text, start, end)
 
 
 def _target(before: Sequence[re.Match]) -> str | None:
@@ -144,40 +194,3 @@ def _target(before: Sequence[re.Match]) -> str | None:
     # In a URL, the name follows the last ? or &.
     name = _NAME.fullmatch(re.split("[?&]", before[-1][kinds[-1]])[-1])
     return name and name[1]
-
-
-def _read_value(text: str, sign: re.Match, constants: dict[str, _Constant], value: _Constant) -> int:
-    """Add the terms after an assignment ``sign`` to ``value``, and return where they end."""
-    position = sign.end()
-    while token := _TOKEN.search(text, position):
-        following, end = _TOKEN.search(text, token.end()), token.end()
-        upcoming = following[0] if following else ""
-        if token.lastgroup == "string":
-            _interpolate(text, *token.span("string"), constants, value)
-        elif token.lastgroup != "word" or upcoming in ("(", "["):
-            break
-        elif sign[0] == ":" and upcoming == "=" and token[0].isalpha():
-            break
-        elif (known := constants.get(token[0])) is not None:
-            value.include(known)
-        else:
-            end = (_UNQUOTED_VALUE.match(text, token.start()) or token).end()
-            if not _WORDLIKE.fullmatch(text, token.start(), end):
-                _interpolate(text, token.start(), end, constants, value)
-        if upcoming != "+" or end != token.end():
-            return end
-        position = following.end()
-    return position
-
-
-def _interpolate(
-    text: str, start: int, end: int, constants: dict[str, _Constant], value: _Constant
-) -> None:
-    """Add a literal to ``value``, with the constants that it refers to in place of their names."""
-    for reference in _INTERPOLATION.finditer(text, start, end):
-        known = constants.get(reference[1] or reference[2])
-        if known is not None or reference[1] or reference.span() == (start, end):
-            value.add_literal(text, start, reference.start())
-            value.include(known or _Constant())
-            start = reference.end()
-    value.add_literal(text, start, end)
