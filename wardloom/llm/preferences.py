@@ -70,12 +70,10 @@ def format_preferences(
     }
     number = F.greatest(F.least("turn", "last_turn"), F.lit(0))
     part = F.call_function("div", number, F.lit(turns_per_row))
-    gathered = placed.groupBy("conversation", part.alias("part"), "usable").agg(
-        *(
-            F.sort_array(F.collect_set(F.when(member, F.struct("turn", "role", "text")))).alias(name)
-            for name, member in sections.items()
-        )
-    )
+    entry = F.struct("turn", "role", "text")
+    lists = (F.sort_array(F.collect_set(F.when(held, entry))) for held in sections.values())
+    gathered = placed.groupBy("conversation", part, "usable").agg(*lists)
+    gathered = gathered.toDF("conversation", "part", "usable", *sections)
 
     def joined(section: str, write) -> Column:
         return F.array_join(F.transform(section, lambda turn: write(turn.role, turn.text)), "")
