@@ -1,14 +1,15 @@
 """Walk links where each node has at most one successor.
 
 Both operators use pointer doubling: in each step a node takes over the pointer of the node that
-it points at. A chain of any length n takes about log2(n) joins, each cut off by a checkpoint.
+it points at. A chain of any length n takes about log2(n) joins, each cut off by a checkpoint
+that replaces the one before.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardloom.operators.skew import salted_join
-from wardloom.sources.storage import checkpoint_counting
+from wardloom.sources.storage import checkpoint_counting, release
 
 
 def _jump(walks: DataFrame, known: DataFrame, how: str) -> DataFrame:
@@ -37,7 +38,9 @@ def chain_ends(links: DataFrame, source: str, target: str) -> DataFrame:
             (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),
             F.coalesce("onward.ended", F.lit(True)).alias("ended"),
         )
+        before = walks
         walks, counts = checkpoint_counting(walks.where(ended).unionByName(moved), ended=ended)
+        release(before)
         # While any open walk can still end, the shortest such walk ends in every step.
         if counts["ended"] in (counts["rows"], ended_before):
             break
@@ -96,7 +99,9 @@ def _walk_into_loops(links: DataFrame, source: str, target: str) -> DataFrame:
         span *= 2
         # The nodes that walks stand on become fewer until only loop members are left.
         settled = counts["rows"] == count_before and not counts["improved"]
-        if settled and _reached(walks) == _reached(before):
+        settled = settled and _reached(walks) == _reached(before)
+        release(before)
+        if settled:
             break
     return walks
 

@@ -7,7 +7,7 @@ import json
 import re
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -39,16 +39,19 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
     return chosen or f"{shared_root(spark)}/wardloom-output-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+def checkpoint(
+    rows: DataFrame, options: Mapping[str, str] | None = None, split_by: Sequence[str] = ()
+) -> DataFrame:
     """Compute ``rows`` once into a new table in shared storage, where they outlive any executor.
 
     A Parquet table is used rather than ``DataFrame.checkpoint`` because later plans then know
-    its real size and read only the columns they need. ``options`` go to the writer. The table is
+    its real size and read only the columns they need. ``options`` go to the writer, and the
+    ``split_by`` columns, which come last in the result, get a subfolder per value. The table is
     removed by `release`, or else when the application ends.
     """
     spark = rows.sparkSession
     folder = f"{shared_root(spark)}/wardloom-step-{uuid.uuid4().hex}"
-    rows.write.mode("errorifexists").options(**(options or {})).parquet(folder)
+    rows.write.options(**(options or {})).parquet(folder, "errorifexists", list(split_by) or None)
     files, location = _locate(spark, folder)
     files.deleteOnExit(location)
     saved = spark.read.schema(rows.schema).parquet(folder)
@@ -132,6 +135,18 @@ def numbered_children(spark: SparkSession, folder: str, label: str) -> list[int]
     return sorted(int(match[1]) for match in matches if match)
 
 
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path fits a glob pattern."""
+    files, location = _locate(spark, pattern)
+    return bool(files.globStatus(location))
+
+
+def folder_size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under a folder."""
+    files, location = _locate(spark, folder)
+    return files.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they exist."""
     files, location = _locate(spark, folder)

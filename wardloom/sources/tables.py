@@ -57,6 +57,10 @@ class TableFolder(Tables):
         self._folder = folder
         self._opened: dict[str, DataFrame] = {}
 
+    def path(self, name: str) -> str:
+        """Where a table lies if it is stored as Parquet."""
+        return f"{self._folder}/{name}.parquet"
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             self._opened[name] = read_table(self._spark, self._folder, name)
