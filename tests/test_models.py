@@ -56,11 +56,26 @@ def test_the_saved_matcher_tells_a_duplicate_from_a_twin(spark, trained, tmp_pat
     )
     rows = tuples(identities.score_unreviewed_duplicates(spark, folder, str(trained[0])))
     scores = {(a, b): score for a, b, score, _ in rows}
-    assert scores.keys() == {("a", "b"), ("a", "twin")}
+    assert scores.keys() == {("a", "b"), ("a", "twin"), ("b", "twin")}
     assert scores["a", "b"] > max(0.9, scores["a", "twin"])
 
 
-def test_scored_and_decided_pairs_together_connect_all_candidates(spark, sample_dir):
+def test_the_last_open_pair_of_three_namesakes_is_scored(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        patients=[(key, "Brunol", None, '["Ana"]', "1980-01-01") for key in "abc"],
+        identifiants_ipp=[(key, "ACTIF") for key in "abc"],
+        paires_revues=[
+            (1, "a", "b", date(2020, 1, 1), False),
+            (2, "c", "a", date(2020, 1, 1), False),
+            (3, "b", "c", date(2020, 1, 1), None),
+        ],
+    )
+    scored = identities.score_unreviewed_duplicates(spark, folder)
+    assert tuples(scored.select("ipp_a", "ipp_b")) == [("b", "c")]
+
+
+def test_every_candidate_without_a_verdict_is_scored(spark, sample_dir):
     decided = {
         tuple(sorted([a.strip(" "), b.strip(" ")]))
         for _, a, b, _, verdict in tuples(sql_table(sample_dir, "FROM paires_revues"))
@@ -69,8 +84,7 @@ def test_scored_and_decided_pairs_together_connect_all_candidates(spark, sample_
     pairs = {row[:2] for row in tuples(sql_table(sample_dir, identities_sql.DUPLICATE_CANDIDATES))}
     rows = tuples(identities.score_unreviewed_duplicates(spark, sample_dir))
     scored = {row[:2] for row in rows}
-    assert len(scored) == len(rows) > 0 and scored <= pairs - decided
-    assert brute_force.components(scored | pairs & decided) == brute_force.components(pairs)
+    assert len(scored) == len(rows) > 0 and scored == pairs - decided
     assert all(0 <= score <= 1 and same == (score >= 0.5) for *_, score, same in rows)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardloom.jobs import EXTRACT_DATE
+from wardloom.operators.minhash import BAND_WIDTH
 from wardloom.operators.reshape import stack
 from wardloom.plans import duplicates, linkage, registry
 from wardloom.plans.population import Population
@@ -66,14 +67,18 @@ def duplicate_candidates(
 
 
 def approx_similar_identities(
-    spark: SparkSession, data_dir: str, threshold: float = duplicates.MIN_SIMILARITY
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = duplicates.MIN_SIMILARITY,
+    band_width: int = BAND_WIDTH,
 ) -> DataFrame:
     """Find near-identical identities, also where the birth dates differ or are missing.
 
     Returns ``(ipp_a, ipp_b, similarity)``. Each similarity is exact, but a few pairs just above
-    ``threshold`` are missed.
+    ``threshold`` are missed. Whether a pair is found depends only on its two patients and the
+    options. A greater ``band_width`` hashes more and compares less, which suits huge populations.
     """
-    return duplicates.similar_identities(Population.read(spark, data_dir), threshold)
+    return duplicates.similar_identities(Population.read(spark, data_dir), threshold, band_width)
 
 
 def person_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,14 +119,13 @@ def score_unreviewed_duplicates(
 ) -> DataFrame:
     """Score the duplicate candidates that no clerk has decided on, to order the clerks' work.
 
-    Returns ``(ipp_a, ipp_b, score, same_person)``. Patients of one name and birth date are each
-    paired with one of them only, which is all that a clerk has to see. ``trained_dir`` is the
-    output folder of `learn_duplicate_matcher`; without it, a matcher is first trained on all
-    verdicts.
+    Returns ``(ipp_a, ipp_b, score, same_person)`` for every pair of `duplicate_candidates` without
+    a verdict. ``trained_dir`` is the output folder of `learn_duplicate_matcher`; without it, a
+    matcher is first trained on all verdicts.
     """
     population = Population.read(spark, data_dir)
     reviewed = linkage.reviewed_pairs(read_table(spark, data_dir, REVIEWED_PAIRS))
-    candidates = duplicates.spanning_pairs(population)
+    candidates = duplicates.same_birth_date(population).select(*duplicates.PAIR)
     pending = linkage.without_verdict(candidates, reviewed).withColumn("pending", F.lit(True))
     pairs = storage.checkpoint(pending if trained_dir else stack([pending, reviewed]))
     features = storage.checkpoint(linkage.pair_features(pairs, population))

@@ -3,8 +3,8 @@
 Texts that agree on a whole band of minimum hashes share a bucket and become candidates, which are
 then compared exactly. So a reported similarity is always right, while a pair can be missed.
 
-Many texts that only share a part, such as a very common name, can crowd one bucket. They are not
-paired there, but hashed again with longer bands, which only truly similar texts agree on.
+Every text is hashed by the same rule, so whether a pair is found depends on its two texts and the
+parameters, and on no other row.
 """
 
 import math
@@ -15,18 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardloom.operators.reshape import with_computed
-from wardloom.operators.skew import NO_HEAVY_KEYS, HeavyKeys, heavy_keys, salted_join
+from wardloom.operators.skew import heavy_keys, salted_join
 from wardloom.sources.storage import checkpoint
 
 GRAM = 3
-CROWDED_BUCKET_TEXTS = 256
-# The second search misses a fifth as many pairs as the first, to add little to its losses.
-_SECOND_SEARCH_MISSES = 0.2
-
-
-def band_width(text_count: int) -> int:
-    """The hashes per band: one more per tenfold of texts, to keep chance collisions in check."""
-    return max(4, round(math.log10(max(text_count, 1))) + 1)
+# Hashes per band. Texts of similarity s share a given bucket with chance s ** width.
+BAND_WIDTH = 7
 
 
 def band_count(width: int, threshold: float, recall: float) -> int:
@@ -36,60 +30,40 @@ def band_count(width: int, threshold: float, recall: float) -> int:
 
 
 def similar_texts(
-    texts: DataFrame,
-    text: str,
-    text_count: int,
-    threshold: float,
-    recall: float = 0.95,
-    crowded_above: int = CROWDED_BUCKET_TEXTS,
+    texts: DataFrame, text: str, threshold: float, width: int = BAND_WIDTH, recall: float = 0.95
 ) -> DataFrame:
     """``(text, other, similarity)`` for pairs of the distinct ``texts`` that reach ``threshold``.
 
     A pair at the threshold is found with a chance of about ``recall``, closer pairs more surely,
-    and texts with equal sets always. ``text_count`` may be rough. Texts without a trigram are
-    ignored.
+    and texts with equal sets always. Texts without a trigram are ignored.
     """
+    signature = _band_hashes(band_count(width, threshold, recall), width)
     # Buckets hold a hash in place of the text. A collision only adds a candidate.
-    named = texts.where(F.length(text) >= GRAM).select(text, F.xxhash64(text).alias("id"))
-    width = band_width(text_count)
-    signed = _signed(named, text, band_count(width, threshold, recall), width)
-    named, buckets = signed.drop("bands"), _buckets(signed)
-
-    # Most buckets hold a single text, and are left out before any pair is formed.
-    shared = checkpoint(buckets.groupBy("band").count().where(F.col("count") > 1))
-    largest = shared.agg(F.max("count")).first()[0] or 0
-    is_crowded = F.col("count") > crowded_above
-    heavy = heavy_keys(buckets, ["band"]) if largest > crowded_above else NO_HEAVY_KEYS
-    sparse = salted_join(buckets, shared.where(~is_crowded), ["band"], "left_semi", heavy)
-    met = _sharing_a_bucket(sparse, NO_HEAVY_KEYS)
-
-    if largest > crowded_above:
-        crowd = salted_join(buckets, shared.where(is_crowded), ["band"], "left_semi", heavy)
-        crowd = named.join(crowd.select("id").distinct(), "id", "left_semi")
-        # Each further hash splits a bucket of dissimilar texts about three ways or more.
-        width += math.ceil(math.log(largest / crowded_above, 3))
-        bands = band_count(width, threshold, 1 - (1 - recall) * _SECOND_SEARCH_MISSES)
-        finer = _buckets(_signed(crowd, text, bands, width))
-        met = met.unionByName(_sharing_a_bucket(finer, heavy_keys(finer, ["band"])))
-
+    signed = checkpoint(
+        texts.where(F.length(text) >= GRAM).select(
+            text,
+            F.xxhash64(text).alias("id"),
+            F.size(_trigrams(F.col(text))).alias("size"),
+            signature(F.col(text)).alias("bands"),
+        )
+    )
+    named, buckets = signed.select(text, "id"), signed.select("id", "size", F.explode("bands"))
+    met = _sharing_a_bucket(buckets.toDF("id", "size", "band"), threshold)
     pairs = met.distinct().join(named, "id").join(named.toDF("other", "other_id"), "other_id")
     ordered = pairs.select(F.least(text, "other"), F.greatest(text, "other")).toDF(text, "other")
     return _compared(ordered, text).where(F.col("similarity") >= threshold)
 
 
-def _signed(named: DataFrame, text: str, bands: int, width: int) -> DataFrame:
-    return checkpoint(named.withColumn("bands", _band_hashes(bands, width)(F.col(text))))
-
-
-def _buckets(signed: DataFrame) -> DataFrame:
-    return signed.select("id", F.explode("bands").alias("band"))
-
-
-def _sharing_a_bucket(buckets: DataFrame, heavy: HeavyKeys) -> DataFrame:
-    # Spark's size estimates ignore explode, and would have the buckets broadcast too readily.
-    others = buckets.withColumnRenamed("id", "other_id").hint("merge")
-    met = salted_join(buckets, others, ["band"], heavy=heavy)
-    return met.where(F.col("id") < F.col("other_id")).select("id", "other_id")
+def _sharing_a_bucket(buckets: DataFrame, threshold: float) -> DataFrame:
+    """The ids that meet in a bucket and whose set sizes allow the threshold."""
+    heavy = heavy_keys(buckets, ["band"])
+    # Most buckets hold a single text, and are left out before any pair is formed.
+    shared = checkpoint(buckets.groupBy("band").count().where(F.col("count") > 1))
+    members = checkpoint(salted_join(buckets, shared, ["band"], "left_semi", heavy))
+    others = members.withColumnsRenamed({"id": "other_id", "size": "other_size"})
+    met = salted_join(members, others.hint("merge"), ["band"], heavy=heavy)
+    in_reach = F.least("size", "other_size") / F.greatest("size", "other_size") >= threshold
+    return met.where((F.col("id") < F.col("other_id")) & in_reach).select("id", "other_id")
 
 
 def _compared(pairs: DataFrame, text: str) -> DataFrame:

@@ -8,13 +8,13 @@ from wardloom.functions.dates import iso_day
 from wardloom.functions.text import search_form
 from wardloom.operators.components import connected_components
 from wardloom.operators.edit_distance import close_texts
-from wardloom.operators.minhash import GRAM, similar_texts
+from wardloom.operators.minhash import BAND_WIDTH, GRAM, similar_texts
 from wardloom.operators.pairs import distinct_pairs, holders_of
 from wardloom.operators.reshape import stack
 from wardloom.operators.skew import salted_join
 from wardloom.plans import identity
 from wardloom.plans.population import Population
-from wardloom.sources.storage import checkpoint, checkpoint_counting
+from wardloom.sources.storage import checkpoint
 
 PAIR = ("ipp_a", "ipp_b")
 MAX_NAME_DISTANCE = 2
@@ -84,7 +84,9 @@ def spanning_pairs(population: Population) -> DataFrame:
     return distinct_pairs(stack([namesakes, near_namesakes]), "ipp", "stand_in").toDF(*PAIR)
 
 
-def similar_identities(population: Population, threshold: float = MIN_SIMILARITY) -> DataFrame:
+def similar_identities(
+    population: Population, threshold: float = MIN_SIMILARITY, band_width: int = BAND_WIDTH
+) -> DataFrame:
     """Pairs of patients whose names and birth date, as one text, share most of their trigrams.
 
     This needs no equal birth date. It may miss a few pairs close to the threshold.
@@ -94,11 +96,11 @@ def similar_identities(population: Population, threshold: float = MIN_SIMILARITY
         "ipp", F.concat_ws(" ", "nom_naissance", "prenoms", born).alias("text")
     )
     forms = written.withColumn("text", search_form(F.col("text")))
-    texts, counts = checkpoint_counting(forms.where(F.length("text") >= GRAM))
+    texts = checkpoint(forms.where(F.length("text") >= GRAM))
     distinct = texts.groupBy("text").count()
     matches = stack(
         [
-            similar_texts(distinct, "text", counts["rows"], threshold),
+            similar_texts(distinct, "text", threshold, band_width),
             _repeated(distinct, "text", similarity=F.lit(1.0)),
         ]
     )
