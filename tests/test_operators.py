@@ -12,10 +12,11 @@ from tests import brute_force
 from tests.helpers import assert_same_rows, frame, tuples
 from wardloom.operators import skew
 from wardloom.operators.agreement import pattern_counts
+from wardloom.operators.bloom import might_match
 from wardloom.operators.chains import chain_ends, loops
 from wardloom.operators.components import connected_components
 from wardloom.operators.edit_distance import close_texts, one_slip_apart
-from wardloom.operators.minhash import band_count, band_width, similar_texts
+from wardloom.operators.minhash import BAND_WIDTH, band_count, similar_texts
 from wardloom.operators.pairs import holders_of
 from wardloom.operators.sequences import with_neighbours
 from wardloom.operators.survivors import greatest_per_key, latest_versions
@@ -138,25 +139,40 @@ def test_one_slip_apart(spark, chance):
     assert_same_rows(one_slip_apart(*sides, "key"), expected)
 
 
-@pytest.mark.parametrize("crowded_above", [1000, 2])
-def test_similar_texts_are_exact_in_what_they_report_and_miss_few(spark, chance, crowded_above):
+@pytest.mark.parametrize("width", [4, BAND_WIDTH])
+def test_similar_texts_are_exact_in_what_they_report_and_miss_few(spark, chance, width):
     stems = words(chance, 150, "abcdefgh ø😀", 40)
     texts = {*stems, "abab", "ababab", *(stem + "xyz"[:n] for stem in stems for n in (1, 3))}
     expected = brute_force.similar_pairs({text: text for text in texts}, 0.7)
     table = frame(spark, "text string", zip(texts))
-    rows = tuples(similar_texts(table, "text", len(texts), 0.7, crowded_above=crowded_above))
+    rows = tuples(similar_texts(table, "text", 0.7, width))
     found = {(one, other): similarity for one, other, similarity in rows}
     assert found == pytest.approx({pair: expected[pair] for pair in found})
     assert len(rows) == len(found) >= 0.95 * len(expected) > 100
     assert found["abab", "ababab"] == 1
 
 
-@pytest.mark.parametrize("texts", [0, 10**3, 10**6, 10**11])
-def test_banding_keeps_its_recall_at_any_size(texts):
-    width = band_width(texts)
-    bands = band_count(width, 0.7, 0.95)
-    assert 1 - (1 - 0.7**width) ** bands >= 0.95
-    assert texts * 0.1**width < 1
+def test_thousands_of_namesakes_change_no_pair_among_the_others(shuffling, chance):
+    def pairs(texts):
+        found = similar_texts(frame(shuffling, "text string", zip(texts)), "text", 0.7, recall=0.5)
+        return set(tuples(found.where(F.col("text").isin(few) & F.col("other").isin(few))))
+
+    namesakes = [f"brunol anastasia {day:08}" for day in chance.sample(range(10**8), 3000)]
+    few = [f"brunol anastasia 1980{number:04}" for number in chance.sample(range(1300), 60)]
+    alone = pairs(few)
+    assert 0 < len(alone) < len(brute_force.similar_pairs({text: text for text in few}, 0.7))
+    assert pairs({*few, *namesakes}) == alone
+
+
+@pytest.mark.parametrize("width", [1, BAND_WIDTH, 12])
+def test_banding_keeps_its_recall_at_any_width(width):
+    assert 1 - (1 - 0.7**width) ** band_count(width, 0.7, 0.95) >= 0.95
+
+
+def test_the_bloom_filter_keeps_all_matches_and_few_other_rows(shuffling):
+    rows, keys = shuffling.range(200_000), shuffling.range(0, 200_000, 10)
+    passed = might_match(rows, keys, ["id"])
+    assert passed.where("id % 10 = 0").count() == 20_000 and passed.count() < 20_100
 
 
 def test_holders_of_matching_values(spark):

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardloom.operators.bloom import might_match
 from wardloom.operators.skew import HeavyKeys, heavy_keys, salted_join
 from wardloom.sources.storage import checkpoint, checkpoint_counting
 
@@ -99,6 +100,7 @@ def one_slip_apart(typed: DataFrame, known: DataFrame, text: str) -> DataFrame:
     wanted, offered = (
         side.withColumn("hash", F.xxhash64("cut", "rest")) for side in (wanted, offered)
     )
+    offered = might_match(offered, wanted, ["hash"])
     matches = wanted.join(offered.hint("merge"), ["hash", "cut", "rest"])
     return matches.where(value != F.col("other")).select(text, "other").distinct()
 

@@ -7,11 +7,13 @@ from wardloom import codes
 from wardloom.functions.conditions import first_that_applies
 from wardloom.functions.dates import iso_day, parse_date
 from wardloom.functions.text import trimmed
+from wardloom.operators.bloom import might_match
 from wardloom.operators.reshape import stack
 from wardloom.operators.skew import salted_join
 from wardloom.plans import cleaning, identity
 from wardloom.plans.population import Population
 from wardloom.sources.layouts import ADDRESSES, ANSWERS, EXTRACT_COLUMNS, PATIENTS, REGISTRY, Tables
+from wardloom.sources.storage import checkpoint
 
 BASELINE_MONTHS = 12
 
@@ -126,15 +128,25 @@ def _reason() -> Column:
     return F.coalesce("fault", by_key)
 
 
+def _judged_keys(population: Population) -> DataFrame:
+    """Each distinct ``(source, key, fault)`` with its ``count``, standing and ``reason``."""
+    per_key = _source_rows(population.extracts).groupBy("source", "key", "fault").count()
+    return per_key.join(_key_standing(population), "key", "left").withColumn("reason", _reason())
+
+
 def full_ledger(population: Population) -> DataFrame:
     """``(source, ipp, reason, raw_values)`` for every row that reaches no published patient.
 
-    A row that merely loses to a duplicate or a newer entry is not a reject.
+    A row that merely loses to a duplicate or a newer entry is not a reject. Keys are judged first,
+    so that the raw values of the accepted rows, nearly all, never enter a shuffle.
     """
-    rows = _source_rows(population.extracts)
-    judged = salted_join(rows, _key_standing(population), ["key"], "left")
-    ledger = judged.select("source", "ipp", _reason().alias("reason"), "raw_values")
-    return ledger.where(F.col("reason").isNotNull())
+    # Inside a struct, a missing key or fault joins like any other.
+    case = F.struct("source", "key", "fault").alias("case")
+    failing = checkpoint(_judged_keys(population).select(case, "reason").dropna(subset="reason"))
+    rows = _source_rows(population.extracts).select(case, "ipp", "raw_values")
+    # Both sides come straight from a shuffle, so Spark splits the rows of a heavy key by itself.
+    rejected = might_match(rows, failing, ["case"]).join(failing, "case")
+    return rejected.select("case.source", "ipp", "reason", "raw_values")
 
 
 def accounting(population: Population) -> DataFrame:
@@ -142,9 +154,8 @@ def accounting(population: Population) -> DataFrame:
 
     Copies arise where a contradictory registry sends an address or answer to several patients.
     """
-    per_key = _source_rows(population.extracts).groupBy("source", "key", "fault").count()
-    judged = per_key.join(_key_standing(population), "key", "left")
-    rows, accepted = F.col("count"), _reason().isNull()
+    judged = _judged_keys(population)
+    rows, accepted = F.col("count"), F.col("reason").isNull()
     travels = accepted & F.col("source").isin(ADDRESSES, ANSWERS)
     inputs = judged.select(
         "source",
@@ -152,7 +163,7 @@ def accounting(population: Population) -> DataFrame:
         F.when(travels, rows * (F.col("reached") - 1)).alias("copies"),
         F.when(~accepted, rows).alias("rejected"),
     )
-    sources = per_key.sparkSession.range(1, numPartitions=1).select(
+    sources = judged.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(EXTRACT_COLUMNS))).alias("source")
     )
     figures = ("input_rows", "copies", "rejected", "published")
