@@ -45,21 +45,6 @@ def parse_value(text: Column) -> Column:
     return once(F.try_parse_json(_sealed(text)), unseal)
 
 
-def is_present(value: Column) -> Column:
-    """Whether a variant is neither missing nor a JSON null."""
-    return value.isNotNull() & ~F.is_variant_null(value)
-
-
-def as_string(value: Column) -> Column:
-    """A variant's text if it is a JSON string. Other types give null and are not converted."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-
-
-def as_boolean(value: Column) -> Column:
-    """A variant's truth value if it is a JSON boolean; else null."""
-    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
-
-
 def has_empty_value(value: Column) -> Column:
     """Whether a variant holds a null, an empty string, list or object at any depth."""
     empty = r'(?:""(?!:)|null|\[\]|\{\})'

@@ -1,7 +1,7 @@
 """Patient resources received from other establishments, one JSON text per line.
 
-The declared schema keeps scalar members as variants. Their JSON type then stays visible, so that
-a number or a quoted "true" is seen as the wrong type rather than silently converted.
+Scalar members keep their JSON type, so that a number or a quoted "true" is seen as the wrong type
+rather than silently converted.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,50 +11,46 @@ from wardloom.codes import IDENTIFIER_SYSTEM
 from wardloom.functions import fhir
 from wardloom.functions.conditions import all_that_apply, first_that_applies
 from wardloom.functions.dates import is_partial_date, parse_iso_day
-from wardloom.functions.json_text import (
-    as_boolean,
-    as_string,
-    has_empty_value,
-    is_present,
-    parse_value,
-)
 from wardloom.functions.text import search_form
-from wardloom.operators.reshape import with_computed
+from wardloom.operators.json_objects import SCALAR, with_object
 from wardloom.operators.skew import heavy_keys, salted_join
 from wardloom.plans import indexes
 from wardloom.plans.population import Population
 from wardloom.sources.storage import checkpoint
 
-PATIENT_SCHEMA = """struct<
-    resourceType: variant, id: variant, active: variant, gender: variant, birthDate: variant,
-    identifier: array<struct<system: variant, value: variant>>,
-    name: array<struct<use: variant, family: variant, given: array<variant>>>,
-    address: array<struct<
-        use: variant, postalCode: variant, city: variant,
-        period: struct<start: variant, end: variant>>>>"""
+PATIENT_SHAPE = {
+    **dict.fromkeys(["resourceType", "id", "active", "gender", "birthDate"], SCALAR),
+    "identifier": [{"system": SCALAR, "value": SCALAR}],
+    "name": [{"use": SCALAR, "family": SCALAR, "given": [SCALAR]}],
+    "address": [
+        {
+            **dict.fromkeys(["use", "postalCode", "city"], SCALAR),
+            "period": {"start": SCALAR, "end": SCALAR},
+        }
+    ],
+}
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
-    """Add each line's ``json`` value, its members as ``resource``, and its ``fault``, if any."""
-    values = with_computed(lines, "json", parse_value(F.col("texte")))
-    parsed = values.withColumn("resource", F.try_variant_get("json", "$", PATIENT_SCHEMA))
+    """Add what `with_object` reads of each line, and its ``fault``, if any."""
     faults = {
-        "not_object": F.col("resource").isNull(),
+        "not_object": F.col("members").isNull(),
         "not_patient": ~_text("resourceType").eqNullSafe("Patient"),
     }
+    parsed = with_object(lines, "texte", PATIENT_SHAPE)
     return parsed.withColumn("fault", first_that_applies(faults))
 
 
 def _member(name: str) -> Column:
-    return F.col("resource")[name]
+    return F.col("members")[name]
 
 
 def _text(name: str) -> Column:
-    return as_string(_member(name))
+    return _member(name)["text"]
 
 
 def _first(entries: str, member: str, value: str) -> Column:
-    return F.get(F.filter(_member(entries), lambda entry: as_string(entry[member]) == value), 0)
+    return F.get(F.filter(_member(entries), lambda entry: entry[member]["text"] == value), 0)
 
 
 def flatten(lines: DataFrame, identifier_system: str = IDENTIFIER_SYSTEM) -> DataFrame:
@@ -70,14 +66,14 @@ def flatten(lines: DataFrame, identifier_system: str = IDENTIFIER_SYSTEM) -> Dat
         "ligne_id",
         "emetteur",
         _text("id").alias("id"),
-        as_string(F.col("local.value")).alias("local_ipp"),
-        as_boolean(_member("active")).alias("active"),
-        as_string(F.col("official.family")).alias("family"),
-        F.transform("official.given", as_string).alias("given"),
+        F.col("local.value.text").alias("local_ipp"),
+        _member("active")["flag"].alias("active"),
+        F.col("official.family.text").alias("family"),
+        F.col("official.given.text").alias("given"),
         _text("gender").alias("gender"),
         parse_iso_day(_text("birthDate")).alias("birth_date"),
-        as_string(F.col("home.postalCode")).alias("postal_code"),
-        as_string(F.col("home.city")).alias("city"),
+        F.col("home.postalCode.text").alias("postal_code"),
+        F.col("home.city.text").alias("city"),
         "fault",
         F.when(F.col("fault").isNotNull(), F.col("texte")).alias("texte"),
     )
@@ -95,19 +91,19 @@ def unreadable(flat: DataFrame) -> DataFrame:
 
 def _member_rules() -> dict[str, Column]:
     def outside(value: Column, value_set: tuple[str, ...]) -> Column:
-        return is_present(value) & ~F.coalesce(as_string(value).isin(*value_set), F.lit(False))
+        return value.isNotNull() & ~F.coalesce(value["text"].isin(*value_set), F.lit(False))
 
     def is_reversed(address: Column) -> Column:
-        start, end = (parse_iso_day(as_string(address["period"][m])) for m in ("start", "end"))
+        start, end = (parse_iso_day(address["period"][m]["text"]) for m in ("start", "end"))
         return end < start
 
     addresses = _member("address")
     return {
         "bad_id": ~fhir.is_resource_id(_text("id")),
-        "empty_value": has_empty_value(F.col("json")),
-        "bad_active": is_present(_member("active")) & as_boolean(_member("active")).isNull(),
+        "empty_value": F.col("has_empty_value"),
+        "bad_active": _member("active").isNotNull() & _member("active")["flag"].isNull(),
         "bad_gender": outside(_member("gender"), fhir.GENDERS),
-        "bad_birth_date": is_present(_member("birthDate")) & ~is_partial_date(_text("birthDate")),
+        "bad_birth_date": _member("birthDate").isNotNull() & ~is_partial_date(_text("birthDate")),
         "bad_address_use": F.exists(addresses, lambda a: outside(a["use"], fhir.ADDRESS_USES)),
         "period_order": F.exists(addresses, is_reversed),
     }
