@@ -7,12 +7,10 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, sql_table, tuples, write_tables
 from wardloom.jobs import api, api_sql, exchange, intake, publication, research, updates_sql
 from wardloom.jobs.publication_sql import PATIENT_DOCUMENTS
-from wardloom.plans import validation
 from wardloom.sources.layouts import EXTRACT_COLUMNS
 
 
@@ -92,40 +90,6 @@ def test_profile_errors_are_where_the_structure_is_broken(spark, awkward_dir):
     )
 
 
-def test_the_profile_check_notices_a_corrupted_table(spark, tmp_path):
-    folder = write_tables(
-        tmp_path,
-        patients=[("1", "A\x01", "\t")],
-        identifiants_ipp=[("1", "ACTIF")],
-        adresses=[("1", "x", None, None, None, None, "2001-01-01")],
-        opposition_recherche=[("1", "oui")],
-    )
-    extension, identifier = F.col("extension")[0], F.col("identifier")[0]
-    foreign = extension.withField("url", F.lit("urn:x")).withField("valueBoolean", F.lit(None))
-    # Faults made up for the test; the library cannot produce them.
-    table = publication.publish_patient_table(spark, folder).withColumns(
-        {
-            "gender": F.lit("M"),
-            "birthDate": F.lit("2001-02-30"),
-            "identifier": F.array(identifier.withField("system", F.lit("no uri"))),
-            "extension": F.array(extension, extension, foreign),
-        }
-    )
-    assert_same_rows(
-        validation.profile_issues(table).drop("ipp"),
-        [
-            ("gender", "required-binding", "error"),
-            ("birthDate", "date-format", "error"),
-            ("identifier[0].system", "uri-format", "error"),
-            ("extension", "cardinality", "error"),
-            ("extension[2]", "unknown-extension", "error"),
-            ("extension[2]", "ext-1", "error"),
-            ("name[0].family", "string-control-character", "warning"),
-            ("name[1].family", "string-blank", "warning"),
-        ],
-    )
-
-
 def test_only_a_readable_no_releases_a_record(spark, tmp_path):
     answers = [("no", "oui", "2001-01-01"), ("no", "non", "2002-01-01"), ("tie", "N"), ("tie", "O")]
     answers += [("blank", "non", "2001-01-01"), ("blank", " ", "2002-01-01")]

@@ -1,7 +1,8 @@
 """The results of the API jobs in DuckDB's SQL."""
 
 from wardloom.jobs.common_sql import for_each, rules_broken, search_form, using
-from wardloom.jobs.consolidation_sql import with_stages
+from wardloom.jobs.consolidation_sql import CONSOLIDATE_PATIENTS, with_stages
+from wardloom.jobs.identities_sql import RESOLVE_KEY_CHAINS
 from wardloom.jobs.publication_sql import (
     PATIENT_DOCUMENTS,
     PUBLISH_PATIENT_TABLE,
@@ -113,13 +114,15 @@ EXPORT_CHANGED_RESOURCES = f"""
 
 EXPORT_REPLACED_PATIENTS = using(
     """
-    SELECT identifier_value AS ipp, to_json({
+    SELECT ipp, to_json({
         'resourceType': 'Patient',
-        'id': identifier_value,
-        'identifier': [{'use': 'old', 'system': 'urn:example:ipp', 'value': identifier_value}],
+        'id': ipp,
+        'identifier': [{'use': 'old', 'system': 'urn:example:ipp', 'value': ipp}],
         'active': false,
-        'link': [{'other': {'reference': 'Patient/' || i.ipp}, 'type': 'replaced-by'}]
+        'link': [{'other': {'reference': 'Patient/' || end_ipp}, 'type': 'replaced-by'}]
     })::VARCHAR AS fhir_json
-    FROM carried i WHERE owner_count = 1 AND identifier_value <> i.ipp""",
-    carried=IDENTIFIER_INDEX,
+    FROM ends
+    WHERE hops > 0 AND end_ipp IN (FROM with_document) AND ipp NOT IN (FROM with_document)""",
+    ends=RESOLVE_KEY_CHAINS,
+    with_document=f"SELECT ipp FROM ({CONSOLIDATE_PATIENTS})",
 )

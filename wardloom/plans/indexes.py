@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from wardloom.functions.text import search_form
 from wardloom.operators.reshape import stack
 from wardloom.operators.skew import salted_join
-from wardloom.plans import identity
+from wardloom.plans import identity, registry
 from wardloom.plans.population import Population
+from wardloom.sources.layouts import REGISTRY
 from wardloom.sources.storage import checkpoint
 
 
@@ -31,11 +32,22 @@ def identifiers_with_owners(population: Population) -> DataFrame:
 
 
 def successors(population: Population) -> DataFrame:
-    """``(ipp, replaced_by)`` for each former key that exactly one patient carries."""
-    carriers = identifiers(population).groupBy("identifier_value")
-    values = carriers.agg(F.min("ipp"), F.max("ipp")).toDF("ipp", "replaced_by", "last")
-    successor = F.col("replaced_by")
-    return values.where((successor == F.col("last")) & (successor != F.col("ipp"))).drop("last")
+    """``(ipp, replaced_by, reason)`` for each key whose latest registry row retires it.
+
+    ``replaced_by`` is the end of the key's chain of merges. If the key cannot be linked there,
+    ``reason`` says why: an earlier row keeps it still_published, the chain ends at an active key
+    with no_patient, or it has another outcome of `registry.resolve_chains`.
+    """
+    chains = registry.resolve_chains(population.extracts[REGISTRY])
+    outcome = F.col("outcome")
+    retired = checkpoint(chains.where(~F.col("hops").eqNullSafe(0) | (outcome == "orphan")))
+    published = population.patients.select("ipp", F.lit(True))
+    ended = salted_join(retired, published.toDF("end_ipp", "has_patient"), ["end_ipp"], "left")
+    judged = ended.join(published.toDF("ipp", "is_published"), "ipp", "left")
+    dead_end = F.when(outcome == registry.RESOLVED, "no_patient").otherwise(outcome)
+    unlinked = F.when(F.col("has_patient").isNull(), dead_end)
+    reason = F.when(F.col("is_published"), "still_published").otherwise(unlinked)
+    return judged.select("ipp", F.col("end_ipp").alias("replaced_by"), reason.alias("reason"))
 
 
 def name_terms(population: Population) -> DataFrame:

@@ -1,26 +1,20 @@
-"""Check produced Patient documents against FHIR R4, in one pass and without a shuffle.
+"""Check the structure of produced Patient documents, in one pass and without a shuffle.
 
 A check is a column that lists the ``(path, rule)`` violations of one element. Checks of lists
 and objects are put together from those of their parts.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardloom.functions import fhir
-from wardloom.functions.dates import is_partial_date
-from wardloom.plans.documents import DEFAULT_URIS, Uris
 
 Check = Callable[[Column, Column], Column]
 
-MAX_STRING_LENGTH = 1024 * 1024
-# What FHIR says a document should, rather than shall, satisfy.
-WARNINGS = ("string_blank", "string_control_character")
 
-
-def _at(path: Column, **rules: Column) -> Column:
+def broken_at(path: Column, **rules: Column) -> Column:
     """One entry per rule: the violation if its condition holds, else null."""
     return F.array(
         *(F.when(broken, fhir.element(path=path, rule=rule)) for rule, broken in rules.items())
@@ -34,13 +28,13 @@ def _members(value: Column, path: Column | None, /, **checks: Check) -> Column:
     return F.concat(*(check(value[name], below(name)) for name, check in checks.items()))
 
 
-def _list_of(check: Check, empty_rule: str) -> Check:
+def list_of(check: Check, empty_rule: str) -> Check:
     def check_list(values: Column, path: Column) -> Column:
         def check_entry(entry: Column, index: Column) -> Column:
             return check(entry, F.concat(path, F.lit("["), index.cast("string"), F.lit("]")))
 
         inside = F.coalesce(F.flatten(F.transform(values, check_entry)), F.array())
-        return F.concat(_at(path, **{empty_rule: F.size(values) == 0}), inside)
+        return F.concat(broken_at(path, **{empty_rule: F.size(values) == 0}), inside)
 
     return check_list
 
@@ -50,120 +44,27 @@ def _violations(table: DataFrame, **checks: Check) -> DataFrame:
     return table.select("ipp", F.inline(found))
 
 
-def _is_empty_period(period: Column) -> Column:
-    return period["start"].isNull() & period["end"].isNull()
-
-
-def _is_reversed(period: Column) -> Column:
-    return period["end"] < period["start"]
-
-
 def structural_violations(table: DataFrame) -> DataFrame:
     """``(ipp, path, rule)`` for each bad id, empty value and reversed period of a patient table."""
 
     def text(value: Column, path: Column) -> Column:
-        return _at(path, empty_text=value == "")
+        return broken_at(path, empty_text=value == "")
 
     def listed_text(value: Column, path: Column) -> Column:
-        return _at(path, empty_text=value == "", null_element=value.isNull())
+        return broken_at(path, empty_text=value == "", null_element=value.isNull())
 
     def period(value: Column, path: Column) -> Column:
-        return _at(path, empty_period=_is_empty_period(value), period_order=_is_reversed(value))
+        start, end = value["start"], value["end"]
+        return broken_at(path, empty_period=start.isNull() & end.isNull(), period_order=end < start)
 
     def objects(**checks: Check) -> Check:
-        return _list_of(lambda value, path: _members(value, path, **checks), "empty_list")
+        return list_of(lambda value, path: _members(value, path, **checks), "empty_list")
 
-    texts = _list_of(listed_text, "empty_list")
+    texts = list_of(listed_text, "empty_list")
     return _violations(
         table,
-        id=lambda value, path: _at(path, bad_id=~fhir.is_resource_id(value)),
+        id=lambda value, path: broken_at(path, bad_id=~fhir.is_resource_id(value)),
         identifier=objects(value=text),
         name=objects(given=texts),
         address=objects(line=texts, postalCode=text, city=text, country=text, period=period),
     )
-
-
-def _string(value: Column, path: Column) -> Column:
-    return _at(
-        path,
-        ele_1=value == "",
-        string_too_long=F.length(value) > MAX_STRING_LENGTH,
-        string_blank=value.rlike(r"\A\s+\z"),
-        string_control_character=value.rlike(r"[\x00-\x08\x0B\x0C\x0E-\x1F]"),
-    )
-
-
-def _listed_string(value: Column, path: Column) -> Column:
-    return F.concat(_at(path, ele_1=value.isNull()), _string(value, path))
-
-
-def _absolute_uri(value: Column, path: Column) -> Column:
-    return _at(path, uri_format=~value.rlike(r"\A[A-Za-z][A-Za-z0-9+.-]*:\S+\z"))
-
-
-def _date(value: Column, path: Column) -> Column:
-    return _at(path, date_format=value.isNotNull() & ~is_partial_date(value))
-
-
-def _period(value: Column, path: Column) -> Column:
-    return _at(path, ele_1=value.isNotNull() & _is_empty_period(value), per_1=_is_reversed(value))
-
-
-def _bound_to(value_set: Sequence[str]) -> Check:
-    return lambda value, path: _at(path, required_binding=~value.isin(*value_set))
-
-
-def _elements(**checks: Check) -> Check:
-    return _list_of(lambda value, path: _members(value, path, **checks), "ele_1")
-
-
-def _extensions(known_url: str) -> Check:
-    def extension(value: Column, path: Column) -> Column:
-        return _at(
-            path,
-            unknown_extension=~value["url"].eqNullSafe(known_url),
-            ext_1=value["valueBoolean"].isNull(),
-        )
-
-    def check(values: Column, path: Column) -> Column:
-        repeated = F.size(F.filter(values, lambda value: value["url"] == known_url)) > 1
-        return F.concat(_at(path, cardinality=repeated), _list_of(extension, "ele_1")(values, path))
-
-    return check
-
-
-def profile_issues(table: DataFrame, uris: Uris = DEFAULT_URIS) -> DataFrame:
-    """``(ipp, path, rule, severity)`` against the base R4 Patient profile.
-
-    This covers the members that a patient table has: formats of the primitive types, required
-    value sets, the invariants ele-1, ext-1 and per-1, and the definition of the objection
-    extension (a boolean, at most once). Members that are never produced need no check.
-    """
-    strings = _list_of(_listed_string, "ele_1")
-    issues = _violations(
-        table,
-        resourceType=_bound_to(["Patient"]),
-        id=lambda value, path: _at(path, id_format=~fhir.is_resource_id(value)),
-        identifier=_elements(
-            use=_bound_to(fhir.IDENTIFIER_USES), system=_absolute_uri, value=_string
-        ),
-        name=_elements(use=_bound_to(fhir.NAME_USES), family=_string, given=strings),
-        gender=_bound_to(fhir.GENDERS),
-        birthDate=_date,
-        deceasedDateTime=_date,
-        address=_elements(
-            use=_bound_to(fhir.ADDRESS_USES),
-            line=strings,
-            postalCode=_string,
-            city=_string,
-            country=_string,
-            period=_period,
-        ),
-        extension=_extensions(uris.extension_url),
-    )
-    return issues.select(
-        "ipp",
-        "path",
-        F.translate("rule", "_", "-").alias("rule"),
-        F.when(F.col("rule").isin(*WARNINGS), "warning").otherwise("error").alias("severity"),
-    )
