@@ -130,6 +130,8 @@ SUPERSEDED_ADDRESSES = with_stages(
     SELECT r.ipp,
         CASE WHEN {search_form("r.ville")} <> {search_form("e.ville")} THEN 'other_town'
             WHEN r.code_postal <> e.code_postal THEN 'other_post_code'
+            WHEN {search_form("e.ville")} IS NULL AND {search_form("r.ville")} IS NOT NULL
+                OR e.code_postal IS NULL AND r.code_postal IS NOT NULL THEN 'lost_detail'
             ELSE 'older_entry' END AS kind,
         {_ADDRESS.format("r")}, count(*) AS row_count,
         e.code_postal AS kept_code_postal, e.ville AS kept_ville

@@ -74,7 +74,8 @@ def superseded_addresses(population: Population) -> DataFrame:
     """The distinct address entries that lose to a different one with the same line.
 
     Only lines are compared when entries are collapsed, so ``kind`` tells what was lost with them:
-    other_town, other_post_code, or merely an older_entry of the same place.
+    other_town, other_post_code, a lost_detail (a town or post code that the kept entry lacks), or
+    merely an older_entry of the same place.
     """
     # Inside a struct, a missing line joins like any other.
     on = ["ipp", "line"]
@@ -86,9 +87,13 @@ def superseded_addresses(population: Population) -> DataFrame:
     lines = entries.groupBy(*on).agg(F.max("entry").alias("kept"), F.count("*").alias("entries"))
     rivals = salted_join(entries, lines.where(F.col("entries") > 1), on)
     lost, kept = F.col("entry"), F.col("kept")
+    town, kept_town = (search_form(entry["ville"]) for entry in (lost, kept))
+    code, kept_code = lost["code_postal"], kept["code_postal"]
     losses = {
-        "other_town": search_form(lost["ville"]) != search_form(kept["ville"]),
-        "other_post_code": lost["code_postal"] != kept["code_postal"],
+        "other_town": town != kept_town,
+        "other_post_code": code != kept_code,
+        "lost_detail": (kept_town.isNull() & town.isNotNull())
+        | (kept_code.isNull() & code.isNotNull()),
     }
     return rivals.where(lost != kept).select(
         "ipp",
