@@ -6,10 +6,12 @@ import re
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.helpers import assert_same_rows, physical_plan, write_tables
+from tests.helpers import assert_same_rows, frame, physical_plan, write_tables
 from wardloom.jobs import EXTRACT_DATE, consolidation, publication, research
+from wardloom.operators.chains import chain_ends
 from wardloom.plans import documents
 from wardloom.plans.population import Population
+from wardloom.sources import storage
 from wardloom.sources.layouts import EXTRACT_COLUMNS
 
 
@@ -50,3 +52,18 @@ def test_a_report_on_answers_reads_no_address(spark, awkward_dir):
 def test_repeated_addresses_are_thinned_out_before_they_are_regrouped(shuffling, awkward_dir):
     plan = physical_plan(consolidation.dedupe_addresses(shuffling, awkward_dir))
     assert "partial_max" in plan and "Window" not in plan
+
+
+def test_the_registry_is_read_once_under_skew(shuffling, skewed_dir):
+    consolidated = Population.read(shuffling, skewed_dir).consolidated
+    consolidated.collect()
+    as_run = consolidated._jdf.queryExecution().executedPlan().toString().partition("== Initial")[0]
+    assert len(re.findall(r"FileScan parquet \[[^\]]*statut", as_run)) == 1
+
+
+def test_only_the_last_step_of_a_chain_walk_stays_stored(spark, tmp_path, monkeypatch):
+    session, usual = spark.newSession(), storage.shared_root
+    monkeypatch.setattr(storage, "shared_root", lambda s: tmp_path if s is session else usual(s))
+    links = frame(session, "key string, next string", [(str(n), str(n + 1)) for n in range(20)])
+    assert chain_ends(links, "key", "next").where("end = '20'").count() == 20
+    assert len(list(tmp_path.iterdir())) == 1

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wardloom.functions.conditions import first_that_applies
 from wardloom.functions.csv_fields import field_value, is_unclosed, split_fields
+from wardloom.operators.bloom import might_match
 from wardloom.operators.skew import salted_join
 from wardloom.sources.layouts import EXTRACT_COLUMNS, Tables
 from wardloom.sources.storage import checkpoint
@@ -18,14 +19,15 @@ KNOWN_COLUMNS = tuple(dict.fromkeys(name for names in EXTRACT_COLUMNS.values() f
 
 def _data_lines(lines: DataFrame) -> DataFrame:
     """The non-blank lines after the header, split into ``fields``, with what the header says."""
-    first = lines.groupBy("fichier").agg(F.min(F.struct("ligne_id", "texte")).alias("line"))
-    named = first.withColumn("names", F.transform(split_fields(F.col("line.texte")), field_value))
+    starts = lines.groupBy("fichier").agg(F.min("ligne_id").alias("ligne_id"))
+    first = might_match(lines, starts, starts.columns).join(starts, starts.columns, "left_semi")
+    named = first.withColumn("names", F.transform(split_fields(F.col("texte")), field_value))
     positions = F.transform(
         F.lit(list(KNOWN_COLUMNS)), lambda name: (F.array_position("names", name) - 1).cast("int")
     )
     headers = named.select(
         "fichier",
-        F.col("line.ligne_id").alias("header_id"),
+        F.col("ligne_id").alias("header_id"),
         F.size("names").alias("expected_fields"),
         positions.alias("positions"),
     )

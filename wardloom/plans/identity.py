@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wardloom.codes import ACTIVE, RETIRED
 from wardloom.functions.conditions import first_that_applies
+from wardloom.operators.reshape import findings
 from wardloom.operators.skew import HeavyKeys, heavy_keys, salted_join
 from wardloom.plans import cleaning
 
@@ -56,7 +57,12 @@ def key_map(registry: DataFrame) -> DataFrame:
     """
     rows = cleaning.with_key(cleaning.registry_rows(registry))
     links = rows.select("ipp", reference_key().alias("ipp_ref"), "statut")
-    return links.where(F.col("ipp_ref").isNotNull()).distinct()
+    states = links.where(F.col("ipp_ref").isNotNull()).groupBy("ipp", "ipp_ref").agg(
+        F.bool_or(is_active()).alias(ACTIVE), F.bool_or(is_retired()).alias(RETIRED)
+    )
+    # Unlike with a plain distinct, no filter on the status can move below the shuffle. So all uses
+    # of the key map within a plan share that shuffle, and the registry is read and cleaned once.
+    return findings(states, ["ipp", "ipp_ref"], {s: F.col(s) for s in (ACTIVE, RETIRED)}, "statut")
 
 
 def registered_keys(registry: DataFrame) -> DataFrame:

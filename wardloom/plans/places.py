@@ -89,8 +89,10 @@ def misspelt_streets(addresses: DataFrame, street_list: DataFrame, max_distance:
     official = checkpoint(
         _official(street_list).dropna().groupBy(*on).agg(F.min("voie_id").alias("voie_id"))
     )
-    entered = with_place(addresses).dropna(subset=on).groupBy(*on)
-    unlisted = entered.agg(F.count("*").alias("row_count")).join(official, on, "left_anti")
+    # Normalising is the costly step, so each spelling goes through it once.
+    spellings = addresses.groupBy("ligne_adresse", "ville").count().dropna()
+    entered = with_place(spellings).dropna(subset=on).groupBy(*on)
+    unlisted = entered.agg(F.sum("count").alias("row_count")).join(official, on, "left_anti")
     towns = official.select("town").distinct()
     misspelt = checkpoint(lookup_join(unlisted, towns, ["town"], "left_semi", is_small(official)))
 
