@@ -1,5 +1,7 @@
 """Feed jobs through crashes, redelivery and disorder. All messages are made up."""
 
+import json
+from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
 
@@ -15,7 +17,7 @@ from wardloom.sources.tables import TableFolder
 from wardloom.streaming.feeds import replay
 from wardloom.streaming.messages import FeedHealth, MessageLog, RegistrationPairing
 from wardloom.streaming.routing import ConsentStatus
-from wardloom.streaming.store import BatchTable
+from wardloom.streaming.store import BatchTable, Layout, Lookup
 from wardloom.streaming.upserts import DocumentRefresh, KeyMapUpserts, PatientUpserts
 
 
@@ -33,6 +35,21 @@ def deliver(job, feed, *messages):
     job.drain(str(inbox))
 
 
+@pytest.fixture
+def opened_parts(monkeypatch):
+    """The ``(table, part)`` of each partitioned file that a `BatchTable` offers to a plan."""
+    opened, unmerged = set(), BatchTable.unmerged
+
+    def recording(table, *arguments, **options):
+        rows = unmerged(table, *arguments, **options)
+        paths = (Path(file).parts for file in rows.inputFiles())
+        opened.update((path[-4], path[-2]) for path in paths if path[-2].startswith("part="))
+        return rows
+
+    monkeypatch.setattr(BatchTable, "unmerged", recording)
+    return opened
+
+
 def test_a_batch_table_reads_each_finished_batch_once(spark, tmp_path):
     def totals(rows):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))
@@ -41,7 +58,7 @@ def test_a_batch_table_reads_each_finished_batch_once(spark, tmp_path):
         return frame(spark, schema, [("k", n)])
 
     schema = "key string, n bigint"
-    table = BatchTable(spark, str(tmp_path), schema, totals, batches_per_snapshot=2)
+    table = BatchTable(spark, str(tmp_path), schema, totals, runs_per_compaction=2)
     assert tuples(table.read()) == []
     for initial in (1000, 5000):
         table.load(lambda n=initial: batch(n))
@@ -51,10 +68,23 @@ def test_a_batch_table_reads_each_finished_batch_once(spark, tmp_path):
     pq.write_table(arrow_table(schema, [("k", 7)]), tmp_path / "batch=3" / "unfinished.parquet")
 
     assert tuples(table.read()) == [("k", 1111)]
-    assert_same_rows(table.unmerged(), [("k", 1011), ("k", 100)])
+    assert_same_rows(table.unmerged(), [("k", 1000), ("k", 11), ("k", 100)])
     assert_same_rows(table.unmerged(before=1), [("k", 1000), ("k", 1)])
 
 
+def test_a_log_is_compacted_level_by_level_and_read_by_part(spark, tmp_path):
+    layout = Layout("n", lambda n: n % 3)
+    table = BatchTable(spark, str(tmp_path), "n bigint", layout=layout, runs_per_compaction=2)
+    for number in range(7):
+        table.add(frame(spark, "n bigint", [(number,), (number,)]), number)
+
+    assert_same_rows(table.read(), [(number,) for number in range(7)] * 2)
+    opened = {Path(file).parts[-3] for file in table.read().inputFiles()}
+    assert opened == {"batches=0-3", "batches=4-5", "batch=6"}
+    assert_same_rows(table.unmerged(before=5, parts={1, 9}), [(1,), (4,)] * 2)
+    assert tuples(table.unmerged(parts=set())) == []
+
+
 @pytest.mark.parametrize(
     ("build", "statement"),
     [
@@ -88,7 +118,7 @@ def test_a_message_delivered_again_after_a_restart_lands_once(spark, tmp_path):
     deliver(MessageLog(spark, str(tmp_path)), PATIENT_FEED, first, first)
     deliver(job := MessageLog(spark, str(tmp_path)), PATIENT_FEED, same_content, first)
     assert_same_rows(job.read().select("maj_id", "ipp"), [(1, "a"), (2, "a")])
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    assert not (tmp_path / "checkpoint" / "state").exists()
 
 
 def test_a_message_in_every_batch_of_one_run_lands_once(spark, tmp_path):
@@ -98,7 +128,7 @@ def test_a_message_in_every_batch_of_one_run_lands_once(spark, tmp_path):
         messages = arrow_table(SCHEMAS[PATIENT_FEED], [message(0, 9)] * 100 + [message(number, 9)])
         pq.write_table(messages, inbox / f"{number}.parquet")
     job = MessageLog(spark, str(tmp_path))
-    job.drain(str(inbox.parent), files_per_batch=1)
+    job.drain(str(inbox.parent), bytes_per_batch=1)
     assert (tmp_path / "log" / "batch=2").exists()
     assert_same_rows(job.read().select("maj_id"), [(0,), (1,), (2,), (3,)])
 
@@ -145,3 +175,79 @@ def test_a_merge_hands_everything_over_and_an_unmerge_gives_it_back(spark, tmp_p
 
     deliver(job, REGISTRY_FEED, message(2, 10, "b", "ACTIF"))
     assert dict(tuples(job.read())) == before
+
+
+@pytest.mark.parametrize("pushed_keys", [0, Lookup.PUSHED_KEYS])
+def test_one_message_reads_one_bucket_of_each_store(
+    spark, tmp_path, opened_parts, monkeypatch, pushed_keys
+):
+    monkeypatch.setattr(Lookup, "PUSHED_KEYS", pushed_keys)
+    keys = [str(number) for number in range(300)]
+    values = {PATIENTS: "old", REGISTRY: "ACTIF", "adresses": "1 rue", "opposition_recherche": "N"}
+    extracts = {name: [(key, value) for key in keys] for name, value in values.items()}
+    tables = TableFolder(spark, write_tables(tmp_path / "in", **extracts))
+    job = DocumentRefresh(spark, str(tmp_path), tables, REFRESH_DATE, buckets=8)
+    job.prepare()
+    assert len(opened_parts) == 4 * 8
+
+    opened_parts.clear()
+    deliver(job, PATIENT_FEED, message(1, 9, "7", "new"))
+    stores = ("records", "links", "addresses", "answers")
+    assert Counter(table for table, _ in opened_parts) == dict.fromkeys(stores, 1)
+    document = dict(tuples(job.read()))["7"]
+    assert all(part in document for part in ("NEW", "1 rue", '"valueBoolean":false'))
+
+
+def test_a_resume_on_another_date_rebuilds_what_has_expired(spark, tmp_path):
+    def record(key, valid_until):
+        return key, *[None] * 6, valid_until
+
+    def active_on(year, *messages):
+        job = DocumentRefresh(spark, str(tmp_path), tables, date(year, 1, 1), buckets=2)
+        deliver(job, PATIENT_FEED, *messages) if messages else job.prepare()
+        return {key for key, text in tuples(job.read()) if json.loads(text)["active"]}
+
+    patients = [record("a", "2026-01-01"), record("b", "2026-01-02"), record("c", None)]
+    registry = [(key, "ACTIF") for key in "abc"]
+    folder = write_tables(tmp_path / "in", patients=patients, identifiants_ipp=registry)
+    tables = TableFolder(spark, folder)
+    assert active_on(2025, message(1, 9, *record("c", "2025-06-01"))) == {"a", "b", "c"}
+    assert active_on(2026) == {"b"}
+    assert active_on(2030, message(2, 9, *record("b", None))) == {"b"}
+    assert active_on(2025) == {"a", "b", "c"}
+    with pytest.raises(ValueError, match="2 buckets"):
+        DocumentRefresh(spark, str(tmp_path), tables, REFRESH_DATE, buckets=3).prepare()
+
+
+def test_a_late_message_reads_only_its_own_day(spark, tmp_path, opened_parts):
+    def sent(number, day, hour, minute, *content):
+        return number, datetime(2024, 7, day, hour, minute), datetime(2024, 7, 20), "a", *content
+
+    job = RegistrationPairing(spark, str(tmp_path))
+    activations = [sent(day, day, 12, 0, "ACTIF") for day in range(1, 15)]
+    deliver(job, REGISTRY_FEED, *activations, sent(20, 5, 23, 30, "ACTIF"))
+    opened_parts.clear()
+    deliver(job, PATIENT_FEED, sent(1, 2, 11, 0), sent(2, 14, 13, 0))
+    assert len(opened_parts) == 2
+
+    deliver(job, PATIENT_FEED, sent(3, 6, 0, 30))
+    paired = job.read().where("record_count > 0").select("maj_id", "first_record_id")
+    assert_same_rows(paired, [(2, 1), (14, 2), (20, 3)])
+
+
+def test_an_archive_of_files_is_streamed_in_place_in_bounded_batches(spark, tmp_path):
+    archive = tmp_path / "in" / f"{PATIENT_FEED}.parquet"
+    archive.mkdir(parents=True)
+    for number in range(6):
+        messages = arrow_table(SCHEMAS[PATIENT_FEED], [message(number, 9), message(0, 9)])
+        pq.write_table(messages, archive / f"{number}.parquet")
+    two_files = 2 * max(file.stat().st_size for file in archive.iterdir())
+
+    job, tables = MessageLog(spark, str(tmp_path)), TableFolder(spark, str(archive.parent))
+    landed = replay(job, tables, deliveries=1, bytes_per_batch=two_files)
+    assert_same_rows(landed.select("maj_id"), [(number,) for number in range(6)])
+    assert len(list((tmp_path / "log").iterdir())) == 3 and not (tmp_path / "replay").exists()
+
+    later = arrow_table(SCHEMAS[PATIENT_FEED], [message(6, 9), message(5, 9)])
+    pq.write_table(later, tmp_path / "inbox" / PATIENT_FEED / "later.parquet")
+    assert replay(job, tables).count() == 7

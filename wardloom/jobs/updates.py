@@ -20,7 +20,12 @@ from wardloom.sources.tables import TableFolder
 from wardloom.streaming.feeds import replay
 from wardloom.streaming.messages import EditBursts, FeedHealth, MessageLog, RegistrationPairing
 from wardloom.streaming.routing import AddressRouter, ConsentStatus
-from wardloom.streaming.upserts import DocumentRefresh, KeyMapUpserts, PatientUpserts
+from wardloom.streaming.upserts import (
+    DOCUMENT_BUCKETS,
+    DocumentRefresh,
+    KeyMapUpserts,
+    PatientUpserts,
+)
 
 
 def patient_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -60,14 +65,16 @@ def stream_refresh_resources(
     out_dir: str | None = None,
     run_date: date = REFRESH_DATE,
     uris: Uris = DEFAULT_URIS,
+    buckets: int = DOCUMENT_BUCKETS,
 ) -> DataFrame:
     """Keep the stored Patient documents current from the patient and registry feeds.
 
     Keeps ``live_documents`` and returns ``(ipp, fhir_json)``. A merge hands a key's addresses and
-    answers to its principal, and an unmerge gives them back.
+    answers to its principal, and an unmerge gives them back. A run on a later date also updates
+    the documents that have expired since. Choose ``buckets`` once, about one per million patients.
     """
     tables, out_dir = TableFolder(spark, data_dir), output_folder(spark, out_dir)
-    job = DocumentRefresh(spark, f"{out_dir}/live_documents", tables, run_date, uris)
+    job = DocumentRefresh(spark, f"{out_dir}/live_documents", tables, run_date, uris, buckets)
     return replay(job, tables)
 
 

@@ -1,8 +1,7 @@
 """What all feed jobs share: reading the feeds, checkpointed runs, and replay of an archive."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping
 from datetime import timedelta
 from typing import Any, ClassVar
 
@@ -13,59 +12,26 @@ from pyspark.sql.streaming import StreamingQuery
 from wardloom.functions.dates import time_slot
 from wardloom.operators.reshape import stack
 from wardloom.sources import storage
-from wardloom.sources.layouts import SCHEMAS, Tables
+from wardloom.sources.layouts import SCHEMAS
 from wardloom.sources.sinks import write_table
+from wardloom.sources.tables import TableFolder
 
 REPLAY_DELIVERIES = 3
-
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_STATE_ON_DISK = {
-    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+# A batch takes no more than this from a folder, unless a single file is larger.
+BYTES_PER_BATCH = 16 * 2**30
 
 
 def read_feed(
-    spark: SparkSession, inbox: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, inbox: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """Stream the Parquet files that arrive under ``<inbox>/<name>``, with the declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # By default, a file is ignored if it was last modified a week before the newest one.
-    return reader.option("maxFileAge", "36500d").parquet(f"{inbox}/{name}")
-
-
-def each_once(messages: DataFrame, ids: Sequence[str] = ("maj_id",)) -> DataFrame:
-    """Pass each message of a stream on once, however often and far apart it is delivered.
-
-    Unlike a streaming ``dropDuplicates``, an aggregate thins out the copies of a message in every
-    task before they are shuffled. It reports a message in each batch that holds it; only the
-    first time, its earliest and latest batch are the same. Select the needed columns beforehand,
-    since they are kept in the state.
-    """
-    stamped = messages.select(*ids, F.struct("*").alias("row"), F.current_timestamp().alias("at"))
-    seen = stamped.groupBy(*ids).agg(
-        F.first("row").alias("row"), (F.min("at") == F.max("at")).alias("is_new")
-    )
-    return seen.where("is_new").select("row.*")
+    return _read_files(spark, f"{inbox}/{name}", name, bytes_per_batch)
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Queries started within keep their state in RocksDB, unless the session names a store.
-
-    Without a watermark the state only grows, so it must not live on the executors' heap.
-    """
-    chosen = spark.conf.get(_STATE_STORE, None) is not None
-    unset = [] if chosen else [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_ON_DISK[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def _read_files(spark: SparkSession, folder: str, name: str, bytes_per_batch: int) -> DataFrame:
+    # By default, a file is ignored if it was last modified a week before the newest one.
+    reader = spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=bytes_per_batch)
+    return reader.schema(SCHEMAS[name]).parquet(folder, recursiveFileLookup=True)
 
 
 class FeedJob(ABC):
@@ -102,24 +68,48 @@ class FeedJob(ABC):
         self.prepare()
         writer = self.transform(*streams).writeStream.outputMode("update").foreachBatch(self.store)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _state_on_disk(self.spark):
-            return (writer.trigger(**trigger) if trigger else writer).start()
+        return (writer.trigger(**trigger) if trigger else writer).start()
+
+    def drain(
+        self,
+        inbox: str,
+        bytes_per_batch: int = BYTES_PER_BATCH,
+        archives: Mapping[str, str] | None = None,
+    ) -> None:
+        """Process the files that have arrived in ``inbox`` since the last run, then stop.
 
-    def drain(self, inbox: str, files_per_batch: int | None = None) -> None:
-        """Process the files that have arrived in ``inbox`` since the last run, then stop."""
-        streams = (read_feed(self.spark, inbox, name, files_per_batch) for name in self.feeds)
-        self.start(*streams, availableNow=True).awaitTermination()
+        ``archives`` names a further folder for each feed, and must be the same in every run.
+        """
 
+        def stream(name: str) -> DataFrame:
+            folders = [f"{inbox}/{name}", *([archives[name]] if archives else [])]
+            return stack(_read_files(self.spark, path, name, bytes_per_batch) for path in folders)
 
-def replay(job: FeedJob, archive: Tables, deliveries: int = REPLAY_DELIVERIES) -> DataFrame:
-    """Backfill a job's tables from archived feeds, and return its result.
+        self.start(*map(stream, self.feeds), availableNow=True).awaitTermination()
 
-    The archive is cut into deliveries, which are handed to the job one after the other; the job
-    stops after each and resumes from its checkpoint. An interrupted replay can be run again.
+
+def replay(
+    job: FeedJob,
+    archive: TableFolder,
+    deliveries: int = REPLAY_DELIVERIES,
+    bytes_per_batch: int = BYTES_PER_BATCH,
+) -> DataFrame:
+    """Backfill a job's tables from archived feeds, in batches of bounded size; return its result.
+
+    An archive that consists of folders of files is streamed where it lies. Single files cannot be
+    streamed in parts, so they are cut into ``deliveries``, which the job gets one after the other,
+    resuming from its checkpoint for each. An interrupted replay can be run again.
     """
     spark, waiting, inbox = job.spark, f"{job.folder}/replay", f"{job.folder}/inbox"
     for name in job.feeds:
         storage.make_folder(spark, f"{inbox}/{name}")
+    folders = {name: archive.path(name) for name in job.feeds}
+    if all(storage.is_folder(spark, folder) for folder in folders.values()):
+        share = max(storage.folder_size(spark, folder) for folder in folders.values()) // deliveries
+        job.drain(inbox, min(bytes_per_batch, share + 1), folders)
+        return job.read()
+
+    for name in job.feeds:
         if not storage.is_complete(spark, f"{waiting}/{name}"):
             rows = archive[name]
             cut = rows.withColumn("delivery", _delivery(rows, deliveries))
@@ -135,7 +125,7 @@ def replay(job: FeedJob, archive: Tables, deliveries: int = REPLAY_DELIVERIES) -
             if number in pending[name]:
                 delivery = f"{name}/delivery={number}"
                 storage.move(spark, f"{waiting}/{delivery}", f"{inbox}/{delivery}")
-        job.drain(inbox)
+        job.drain(inbox, bytes_per_batch)
     return job.read()
 
 

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from wardloom.codes import UNKNOWN_SEX
 from wardloom.functions.dates import time_slot
 from wardloom.functions.text import non_empty
+from wardloom.operators.skew import salted_join
 from wardloom.operators.survivors import greatest_per_key
 from wardloom.operators.timelines import events_around, merge_sessions
 from wardloom.plans import cleaning, identity
 from wardloom.sources.layouts import PATIENT_FEED, REGISTRY_FEED
-from wardloom.streaming.feeds import FeedJob, each_once
-from wardloom.streaming.store import BatchTable
+from wardloom.streaming.feeds import FeedJob
+from wardloom.streaming.store import BatchTable, Layout
 
 RECORD_FIELDS = (
     "ipp string, nom_naissance string, nom_usuel string, prenoms array<string>, "
@@ -22,6 +23,31 @@ RECORD_FIELDS = (
 LATE_AFTER = timedelta(hours=1)
 BURST_GAP = timedelta(minutes=10)
 PAIRING_RADIUS = timedelta(hours=1)
+PAIRING_SPAN = timedelta(days=1)
+
+# Messages are numbered as they are sent, so a batch touches few stretches of numbers.
+_NUMBERS_PER_PART = 2**20
+_NUMBER_PARTS = 2**16
+
+
+class _OnceOnlyLog(BatchTable):
+    """A log that takes each message once, however often and far apart it is delivered.
+
+    The log is its own memory, so the stream has no state and needs no watermark.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, fields: str):
+        def stretch(number: Column) -> Column:
+            return F.pmod(F.floor(number / _NUMBERS_PER_PART), F.lit(_NUMBER_PARTS))
+
+        schema = f"maj_id bigint, emis_le timestamp_ntz, {fields}"
+        super().__init__(spark, folder, schema, layout=Layout("maj_id", stretch))
+
+    def add_new(self, messages: DataFrame, batch_id: int) -> DataFrame:
+        """Store and return the messages that no earlier batch held."""
+        earlier = self.unmerged(batch_id, self.layout.parts(messages))
+        new = messages.dropDuplicates(["maj_id"]).join(earlier, "maj_id", "left_anti")
+        return self.add(new, batch_id)
 
 
 class MessageLog(FeedJob):
@@ -31,14 +57,13 @@ class MessageLog(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = f"maj_id bigint, emis_le timestamp_ntz, recu_le timestamp_ntz, {RECORD_FIELDS}"
-        self._log = BatchTable(spark, f"{folder}/log", schema)
+        self._log = _OnceOnlyLog(spark, f"{folder}/log", f"recu_le timestamp_ntz, {RECORD_FIELDS}")
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        return cleaning.patient_rows(each_once(messages))
+        return cleaning.patient_rows(messages)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._log.add(batch, batch_id)
+        self._log.add_new(batch, batch_id)
 
     def read(self) -> DataFrame:
         return self._log.read()
@@ -70,15 +95,18 @@ class FeedHealth(FeedJob):
         counts = ", ".join(f"{name} bigint" for name in _symptoms())
         schema = f"hour_start timestamp_ntz, {counts}"
         self._hours = BatchTable(spark, f"{folder}/hours", schema, _hourly_totals)
+        flags = ", ".join(f"{name} boolean" for name in _symptoms())
+        self._counted = _OnceOnlyLog(spark, f"{folder}/counted", flags)
 
     def transform(self, messages: DataFrame) -> DataFrame:
         flags = (condition.alias(name) for name, condition in _symptoms().items())
-        return each_once(cleaning.patient_rows(messages).select("maj_id", "emis_le", *flags))
+        return cleaning.patient_rows(messages).select("maj_id", "emis_le", *flags)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         hour = F.window("emis_le", "1 hour")["start"].alias("hour_start")
         counts = (F.count_if(name).alias(name) for name in batch.drop("maj_id", "emis_le").columns)
-        self._hours.add(batch.groupBy(hour).agg(*counts), batch_id)
+        new = self._counted.add_new(batch, batch_id)
+        self._hours.add(new.groupBy(hour).agg(*counts), batch_id)
 
     def read(self) -> DataFrame:
         return self._hours.read()
@@ -104,21 +132,23 @@ class EditBursts(FeedJob):
             "ipp string, start timestamp_ntz, end timestamp_ntz, events bigint, last_event bigint"
         )
         self._bursts = BatchTable(spark, f"{folder}/bursts", schema, self._merge)
+        self._counted = _OnceOnlyLog(spark, f"{folder}/counted", "ipp string")
 
     def _merge(self, bursts: DataFrame) -> DataFrame:
         return merge_sessions(bursts, "ipp", self._gap)
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        return each_once(_envelopes(cleaning.patient_rows(messages))).select(
+        return _envelopes(cleaning.patient_rows(messages))
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        edits = self._counted.add_new(batch, batch_id).select(
             "ipp",
             F.col("emis_le").alias("start"),
             F.col("emis_le").alias("end"),
             F.lit(1).alias("events"),
             F.col("maj_id").alias("last_event"),
         )
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._bursts.add(self._merge(batch), batch_id)
+        self._bursts.add(self._merge(edits), batch_id)
 
     def read(self) -> DataFrame:
         names = ("ipp", "first_edit", "last_edit", "message_count", "last_maj_id")
@@ -130,16 +160,24 @@ class RegistrationPairing(FeedJob):
 
     A stream-stream join would form every pair of a busy key, and report an unmatched activation
     only once a watermark has passed. Here both feeds are logged, and each batch counts again for
-    the activations that lie near one of its messages.
+    the activations that lie near one of its messages. The log has a part for each ``span`` of
+    emission time, which must be the same in every run; a late message costs its own span only.
     """
 
     feeds = (REGISTRY_FEED, PATIENT_FEED)
 
-    def __init__(self, spark: SparkSession, folder: str, radius: timedelta = PAIRING_RADIUS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        radius: timedelta = PAIRING_RADIUS,
+        span: timedelta = PAIRING_SPAN,
+    ):
         super().__init__(spark, folder)
         self._radius = radius
         envelope = "maj_id bigint, ipp string, emis_le timestamp_ntz"
-        self._log = BatchTable(spark, f"{folder}/log", f"{envelope}, feed string")
+        by_time = Layout("emis_le", lambda moment: time_slot(moment, max(span, 3 * radius)))
+        self.log = BatchTable(spark, f"{folder}/log", f"{envelope}, feed string", layout=by_time)
         schema = f"{envelope}, record_count bigint, first_record_id bigint"
         self._pairings = BatchTable(spark, f"{folder}/pairings", schema, self._fullest)
 
@@ -152,31 +190,30 @@ class RegistrationPairing(FeedJob):
     def transform(self, registry: DataFrame, patients: DataFrame) -> DataFrame:
         activations = _envelopes(cleaning.registry_rows(registry).where(identity.is_active()))
         records = _envelopes(cleaning.patient_rows(patients))
-        return each_once(super().transform(activations, records), ["feed", "maj_id"])
+        return super().transform(activations, records)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self._log.add(batch, batch_id)
-        log = self._logged_around(arrived)
+        ids, parts = ["feed", "maj_id"], self._parts_around(batch)
+        new = batch.dropDuplicates(ids).join(self.log.unmerged(batch_id, parts), ids, "left_anti")
+        arrived = self.log.add(new, batch_id)
+        log = self.log.unmerged(parts=parts)
         activations = self._near(log.where(F.col("feed") == REGISTRY_FEED), arrived, slots=1)
         records = self._near(log.where(F.col("feed") == PATIENT_FEED), arrived, slots=2)
         paired = events_around(activations, records, "ipp", "emis_le", "maj_id", self._radius)
         names = {"event_count": "record_count", "first_event": "first_record_id"}
         self._pairings.add(paired.withColumnsRenamed(names), batch_id)
 
-    def _logged_around(self, arrived: DataFrame) -> DataFrame:
-        """The stretch of the log that a batch can affect. Parquet statistics skip the rest."""
-        reach = F.lit(3 * self._radius)
-        span = arrived.agg(F.min("emis_le") - reach, F.max("emis_le") + reach).first()
-        # As text, because a datetime literal would be read in the session's time zone.
-        first, last = (F.lit(bound and str(bound)).cast("timestamp_ntz") for bound in span)
-        return self._log.read().where(F.col("emis_le").between(first, last))
+    def _parts_around(self, messages: DataFrame) -> set[int]:
+        """The parts of the log that a batch can affect."""
+        reach = (F.col("emis_le") + F.lit(side * 3 * self._radius) for side in (-1, 0, 1))
+        return self.log.layout.parts(messages.select(F.explode(F.array(*reach)).alias("emis_le")))
 
     def _near(self, logged: DataFrame, arrived: DataFrame, slots: int) -> DataFrame:
         """The logged messages within ``slots`` radius-long slots of a new one of their key."""
         slot = time_slot(F.col("emis_le"), self._radius)
         around = F.explode(F.sequence(slot - slots, slot + slots)).alias("slot")
         wanted = arrived.select("ipp", around).distinct()
-        near = logged.withColumn("slot", slot).join(wanted, ["ipp", "slot"], "left_semi")
+        near = salted_join(logged.withColumn("slot", slot), wanted, ["ipp", "slot"], "left_semi")
         return _envelopes(near)
 
     def read(self) -> DataFrame:

@@ -1,28 +1,52 @@
 """A Parquet table that a streaming job adds to, one folder per micro-batch.
 
-A batch writes only its own rows, so its cost does not grow with the table. Spark gives a retried
-batch the same number, so the retry replaces the same folder and nothing is stored twice. Folders
-whose write did not finish are not read.
+Spark gives a retried batch the same number, so the retry replaces the same folder and nothing is
+stored twice. Folders whose write did not finish are not read.
+
+Every sixteen batches are compacted into one *run*, every sixteen such runs into a longer one, and
+so on. A row is thus rewritten once per level, the initial load never, and a reader opens at most
+fifteen folders per level, whose names it can work out without listing the table.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Iterator
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardloom.sources import storage
 from wardloom.sources.sinks import write_table
 
-INITIAL_LOAD = -1
-BATCHES_PER_SNAPSHOT = 32
+RUNS_PER_COMPACTION = 16
+
+_MAX_BATCHES = 2**32
+_PART = "part"
+
+
+@dataclass(frozen=True)
+class Layout:
+    """Subfolders by the number that ``part_of`` gives a row's ``key``, with rows sorted by key."""
+
+    key: str
+    part_of: Callable[[Column], Column]
+
+    def parts(self, rows: DataFrame) -> set[int]:
+        """The parts that ``rows`` belong to. ``part_of`` must have a bounded range."""
+        return {part for (part,) in rows.select(self.part_of(F.col(self.key))).distinct().collect()}
+
+
+def hashed(key: str, buckets: int) -> Layout:
+    """A layout for looking up single keys."""
+    return Layout(key, lambda value: F.pmod(F.xxhash64(value), F.lit(buckets)))
 
 
 class BatchTable:
     """The rows of all batches, reduced by ``merge`` when read; without it, an append-only log.
 
-    ``merge`` must give the same result if applied to some of the rows beforehand. Every so many
-    batches its result is stored as a snapshot, from which readers then start. Folders older than
-    the newest two snapshots are never read again and can be left to a retention policy.
+    ``merge`` must give the same result if applied to some of the rows beforehand. Every batch from
+    number 0 on must be added, even an empty one. With a ``layout``, parts can be read alone. Once a
+    later batch is stored, the folders that a run covers can be left to a retention policy.
     """
 
     def __init__(
@@ -31,47 +55,104 @@ class BatchTable:
         folder: str,
         schema: str,
         merge: Callable[[DataFrame], DataFrame] | None = None,
-        batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
+        layout: Layout | None = None,
+        runs_per_compaction: int = RUNS_PER_COMPACTION,
     ):
+        self.layout = layout
         self._spark = spark
         self._folder = folder
         self._schema = schema
         self._merge = merge
-        self._batches_per_snapshot = batches_per_snapshot
+        levels = math.ceil(math.log(_MAX_BATCHES, runs_per_compaction))
+        self._run_lengths = [runs_per_compaction**level for level in range(levels)]
 
     def load(self, initial_rows: Callable[[], DataFrame]) -> None:
         """Store the rows that the table starts with, unless an earlier run has done so."""
-        if not storage.is_complete(self._spark, self._path("snapshot", INITIAL_LOAD)):
-            write_table(initial_rows(), self._path("snapshot", INITIAL_LOAD))
+        if not storage.is_complete(self._spark, self._initial):
+            self._write(initial_rows(), self._initial)
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the rows of one micro-batch, and return them as stored."""
-        stored = write_table(rows, self._path("batch", batch_id))
-        due = self._merge and (batch_id + 1) % self._batches_per_snapshot == 0
-        if due and not storage.is_complete(self._spark, self._path("snapshot", batch_id)):
-            write_table(self.read(), self._path("snapshot", batch_id))
-        return stored
-
-    def unmerged(self, before: float = math.inf) -> DataFrame:
-        """The stored rows as they are, leaving out batch ``before`` and later ones."""
-        snapshots = self._complete("snapshot", -math.inf, before)[-1:]
-        batches = self._complete("batch", max(snapshots, default=-math.inf), before)
-        paths = [self._path("snapshot", number) for number in snapshots]
-        paths += [self._path("batch", number) for number in batches]
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        end = batch_id + 1
+        self._write(rows, self._path(range(batch_id, end)))
+        for shorter, length in zip(self._run_lengths, self._run_lengths[1:], strict=False):
+            run = range(end - length, end)
+            if end % length == 0 and not storage.is_complete(self._spark, self._path(run)):
+                covered = [self._path(range(first, first + shorter)) for first in run[::shorter]]
+                self._write(self._merged(self._scan(covered)).hint("rebalance"), self._path(run))
+        return self._scan([self._path(range(batch_id, end))])
+
+    def unmerged(self, before: float = math.inf, parts: Collection[int] | None = None) -> DataFrame:
+        """The rows as stored, of the batches below ``before`` and, if given, of some ``parts``."""
+        paths = [self._initial] if storage.is_complete(self._spark, self._initial) else []
+        paths += map(self._path, self._runs(before))
+        if parts is not None:
+            numbers = ",".join(map(str, parts))
+            patterns = (f"{path}/{_PART}={{{numbers}}}" for path in paths if parts)
+            paths = [pattern for pattern in patterns if storage.has_match(self._spark, pattern)]
+        return self._scan(paths)
 
     def read(self) -> DataFrame:
         """The table's current content."""
-        rows = self.unmerged()
+        return self._merged(self.unmerged())
+
+    def batch_count(self) -> int:
+        """How many batches are stored."""
+        return sum(map(len, self._runs(math.inf)))
+
+    @property
+    def _initial(self) -> str:
+        return f"{self._folder}/initial"
+
+    def _path(self, run: range) -> str:
+        name = f"batch={run[0]}" if len(run) == 1 else f"batches={run[0]}-{run[-1]}"
+        return f"{self._folder}/{name}"
+
+    def _runs(self, before: float) -> Iterator[range]:
+        """The fewest finished runs that hold all batches."""
+        first = 0
+        for length in reversed(self._run_lengths):
+            while first + length <= before:
+                run = range(first, first + length)
+                if not storage.is_complete(self._spark, self._path(run)):
+                    break
+                yield run
+                first += length
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
         return self._merge(rows).select(*rows.columns) if self._merge else rows
 
-    def _path(self, kind: str, number: int) -> str:
-        return f"{self._folder}/{kind}={number}"
+    def _scan(self, paths: list[str]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        if self.layout is None:
+            write_table(rows, path)
+        else:
+            placed = rows.withColumn(_PART, self.layout.part_of(F.col(self.layout.key)))
+            ordered = placed.hint("rebalance", _PART).sortWithinPartitions(_PART, self.layout.key)
+            write_table(ordered, path, split_by=[_PART])
+
+
+class Lookup:
+    """Some keys, to be looked up in any tables whose layout numbers parts like ``layout``.
+
+    Only the keys' parts are read. Up to `PUSHED_KEYS` keys also go into the scan as a filter, with
+    which Parquet skips most pages of the sorted files.
+    """
+
+    PUSHED_KEYS = 200
+
+    def __init__(self, keys: DataFrame, layout: Layout):
+        self._keys = keys.toDF(layout.key)
+        placed = self._keys.select(layout.key, layout.part_of(F.col(layout.key))).distinct()
+        first = dict(placed.take(self.PUSHED_KEYS + 1))
+        self._few = list(first) if len(first) <= self.PUSHED_KEYS else None
+        self._parts = layout.parts(self._keys) if self._few is None else set(first.values())
 
-    def _complete(self, kind: str, after: float, before: float) -> list[int]:
-        stored = storage.numbered_children(self._spark, self._folder, kind)
-        numbers = [number for number in stored if after < number < before]
-        # Batches run one after the other, so only the last folder can be unfinished.
-        if numbers and not storage.is_complete(self._spark, self._path(kind, numbers[-1])):
-            numbers.pop()
-        return numbers
+    def rows_in(self, table: BatchTable, before: float = math.inf) -> DataFrame:
+        """The `BatchTable.unmerged` rows of these keys."""
+        rows, key = table.unmerged(before, self._parts), table.layout.key
+        if self._few is None:
+            return rows.join(self._keys.toDF(key), key, "left_semi").select(*rows.columns)
+        return rows.where(F.col(key).isin(self._few))

@@ -1,6 +1,7 @@
 """Keep patient records, the key map and the published documents current from the live feeds."""
 
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,6 @@ from pyspark.sql.types import StructType
 from wardloom.codes import ORPHAN_KEY_REASON
 from wardloom.functions.text import trimmed
 from wardloom.operators.reshape import stack
-from wardloom.operators.skew import heavy_keys, salted_join
 from wardloom.operators.survivors import latest_versions
 from wardloom.plans import cleaning, documents, identity, updates
 from wardloom.plans.documents import DEFAULT_URIS, Uris
@@ -27,7 +27,9 @@ from wardloom.sources.sinks import write_table
 from wardloom.streaming.feeds import FeedJob
 from wardloom.streaming.messages import RECORD_FIELDS
 from wardloom.streaming.routing import ADDRESS_FIELDS, ANSWER_FIELDS
-from wardloom.streaming.store import BatchTable
+from wardloom.streaming.store import BatchTable, Layout, Lookup, hashed
+
+DOCUMENT_BUCKETS = 16
 
 _VERSION_FIELDS = "emis_le timestamp_ntz, maj_id bigint"
 
@@ -44,11 +46,13 @@ class PatientUpserts(FeedJob):
 
     feeds = (PATIENT_FEED,)
 
-    def __init__(self, spark: SparkSession, folder: str, patients: DataFrame):
+    def __init__(
+        self, spark: SparkSession, folder: str, patients: DataFrame, layout: Layout | None = None
+    ):
         super().__init__(spark, folder)
         self._patients = patients
         schema = f"{RECORD_FIELDS}, {_VERSION_FIELDS}"
-        self.table = BatchTable(spark, f"{folder}/records", schema, updates.winners)
+        self.table = BatchTable(spark, f"{folder}/records", schema, updates.winners, layout)
         self.keyless = BatchTable(spark, f"{folder}/keyless", SCHEMAS[PATIENT_FEED])
 
     def prepare(self) -> None:
@@ -74,11 +78,13 @@ class KeyMapUpserts(FeedJob):
 
     feeds = (REGISTRY_FEED,)
 
-    def __init__(self, spark: SparkSession, folder: str, registry: DataFrame):
+    def __init__(
+        self, spark: SparkSession, folder: str, registry: DataFrame, layout: Layout | None = None
+    ):
         super().__init__(spark, folder)
         self._registry = registry
         schema = f"ipp string, ipp_ref string, statut string, {_VERSION_FIELDS}"
-        self.table = BatchTable(spark, f"{folder}/links", schema, updates.winners)
+        self.table = BatchTable(spark, f"{folder}/links", schema, updates.winners, layout)
         self.keyless = BatchTable(spark, f"{folder}/keyless", SCHEMAS[REGISTRY_FEED])
         self.rejects = BatchTable(
             spark,
@@ -104,11 +110,22 @@ class KeyMapUpserts(FeedJob):
         return updates.live_links(self.table.read()).drop("emis_le")
 
 
+def _merges(links: DataFrame) -> DataFrame:
+    return links.where(F.col("ipp_ref") != F.col("ipp")).select("ipp_ref", "ipp").distinct()
+
+
+def _latest_documents(stored: DataFrame) -> DataFrame:
+    return latest_versions(stored, ["ipp"], ["revision", "batch_id"])
+
+
 class DocumentRefresh(FeedJob):
-    """The Patient documents, kept current through new records, merges and unmerges.
+    """The Patient documents, kept current through new records, merges, unmerges and time.
 
-    A batch builds only the documents that its messages can affect. Addresses and answers stay
-    under the keys they were entered with, so an unmerge gives them back by itself.
+    A batch builds only the documents that its messages can affect. All it needs is stored in
+    ``buckets`` by key, of which it reads only its own; their number must be the same in every run.
+    Addresses and answers stay under the keys they were entered with, so an unmerge gives them back
+    by itself. Each change of ``run_date`` starts a *revision*, which first rebuilds the documents
+    whose validity ends between the two dates.
     """
 
     feeds = (PATIENT_FEED, REGISTRY_FEED)
@@ -120,25 +137,33 @@ class DocumentRefresh(FeedJob):
         extracts: Tables,
         run_date: date,
         uris: Uris = DEFAULT_URIS,
+        buckets: int = DOCUMENT_BUCKETS,
     ):
         super().__init__(spark, folder)
         self._extracts, self._run_date, self._uris = extracts, run_date, uris
-        self.patients = PatientUpserts(spark, f"{folder}/patients", extracts[PATIENTS])
-        self.key_map = KeyMapUpserts(spark, f"{folder}/key_map", extracts[REGISTRY])
-        self._addresses = BatchTable(
-            spark, f"{folder}/addresses", f"ipp string, line_key string, {ADDRESS_FIELDS}"
+        self._buckets = buckets
+        self._by_key = by_key = hashed("ipp", buckets)
+
+        def table(name: str, schema: str, **options) -> BatchTable:
+            return BatchTable(spark, f"{folder}/{name}", schema, **options)
+
+        self.patients = PatientUpserts(spark, f"{folder}/patients", extracts[PATIENTS], by_key)
+        self.key_map = KeyMapUpserts(spark, f"{folder}/key_map", extracts[REGISTRY], by_key)
+        # Every key that ever led to a principal; the key map says whether it still does.
+        self._merged_keys = table(
+            "merges", "ipp_ref string, ipp string", merge=_merges, layout=hashed("ipp_ref", buckets)
         )
-        self._answers = BatchTable(spark, f"{folder}/answers", f"ipp string, {ANSWER_FIELDS}")
+        address_fields = f"ipp string, line_key string, {ADDRESS_FIELDS}"
+        self._addresses = table("addresses", address_fields, layout=by_key)
+        self._answers = table("answers", f"ipp string, {ANSWER_FIELDS}", layout=by_key)
+        self._revisions = table("revisions", "revision int, run_date date, buckets int")
         # A null text withdraws the document.
-        self.documents = BatchTable(
-            spark,
-            f"{folder}/documents",
-            "ipp string, fhir_json string, batch_id bigint",
-            lambda stored: latest_versions(stored, ["ipp"], ["batch_id"]),
-        )
+        document_fields = "ipp string, fhir_json string, revision int, batch_id bigint"
+        self.documents = table("documents", document_fields, merge=_latest_documents)
+        self._redated = table("redated", document_fields, merge=_latest_documents)
 
     def prepare(self) -> None:
-        extracted = Population(self._extracts)
+        dates, extracted = self._run_dates, Population(self._extracts)
         together(
             self.spark,
             self.patients.prepare,
@@ -146,24 +171,56 @@ class DocumentRefresh(FeedJob):
             lambda: self._addresses.load(lambda: latest_entries(extracted.addresses)),
             lambda: self._answers.load(lambda: extracted.own_answers),
         )
-        records, links = self.patients.table, self.key_map.table
-        self.documents.load(lambda: self._build(records.unmerged(0), links.unmerged(0), None))
+
+        def initial_documents() -> DataFrame:
+            stores = (self.patients.table, self.key_map.table, self._addresses, self._answers)
+            return self._build(*(stored.unmerged(0) for stored in stores), dates[0])
+
+        together(
+            self.spark,
+            lambda: self._merged_keys.load(lambda: _merges(self.key_map.table.unmerged(0))),
+            lambda: self.documents.load(initial_documents),
+        )
+        for change in range(self._redated.batch_count(), len(dates) - 1):
+            has_flipped = F.col("date_fin_validite").between(*sorted(dates[change : change + 2]))
+            keys = self.patients.table.unmerged().where(has_flipped).select("ipp").distinct()
+            # Within its revision, this comes before every batch.
+            rebuilt = self._rebuilt(self._scratch(keys, "affected"), change + 1, batch_id=-1)
+            self._redated.add(rebuilt, change)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         sent, changed = (self._messages(batch, feed) for feed in self.feeds)
-        _, _, affected = together(
+        *_, affected = together(
             self.spark,
             lambda: self.patients.store(sent, batch_id),
             lambda: self.key_map.store(changed, batch_id),
+            lambda: self._merged_keys.add(_merges(updates.link_versions(changed)), batch_id),
             lambda: self._scratch(self._affected(sent, changed, batch_id), "affected"),
         )
-        links = self._scratch(self._links_of(affected), "links")
-        records = updates.winners(self.patients.table.unmerged().join(affected, "ipp", "left_semi"))
-        rebuilt = affected.join(self._build(records, links, batch_id), "ipp", "left")
-        self.documents.add(rebuilt.fillna({"batch_id": batch_id}), batch_id)
+        self.documents.add(self._rebuilt(affected, len(self._run_dates) - 1, batch_id), batch_id)
 
     def read(self) -> DataFrame:
-        return self.documents.read().drop("batch_id").where(F.col("fhir_json").isNotNull())
+        latest = _latest_documents(stack([self.documents.unmerged(), self._redated.unmerged()]))
+        return latest.select("ipp", "fhir_json").where(F.col("fhir_json").isNotNull())
+
+    @cached_property
+    def _run_dates(self) -> list[date]:
+        """The date of each revision. This run's is stored as the last, if it is a new one."""
+
+        def revision(number: int) -> DataFrame:
+            values = {"revision": number, "run_date": self._run_date, "buckets": self._buckets}
+            columns = (F.lit(value).alias(name) for name, value in values.items())
+            return self.spark.range(1, numPartitions=1).select(*columns)
+
+        self._revisions.load(lambda: revision(0))
+        stored = sorted(self._revisions.read().collect())
+        if stored[0].buckets != self._buckets:
+            raise ValueError(f"{self.folder} was written with {stored[0].buckets} buckets")
+        dates = [row.run_date for row in stored]
+        if dates[-1] != self._run_date:
+            self._revisions.add(revision(len(dates)), len(dates) - 1)
+            dates.append(self._run_date)
+        return dates
 
     @staticmethod
     def _messages(batch: DataFrame, feed: str) -> DataFrame:
@@ -177,25 +234,40 @@ class DocumentRefresh(FeedJob):
         """The keys of the messages, and the keys that changed keys led to before or lead to now."""
         new_links = updates.link_versions(changed)
         changed_keys = new_links.select("ipp").distinct()
-        old_links = self.key_map.table.unmerged(batch_id).join(changed_keys, "ipp", "left_semi")
+        old_links = Lookup(changed_keys, self._by_key).rows_in(self.key_map.table, batch_id)
         targets = (links.select(F.col("ipp_ref").alias("ipp")) for links in (new_links, old_links))
         return cleaning.with_key(stack([cleaning.keys(sent), changed_keys, *targets])).distinct()
 
-    def _links_of(self, affected: DataFrame) -> DataFrame:
-        """The current key map rows that start or end at an affected key."""
-        links = self.key_map.read().drop("maj_id")
-        ends = links.withColumn("end", F.explode(F.array_distinct(F.array("ipp", "ipp_ref"))))
-        principals = heavy_keys(self.key_map.table.unmerged(), ["ipp_ref"])
-        touching = salted_join(ends, affected.toDF("end"), ["end"], "left_semi", principals)
-        return touching.drop("end").distinct()
+    def _rebuilt(self, affected: DataFrame, revision: int, batch_id: int) -> DataFrame:
+        """A new document, or a withdrawal, for each of the ``affected`` keys."""
+        owners = Lookup(affected, self._by_key)
+        merged = owners.rows_in(self._merged_keys).select("ipp")
+        members = Lookup(self._scratch(affected.union(merged), "members"), self._by_key)
+        links = updates.live_links(updates.winners(members.rows_in(self.key_map.table)))
+        built = self._build(
+            updates.winners(owners.rows_in(self.patients.table)),
+            self._scratch(links, "links"),
+            members.rows_in(self._addresses),
+            members.rows_in(self._answers),
+            self._run_dates[revision],
+        )
+        version = {"revision": F.lit(revision), "batch_id": F.lit(batch_id).cast("long")}
+        return affected.join(built, "ipp", "left").withColumns(version)
 
-    def _build(self, records: DataFrame, links: DataFrame, batch_id: int | None) -> DataFrame:
+    def _build(
+        self,
+        records: DataFrame,
+        links: DataFrame,
+        addresses: DataFrame,
+        answers: DataFrame,
+        run_date: date,
+    ) -> DataFrame:
         population = Population(
             self._extracts,
             records=records.drop(*updates.VERSION),
             key_map=links.drop(*updates.VERSION),
-            addresses=self._addresses.read(),
-            own_answers=self._answers.read(),
+            addresses=addresses,
+            own_answers=answers,
         )
-        table = documents.patient_table(population.consolidated, self._run_date, self._uris)
-        return documents.as_json(table).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        table = documents.patient_table(population.consolidated, run_date, self._uris)
+        return documents.as_json(table)
