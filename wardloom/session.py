@@ -7,7 +7,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# No result depends on these settings; the jobs also run in any other Spark 4.1 session.
+# No result depends on these settings, so any classic Spark 4.1 session will do. Spark Connect will
+# not: the jobs reach shared storage through the session's JVM.
 SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression slows plan building.
