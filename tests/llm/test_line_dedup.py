@@ -1,6 +1,8 @@
-"""Line and paragraph deduplication against a plain loop. The texts are made up."""
+"""Deduplication of lines, paragraphs and sentences against a plain loop. The texts are made up."""
 
 import random
+import re
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,54 +10,73 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, tuples
 from tests.llm.samples import documents, last_if_null, odd_rows, prose, stored_rows
 from wardloom.llm import jobs
-from wardloom.llm.line_dedup import LINES, PARAGRAPHS, remove_repeated_units
+from wardloom.llm.line_dedup import LINES, PARAGRAPHS, SENTENCES, remove_repeated_units
 
-NOTICE = "All rights are reserved."
+NOTICE = "All rights to this made-up text are reserved by its author."
+UNIT_ENDS = {
+    LINES: r"\n+",
+    PARAGRAPHS: r"(?s)(?<=.)\n\n+",
+    SENTENCES: r"(?a)[.!?](?=\s)[^\S\n]*\n*|\n+",
+}
 
 
-def brute_force(rows, separator=LINES):
+def brute_force(rows, unit=SENTENCES, min_chars=50):
     seen, results = {}, {}
-    for doc_id, text in sorted(set(rows), key=lambda row: last_if_null(row[0])):
-        units, kept, cuts, start = (text or "").split(separator), [], [], 0
-        for number, unit in enumerate(units):
-            normal = " ".join(unit.lower().split())
-            if len(normal) >= 20 and normal in seen:
-                cuts.append((number, start, start + len(unit), *seen[normal]))
-            else:
-                seen[normal] = doc_id, start
-                kept.append(unit)
-            start += len(unit) + len(separator)
-        lost = sum(cut[2] - cut[1] for cut in cuts)
-        results[doc_id, text] = doc_id, separator.join(kept), len(units), len(cuts), lost, cuts
+    for row in sorted(set(rows), key=lambda row: last_if_null(row[0])):
+        doc_id, text, units, cuts = row[0], row[1] or "", [], []
+        edges = sorted({0, len(text), *(end.end() for end in re.finditer(UNIT_ENDS[unit], text))})
+        for start, end in zip(edges, edges[1:], strict=False):
+            normal = " ".join(text[start:end].lower().split())
+            units.append((normal in seen, start, end, seen.setdefault(normal, doc_id)))
+        for is_repeat, (*run,) in groupby(units, key=lambda each: each[0]):
+            start, end = run[0][1], run[-1][2]
+            if is_repeat and end - start >= min_chars:
+                end -= start > 0 and text[start - 1] != "\n" == text[end - 1]
+                longest = max(reversed(run), key=lambda each: each[2] - each[1])
+                cuts.append((start, end, longest[3]))
+        edges = [0, *(edge for cut in cuts for edge in cut[:2]), len(text)]
+        rest = "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True))
+        results[row] = doc_id, rest, len(text) - len(rest), cuts
     return [results[row] for row in rows]
 
 
-@pytest.mark.parametrize("separator", [LINES, PARAGRAPHS, "|"])
-def test_removal_equals_brute_force(shuffling, separator):
+@pytest.mark.parametrize(("unit", "min_chars"), [(SENTENCES, 50), (LINES, 1), (PARAGRAPHS, 20)])
+def test_removal_equals_brute_force(shuffling, unit, min_chars):
+    def text(length):
+        return "".join(rng.choice(parts) + rng.choice([" ", "\n", "\n\n"]) for _ in range(length))
+
     rng = random.Random(1)
-    units = [prose(rng, 6) for _ in range(60)]
-    units += [NOTICE, f" {NOTICE.upper()}\r", NOTICE.replace(" ", " \t"), "", "Yes.", "😀" * 20]
-    rows = [(at, separator.join(rng.choices(units, k=rng.randint(1, 9)))) for at in range(40)]
-    rows += [(50, separator.join(rng.choices(units, k=40_000))), *odd_rows()[:7], (None, NOTICE)]
-    result = remove_repeated_units(documents(shuffling, rows), separator)
-    assert_same_rows(result, brute_force(rows, separator))
+    parts = [prose(rng, rng.randint(1, 9)) for _ in range(80)]
+    parts += [NOTICE, f" {NOTICE.upper()}\r", NOTICE.replace(" ", " \t"), "v1.2", "😀" * 20]
+    rows = [(doc_id, text(rng.randint(1, 9))) for doc_id in range(40)]
+    rows += [(50, text(40_000)), *odd_rows()[:7], (None, NOTICE)]
+    result = remove_repeated_units(documents(shuffling, rows), unit, min_chars)
+    assert_same_rows(result, brute_force(rows, unit, min_chars))
+
+
+def test_a_passage_pasted_into_a_line_is_cut_and_chance_repeats_stay(spark):
+    passage = f"It starts here. {NOTICE} No."
+    rows = [(1, f"Yes. {passage}"), (2, f"Yes. Then {passage}\nThe end."), (3, "No. Yes.")]
+    result = remove_repeated_units(documents(spark, rows)).select("doc_id", "text")
+    assert_same_rows(result, [rows[0], (2, "Yes. Then It starts here. \nThe end."), rows[2]])
 
 
 def test_the_rank_decides_before_the_id(spark):
     rows = [(1, NOTICE, None, None), (2, NOTICE, None, "b"), (3, f"Hi\n{NOTICE}", None, "a")]
     result = remove_repeated_units(documents(spark, rows), rank=F.col("source"))
-    cut = [(0, 0, len(NOTICE), 3, 3)]
+    cut = [(0, len(NOTICE), 3)]
     expected = [(1, "", cut), (2, "", cut), (3, f"Hi\n{NOTICE}", [])]
     assert_same_rows(result.select("doc_id", "text", "removed"), expected)
 
 
 def test_of_two_texts_under_one_id_exactly_one_keeps_a_line(spark):
     result = remove_repeated_units(documents(spark, [(1, f"a\n{NOTICE}"), (1, f"b\n{NOTICE}")]))
-    assert_same_rows(result.select("n_removed"), [(0,), (1,)])
+    assert_same_rows(result.select("removed_chars"), [(0,), (len(NOTICE),)])
 
 
-def test_an_empty_table_stays_empty(spark):
-    assert tuples(remove_repeated_units(documents(spark, []))) == []
+@pytest.mark.parametrize("rows", [[], [(1, None)]])
+def test_tables_without_text(spark, rows):
+    assert tuples(remove_repeated_units(documents(spark, rows))) == tuples(brute_force(rows))
 
 
 def test_the_job_equals_brute_force(spark, sample_dir):

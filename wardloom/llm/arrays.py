@@ -17,6 +17,8 @@ _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary array, end to end, and the bounds of its values."""
+    if not len(texts):
+        return np.empty(0, np.uint8), np.zeros(1, np.int64)
     large = pa.types.is_large_string(texts.type) or pa.types.is_large_binary(texts.type)
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64 if large else np.int32, texts.offset + len(texts) + 1)
@@ -44,8 +46,6 @@ def structs(**fields: np.ndarray | pa.Array) -> pa.Array:
 def slices(batches: Batches, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches to at most ``size`` bytes of ``text``; a longer text is a slice by itself."""
     for batch in batches:
-        if not batch.num_rows:
-            continue
         _, bounds = text_bytes(batch["text"])
         start = 0
         while start < batch.num_rows:

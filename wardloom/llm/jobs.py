@@ -20,7 +20,7 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut the lines that occur earlier in the corpus, and say where in each document they were."""
+    """Cut the lines and sentences that occur earlier in the corpus, and say where they were."""
     return remove_repeated_units(_documents(spark, data_dir))
 
 

@@ -1,96 +1,119 @@
-"""Remove the lines or paragraphs that occur earlier in the corpus, by grouping their digests."""
-
-import re
+"""Remove the lines, paragraphs or sentences that occur earlier in the corpus, by their digests."""
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardloom.llm.corpus import KEY, bind, key_columns, whole_text
-from wardloom.llm.runtime import store
+from wardloom.llm import arrays
+from wardloom.llm.corpus import KEY, LAST, key_columns, whole_text
+from wardloom.llm.runtime import Batches, map_batches, store
 from wardloom.operators.skew import salted_join
 from wardloom.sources.storage import release
 
-LINES = "\n"
-PARAGRAPHS = "\n\n"
+# Patterns that cut a text into units without leaving anything out.
+PARAGRAPHS = r"(?s).+?(?:\n{2,}|\z)"
+LINES = r"(?!\z)[^\n]*+\n*"
+# Lines, cut again after each sentence, so that a passage pasted into the midst of a line is found.
+SENTENCES = r"(?!\z)(?:[^.!?。\n]++|[.!?](?!\s))*+[.!?。]?[^\S\n]*\n*"
+
+_CUT = "doc_id long, text string, removed array<struct<start: long, end: long, kept_in: long>>"
 
 
 def remove_repeated_units(
-    docs: DataFrame, separator: str = LINES, min_chars: int = 20, rank: Column | None = None
+    docs: DataFrame, unit: str = SENTENCES, min_chars: int = 50, rank: Column | None = None
 ) -> DataFrame:
-    """Keep the earliest occurrence of each unit between two ``separator``s, and cut all others.
+    """Keep the earliest occurrence of each ``unit`` of text, and cut the later ones.
 
     Units are compared in lower case, with each run of white space as one space and none at the
-    ends. Those with fewer than ``min_chars`` characters left recur by chance and always stay.
-    Occurrences are ordered by ``rank`` (an expression over ``docs``, such as the priority of the
-    source), then ``doc_id``, then position; nulls come last.
+    ends. Occurrences are ordered by ``rank`` (an expression over ``docs``, such as the priority of
+    the source), then ``doc_id``, then position; nulls come last. Short units recur by chance, so
+    consecutive repeats are cut only if together they have ``min_chars`` characters. A cut that
+    starts within a line leaves its line break.
 
-    Returns one row per input row: ``doc_id``, the remaining ``text``, ``n_units``, ``n_removed``,
-    ``removed_chars``, and ``removed``: each cut unit's number, its ``start`` and ``end`` in code
-    points of the original text, and the document and offset at which it was kept.
+    Returns one row per input row: ``doc_id``, the remaining ``text``, ``removed_chars``, and the
+    ``removed`` spans: ``start`` and ``end`` in code points of the original text, and the document
+    that the span's longest unit was ``kept_in``.
 
     A null text becomes empty; long texts count whole. Rows that repeat id and text are one
-    document and get one result. Different texts under one id are ordered by their hash. Other
+    document and get the same result. Different texts under one id are ordered by their hash. Other
     columns are ignored, and an empty table gives an empty result.
     """
-    if not separator:
-        raise ValueError("the separator must not be empty")
     texts = docs.select(
         F.struct(*key_columns()).alias("key"),
         (F.lit(0) if rank is None else rank).alias("rank"),
-        whole_text().alias("text"),
-    )
-    split = F.split("text", re.escape(separator))
-    units = store(_digested_units(texts, split, len(separator), min_chars))
-    cuts = store(_later_occurrences(units))
-    release(units)
-
-    removed = F.coalesce("removed", F.array().cast(cuts.schema["removed"].dataType))
-    joined = texts.join(cuts, "key", "left").select("key", "text", removed.alias("removed"))
-
-    def remainder(parts: Column) -> Column:
-        staying = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "removed.unit")
-        text = F.array_join(F.transform(staying, lambda unit: parts[unit]), separator)
-        return F.struct(text.alias("text"), F.size(parts).cast("long").alias("n_units"))
-
-    none = F.lit(0).cast("long")
-    return joined.select("key", bind(split, remainder).alias("rest"), "removed").select(
-        "key.doc_id",
-        "rest.*",
-        F.size("removed").cast("long").alias("n_removed"),
-        F.aggregate("removed", none, lambda total, cut: total + cut.end - cut.start).alias(
-            "removed_chars"
-        ),
-        "removed",
+        F.make_valid_utf8(whole_text()).alias("text"),
     )
+    split = F.regexp_extract_all("text", F.lit(unit), 0)
+    units = store(_digested(texts.select("key.*", "rank", F.posexplode(split).alias("at", "unit"))))
+    repeated = store(_earliest_of_repeated(units))
+    runs = store(_runs_of_repeats(units, repeated, min_chars))
+    release(units, repeated)
 
+    marked = texts.join(runs, "key", "left").select("key.doc_id", split.alias("units"), "runs")
+    lengths = F.transform("removed", lambda span: span.end - span.start)
+    total = F.aggregate(lengths, F.lit(0).cast("long"), lambda some, more: some + more)
+    cut = map_batches(marked, _cut, _CUT)
+    return cut.select("doc_id", "text", total.alias("removed_chars"), "removed")
 
-def _digested_units(texts: DataFrame, split: Column, gap: int, min_chars: int) -> DataFrame:
-    """The place and digest of each unit that is long enough to count."""
+
+def _digested(units: DataFrame) -> DataFrame:
     # Single spaces, by far the commonest case, need no replacing.
-    normal = F.trim(F.regexp_replace(F.lower("content"), r"(?U)\s{2,}|[^\S ]", " "))
-    digest = bind(normal, lambda unit: F.when(F.length(unit) >= min_chars, F.unhex(F.md5(unit))))
-    units = texts.select("key", "rank", F.posexplode(split).alias("unit", "content"))
-    # Repeated rows shrink to one within each task, before a document's units are put in order.
-    units = units.groupBy(
-        "key", "unit", F.length("content").alias("length"), digest.alias("digest")
-    ).agg(F.min("rank").alias("rank"))
-    end = F.sum(F.col("length") + gap).over(Window.partitionBy("key").orderBy("unit")) - gap
-    placed = units.withColumn("end", end).withColumn("start", F.col("end") - F.col("length"))
-    return placed.where(F.col("digest").isNotNull()).drop("length")
-
-
-def _later_occurrences(units: DataFrame) -> DataFrame:
-    """For each document that loses units, their list as ``removed``."""
-    place = F.struct(
-        F.col("rank").isNull().alias("unranked"),
-        "rank",
-        F.col("key.doc_id").isNull().alias("unnamed"),
-        *(F.col("key")[name].alias(name) for name in KEY),
-        "start",
-    )
-    earliest = units.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("count"))
-    repeated = earliest.where(F.col("count") > 1).drop("count")
-    later = salted_join(units, repeated, ["digest"]).where(place != F.col("first"))
-    origin = F.col("first.doc_id").alias("kept_doc_id"), F.col("first.start").alias("kept_start")
-    cut = F.struct("unit", "start", "end", *origin)
-    return later.groupBy("key").agg(F.sort_array(F.collect_list(cut)).alias("removed"))
+    normal = F.trim(F.regexp_replace(F.lower("unit"), r"(?U)\s{2,}|[^\S ]", " "))
+    measures = {"length": F.length("unit"), "digest": F.unhex(F.md5(normal))}
+    return units.withColumns(measures).drop("unit")
+
+
+def _place() -> Column:
+    ordinal = F.coalesce("doc_id", F.lit(LAST)).alias("ordinal")
+    return F.struct(F.col("rank").isNull().alias("unranked"), "rank", ordinal, "text_hash", "at")
+
+
+def _earliest_of_repeated(units: DataFrame) -> DataFrame:
+    grouped = units.groupBy("digest").agg(F.min(_place()).alias("first"), F.count("*").alias("n"))
+    return grouped.where(F.col("n") > 1).drop("n")
+
+
+def _runs_of_repeats(units: DataFrame, repeated: DataFrame, min_chars: int) -> DataFrame:
+    """For each document that loses text, the ``runs`` of units to cut."""
+    at, kept_in = F.col("at"), F.nullif("first.ordinal", F.lit(LAST)).alias("kept_in")
+    later = salted_join(units, repeated, ["digest"]).where(_place() != F.col("first"))
+    later = later.select(F.struct(*KEY).alias("key"), "at", "length", kept_in).distinct()
+    numbered = later.withColumn("run", at - F.rank().over(Window.partitionBy("key").orderBy(at)))
+    origin = F.max_by("kept_in", F.struct("length", "at")).alias("kept_in")
+    run = F.struct(F.min(at).alias("first"), F.max(at).alias("last"), origin).alias("units")
+    runs = numbered.groupBy("key", "run").agg(run, F.sum("length").alias("length"))
+    long_enough = runs.where(F.col("length") >= min_chars)
+    return long_enough.groupBy("key").agg(F.sort_array(F.collect_list("units")).alias("runs"))
+
+
+def _cut(batches: Batches) -> Batches:
+    for batch in batches:
+        units, runs = batch["units"].flatten(), batch["runs"].flatten()
+        unit_bounds, run_bounds = (
+            arrays.bounds_of(batch[name].value_lengths().fill_null(0)) for name in ("units", "runs")
+        )
+        data, byte_at = arrays.text_bytes(units)
+        char_at = arrays.bounds_of(pc.utf8_length(units))
+        opening = unit_bounds[arrays.owners(run_bounds)]
+        first, end = opening + runs.field("first"), opening + runs.field("last") + 1
+        within_line = (first > opening) & (data[byte_at[first] - 1] != ord("\n"))
+        spared = within_line & (data[byte_at[end] - 1] == ord("\n"))
+
+        sizes = byte_at[end] - spared - byte_at[first]
+        edges = np.column_stack([byte_at[first], byte_at[first] + sizes]).ravel()
+        remaining = np.concatenate(np.split(data, edges)[::2])
+        text_bounds = byte_at[unit_bounds] - arrays.bounds_of(sizes)[run_bounds]
+        spans = arrays.structs(
+            start=char_at[first] - char_at[opening],
+            end=char_at[end] - spared - char_at[opening],
+            kept_in=runs.field("kept_in"),
+        )
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"],
+                "text": arrays.binaries(remaining, text_bounds).view(pa.string()),
+                "removed": arrays.lists(spans, run_bounds),
+            }
+        )
