@@ -174,8 +174,7 @@ class BlockedCorpus:
         def use_answers(block: pa.Table, received: pa.Table) -> pa.Table:
             return pa.Table.from_batches(use(Block.unpack(block, 0), received))
 
-        blocks = self.table.withColumn("block", F.col("block") + 0)
-        together = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+        together = self.table.groupBy("block").cogroup(answers.groupBy("block"))
         return together.applyInArrow(use_answers, schema)
 
 

@@ -61,12 +61,15 @@ def store(rows: DataFrame) -> DataFrame:
     A job of many steps then needs the disk of its largest step and not that of all together.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
+    before = settings.get(_SHUFFLE_CLEANUP, None)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
         return storage.checkpoint(rows, _STEP_OPTIONS)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        if before is None:
+            settings.unset(_SHUFFLE_CLEANUP)
+        else:
+            settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def new_folder(spark: SparkSession, folder: str) -> str:
