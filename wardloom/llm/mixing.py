@@ -20,7 +20,7 @@ from wardloom.operators.skew import is_small, lookup_join
 from wardloom.sources.storage import release
 
 _SWEEPS_PER_STEP = 4
-# A level that cannot fill its share would otherwise raise its weights for ever.
+# Weights above 1 mean certainty. The limit keeps them finite.
 _MAX_WEIGHT = 1e12
 
 
@@ -127,7 +127,7 @@ def rake(
 
     Nothing is sampled twice: a level too small for its share is taken whole, and the other levels
     make up the budget. Fitting ends when a sweep moves no probability by ``tolerance``, or with a
-    warning after ``max_sweeps``. Where margins contradict each other, the last one prevails.
+    warning after ``max_sweeps``. Margins that contradict each other cannot all be met.
     """
     counted = cells.where(F.col("tokens") > 0)
     fitted = _with_targets(counted, margins, budget).withColumn("weight", F.lit(1.0))
@@ -170,11 +170,12 @@ def _with_targets(cells: DataFrame, margins: Sequence[Margin], budget: float) ->
     while rising:
         before, scales = scales, cells.agg(*map(raised, scales, *zip(*levels, strict=True))).first()
         rising = not all(map(math.isclose, before, scales))
-    targets = {
-        f"target_{at}": F.least(available, share * scales[at])
-        for at, (share, available) in enumerate(levels)
-    }
-    return cells.withColumns(targets)
+    for at, (share, available) in enumerate(levels):
+        # A huge target takes a level whole at once, which scaling would only ever approach.
+        target = share * scales[at]
+        target = F.when(target < available, target).otherwise(available * _MAX_WEIGHT)
+        cells = cells.withColumn(f"target_{at}", target).drop(f"share_{at}", f"available_{at}")
+    return cells
 
 
 def _sweep(cells: DataFrame, margins: int) -> DataFrame:
