@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardloom.operators.bloom import might_match
 from wardloom.operators.reshape import with_computed
 from wardloom.operators.skew import heavy_keys, salted_join
 from wardloom.sources.storage import checkpoint
@@ -59,7 +60,8 @@ def _sharing_a_bucket(buckets: DataFrame, threshold: float) -> DataFrame:
     heavy = heavy_keys(buckets, ["band"])
     # Most buckets hold a single text, and are left out before any pair is formed.
     shared = checkpoint(buckets.groupBy("band").count().where(F.col("count") > 1))
-    members = checkpoint(salted_join(buckets, shared, ["band"], "left_semi", heavy))
+    thinned = might_match(buckets, shared, ["band"])
+    members = checkpoint(salted_join(thinned, shared, ["band"], "left_semi", heavy))
     others = members.withColumnsRenamed({"id": "other_id", "size": "other_size"})
     met = salted_join(members, others.hint("merge"), ["band"], heavy=heavy)
     in_reach = F.least("size", "other_size") / F.greatest("size", "other_size") >= threshold

@@ -16,6 +16,8 @@ from wardloom.sources.layouts import ADDRESSES, ANSWERS, EXTRACT_COLUMNS, PATIEN
 from wardloom.sources.storage import checkpoint
 
 BASELINE_MONTHS = 12
+# The causes of rejection that lie in a row itself, whatever the standing of its key.
+OWN_FAULTS = ("missing_key", "bad_status", "no_principal")
 
 
 def _screened(extracts: Tables) -> DataFrame:
@@ -65,30 +67,35 @@ def monthly_rates(extracts: Tables) -> DataFrame:
     )
 
 
-def _key_standing(population: Population) -> DataFrame:
-    """Per registered ``key``: is it mapped, is it published, how many patients does it reach."""
+def _key_standing(population: Population, *more_keys: DataFrame) -> DataFrame:
+    """Per ``key``: is it mapped, is it published, how many patients does it reach.
+
+    These are the registered keys and ``more_keys``; ``mapped`` is null for an unregistered one.
+    """
+    registered = cleaning.with_key(cleaning.keys(population.extracts[REGISTRY]))
     published = population.patients.select("ipp", F.lit(True).alias("published"))
     routes = identity.routes(population.key_map)
     targets = published.toDF("ipp_ref", "reaches")
     heavy = identity.heavy_principals(population.extracts[REGISTRY])
     facts = [
-        cleaning.with_key(cleaning.keys(population.extracts[REGISTRY])),
-        salted_join(routes, targets, ["ipp_ref"], "left", heavy),
+        registered.withColumn("mapped", F.lit(False)),
+        salted_join(routes, targets, ["ipp_ref"], "left", heavy).withColumn("mapped", F.lit(True)),
         published,
+        *(keys.toDF("ipp") for keys in more_keys),
     ]
     return (
         stack(facts)
         .groupBy(F.col("ipp").alias("key"))
         .agg(
-            (F.count("ipp_ref") > 0).alias("mapped"),
-            (F.count("published") > 0).alias("published"),
+            F.bool_or("mapped").alias("mapped"),
+            F.bool_or("published").alias("published"),
             F.count("reaches").alias("reached"),
         )
     )
 
 
 def _source_rows(extracts: Tables) -> DataFrame:
-    """All rows of the four extracts, each with the ``key`` whose standing decides its fate."""
+    """All rows of the four extracts, each with its own ``fault`` or the ``key`` that decides."""
     frames = []
     for source, columns in EXTRACT_COLUMNS.items():
         rows = extracts[source].withColumn("raw_values", F.array(*columns))
@@ -104,7 +111,7 @@ def _source_rows(extracts: Tables) -> DataFrame:
             rows.select(
                 F.lit(source).alias("source"),
                 "ipp",
-                key.alias("key"),
+                F.when(fault.isNull(), key).alias("key"),
                 fault.alias("fault"),
                 "raw_values",
             )
@@ -128,22 +135,23 @@ def _reason() -> Column:
     return F.coalesce("fault", by_key)
 
 
-def _judged_keys(population: Population) -> DataFrame:
-    """Each distinct ``(source, key, fault)`` with its ``count``, standing and ``reason``."""
-    per_key = _source_rows(population.extracts).groupBy("source", "key", "fault").count()
-    return per_key.join(_key_standing(population), "key", "left").withColumn("reason", _reason())
-
-
 def full_ledger(population: Population) -> DataFrame:
     """``(source, ipp, reason, raw_values)`` for every row that reaches no published patient.
 
     A row that merely loses to a duplicate or a newer entry is not a reject. Keys are judged first,
     so that the raw values of the accepted rows, nearly all, never enter a shuffle.
     """
+    rows = _source_rows(population.extracts)
+    faults = F.when(F.col("key").isNull(), F.lit(list(OWN_FAULTS)))
+    possible = (
+        _key_standing(population, rows.select("key"))
+        .withColumn("source", F.explode(F.lit(list(EXTRACT_COLUMNS))))
+        .withColumn("fault", F.explode_outer(faults))
+    )
     # Inside a struct, a missing key or fault joins like any other.
     case = F.struct("source", "key", "fault").alias("case")
-    failing = checkpoint(_judged_keys(population).select(case, "reason").dropna(subset="reason"))
-    rows = _source_rows(population.extracts).select(case, "ipp", "raw_values")
+    failing = checkpoint(possible.select(case, _reason().alias("reason")).dropna(subset="reason"))
+    rows = rows.select(case, "ipp", "raw_values")
     # Both sides come straight from a shuffle, so Spark splits the rows of a heavy key by itself.
     rejected = might_match(rows, failing, ["case"]).join(failing, "case")
     return rejected.select("case.source", "ipp", "reason", "raw_values")
@@ -154,8 +162,9 @@ def accounting(population: Population) -> DataFrame:
 
     Copies arise where a contradictory registry sends an address or answer to several patients.
     """
-    judged = _judged_keys(population)
-    rows, accepted = F.col("count"), F.col("reason").isNull()
+    per_key = _source_rows(population.extracts).groupBy("source", "key", "fault").count()
+    judged = per_key.join(_key_standing(population), "key", "left")
+    rows, accepted = F.col("count"), _reason().isNull()
     travels = accepted & F.col("source").isin(ADDRESSES, ANSWERS)
     inputs = judged.select(
         "source",
