@@ -29,6 +29,8 @@ def _members(value: Column, path: Column | None, /, **checks: Check) -> Column:
 
 
 def list_of(check: Check, empty_rule: str) -> Check:
+    """Apply a check to each entry of a list; an empty list breaks ``empty_rule``."""
+
     def check_list(values: Column, path: Column) -> Column:
         def check_entry(entry: Column, index: Column) -> Column:
             return check(entry, F.concat(path, F.lit("["), index.cast("string"), F.lit("]")))

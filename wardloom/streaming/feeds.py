@@ -82,8 +82,10 @@ class FeedJob(ABC):
         """
 
         def stream(name: str) -> DataFrame:
-            folders = [f"{inbox}/{name}", *([archives[name]] if archives else [])]
-            return stack(_read_files(self.spark, path, name, bytes_per_batch) for path in folders)
+            arrived = read_feed(self.spark, inbox, name, bytes_per_batch)
+            if archives is None:
+                return arrived
+            return arrived.union(_read_files(self.spark, archives[name], name, bytes_per_batch))
 
         self.start(*map(stream, self.feeds), availableNow=True).awaitTermination()
 
