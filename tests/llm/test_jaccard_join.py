@@ -60,6 +60,12 @@ def test_groups_equal_brute_force(shuffling, n, percent):
     assert_same_rows(groups.select(*REPORTED), list(brute_force(rows, n, percent)))
 
 
+def test_relays_change_nothing(spark, relayed):
+    rows = near_copies(0)
+    groups = similar_groups(documents(spark, rows, 8))
+    assert_same_rows(groups.select(*REPORTED), list(brute_force(rows, 5, 80)))
+
+
 def test_a_pair_right_at_the_threshold_is_linked(spark):
     def words(letter, count):
         return " ".join(f"{letter}{number}" for number in range(count + 2))

@@ -44,6 +44,12 @@ def test_removal_equals_brute_force(spark, length, crowded_from):
     assert_same_rows(result, list(brute_force(rows, length)))
 
 
+def test_relays_change_nothing(spark, relayed):
+    rows = overlapping_rows(1)
+    result = remove_repeated_strings(documents(spark, rows, 8), crowded_from=16)
+    assert_same_rows(result, list(brute_force(rows, 50)))
+
+
 def test_a_string_does_not_reach_across_documents(spark):
     whole = prose(random.Random(1), 30).encode("ascii", "ignore").decode()[:90]
     rows = [(1, whole[:45]), (2, whole[45:]), (3, whole), (4, whole[:49]), (5, whole[:50] + "!")]

@@ -80,6 +80,13 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edge)
 
 
+def of_distinct(values: np.ndarray, copy_of: np.ndarray) -> np.ndarray:
+    """One of the ``values`` for each of the numbers from 0 that ``copy_of`` gives them."""
+    examples = np.empty(copy_of.max(initial=-1) + 1, np.int64)
+    examples[copy_of] = np.arange(len(copy_of))
+    return values.take(examples)
+
+
 def marked_runs(marked: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the longest runs of ``marked`` positions that cross no bound."""
     edge = np.ones(len(marked) + 1, bool)

@@ -3,15 +3,21 @@
 A Spark row for each would cost several times the record. So the corpus is stored in *blocks* of
 about a megabyte, and all records that a block has for one hash *bucket* travel as one *parcel*
 row. The bucket's answers come back in the order of the questions, so they carry no addresses.
-Buckets grow in number with the corpus, never in size; at worst a parcel holds a single record.
+
+Buckets grow in number with the corpus. In a large one, parcels would therefore shrink to single
+records, and a common phrase would still reach its bucket once from every block. There, blocks ask
+through *relays*: each serves one region of the corpus and one range of hashes, combines equal
+records as a block does, and asks the buckets in turn.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,9 +32,10 @@ _BLOCKS = (
 )
 # A block that is one very long text asks in several parts.
 _PARCELS = "block long, part long, bucket long, payload binary"
-# With the bucket, `residue` tells hashes apart but for about one in several thousand.
-_TALLY = np.dtype([("residue", "<u4"), ("count", "u1")])
-TALLIES_PER_BUCKET = 1_000_000
+_SENDER = [("block", "ascending"), ("part", "ascending")]
+# With these sizes of text, parcels hold tens of records up to some hundred terabytes.
+RELAYS_FROM_BYTES = 2**37
+REGION_BYTES = 2**33
 
 
 @dataclass(frozen=True)
@@ -48,94 +55,154 @@ class Block:
         return cls(row["block"].as_py(), row["doc_ids"].values, row["text_hashes"].values, texts)
 
 
+class Question(ABC):
+    """What can be told about a ``record`` from all records with its hash, as a ``value``."""
+
+    record: np.dtype
+    value: np.dtype
+
+    @abstractmethod
+    def combine(self, hashes: np.ndarray, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One record that speaks for all equal ones, and which of these each record has."""
+
+    @abstractmethod
+    def reply(self, records: np.ndarray) -> np.ndarray:
+        """The value of each record of a bucket."""
+
+    def expand(self, records: np.ndarray, speakers: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """The value of each record, given its combined record and that one's value."""
+        return values
+
+
+class Census(Question):
+    """How often a hash occurs in the corpus, as a *level*: the count's log2, rounded up.
+
+    Equal hashes always get one level, and level 0 proves that a hash occurs once. Higher levels are
+    estimates: counts travel as one byte, and about one hash in 4,000 is counted with another.
+    """
+
+    record = np.dtype([("residue", "<u4"), ("count", "u1")])
+    value = np.dtype("u1")
+    RECORDS_PER_BUCKET = 1_000_000
+
+    # The count that each byte stands for.
+    _COUNTS = np.rint(2 ** (np.arange(256) / 8)).astype(np.int64)
+
+    @classmethod
+    def tallies(cls, hashes: np.ndarray) -> np.ndarray:
+        """A record for one occurrence of each of the ``hashes``."""
+        tallies = np.zeros(len(hashes), cls.record)
+        tallies["residue"] = hashes
+        return tallies
+
+    def combine(self, hashes: np.ndarray, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        distinct, copy_of = np.unique(hashes, return_inverse=True)
+        totals = np.bincount(copy_of, self._COUNTS[records["count"]])
+        tallies = self.tallies(distinct)
+        tallies["count"] = np.minimum(np.rint(8 * np.log2(totals)), 255)
+        return tallies, copy_of
+
+    def reply(self, records: np.ndarray) -> np.ndarray:
+        # Sorting the position along with the residue is several times faster than an argsort.
+        numbered = records["residue"].astype(np.uint64) << np.uint64(32)
+        numbered |= np.arange(len(records), dtype=np.uint64)
+        numbered.sort()
+        order, bounds = numbered.astype(np.uint32), arrays.run_bounds(numbered >> np.uint64(32))
+        totals = np.diff(arrays.bounds_of(self._COUNTS[records["count"][order]])[bounds])
+        levels = np.empty(len(records), self.value)
+        levels[order] = np.repeat(np.frexp(totals - 1)[1], np.diff(bounds))
+        return levels
+
+
 @dataclass(frozen=True)
 class Exchange:
-    """One round of questions and answers, spread over ``buckets`` by 64-bit hashes."""
+    """One round of a question, spread over ``buckets`` by 64-bit hashes.
 
-    name: str
-    buckets: int
+    With an ``onward`` exchange, each bucket is a set of relays to it, one for each of ``regions``.
+    """
 
-    def _route(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        buckets = (hashes >> np.uint64(32)) * np.uint64(self.buckets) >> np.uint64(32)
-        order = np.argsort(buckets, kind="stable")
-        return order, buckets[order].view(np.int64)
+    question: Question
+    buckets: int
+    regions: int = 1
+    onward: "Exchange | None" = None
 
     def ask(
-        self, block: Block, hashes: np.ndarray, records: np.ndarray, part: int = 0
+        self, block: int, hashes: np.ndarray, records: np.ndarray, part: int = 0
     ) -> pa.RecordBatch:
         """In a task: the parcels that take each record to the bucket of its hash."""
+        distinct, copy_of = self.question.combine(hashes, records)
+        hashes = arrays.of_distinct(hashes, copy_of)
+        if self.onward:
+            distinct = np.rec.fromarrays([hashes, distinct], self._relayed)
         order, buckets = self._route(hashes)
         bounds = arrays.run_bounds(buckets)
         return pa.record_batch(
             {
-                "block": np.full(len(bounds) - 1, block.number),
+                "block": np.full(len(bounds) - 1, block),
                 "part": np.full(len(bounds) - 1, part),
                 "bucket": buckets[bounds[:-1]],
-                "payload": arrays.binaries(records.take(order), bounds),
+                "payload": arrays.binaries(distinct.take(order), bounds),
             }
         )
 
-    def answer(
-        self, parcels: DataFrame, record: np.dtype, reply: Callable[[np.ndarray], np.ndarray]
-    ) -> DataFrame:
-        """Let ``reply`` see all records of a bucket and give a value of fixed size for each."""
-
-        def answer_bucket(received: pa.Table) -> pa.Table:
-            data, bounds = arrays.text_bytes(received["payload"].combine_chunks())
-            payload = arrays.binaries(reply(data.view(record)), bounds // record.itemsize)
-            return received.drop_columns("payload").append_column("payload", payload)
-
-        answers = parcels.groupBy("bucket").applyInArrow(answer_bucket, _PARCELS)
-        return answers.withColumn("exchange", F.lit(self.name))
+    def answer(self, parcels: DataFrame) -> DataFrame:
+        """The answer to each parcel, marked with the name of the ``question``."""
+        # Spark counts a function's parameters, so it cannot be given bound methods.
+        if self.onward:
+            region = F.pmod(F.xxhash64("block", "part"), F.lit(self.regions))
+            relays = parcels.withColumn("relay", F.col("bucket") * self.regions + region)
+            forwarded = relays.groupBy("relay").applyInArrow(lambda t: self._forward(t), _PARCELS)
+            both = relays.groupBy("relay").cogroup(self.onward.answer(forwarded).groupBy("block"))
+            answers = both.applyInArrow(lambda sent, got: self._pass_back(sent, got), _PARCELS)
+        else:
+            answers = parcels.groupBy("bucket").applyInArrow(lambda t: self._reply(t), _PARCELS)
+        return answers.withColumn("question", F.lit(type(self.question).__name__))
 
     def read(
-        self, answers: pa.Table, hashes: np.ndarray, value: np.dtype, part: int = 0
+        self, answers: pa.Table, hashes: np.ndarray, records: np.ndarray, part: int = 0
     ) -> np.ndarray:
-        """In a task: the answer for each of the ``hashes`` that were given to `ask`."""
-        values = np.empty(len(hashes), value)
-        if len(hashes):
-            wanted = answers["part"].to_numpy() == part
-            mine = answers.filter(wanted)
-            mine = mine.filter(mine["exchange"].to_numpy() == self.name).sort_by("bucket")
-            data, _ = arrays.text_bytes(mine["payload"].combine_chunks())
-            values[self._route(hashes)[0]] = data.view(value)
-        return values
+        """In a task: the value of each of the records that were given to `ask`."""
+        distinct, copy_of = self.question.combine(hashes, records)
+        mine = answers.filter(pc.equal(answers["question"], type(self.question).__name__))
+        payloads = mine.filter(pc.equal(mine["part"], part)).sort_by("bucket")["payload"]
+        order, _ = self._route(arrays.of_distinct(hashes, copy_of))
+        values = np.empty(len(distinct), self.question.value)
+        values[order] = _contents(payloads, values.dtype)[0]
+        return self.question.expand(records, distinct.take(copy_of), values.take(copy_of))
+
+    @property
+    def _relayed(self) -> np.dtype:
+        return np.dtype([("hash", "<u8"), ("record", self.question.record)])
 
+    def _route(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        buckets = (hashes >> np.uint64(32)) * np.uint64(self.buckets) >> np.uint64(32)
+        order = np.argsort(buckets, kind="stable")
+        return order, buckets[order].view(np.int64)
 
-class Census(Exchange):
-    """How often each hash occurs in the corpus, as a *level*: the count's log2, rounded up.
+    def _reply(self, received: pa.Table) -> pa.Table:
+        records, bounds = _contents(received["payload"], self.question.record)
+        return _answers(received, self.question.reply(records), bounds)
 
-    Equal hashes always get one level, and level 0 proves that a hash occurs once. Higher levels
-    are estimates: a block reports at most 255 occurrences, and a few hashes are counted together.
-    """
+    def _forward(self, received: pa.Table) -> pa.Table:
+        held, _ = _contents(received.sort_by(_SENDER)["payload"], self._relayed)
+        relay = received["relay"][0].as_py()
+        return pa.table(self.onward.ask(relay, held["hash"], held["record"].copy()))
 
-    def report(self, block: Block, hashes: np.ndarray, part: int = 0) -> pa.RecordBatch:
-        """In a task: the parcels that count ``hashes``, with one record for all repeats."""
-        distinct, counts = np.unique(hashes, return_counts=True)
-        tallies = np.empty(len(distinct), _TALLY)
-        tallies["residue"], tallies["count"] = distinct, np.minimum(counts, 255)
-        return self.ask(block, distinct, tallies, part)
+    def _pass_back(self, received: pa.Table, answers: pa.Table) -> pa.Table:
+        received = received.sort_by(_SENDER)
+        held, bounds = _contents(received["payload"], self._relayed)
+        values = self.onward.read(answers, held["hash"], held["record"].copy())
+        return _answers(received, values, bounds)
 
-    def count(self, parcels: DataFrame) -> DataFrame:
-        """The answers to all reports."""
-        return self.answer(parcels, _TALLY, _levels)
 
-    def levels(self, answers: pa.Table, hashes: np.ndarray, part: int = 0) -> np.ndarray:
-        """In a task: the level of each of the ``hashes`` that were given to `report`."""
-        distinct, positions = np.unique(hashes, return_inverse=True)
-        return self.read(answers, distinct, np.dtype("u1"), part)[positions]
+def _contents(payloads: pa.ChunkedArray, item: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    data, bounds = arrays.text_bytes(payloads.combine_chunks())
+    return data.view(item), bounds // item.itemsize
 
 
-def _levels(tallies: np.ndarray) -> np.ndarray:
-    # Sorting the position along with the residue is several times faster than an argsort.
-    numbered = tallies["residue"].astype(np.uint64) << np.uint64(32)
-    numbered |= np.arange(len(tallies), dtype=np.uint64)
-    numbered.sort()
-    order, bounds = numbered.astype(np.uint32), arrays.run_bounds(numbered >> np.uint64(32))
-    totals = np.diff(arrays.bounds_of(tallies["count"][order])[bounds])
-    levels = np.empty(len(tallies), np.uint8)
-    levels[order] = np.repeat(np.frexp(totals - 1)[1], np.diff(bounds))
-    return levels
+def _answers(parcels: pa.Table, values: np.ndarray, bounds: np.ndarray) -> pa.Table:
+    addresses = parcels.select(["block", "part", "bucket"])
+    return addresses.append_column("payload", arrays.binaries(values, bounds))
 
 
 class BlockedCorpus:
@@ -148,10 +215,14 @@ class BlockedCorpus:
         self.table = store(map_batches(keyed_texts(docs), _pack, _BLOCKS))
         self.size: int = self.table.agg(F.sum("size")).first()[0] or 0
 
-    def buckets(self, bytes_per_bucket: int) -> int:
-        """The number of buckets if each serves at most so many bytes of text."""
+    def exchange(self, question: Question, bytes_per_bucket: int) -> Exchange:
+        """An exchange in which a bucket or relay gets the records of so many bytes of text."""
         cores = self.table.sparkSession.sparkContext.defaultParallelism
-        return max(-(-self.size // bytes_per_bucket), 4 * cores)
+        direct = Exchange(question, max(-(-self.size // bytes_per_bucket), 4 * cores))
+        if self.size < RELAYS_FROM_BYTES:
+            return direct
+        regions = -(-self.size // REGION_BYTES)
+        return Exchange(question, -(-direct.buckets // regions), regions, direct)
 
     def parcels(self, ask: Callable[[Block], Batches]) -> DataFrame:
         """The parcels that ``ask`` makes of every block."""

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardloom.llm import arrays
-from wardloom.llm.blocks import TALLIES_PER_BUCKET, Block, BlockedCorpus, Census
+from wardloom.llm.blocks import Block, BlockedCorpus, Census
 from wardloom.llm.components import components
 from wardloom.llm.corpus import KEY, without
 from wardloom.llm.runtime import Batches, store
@@ -127,16 +127,18 @@ class _Threshold:
 
 def _ordered_sets(docs: DataFrame, n: int, bar: _Threshold) -> DataFrame:
     corpus = BlockedCorpus(docs)
-    census = Census("shingles", corpus.buckets(_BYTES_PER_WORD * TALLIES_PER_BUCKET))
+    census = corpus.exchange(Census(), _BYTES_PER_WORD * Census.RECORDS_PER_BUCKET)
 
     def report(block: Block) -> Batches:
-        yield census.report(block, _shingle_sets(block.texts, n)[0])
+        hashes, _ = _shingle_sets(block.texts, n)
+        yield census.ask(block.number, hashes, Census.tallies(hashes))
 
     def order(block: Block, answers: pa.Table) -> Batches:
         hashes, bounds = _shingle_sets(block.texts, n)
-        yield _cut_sets(block, hashes, bounds, census.levels(answers, hashes), bar)
+        levels = census.read(answers, hashes, Census.tallies(hashes))
+        yield _cut_sets(block, hashes, bounds, levels, bar)
 
-    levels = store(census.count(corpus.parcels(report)))
+    levels = store(census.answer(corpus.parcels(report)))
     sets = store(corpus.revisit(levels, order, _SETS))
     release(corpus.table, levels)
     return sets

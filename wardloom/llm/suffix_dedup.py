@@ -25,13 +25,14 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from wardloom.llm import arrays
-from wardloom.llm.blocks import TALLIES_PER_BUCKET, Block, BlockedCorpus, Census, Exchange
+from wardloom.llm.blocks import Block, BlockedCorpus, Census, Exchange, Question
 from wardloom.llm.corpus import LAST
 from wardloom.llm.runtime import Batches, store
 from wardloom.llm.suffix_sort import sort_suffixes
 
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
-_PIECES_PER_BUCKET = 400_000
+# The pieces of a text take up to about seven times its size.
+_TEXT_BYTES_PER_BUCKET = 4 * 2**20
 _PIECES_PER_SORT = 8_192
 _POSITION_BITS = np.uint64(arrays.SLICE_BYTES.bit_length())
 
@@ -56,13 +57,13 @@ def remove_repeated_strings(
     spacing = shape.offsets // 2
     search = _Search(
         shape,
-        Census("anchors", corpus.buckets(spacing * TALLIES_PER_BUCKET)),
-        Exchange("pieces", corpus.buckets(min(spacing, 16) * _PIECES_PER_BUCKET)),
+        corpus.exchange(Census(), spacing * Census.RECORDS_PER_BUCKET),
+        corpus.exchange(shape, _TEXT_BYTES_PER_BUCKET),
         crowded_from.bit_length(),
     )
-    levels = store(search.census.count(corpus.parcels(search.report_anchors)))
+    levels = store(search.census.answer(corpus.parcels(search.report_anchors)))
     pieces = corpus.revisit(levels, search.send_pieces)
-    verdicts = store(search.meeting.answer(pieces, shape.record, shape.judge))
+    verdicts = store(search.meeting.answer(pieces))
     return corpus.revisit(levels.unionByName(verdicts), search.cut, _RESULT)
 
 
@@ -79,8 +80,8 @@ class _Pieces(NamedTuple):
 
 
 @dataclass(frozen=True)
-class _Shape:
-    """The geometry of windows of ``length`` bytes, and the work that depends on nothing else."""
+class _Shape(Question):
+    """Windows of ``length`` bytes: how they form pieces, and which of them occur earlier."""
 
     length: int
 
@@ -96,7 +97,7 @@ class _Shape:
         return np.dtype([("doc_id", "<i8"), ("least", "<u2"), ("most", "<u2"), text])
 
     @property
-    def verdict(self) -> np.dtype:
+    def value(self) -> np.dtype:
         """One bit per offset of the anchor."""
         return np.dtype(f"V{-(-self.offsets // 8)}")
 
@@ -128,7 +129,14 @@ class _Shape:
         records["doc_id"], records["least"], records["most"] = doc_ids, least, most
         return records
 
-    def judge(self, records: np.ndarray) -> np.ndarray:
+    def combine(self, hashes: np.ndarray, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return _collapse(records)
+
+    def expand(self, records: np.ndarray, speakers: np.ndarray, values: np.ndarray) -> np.ndarray:
+        values[records["doc_id"] > speakers["doc_id"]] = b"\xff" * values.itemsize
+        return values
+
+    def reply(self, records: np.ndarray) -> np.ndarray:
         """For each record of a bucket, which of its windows a smaller ``doc_id`` holds too."""
         distinct, copy_of = _collapse(records)
         anchor_of = _number_rows(distinct["text"][:, self.offsets - 1 : self.length])
@@ -143,7 +151,7 @@ class _Shape:
 
         doc_ids = records["doc_id"].copy()
         repeated = np.stack([holders[copy_of] < doc_ids for holders in earliest], axis=1)
-        return np.packbits(repeated, axis=1).view(self.verdict).ravel()
+        return np.packbits(repeated, axis=1).view(self.value).ravel()
 
     def _earliest(self, records: np.ndarray, groups: np.ndarray) -> np.ndarray:
         """By offset of the anchor, the smallest ``doc_id`` that holds each record's window."""
@@ -183,14 +191,13 @@ class _Search:
 
     def report_anchors(self, block: Block) -> Batches:
         for part in self._parts(block):
-            yield self.census.report(block, part.pieces.hashes, part.number)
+            hashes = part.pieces.hashes
+            yield self.census.ask(block.number, hashes, Census.tallies(hashes), part.number)
 
     def send_pieces(self, block: Block, answers: pa.Table) -> Batches:
         for part in self._parts(block):
             pieces, records = self._shared(block, part, answers)
-            distinct, copy_of = _collapse(records)
-            hashes = _of_distinct(pieces.hashes, copy_of)
-            yield self.meeting.ask(block, hashes, distinct, part.number)
+            yield self.meeting.ask(block.number, pieces.hashes, records, part.number)
 
     def cut(self, block: Block, answers: pa.Table) -> Batches:
         data, bounds = arrays.text_bytes(block.texts)
@@ -228,7 +235,8 @@ class _Search:
 
     def _shared(self, block: Block, part: _Part, answers: pa.Table) -> tuple[_Pieces, np.ndarray]:
         """The pieces whose anchor occurs again, hashed for their bucket, and their records."""
-        levels = self.census.levels(answers, part.pieces.hashes, part.number)
+        anchors = part.pieces.hashes
+        levels = self.census.read(answers, anchors, Census.tallies(anchors), part.number)
         pieces = part.pieces.take((levels > 0) & (levels < self.crowded_level))
         crowded = part.pieces.take(levels >= self.crowded_level)
         if len(crowded.starts):
@@ -243,11 +251,8 @@ class _Search:
 
     def _repeated_windows(self, block: Block, part: _Part, answers: pa.Table) -> np.ndarray:
         pieces, records = self._shared(block, part, answers)
-        distinct, copy_of = _collapse(records)
-        hashes, verdict = _of_distinct(pieces.hashes, copy_of), self.shape.verdict
-        verdicts = self.meeting.read(answers, hashes, verdict, part.number)
-        repeated = np.unpackbits(verdicts.view("u1").reshape(-1, verdict.itemsize)[copy_of], axis=1)
-        repeated[records["doc_id"] > distinct["doc_id"][copy_of]] = 1
+        verdicts = self.meeting.read(answers, pieces.hashes, records, part.number)
+        repeated = np.unpackbits(verdicts.view("u1").reshape(-1, verdicts.itemsize), axis=1)
         starts = arrays.ranges(pieces.starts, pieces.counts)
         piece = arrays.owners(arrays.bounds_of(pieces.counts))
         return starts[repeated[piece, pieces.anchors[piece] - starts] > 0]
@@ -273,18 +278,11 @@ def _number_rows(matrix: np.ndarray) -> np.ndarray:
     return rows.dictionary_encode().indices.to_numpy().astype(np.int64)
 
 
-def _of_distinct(values: np.ndarray, copy_of: np.ndarray) -> np.ndarray:
-    """One value for each number of `_number_rows`."""
-    examples = np.empty(copy_of.max(initial=-1) + 1, np.int64)
-    examples[copy_of] = np.arange(len(copy_of))
-    return values.take(examples)
-
-
 def _collapse(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pieces, each with its smallest ``doc_id``, and which of them each record is."""
     content = records.view("u1").reshape(-1, records.itemsize)[:, records["doc_id"].itemsize :]
     copy_of = _number_rows(content)
-    distinct = _of_distinct(records, copy_of)
+    distinct = arrays.of_distinct(records, copy_of)
     smallest = np.full(len(distinct), LAST)
     np.minimum.at(smallest, copy_of, records["doc_id"].copy())
     distinct["doc_id"] = smallest
