@@ -15,7 +15,7 @@ MAX_RULES = 11
 # Each estimate is drawn towards a presumption, as if a small share of the votes had shown it:
 # a rule rarely faults a good text, but catches only some of the many kinds of bad ones.
 _PRESUMED_ACCURACY = {GOOD: 0.95, BAD: 0.3}
-_PRESUMED_SHARE = 0.02
+_PRESUMED_SHARE = 0.005
 _MAX_STEPS = 200
 _TOLERANCE = 1e-7
 
