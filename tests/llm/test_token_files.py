@@ -19,8 +19,8 @@ from wardloom.llm.token_files import DEFAULT_TOKENIZER, Shard, read_token_files,
 from wardloom.llm.tokenizing import Encoder
 
 FRAGMENTS = [
-    *"ab 1.'é😀漢\n\t\0\x1c\x85  ᠎ ’　",
-    *("  ", " a", "'s", "'ll", "<|endoftext|>"),
+    *"ab 1.,'é😀漢\n\t\0\x1c\x85  ᠎ ’　",
+    *("  ", " a", "'s", "'ll", "<|endoftext|>", " " + "x" * 22),
 ]
 
 
@@ -36,7 +36,7 @@ def whole():
 
 @pytest.fixture(scope="module")
 def forgetful_encoder():
-    return Encoder(definition(), remembered_words=20)
+    return Encoder(definition(), slots=20)
 
 
 def packed(ids):

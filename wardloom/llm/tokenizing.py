@@ -1,15 +1,15 @@
-"""Encode texts with a ``tokenizers`` file, asking the library about each distinct word only once.
+"""Encode texts with a ``tokenizers`` file, asking the library about most words only once.
 
-A plain byte-level tokenizer never forms a token across a space that follows a visible character.
-Texts can therefore be cut there and the ids of the pieces remembered, which gives the same ids as
-encoding whole texts, many times faster. Any other tokenizer gets the whole texts.
+A plain byte-level tokenizer starts a new token where white space follows a visible character, and
+where a comma or full stop follows a letter. Texts can therefore be cut into *words* there and
+their ids remembered, which gives the same ids as encoding whole texts, many times faster. Any
+other tokenizer gets the whole texts.
 """
 
 import json
+import os
 from array import array
-from collections.abc import Sequence
 from functools import lru_cache
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +19,11 @@ from wardloom.llm import arrays
 
 ID = np.dtype("<u4")
 
-# About 150 MB in each Python worker.
-_REMEMBERED_WORDS = 1_000_000
+# A remembered word fills one cache line: its bytes and length, and its ids. Others are not kept.
+_WORD_BYTES, _WORD_IDS = 23, 9
+_ENTRY = np.dtype([("word", "<u8", (3,)), ("count", ID), ("ids", ID, (_WORD_IDS,))])
+# 64 MB in each Python worker.
+_SLOTS = 2**20
 # The library is fastest on short inputs.
 _WORDS_PER_CALL = 16
 
@@ -28,68 +31,78 @@ _WORDS_PER_CALL = 16
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> "Encoder":
     """The worker's `Encoder` for the content of a tokenizer file; it outlives single tasks."""
+    # A task has one core, so the library need not start a thread for each of the machine's.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition)
 
 
 class Encoder:
     """Turns texts into ids, without added special tokens, truncation or padding."""
 
-    def __init__(self, definition: str, remembered_words: int = _REMEMBERED_WORDS):
+    def __init__(self, definition: str, slots: int = _SLOTS):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _token_bytes(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
-        self._room = remembered_words
+        self._memory = np.zeros(slots, _ENTRY)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of ``texts``, end to end, and the bounds of each text's ids."""
         if self._token_bytes is None:
-            return _joined([self._ids(text) for text in texts.to_pylist()])
+            return self._ask_library(texts)
         data, bounds = arrays.text_bytes(texts)
-        cuts = _word_cuts(data, bounds)
+        is_cut = _safe_cuts(data)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
         words = arrays.binaries(data, cuts).dictionary_encode()
-        known = arrays.binaries(*_joined(self._look_up(words.dictionary.to_numpy(False).tolist())))
-        ids, word_bounds = arrays.text_bytes(known.take(words.indices))
+        ids, word_bounds = arrays.text_bytes(self._ids_of(words.dictionary).take(words.indices))
         return ids.view(ID), word_bounds[np.searchsorted(cuts, bounds)] // ID.itemsize
 
-    def _ids(self, text: str) -> bytes:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return array("I", encoding.ids).tobytes()
-
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        learned = self._learn([word for word, ids in zip(words, found, strict=True) if ids is None])
-        # The words met last make way: frequent words are met early.
-        for _ in range(min(len(self._known) + len(learned) - self._room, len(self._known))):
-            self._known.popitem()
-        self._known.update(learned)
-        return [ids or learned[word] for word, ids in zip(words, found, strict=True)]
-
-    def _learn(self, words: list[bytes]) -> dict[bytes, bytes]:
-        """Encode new words; several in one call where their ends cannot affect each other."""
-        learned, inner = {}, []
-        for word in words:
-            text = word.decode()
-            if text[0] == " " != text[-1] and text[-1].isprintable():
-                inner.append(word)
-            else:
-                learned[word] = self._ids(text)
-        runs = batched(inner, _WORDS_PER_CALL)
-        ids, _ = _joined([self._ids(b"".join(run).decode()) for run in runs])
-        word_ends = arrays.bounds_of(np.fromiter(map(len, inner), np.int64))
-        bounds = np.searchsorted(arrays.bounds_of(self._token_bytes[ids]), word_ends)
-        learned.update(zip(inner, arrays.binaries(ids, bounds).to_numpy(False), strict=True))
-        return learned
-
-
-def _joined(encoded: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID.itemsize
-    return np.frombuffer(b"".join(encoded), ID), arrays.bounds_of(lengths)
+    def _ask_library(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, bounds = array("I"), [0]
+        for text in texts.to_pylist():
+            ids.fromlist(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+            bounds.append(len(ids))
+        return np.array(ids, ID), np.array(bounds)
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, as bytes. A new word replaces the one that had its slot."""
+        data, bounds = arrays.text_bytes(words)
+        keys, fits = _keys(data, bounds), np.diff(bounds) <= _WORD_BYTES
+        slots = (arrays.mix(keys @ arrays.factors(3)) % len(self._memory)).view(np.int64)
+        entries = self._memory.take(slots)
+        new = np.flatnonzero(~fits | (entries["word"] != keys).any(axis=1))
+        new_ids, new_bounds = self._learn(words.take(new))
+
+        pool = np.concatenate([new_ids, entries["ids"].ravel()])
+        starts, counts = len(new_ids) + _WORD_IDS * np.arange(len(words)), entries["count"]
+        starts[new], counts[new] = new_bounds[:-1], np.diff(new_bounds)
+        kept = new[fits[new] & (counts[new] <= _WORD_IDS)]
+        entries["word"][kept] = keys[kept]
+        entries["ids"][kept] = pool[starts[kept, None] + np.arange(_WORD_IDS)]
+        self._memory.put(slots[kept], entries.take(kept))
+        return arrays.binaries(pool[arrays.ranges(starts, counts)], arrays.bounds_of(counts))
+
+    def _learn(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Encode words, several as one text wherever that text could be cut between them."""
+        data, bounds = arrays.text_bytes(words)
+        apart = ~_safe_cuts(data)[bounds]
+        apart[::_WORDS_PER_CALL] = True
+        ids, _ = self._ask_library(arrays.binaries(data, bounds[apart]).view(pa.string()))
+        return ids, np.searchsorted(arrays.bounds_of(self._token_bytes[ids]), bounds)
+
+
+def _keys(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The first bytes of each word as three numbers, with its length in the last byte."""
+    lengths, offsets = np.diff(bounds), np.arange(0, _WORD_BYTES, 8)
+    loaded = arrays.octets(data)[np.minimum(bounds[:-1, None] + offsets, len(data) - 1)]
+    keys = arrays.first_bytes(loaded, np.maximum(lengths[:, None] - offsets, 0))
+    keys[:, -1] |= lengths.view(np.uint64) << np.uint64(56)
+    return keys
 
 
 def _token_bytes(definition: dict) -> np.ndarray | None:
-    """How many bytes each id stands for, if the tokenizer lets texts be cut before spaces."""
+    """How many bytes each id stands for, if the tokenizer lets texts be cut at `_safe_cuts`."""
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     added = definition["added_tokens"]
     if (
@@ -99,7 +112,8 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
         or not splitter.get("use_regex", True)
         or any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         or sum(len(token) == 1 for token in model["vocab"]) < 256
-        or any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
+        or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        or any(sign in token["content"] for token in added for sign in " \n,.")
     ):
         return None
     sizes = {number: len(token) for token, number in model["vocab"].items()}
@@ -107,14 +121,13 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
     return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
 
-def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The bounds of the texts, and the spaces that follow a character that is surely no space."""
-    spaces = np.flatnonzero(data[3:] == 0x20) + 3
-    last = data[spaces - 1]
-    safe = (last > 0x20) & (last < 0x80)
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """For each position up to the end, whether a token starts there whatever lies further away."""
+    padded = np.pad(data, (3, 1))
+    third, second, last, here = (padded[shift : len(data) + 1 + shift] for shift in range(4))
     # White space beyond ASCII starts with the byte C2, E1, E2 or E3.
-    wide = np.flatnonzero(last >= 0x80)
-    safe[wide] = (data[spaces[wide] - 2] >= 0xC3) | (data[spaces[wide] - 3] >= 0xE4)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[safe]] = is_cut[bounds] = True
-    return np.flatnonzero(is_cut)
+    is_wide = (last >= 0x80) & ((second >= 0xC3) | (third >= 0xE4))
+    is_visible = ((last > 0x20) & (last < 0x80)) | is_wide
+    is_letter = (last >= ord("a")) & (last <= ord("z"))
+    before_space = is_visible & ((here == ord(" ")) | (here == ord("\n")))
+    return before_space | (is_letter & ((here == ord(",")) | (here == ord("."))))
