@@ -18,7 +18,11 @@ from wardloom.sources import storage
 
 Batches = Iterable[pa.RecordBatch]
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python is held several times over, and outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(6 * 2**20),
+}
 # Rows can hold megabytes and a reader loads a row group at once, so row groups are kept small.
 _STEP_OPTIONS = {
     "parquet.block.size": str(8 * 2**20),
@@ -58,18 +62,18 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
 def store(rows: DataFrame) -> DataFrame:
     """`storage.checkpoint` that also frees the step's shuffle files, which nothing reads again.
 
-    A job of many steps then needs the disk of its largest step and not that of all together.
+    A job of many steps then needs the disk of its largest step and not that of all together. The
+    settings for this hold during the step only, and only where the session has none of its own.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP, None)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    unset = [name for name in _STEP_SETTINGS if settings.get(name, None) is None]
+    for name in unset:
+        settings.set(name, _STEP_SETTINGS[name])
     try:
         return storage.checkpoint(rows, _STEP_OPTIONS)
     finally:
-        if before is None:
-            settings.unset(_SHUFFLE_CLEANUP)
-        else:
-            settings.set(_SHUFFLE_CLEANUP, before)
+        for name in unset:
+            settings.unset(name)
 
 
 def new_folder(spark: SparkSession, folder: str) -> str:
