@@ -16,6 +16,8 @@ MAX_RULES = 11
 # a rule rarely faults a good text, but catches only some of the many kinds of bad ones.
 _PRESUMED_ACCURACY = {GOOD: 0.95, BAD: 0.3}
 _PRESUMED_SHARE = 0.005
+# Rules are not independent, so their agreement overstates them. None is trusted enough for a veto.
+_MAX_ACCURACY = 0.995
 _MAX_STEPS = 200
 _TOLERANCE = 1e-7
 
@@ -74,7 +76,8 @@ class LabelModel:
             right = sum(rows[truth] for pattern, rows in weighed if pattern[rule] == truth)
             cast = sum(rows[truth] for pattern, rows in weighed if pattern[rule] != ABSTAIN)
             presumed = 2 + _PRESUMED_SHARE * cast
-            return (right + presumed * _PRESUMED_ACCURACY[truth]) / (cast + presumed)
+            estimate = (right + presumed * _PRESUMED_ACCURACY[truth]) / (cast + presumed)
+            return min(estimate, _MAX_ACCURACY)
 
         good, total = sum(rows[GOOD] for _, rows in weighed), sum(count for _, count in tallies)
         accuracies = (Accuracy(accuracy(at, GOOD), accuracy(at, BAD)) for at in range(len(rules)))
