@@ -5,7 +5,7 @@ rule is estimated from how the rules agree (`label_model`), and a text is kept b
 probability of being good. Texts are measured by column expressions alone and are never shuffled.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,8 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 REPEAT_WINDOW = 5
 
-# What is counted in the whole text, by name of the count.
+# A stretch of plain lower-case words. One letter in its place changes none of the counts below.
+_PLAIN_STRETCH = "[a-z][a-z ]*[a-z]"
 _COUNTED = {
     "n_symbols": r"[#*$%&|<>]",
     "n_non_letters": r"[^a-z\x20\x09-\x0D\p{L}\p{M}]",
@@ -66,13 +67,19 @@ def text_signals(docs: DataFrame) -> DataFrame:
     """
 
     def of_words(words: Column) -> Column:
-        return _counts(
-            n_words=F.size(words),
-            word_chars=F.length(F.array_join(words, "")),
-            n_distinct_words=F.size(F.array_distinct(words)),
-            n_repeat_words=_words_in_repeats(words),
+        return bind(
+            F.transform(words, lambda word: F.xxhash64(word)),
+            lambda hashes: _counts(
+                n_words=F.size(words),
+                word_chars=F.length(F.concat_ws("", words)),
+                n_distinct_words=F.size(F.array_distinct(hashes)),
+                n_repeat_words=_words_in_repeats(words, _possible_repeats(hashes)),
+            ),
         )
 
+    def of_outline(outline: Column) -> Column:
+        return _counts(**{key: F.regexp_count(outline, F.lit(_COUNTED[key])) for key in _COUNTED})
+
     def of_lines(lines: Column) -> Column:
         def is_open(line: Column) -> Column:
             return ~F.right(F.rtrim(line, F.lit(" \t\r")), F.lit(1)).isin(*_SENTENCE_ENDS)
@@ -84,12 +91,11 @@ def text_signals(docs: DataFrame) -> DataFrame:
         )
 
     text = whole_text()
-    matches = {name: F.regexp_count(text, F.lit(pattern)) for name, pattern in _COUNTED.items()}
     return docs.select(
         *key_columns(),
         bind(F.regexp_extract_all(text, F.lit(WORD), 0), of_words).alias("words"),
         bind(F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)), of_lines).alias("lines"),
-        _counts(**matches).alias("matches"),
+        bind(F.regexp_replace(text, _PLAIN_STRETCH, "a"), of_outline).alias("matches"),
     ).select(*KEY, "words.*", "lines.*", "matches.*")
 
 
@@ -97,15 +103,41 @@ def _counts(**counts: Column) -> Column:
     return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
 
-def _words_in_repeats(words: Column) -> Column:
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW)))
+def _with_twins(ordered: Column, content: Callable[[Column], Column]) -> Column:
+    """The entries of a sorted array whose ``content`` equals that of a neighbour."""
 
-    def repeated_starts(ordered: Column) -> Column:
+    def twins(entries: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
-            return entry.run.isin(F.get(ordered, at - 1).run, F.get(ordered, at + 1).run)
+            return content(entry).isin(*(content(F.get(entries, at + side)) for side in (-1, 1)))
+
+        return F.filter(entries, has_twin)
+
+    return bind(ordered, twins)
 
-        return F.sort_array(F.filter(ordered, has_twin).start)
+
+def _possible_repeats(hashes: Column) -> Column:
+    """The starts of the windows of words that have another's hash; null if there are none."""
+
+    def window(start: Column) -> Column:
+        return F.hash(hashes[start], *(hashes[start + step] for step in range(1, REPEAT_WINDOW)))
+
+    def starts(windows: Column) -> Column:
+        # Hash and start share one long, since plain numbers sort many times faster than structs.
+        placed = F.transform(windows, lambda hashed, start: hashed * F.lit(2**32) + start)
+        twins = _with_twins(F.sort_array(placed), lambda entry: F.shiftright(entry, 32))
+        any_twins = F.size(F.array_distinct(windows)) < F.size(windows)
+        return F.when(any_twins, F.transform(twins, lambda entry: F.pmod(entry, F.lit(2**32))))
+
+    windows = F.transform(F.sequence(F.lit(0), F.size(hashes) - REPEAT_WINDOW), window)
+    return F.when(F.size(hashes) > REPEAT_WINDOW, bind(windows, starts)).cast("array<int>")
+
+
+def _words_in_repeats(words: Column, candidates: Column) -> Column:
+    """How many words the windows cover that start at ``candidates`` and are truly equal."""
+
+    def window(start: Column) -> Column:
+        run = F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW)))
+        return F.struct(run.alias("run"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         def gain(start: Column, at: Column) -> Column:
@@ -113,13 +145,8 @@ def _words_in_repeats(words: Column) -> Column:
 
         return F.aggregate(F.transform(starts, gain), F.lit(0), lambda total, more: total + more)
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda run, at: F.struct(run.alias("run"), at.alias("start")))
-        any_twins = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(any_twins, bind(bind(F.sort_array(placed), repeated_starts), covered))
-
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window)
-    return F.coalesce(F.when(F.size(words) > REPEAT_WINDOW, bind(windows, count)), F.lit(0))
+    repeated = _with_twins(F.sort_array(F.transform(candidates, window)), lambda entry: entry.run)
+    return F.coalesce(bind(F.sort_array(repeated.start), covered), F.lit(0))
 
 
 def judge_quality(
