@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, frame, physical_plan, tuples
 from tests.llm.samples import documents, odd_rows, prose, stored_rows
-from wardloom.llm import jobs
+from wardloom.llm import jobs, mixing
 from wardloom.llm.mixing import Margin, plan_mixture, rake, sample_mixture
 
 
@@ -36,7 +36,8 @@ def test_raking_equals_fitting_a_dense_table(spark):
     assert dict(raked) == pytest.approx(expected, abs=2e-4)
 
 
-def test_the_sample_has_the_target_shares_although_the_margins_are_entangled(shuffling):
+def test_the_sample_has_the_target_shares_of_entangled_margins(shuffling, monkeypatch):
+    monkeypatch.setattr(mixing, "_CELLS_PER_TASK", 0)
     rng, rows = random.Random(2), []
     for doc_id in range(20_000):
         source = rng.choices(["web", "books", None, "spam"], [6, 2, 1, 1])[0]

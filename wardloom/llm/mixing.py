@@ -20,6 +20,8 @@ from wardloom.operators.skew import is_small, lookup_join
 from wardloom.sources.storage import release
 
 _SWEEPS_PER_STEP = 4
+# Up to so many cells are raked within one task, which spares a shuffle per margin and sweep.
+_CELLS_PER_TASK = 100_000
 # Weights above 1 mean certainty. The limit keeps them finite.
 _MAX_WEIGHT = 1e12
 
@@ -120,7 +122,7 @@ def rake(
     cells: DataFrame,
     margins: Sequence[Margin],
     budget: float,
-    tolerance: float = 1e-4,
+    tolerance: float = 1e-5,
     max_sweeps: int = 60,
 ) -> DataFrame:
     """The ``probability`` of each ``cell`` (an array with one level per margin) with ``tokens``.
@@ -131,8 +133,9 @@ def rake(
     """
     counted = cells.where(F.col("tokens") > 0)
     fitted = _with_targets(counted, margins, budget).withColumn("weight", F.lit(1.0))
+    are_few = fitted.count() <= _CELLS_PER_TASK
     for _ in range(0, max_sweeps, _SWEEPS_PER_STEP):
-        swept = previous = fitted
+        previous, swept = fitted, fitted.coalesce(1) if are_few else fitted
         for _ in range(_SWEEPS_PER_STEP):
             swept = _sweep(swept.withColumn("before", _probability()), len(margins))
         fitted = store(swept)
