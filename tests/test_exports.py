@@ -82,7 +82,7 @@ def test_changes_turn_the_stored_export_into_the_new_one(spark, sample_dir, tmp_
 
 def test_profile_errors_are_where_the_structure_is_broken(spark, awkward_dir):
     issues = tuples(api.validate_official_profile(spark, awkward_dir))
-    invariants = {"bad_id": "id-format", "period_order": "per-1"}
+    invariants = {"bad_id": "format", "period_order": "per-1"}
     structural = tuples(sql_table(awkward_dir, api_sql.VALIDATE_PATIENT_RESOURCES))
     assert_same_rows(
         [issue[:3] for issue in issues if issue[3] == "error"],

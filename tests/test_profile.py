@@ -47,12 +47,12 @@ FAULTS = [
     ({"extension": [OBJECTION | {"url": "urn:x"}]}, "extension[0]", "unknown-extension"),
     ({"extension": [{"url": OBJECTION["url"], "valueCode": "O"}]}, "extension[0]", "wrong-type"),
     ({"extension": [{"url": OBJECTION["url"]}]}, "extension[0]", "ext-1"),
-    ({"id": "a b"}, "id", "id-format"),
-    ({"birthDate": "2001-02-30"}, "birthDate", "date-format"),
-    ({"deceasedDateTime": "2020-01-01T10:00"}, "deceasedDateTime", "date-format"),
-    ({"identifier": [{"system": "no uri"}]}, "identifier[0].system", "uri-format"),
-    ({"language": " fr"}, "language", "code-format"),
-    ({"photo": [{"hash": "A"}]}, "photo[0].hash", "base64Binary-format"),
+    ({"id": "a b"}, "id", "format"),
+    ({"birthDate": "2001-02-30"}, "birthDate", "format"),
+    ({"deceasedDateTime": "2020-01-01T10:00"}, "deceasedDateTime", "format"),
+    ({"identifier": [{"system": "no uri"}]}, "identifier[0].system", "format"),
+    ({"language": " fr"}, "language", "format"),
+    ({"photo": [{"hash": "A"}]}, "photo[0].hash", "format"),
     ({"telecom": [{"rank": 0}]}, "telecom[0].rank", "integer-range"),
     ({"name": [{"family": "x" * (2**20 + 1)}]}, "name[0].family", "string-too-long"),
     ({"name": [{"family": "A\x01"}]}, "name[0].family", "string-control-character"),

@@ -1,5 +1,6 @@
 """The results of the API jobs in DuckDB's SQL."""
 
+from wardloom.jobs.addresses_sql import REPAIR_POST_CODES
 from wardloom.jobs.common_sql import for_each, rules_broken, search_form, using
 from wardloom.jobs.consolidation_sql import CONSOLIDATE_PATIENTS, with_stages
 from wardloom.jobs.identities_sql import RESOLVE_KEY_CHAINS
@@ -66,7 +67,7 @@ VALIDATE_PATIENT_RESOURCES = using(
     + _elements("places", "path || '.line'", "a.line", "t"),
 )
 
-_PRUNED_TABLE = f"""
+_PRUNED = """
     SELECT * REPLACE (
         nullif(id, '') AS id,
         [struct_update(i, value := nullif(i.value, '')) FOR i IN identifier] AS identifier,
@@ -79,12 +80,42 @@ _PRUNED_TABLE = f"""
             country := nullif(a.country, ''),
             period := CASE WHEN coalesce(a.period.start, a.period.end) IS NOT NULL THEN a.period END
         ) FOR a IN address] END AS address)
-    FROM ({PUBLISH_PATIENT_TABLE})"""
+    FROM unpruned"""
+_PRUNED_TABLE = using(_PRUNED, unpruned=PUBLISH_PATIENT_TABLE)
 
 EXPORT_PRUNED_RESOURCES = f"""
     SELECT ipp, lean.fhir_json, lean.fhir_json <> whole.fhir_json AS pruned
     FROM ({documents(_PRUNED_TABLE)}) lean JOIN ({PATIENT_DOCUMENTS}) whole USING (ipp)"""
 
+# Of the profile's rules, a pruned document of ordinary size can break only these two.
+RELEASE_VALID_RESOURCES = using(
+    f"""
+    SELECT ipp, errors = [] AS released, coalesce(repaired_count, 0)::INT AS repaired_count,
+        errors, fhir_json
+    FROM ({documents("FROM sent")}) JOIN faults USING (ipp) LEFT JOIN mended USING (ipp)""",
+    resources=PUBLISH_PATIENT_TABLE,
+    checked=f"SELECT DISTINCT * EXCLUDE (ipp) FROM ({REPAIR_POST_CODES})",
+    mended="""
+        SELECT ipp, list(struct_update(a, postalCode := final_code) ORDER BY place) AS history,
+            count(*) FILTER (status = 'repaired') AS repaired_count
+        FROM (
+            SELECT ipp, unnest(address) AS a, generate_subscripts(address, 1) AS place
+            FROM resources)
+        JOIN checked ON ligne_adresse IS NOT DISTINCT FROM a.line[1]
+            AND ville IS NOT DISTINCT FROM a.city AND code_postal IS NOT DISTINCT FROM a.postalCode
+        GROUP BY ipp""",
+    unpruned="""
+        SELECT * EXCLUDE (history) REPLACE (history AS address)
+        FROM resources LEFT JOIN mended USING (ipp)""",
+    sent=_PRUNED,
+    faults="""
+        SELECT ipp, [rule FOR rule IN [
+            if(regexp_full_match(id, '[A-Za-z0-9.-]{1,64}'), NULL, 'format'),
+            if(list_bool_or([a.period.end < a.period.start FOR a IN address]), 'per-1', NULL)
+        ] IF rule IS NOT NULL] AS errors
+        FROM sent""",
+)
+
 _CONSENT = without_nulls(
     """{
     'resourceType': 'Consent', 'id': sha256(ipp), 'status': 'active',

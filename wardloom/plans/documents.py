@@ -30,13 +30,13 @@ class Uris:
 DEFAULT_URIS = Uris()
 
 
-def patient_table(consolidated: DataFrame, run_date: date, uris: Uris = DEFAULT_URIS) -> DataFrame:
-    """``ipp`` and the members of each Patient as nested columns.
+def patient_members(run_date: date, uris: Uris = DEFAULT_URIS) -> dict[str, Column]:
+    """The members of a Patient, in their order, as expressions over a consolidated record.
 
     A record is active before the day its validity ends. Death does not end it.
     """
     valid_until = F.col("date_fin_validite")
-    members = {
+    return {
         "resourceType": F.lit("Patient"),
         "id": F.col("ipp"),
         "identifier": fhir.identifiers(F.col("ipp"), F.col("ipp_anciens"), uris.identifier_system),
@@ -48,6 +48,11 @@ def patient_table(consolidated: DataFrame, run_date: date, uris: Uris = DEFAULT_
         "address": F.coalesce(F.transform("adresses", fhir.postal_address), F.array()),
         "extension": fhir.boolean_extension(uris.extension_url, F.col("opposition")),
     }
+
+
+def patient_table(consolidated: DataFrame, run_date: date, uris: Uris = DEFAULT_URIS) -> DataFrame:
+    """``ipp`` and the `patient_members` of each Patient as nested columns."""
+    members = patient_members(run_date, uris)
     return consolidated.select("ipp", *(value.alias(name) for name, value in members.items()))
 
 

@@ -13,6 +13,7 @@ from wardloom.plans.population import ADDRESS_ORDER, Population
 from wardloom.sources.storage import checkpoint
 
 PLACE = ("town", "street", "house_number")
+REPAIRED = "repaired"
 
 
 def with_street(addresses: DataFrame) -> DataFrame:
@@ -61,13 +62,19 @@ def _official(street_list: DataFrame) -> DataFrame:
 
 
 def repaired_post_codes(addresses: DataFrame, street_list: DataFrame) -> DataFrame:
+    """Key, line, town and post code of each cleaned address, `with_checked_post_code`."""
+    shown = addresses.select("ipp", "ligne_adresse", "ville", "code_postal")
+    return with_checked_post_code(shown, street_list)
+
+
+def with_checked_post_code(addresses: DataFrame, street_list: DataFrame) -> DataFrame:
     """Judge each cleaned address's post code by those of its street, or else of its town.
 
-    A code is replaced only if the street list leaves exactly one possibility.
+    Adds the ``status`` and the ``final_code``. A code is replaced only if the street list leaves
+    exactly one possibility.
     """
     official, small = _official(street_list), is_small(street_list)
-    shown = ("ipp", "ligne_adresse", "ville", "code_postal")
-    rows = with_place(addresses.select(*shown))
+    rows = with_place(addresses)
     for name, keys in (("street_codes", ["town", "street"]), ("town_codes", ["town"])):
         known = official.groupBy(*keys).agg(F.sort_array(F.collect_set("code_postal")).alias(name))
         rows = lookup_join(rows, known, keys, "left", small)
@@ -76,11 +83,11 @@ def repaired_post_codes(addresses: DataFrame, street_list: DataFrame) -> DataFra
     verdicts = {
         "unknown_town": candidates.isNull(),
         "valid": F.array_contains(candidates, entered),
-        "repaired": F.size(candidates) == 1,
+        REPAIRED: F.size(candidates) == 1,
     }
     status = first_that_applies(verdicts, "ambiguous")
-    final = F.when(status == "repaired", candidates[0]).otherwise(entered)
-    return rows.select(*shown, status.alias("status"), final.alias("final_code"))
+    final = F.when(status == REPAIRED, candidates[0]).otherwise(entered)
+    return rows.select(*addresses.columns, status.alias("status"), final.alias("final_code"))
 
 
 def misspelt_streets(addresses: DataFrame, street_list: DataFrame, max_distance: int) -> DataFrame:

@@ -122,11 +122,15 @@ class Population:
         shuffle. Lists are built last, from distinct entries and for active keys only: a key with
         millions of rows costs no more memory than its document.
         """
+        return self.consolidated_with(self.distinct_addresses)
+
+    def consolidated_with(self, addresses: DataFrame, *more_fields: str) -> DataFrame:
+        """`consolidated` from the `distinct_addresses` with some further fields to keep."""
         former = self._only_active(identity.former_keys(self.key_map))
-        addresses = self._only_active(self.distinct_addresses)
+        entry = F.struct(*ADDRESS_ORDER, *more_fields)
         return self.patients_with(
             nest(former, ["ipp"], F.col("former_ipp"), "ipp_anciens"),
-            nest(addresses, ["ipp"], F.struct(*ADDRESS_ORDER), "adresses"),
+            nest(self._only_active(addresses), ["ipp"], entry, "adresses"),
             self.standing_answers,
         )
 

@@ -4,7 +4,6 @@ The table's schema is walked side by side with the definitions in `wardloom.pati
 gives one column expression, with checks for exactly the members that the table can hold.
 """
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -48,10 +47,8 @@ def issues(table: DataFrame, uris: Uris = DEFAULT_URIS) -> DataFrame:
     extension is unknown. The document as a whole has the path ``Patient``.
     """
     members = table.drop("ipp")
-    document = _Object(F.struct(*members.columns), members.schema)
-    checker = _Checker(uris.extension_url, document)
-    found = checker.check_object(document, F.lit("Patient"), "Patient")
-    return table.select("ipp", F.inline(F.array_compact(found))).select(
+    found = _violations(F.struct(*members.columns), members.schema, uris)
+    return table.select("ipp", F.inline(found)).select(
         "ipp",
         F.regexp_replace("path", r"\APatient\.", "").alias("path"),
         F.translate("rule", "_", "-").alias("rule"),
@@ -59,6 +56,18 @@ def issues(table: DataFrame, uris: Uris = DEFAULT_URIS) -> DataFrame:
     )
 
 
+def broken_rules(document: Column, schema: StructType, uris: Uris = DEFAULT_URIS) -> Column:
+    """The rules of `issues` with severity error that a Patient struct breaks, ascending."""
+    rules = F.array_except(_violations(document, schema, uris)["rule"], F.lit(list(WARNINGS)))
+    return F.sort_array(F.transform(rules, lambda rule: F.translate(rule, "_", "-")))
+
+
+def _violations(value: Column, schema: StructType, uris: Uris) -> Column:
+    document = _Object(value, schema)
+    checker = _Checker(uris.extension_url, document)
+    return F.array_compact(checker.check_object(document, F.lit("Patient"), "Patient"))
+
+
 @dataclass(frozen=True)
 class _Object:
     """A struct column, of which members that its schema lacks can be asked for too."""
@@ -220,9 +229,8 @@ def _primitive_rules(value: Column, kind: str, codes: tuple[str, ...]) -> dict[s
         return {}
     malformed = ~text.rlike(rf"\A(?=[\s\S])(?:{TEXT_FORMATS[kind]})\z")
     if kind in ("date", "dateTime", "instant"):
-        impossible = text.isNotNull() & ~is_partial_date(F.substring(text, 1, 10))
-        return {"date_format": malformed | impossible}
-    return {f"{re.sub('absoluteUri|canonical|url', 'uri', kind)}_format": malformed}
+        malformed |= text.isNotNull() & ~is_partial_date(F.substring(text, 1, 10))
+    return {"format": malformed}
 
 
 def _is_later(start: Column, end: Column) -> Column:
