@@ -62,6 +62,8 @@ def test_only_a_measured_small_table_is_broadcast(sides, monkeypatch):
         "conflicting_duplicates",
         "superseded_addresses",
         "resolve_key_chains",
+        "merge_confirmed_duplicates",
+        "release_valid_resources",
         "relocation_flows",
         "patient_history",
         "quarantine_csv_lines",

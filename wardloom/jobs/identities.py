@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from wardloom.jobs import EXTRACT_DATE
 from wardloom.operators.minhash import BAND_WIDTH
 from wardloom.operators.reshape import stack
-from wardloom.plans import duplicates, linkage, registry
+from wardloom.plans import duplicates, linkage, merges, registry
 from wardloom.plans.population import Population
+from wardloom.session import together
 from wardloom.sources import storage
 from wardloom.sources.layouts import REGISTRY, REVIEWED_PAIRS
 from wardloom.sources.sinks import write_table
-from wardloom.sources.tables import read_table
+from wardloom.sources.tables import TableFolder, read_table
 
 TRAINING_CUTOFF = date(2023, 1, 1)
 MODEL_FOLDER = "matcher_model"
@@ -91,6 +92,28 @@ def person_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.person_clusters(Population.read(spark, data_dir), reviews)
 
 
+def merge_confirmed_duplicates(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date = EXTRACT_DATE
+) -> DataFrame:
+    """Merge the keys that clerks found to be one person, unless their verdicts disagree.
+
+    Writes ``registry_after_merges``, a copy of the registry in the extract's layout, and
+    ``merges_to_review``, the verdicts within each group that is held back. ``merge_decisions``,
+    which is returned, has ``(ipp, principal_ipp, key_count, action)`` for each key of a group, the
+    action being keep, retire or hold.
+    """
+    tables, out_dir = TableFolder(spark, data_dir), storage.output_folder(spark, out_dir)
+    decisions, held = merges.decide(tables)
+    decisions = write_table(decisions, f"{out_dir}/merge_decisions")
+    merged = merges.merged_registry(tables[REGISTRY], decisions, run_date)
+    together(
+        spark,
+        lambda: write_table(merged, f"{out_dir}/registry_after_merges"),
+        lambda: write_table(held, f"{out_dir}/merges_to_review"),
+    )
+    return decisions
+
+
 def learn_duplicate_matcher(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of the identity jobs in DuckDB's SQL."""
 
-from wardloom.jobs.common_sql import distance, rules_broken, search_form, using
+from wardloom.jobs.common_sql import distance, rules_broken, search_form, trimmed, using
 from wardloom.jobs.consolidation_sql import with_stages
 
 _OF_KEY = "FROM registry_rows o WHERE o.ipp = r.ipp"
@@ -102,3 +102,30 @@ PERSON_CLUSTERS = with_stages(
             WHERE r.origin < e.other)
         SELECT ipp, min(origin) AS cluster_ipp FROM reach GROUP BY ipp""",
 )
+
+MERGE_CONFIRMED_DUPLICATES = with_stages(
+    """
+    SELECT ipp, principal_ipp, key_count,
+        CASE WHEN principal_ipp IN (FROM disputed) THEN 'hold'
+            WHEN ipp = principal_ipp THEN 'keep' ELSE 'retire' END AS action
+    FROM members""",
+    usable=f"""
+        FROM ({RESOLVE_KEY_CHAINS})
+        WHERE outcome = 'resolved' AND end_ipp IN (SELECT ipp FROM records)""",
+    verdicts=f"""
+        SELECT a.end_ipp AS a, b.end_ipp AS b, meme_personne FROM paires_revues
+        JOIN usable a ON a.ipp = {trimmed("ipp_a")} JOIN usable b ON b.ipp = {trimmed("ipp_b")}
+        WHERE a.end_ipp <> b.end_ipp""",
+    edges="SELECT unnest([a, b]) AS one, unnest([b, a]) AS other FROM verdicts WHERE meme_personne",
+    members=f"""
+        WITH RECURSIVE reach AS (
+            SELECT one AS ipp, one AS mate FROM edges
+            UNION
+            SELECT r.ipp, e.other FROM reach r JOIN edges e ON e.one = r.mate)
+        SELECT r.ipp, first(mate ORDER BY date_modification NULLS LAST, mate) AS principal_ipp,
+            count(*) AS key_count
+        FROM reach r JOIN ({REGISTRY_CURRENT_STATE}) s ON s.ipp = r.mate GROUP BY r.ipp""",
+    disputed="""
+        SELECT x.principal_ipp FROM verdicts JOIN members x ON x.ipp = a JOIN members y ON y.ipp = b
+        WHERE NOT meme_personne AND x.principal_ipp = y.principal_ipp""",
+)

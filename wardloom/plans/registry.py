@@ -67,7 +67,12 @@ def resolve_chains(registry: DataFrame) -> DataFrame:
 
     The outcome is resolved at an active key; otherwise orphan, bad_status, unregistered or cycle.
     """
-    state = checkpoint(current_state(registry).select("ipp", "statut", "ipp_principal"))
+    state = current_state(registry).select("ipp", "statut", "ipp_principal")
+    return follow_merges(checkpoint(state))
+
+
+def follow_merges(state: DataFrame) -> DataFrame:
+    """`resolve_chains` from a stored `current_state`."""
     outcome = first_that_applies(
         {
             RESOLVED: identity.is_active(),
