@@ -1,5 +1,7 @@
 """Honour and monitor patients' objections to the use of their data for research."""
 
+import os
+import secrets
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,14 +9,18 @@ from pyspark.sql import functions as F
 
 from wardloom.jobs import EXTRACT_DATE
 from wardloom.operators.reshape import stack
-from wardloom.plans import duplicates, estimates, research
+from wardloom.plans import duplicates, estimates, research, studies
 from wardloom.plans.population import Population
 from wardloom.session import together
 from wardloom.sources.layouts import REVIEWED_PAIRS
 from wardloom.sources.sinks import write_table
-from wardloom.sources.storage import checkpoint, output_folder
+from wardloom.sources.storage import checkpoint, output_folder, release
 from wardloom.sources.tables import read_table
 
+SECRET_VARIABLE = "WARDLOOM_STUDY_SECRET"
+# A fixed default would let anyone with this code recompute the pseudonyms.
+_PROCESS_SECRET = secrets.token_hex()
+
 
 def research_cohort(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Release the records of patients known not to object; of all others, only key and reason.
@@ -34,6 +40,42 @@ def research_cohort(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return stack(rows.select(*decision) for rows in stored)
 
 
+def export_research_dataset(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_date: date = EXTRACT_DATE,
+    k: int = studies.MIN_GROUP_SIZE,
+    secret: str | None = None,
+) -> DataFrame:
+    """Export the released patients under pseudonyms, with traits that at least ``k`` share.
+
+    ``research_dataset`` is for the researchers: pseudonym, sex, birth period and area.
+    ``research_keys`` stays with the hospital: each key with its pseudonym and level of coarsening,
+    both null for a patient who stands out at every level and is withheld. Returns the two joined.
+
+    A pseudonym depends only on the key and the study's ``secret``, by default the environment
+    variable `SECRET_VARIABLE`. Without either, a random secret serves until Python exits, and later
+    deliveries cannot be linked to this one.
+    """
+    out_dir = output_folder(spark, out_dir)
+    if secret is None:
+        secret = os.environ.get(SECRET_VARIABLE, _PROCESS_SECRET)
+    traits = checkpoint(studies.released_traits(Population.read(spark, data_dir), run_date))
+    patients = studies.anonymised(traits, k, secret)
+    keys = patients.select("ipp", "pseudonym", "level")
+    shown = patients.dropna(subset="level").select("pseudonym", *studies.TRAITS)
+    # Rows arrive in the order of their keys, which the files must not give away.
+    shown = shown.repartition("pseudonym").sortWithinPartitions("pseudonym")
+    stored_keys, dataset = together(
+        spark,
+        lambda: write_table(keys, f"{out_dir}/research_keys"),
+        lambda: write_table(shown, f"{out_dir}/research_dataset"),
+    )
+    release(traits)
+    return stored_keys.join(dataset, "pseudonym", "left").select(*patients.columns)
+
+
 def consent_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how completely choices are collected, by sex and birth decade, with subtotals.
 

@@ -1,5 +1,6 @@
 """The results of the research jobs in DuckDB's SQL."""
 
+from wardloom.jobs.addresses_sql import CURRENT_ADDRESS
 from wardloom.jobs.common_sql import using
 from wardloom.jobs.consolidation_sql import LATEST_ANSWER_FIRST, with_stages
 from wardloom.jobs.identities_sql import PERSON_CLUSTERS
@@ -13,6 +14,34 @@ RESEARCH_COHORT = with_stages(
     FROM published p LEFT JOIN standing s ON s.ipp = p.ipp"""
 )
 
+
+def _placed(level: int, birth_period: str, area: str) -> str:
+    """The patients placed up to a level: those of the level before, and the groups of ten here."""
+    earlier = f"placed_{level - 1}"
+    return f"""
+        SELECT * FROM (
+            SELECT ipp, {level} AS level, sexe, {birth_period} AS birth_period, {area} AS area
+            FROM people {f"ANTI JOIN {earlier} USING (ipp)" if level else ""})
+        QUALIFY count(*) OVER (PARTITION BY sexe, birth_period, area) >= 10
+        {f"UNION ALL FROM {earlier}" if level else ""}"""
+
+
+# The research dataset without its pseudonyms, which depend on a secret.
+COARSENED_RESEARCH_TRAITS = with_stages(
+    "SELECT ipp, p.* EXCLUDE (ipp) FROM people LEFT JOIN placed_3 p USING (ipp)",
+    people=f"""
+        SELECT ipp, sexe,
+            coalesce((nullif(date_naissance, DATE '1900-01-01')::VARCHAR)[:4], 'unknown') AS born,
+            if(born = 'unknown', born, born[:3] || '0-' || born[:3] || '9') AS ten_years,
+            if(regexp_full_match(code_postal, '[0-9]{{5}}'), code_postal[:2], 'unknown') AS home
+        FROM published JOIN ({RESEARCH_COHORT}) USING (ipp) JOIN ({CURRENT_ADDRESS}) USING (ipp)
+        WHERE released""",
+    placed_0=_placed(0, "born", "home"),
+    placed_1=_placed(1, "ten_years", "home"),
+    placed_2=_placed(2, "ten_years", "'*'"),
+    placed_3=_placed(3, "'*'", "'*'"),
+)
+
 CONSENT_COVERAGE = with_stages(
     """
     SELECT coalesce(sex, 'all') AS sexe, coalesce(decade, 'all') AS birth_decade,

@@ -24,15 +24,19 @@ from wardloom.sources.storage import checkpoint
 AGE_BANDS = {"80+": 80, "65-79": 65, "40-64": 40, "18-39": 18, "0-17": 0}
 
 
-def with_current_address(population: Population, run_date: date) -> DataFrame:
-    """The published records, each with the fields of its latest address valid on ``run_date``."""
+def latest_homes(population: Population, run_date: date) -> DataFrame:
+    """Per reference key, the latest of its addresses valid on ``run_date``, and their number."""
     today = F.lit(run_date)
     current = population.distinct_addresses.where(
         (address_use(F.col("type_adresse")) == "home")
         & today.between(F.coalesce("date_debut", today), F.coalesce("date_fin", today))
     )
-    latest = greatest_per_key(current, ["ipp"], ADDRESS_ORDER, current_count=F.count("*"))
-    return population.patients_with(latest)
+    return greatest_per_key(current, ["ipp"], ADDRESS_ORDER, current_count=F.count("*"))
+
+
+def with_current_address(population: Population, run_date: date) -> DataFrame:
+    """The published records, each with the fields of its latest address valid on ``run_date``."""
+    return population.patients_with(latest_homes(population, run_date))
 
 
 def current_addresses(population: Population, run_date: date) -> DataFrame:
