@@ -19,7 +19,7 @@ def full_reject_ledger(spark: SparkSession, data_dir: str, out_dir: str | None =
     ``rejects_full`` gets ``(source, ipp, reason, raw_values)``. A row that only loses to a
     duplicate or a newer entry is not listed.
     """
-    ledger = rejects.full_ledger(Population.read(spark, data_dir))
+    ledger = rejects.full_ledger(Population(TableFolder(spark, data_dir, spread=False)))
     return write_table(ledger, f"{output_folder(spark, out_dir)}/rejects_full")
 
 

@@ -15,16 +15,18 @@ _BYTES_PER_TASK = 256 * 1024
 _MIN_SPREAD = 4
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` with its declared schema, or else ``<name>.csv``.
 
     Either may be a file or a folder of files. A declared column that the files lack is null.
+    A job that does little with each row should not ``spread`` them to `use_idle_cores`.
     """
     if _is_csv(spark, folder, name):
         rows = read_raw_csv(spark, f"{folder}/{name}.csv")
         return conform(rows, StructType.fromDDL(SCHEMAS[name]))
     path = f"{folder}/{name}.parquet"
-    return use_idle_cores(spark.read.schema(SCHEMAS[name]).parquet(path), path)
+    scan = spark.read.schema(SCHEMAS[name]).parquet(path)
+    return use_idle_cores(scan, path) if spread else scan
 
 
 def _is_csv(spark: SparkSession, folder: str, name: str) -> bool:
@@ -52,9 +54,10 @@ def use_idle_cores(scan: DataFrame, path: str) -> DataFrame:
 class TableFolder(Tables):
     """The tables of a folder by name. Only those that a job asks for have to exist."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, spread: bool = True):
         self._spark = spark
         self._folder = folder
+        self._spread = spread
         self._opened: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
@@ -63,7 +66,7 @@ class TableFolder(Tables):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = read_table(self._spark, self._folder, name)
+            self._opened[name] = read_table(self._spark, self._folder, name, self._spread)
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
