@@ -1,6 +1,7 @@
 """The Jaccard join against a comparison of all pairs. The texts are made up."""
 
 import random
+from collections import defaultdict
 from itertools import combinations
 
 import pytest
@@ -9,7 +10,7 @@ from tests.helpers import assert_same_rows, frame, tuples
 from tests.llm.samples import documents, last_if_null, mutated, odd_rows, prose, stored_rows
 from wardloom.llm import jobs
 from wardloom.llm.components import components
-from wardloom.llm.jaccard_join import drop_near_duplicates, similar_groups
+from wardloom.llm.jaccard_join import drop_near_duplicates, similar_groups, similar_pairs
 
 REPORTED = ("doc_id", "n_shingles", "component_id", "group_size")
 
@@ -60,6 +61,33 @@ def test_groups_equal_brute_force(shuffling, n, percent):
     assert_same_rows(groups.select(*REPORTED), list(brute_force(rows, n, percent)))
 
 
+@pytest.mark.parametrize(("n", "percent"), [(3, 90), (1, 50)])
+def test_pairs_and_link_counts_equal_brute_force(shuffling, n, percent):
+    def is_linked(a, b):
+        return bool(a & b) and 100 * len(a & b) >= percent * len(a | b)
+
+    rows = sorted(near_copies(n), key=lambda row: last_if_null(row[0]))
+    sets = [(doc_id, frozenset(shingles(text, n))) for doc_id, text in rows]
+    classes = defaultdict(list)
+    for doc_id, grams in sets:
+        classes[grams].append(doc_id)
+    links = [
+        (classes[a][0], classes[b][0], len(a & b), len(a & b) / len(a | b))
+        for a, b in combinations(classes, 2)
+        if is_linked(a, b)
+    ]
+    membership = [
+        (doc_id, classes[a][0], len(classes[a]), sum(is_linked(a, b) for _, b in sets) - 1)
+        if a
+        else (doc_id, doc_id, 1, 0)
+        for doc_id, a in sets
+    ]
+
+    pairs, members = similar_pairs(documents(shuffling, rows), n, percent / 100)
+    assert_same_rows(pairs, links)
+    assert_same_rows(members.drop("text_hash"), membership)
+
+
 def test_relays_change_nothing(spark, relayed):
     rows = near_copies(0)
     groups = similar_groups(documents(spark, rows, 8))
@@ -88,6 +116,7 @@ def test_one_row_of_each_group_stays_however_long(spark):
 
 def test_an_empty_table_has_no_groups(spark):
     assert tuples(drop_near_duplicates(documents(spark, []))) == []
+    assert list(map(tuples, similar_pairs(documents(spark, [])))) == [[], []]
 
 
 def test_the_job_equals_brute_force(spark, sample_dir):

@@ -8,14 +8,16 @@ Which pairs are counted is settled by filters that lose no link:
 
 - N-grams of a single document overlap with nothing and are not stored; equal sets count as one.
 - Linked sets share an n-gram near the start of both, and have enough n-grams left after it.
-- Each such n-gram's holders are first compared with one central holder. Only the pairs that this
-  leaves in different components are compared next, so a mass of near copies costs linear work.
+- Where only groups are wanted, each such n-gram's holders are first compared with one central
+  holder. Only the pairs that this leaves in different components are compared next, so a mass of
+  near copies costs linear work.
 
 N-grams are told apart by hashes of 57 bits or more.
 """
 
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -56,17 +58,9 @@ def similar_groups(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataF
     Repeated rows are copies of each other. Null ids come last, so a group of nothing else has a
     null ``component_id``. Other columns are ignored, and an empty table gives an empty result.
     """
-    if n < 1 or not 0 < threshold <= 1:
-        raise ValueError("n must be positive, and the threshold above 0 and at most 1")
-    bar = _Threshold(*Fraction(threshold).limit_denominator(10**6).as_integer_ratio())
+    bar = _Threshold.of(threshold)
     sets = _ordered_sets(docs, n, bar)
-    linkable = sets.where(F.col("digest").isNotNull())
-    copies = store(
-        linkable.groupBy("digest").agg(
-            F.min("node").alias("node"), F.count("*").alias("rows"), F.min(_rank()).alias("first")
-        )
-    )
-    distinct = store(linkable.join(copies, "node", "left_semi").drop(*KEY, "digest"))
+    copies, distinct = _classes(sets)
     roots = _connect(distinct, bar)
 
     copies_by_root = store(_with_root(copies, roots))
@@ -74,12 +68,7 @@ def similar_groups(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataF
         F.sum("rows").alias("group_size"), F.min("first").alias("first")
     )
     groups = salted_join(copies_by_root.select("digest", "root"), totals, ["root"]).drop("root")
-    narrow = (*KEY, "size", "digest")
-    grouped = salted_join(linkable.select(*narrow), groups, ["digest"]).unionByName(
-        sets.where(F.col("digest").isNull()).select(
-            *narrow, F.lit(1).cast("long").alias("group_size"), _rank().alias("first")
-        )
-    )
+    grouped = _per_row(sets, groups, group_size=1)
     result = store(
         grouped.select(
             *KEY,
@@ -93,6 +82,48 @@ def similar_groups(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataF
     return result
 
 
+def similar_pairs(
+    docs: DataFrame, n: int = 5, threshold: float = 0.8
+) -> tuple[DataFrame, DataFrame]:
+    """Every link of `similar_groups`, between *classes* of equal sets, and the class of each row.
+
+    A class goes by its smallest id. The first result has ``class_a``, ``class_b``, their
+    ``overlap`` in n-grams and their ``similarity``, once per linked pair and smaller id first. The
+    second has one row per input row: `KEY`, ``class_id``, ``class_size`` and ``n_links``, the
+    number of other rows that it is linked to, those of its class included.
+
+    Copies cost nothing, but different near copies have quadratically many links; `similar_groups`
+    avoids that. Odd rows are treated as there, and an id with several texts names several classes.
+    """
+    bar = _Threshold.of(threshold)
+    sets = _ordered_sets(docs, n, bar)
+    copies, distinct = _classes(sets)
+    postings = _postings(distinct)
+    smaller = postings.where(bar.can_be_smaller()).select("gram", *_other())
+    candidates = store(_pairs(salted_join(postings, smaller, ["gram"]).where(_is_later()), bar))
+    overlaps = store(_linked_overlaps(candidates, distinct, bar))
+
+    partners = copies.select("node", "rows", "first").toDF("other", "other_rows", "other_first")
+    named = salted_join(overlaps, copies.drop("digest"), ["node"])
+    links = store(salted_join(named, partners, ["other"], heavy=heavy_keys(overlaps, ["other"])))
+    ends = links.select("node", "other_rows").union(links.select("other", "rows"))
+    beyond = ends.groupBy("node").agg(F.sum("other_rows").alias("beyond"))
+    n_links = (F.col("rows") - 1 + F.coalesce("beyond", F.lit(0))).alias("n_links")
+    classes = copies.join(beyond, "node", "left").select("digest", "first", "rows", n_links)
+    members = _per_row(sets, classes, rows=1, n_links=0)
+    members = members.select(*KEY, "first.doc_id", "rows", "n_links")
+    members = store(members.toDF(*KEY, "class_id", "class_size", "n_links"))
+    release(sets, copies, distinct, candidates, overlaps)
+
+    pairs = links.select(
+        F.least("first", "other_first")["doc_id"].alias("class_a"),
+        F.greatest("first", "other_first")["doc_id"].alias("class_b"),
+        "overlap",
+        F.expr("overlap / (size + other_size - overlap)").alias("similarity"),
+    )
+    return pairs, members
+
+
 def drop_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep, with all its columns, the first row of each of the `similar_groups`.
 
@@ -109,6 +140,25 @@ def _rank() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("unnamed"), *KEY)
 
 
+def _classes(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``node``, ``rows`` and ``first`` row of each digest, and the sets of those nodes."""
+    linkable = sets.where(F.col("digest").isNotNull())
+    copies = store(
+        linkable.groupBy("digest").agg(
+            F.min("node").alias("node"), F.count("*").alias("rows"), F.min(_rank()).alias("first")
+        )
+    )
+    return copies, store(linkable.join(copies, "node", "left_semi").drop(*KEY, "digest"))
+
+
+def _per_row(sets: DataFrame, by_digest: DataFrame, **alone: int) -> DataFrame:
+    """Each row with what holds for its digest; one without is ``first``, with counts ``alone``."""
+    rows, is_linkable = sets.select(*KEY, "size", "digest"), F.col("digest").isNotNull()
+    counts = {name: F.lit(count).cast("long") for name, count in alone.items()}
+    singles = rows.where(~is_linkable).withColumns({**counts, "first": _rank()})
+    return salted_join(rows.where(is_linkable), by_digest, ["digest"]).unionByName(singles)
+
+
 @dataclass(frozen=True)
 class _Threshold:
     """The similarity ``shared / total`` in whole numbers, so that no tie is lost to rounding."""
@@ -116,6 +166,12 @@ class _Threshold:
     shared: int
     total: int
 
+    @classmethod
+    def of(cls, similarity: float) -> Self:
+        if not 0 < similarity <= 1:
+            raise ValueError("the threshold must be above 0 and at most 1")
+        return cls(*Fraction(similarity).limit_denominator(10**6).as_integer_ratio())
+
     def is_met(self, overlap: Column, size: Column, other_size: Column) -> Column:
         return overlap * (self.total + self.shared) >= (size + other_size) * self.shared
 
@@ -124,8 +180,14 @@ class _Threshold:
         overlap = F.least("left", "other_left")
         return self.is_met(overlap, F.col("size"), F.col("other_size"))
 
+    def can_be_smaller(self) -> Column:
+        """The smaller set of a link needs as much overlap as with a set of its own size."""
+        return self.is_met(F.col("left"), F.col("size"), F.col("size"))
+
 
 def _ordered_sets(docs: DataFrame, n: int, bar: _Threshold) -> DataFrame:
+    if n < 1:
+        raise ValueError("n must be positive")
     corpus = BlockedCorpus(docs)
     census = corpus.exchange(Census(), _BYTES_PER_WORD * Census.RECORDS_PER_BUCKET)
 
@@ -205,11 +267,15 @@ def _cut_sets(
     )
 
 
-def _connect(sets: DataFrame, bar: _Threshold) -> DataFrame:
-    """``(node, root)`` for the linked ones among distinct ``sets``."""
+def _postings(sets: DataFrame) -> DataFrame:
     # `left` counts a set's n-grams from this one on: the most that an overlap from here can have.
     postings = sets.select("node", "size", "n_shared", F.posexplode("prefix").alias("at", "gram"))
-    postings = postings.select("gram", "node", "size", F.expr("n_shared - at").alias("left"))
+    return postings.select("gram", "node", "size", F.expr("n_shared - at").alias("left"))
+
+
+def _connect(sets: DataFrame, bar: _Threshold) -> DataFrame:
+    """``(node, root)`` for the linked ones among distinct ``sets``."""
+    postings = _postings(sets)
     heavy = heavy_keys(postings, ["gram"])
 
     centrality = F.struct(F.col("left") / F.col("size"), -F.col("size"), "node")
@@ -219,8 +285,7 @@ def _connect(sets: DataFrame, bar: _Threshold) -> DataFrame:
     first_roots = components(_links(first_pairs, sets, bar))
 
     placed = store(_with_root(postings, first_roots))
-    # The smaller set of a link needs as much overlap as with a set of its own size.
-    smaller = placed.where(bar.is_met(F.col("left"), F.col("size"), F.col("size")))
+    smaller = placed.where(bar.can_be_smaller())
     smaller = smaller.select("gram", F.col("root").alias("other_root"), *_other())
     best_cases = smaller.groupBy("gram", "other_root").agg(
         F.min("other_size").alias("other_size"), F.max("other_left").alias("other_left")
@@ -230,10 +295,7 @@ def _connect(sets: DataFrame, bar: _Threshold) -> DataFrame:
         (F.col("root") != F.col("other_root")) & is_larger & bar.can_be_met()
     )
     crossing = hopeful.drop("other_size", "other_left").join(smaller, ["gram", "other_root"])
-    is_later = F.struct("size", "node") > F.struct(
-        F.col("other_size").alias("size"), F.col("other").alias("node")
-    )
-    open_pairs = store(_pairs(crossing.where(is_later), bar))
+    open_pairs = store(_pairs(crossing.where(_is_later()), bar))
     roots = components(first_roots.union(_links(open_pairs, sets, bar)))
     release(first_pairs, first_roots, placed, open_pairs)
     return roots
@@ -244,12 +306,21 @@ def _other() -> list[Column]:
     return [F.col(name).alias(alias) for name, alias in names.items()]
 
 
+def _is_later() -> Column:
+    other = F.struct(F.col("other_size").alias("size"), F.col("other").alias("node"))
+    return F.struct("size", "node") > other
+
+
 def _pairs(meetings: DataFrame, bar: _Threshold) -> DataFrame:
     return meetings.where(bar.can_be_met()).select("node", "size", "other", "other_size").distinct()
 
 
 def _links(pairs: DataFrame, sets: DataFrame, bar: _Threshold) -> DataFrame:
-    """The ``pairs`` whose overlaps within the fragments add up to a link."""
+    return _linked_overlaps(pairs, sets, bar).select("node", "other")
+
+
+def _linked_overlaps(pairs: DataFrame, sets: DataFrame, bar: _Threshold) -> DataFrame:
+    """The ``pairs`` whose overlaps within the fragments add up to a link, with that ``overlap``."""
     segments = sets.select("node", F.inline("fragments"))
     # Both sides of each join come straight from a shuffle, so Spark splits a central set's pairs.
     side_by_side = pairs.join(segments.hint("merge"), "node").join(
@@ -257,8 +328,7 @@ def _links(pairs: DataFrame, sets: DataFrame, bar: _Threshold) -> DataFrame:
     )
     partial_overlap = F.size(F.array_intersect("grams", "other_grams"))
     overlaps = side_by_side.groupBy(*pairs.columns).agg(F.sum(partial_overlap).alias("overlap"))
-    linked = bar.is_met(F.col("overlap"), F.col("size"), F.col("other_size"))
-    return overlaps.where(linked).select("node", "other")
+    return overlaps.where(bar.is_met(F.col("overlap"), F.col("size"), F.col("other_size")))
 
 
 def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
