@@ -20,19 +20,32 @@ UNIT_ENDS = {
 }
 
 
+def judged(doc_id, text, unit, seen):
+    edges = sorted({0, len(text), *(end.end() for end in re.finditer(UNIT_ENDS[unit], text))})
+    for start, end in zip(edges, edges[1:], strict=False):
+        normal = " ".join(text[start:end].lower().split())
+        yield normal in seen, start, end, seen.setdefault(normal, doc_id)
+
+
 def brute_force(rows, unit=SENTENCES, min_chars=50):
-    seen, results = {}, {}
+    seen, seen_whole, results = {}, {}, {}
     for row in sorted(set(rows), key=lambda row: last_if_null(row[0])):
-        doc_id, text, units, cuts = row[0], row[1] or "", [], []
-        edges = sorted({0, len(text), *(end.end() for end in re.finditer(UNIT_ENDS[unit], text))})
-        for start, end in zip(edges, edges[1:], strict=False):
-            normal = " ".join(text[start:end].lower().split())
-            units.append((normal in seen, start, end, seen.setdefault(normal, doc_id)))
-        for is_repeat, (*run,) in groupby(units, key=lambda each: each[0]):
-            start, end = run[0][1], run[-1][2]
-            if is_repeat and end - start >= min_chars:
+        doc_id, text, cuts = row[0], row[1] or "", []
+        # For each character to cut, the line or else the unit that it goes with.
+        marks = [None] * len(text)
+        lines = judged(doc_id, text, LINES if unit == SENTENCES else unit, seen_whole)
+        for is_copy, start, end, origin in lines:
+            if is_copy and text[start:end].strip():
+                marks[start:end] = [(False, end - start, start, origin)] * (end - start)
+        for is_repeat, (*run,) in groupby(judged(doc_id, text, unit, seen), lambda each: each[0]):
+            for _, start, end, origin in run:
+                if is_repeat and (run[-1][2] - run[0][1] >= min_chars or marks[start]):
+                    marks[start:end] = [(True, end - start, start, origin)] * (end - start)
+        for is_cut, (*span,) in groupby(range(len(text)), lambda at: bool(marks[at])):
+            if is_cut:
+                start, end = span[0], span[-1] + 1
+                longest = max(marks[start:end])
                 end -= start > 0 and text[start - 1] != "\n" == text[end - 1]
-                longest = max(reversed(run), key=lambda each: each[2] - each[1])
                 cuts.append((start, end, longest[3]))
         edges = [0, *(edge for cut in cuts for edge in cut[:2]), len(text)]
         rest = "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True))
@@ -61,6 +74,29 @@ def test_a_passage_pasted_into_a_line_is_cut_and_chance_repeats_stay(spark):
     assert_same_rows(result, [rows[0], (2, "Yes. Then It starts here. \nThe end."), rows[2]])
 
 
+@pytest.mark.parametrize("unit", [SENTENCES, LINES, PARAGRAPHS])
+def test_a_short_footer_stays_only_in_the_first_of_many_documents(spark, unit):
+    footers = ["All rights reserved.", "Thanks. Come again!", "©"]
+    rows = [(at, f"Page {at}\n\n{footers[at % 3]}") for at in range(300)]
+    expected = [(*row, []) for row in rows[:3]]
+    expected += [(at, f"Page {at}\n\n", [at % 3]) for at in range(3, 300)]
+    result = remove_repeated_units(documents(spark, rows), unit)
+    assert_same_rows(result.select("doc_id", "text", "removed.kept_in"), expected)
+
+
+def test_short_lines_are_cut_whole_and_leave_their_neighbours(spark):
+    texts_and_rests = [
+        ("One. Yes.\n \nBye. See you.\nMenu\nMenu", "One. Yes.\n \nBye. See you.\nMenu\n"),
+        ("Two. Yes.\nBYE.  See you.\r\nmenu\n \nYes. Three.", "Two. Yes.\n \nYes. Three."),
+        ("Bye.\u00a0See you.\nFour. Bye. See you.", "Four. Bye. See you."),
+        ("Yes.\nGo.\u00a0Now.\nYes.\nGo. Now.", "Yes.\nGo.\u00a0Now.\n"),
+    ]
+    rows, expected = (list(enumerate(column)) for column in zip(*texts_and_rests, strict=True))
+    result = remove_repeated_units(documents(spark, rows))
+    assert_same_rows(result.select("doc_id", "text"), expected)
+    assert_same_rows(result, brute_force(rows))
+
+
 def test_the_rank_decides_before_the_id(spark):
     rows = [(1, NOTICE, None, None), (2, NOTICE, None, "b"), (3, f"Hi\n{NOTICE}", None, "a")]
     result = remove_repeated_units(documents(spark, rows), rank=F.col("source"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardloom.llm import arrays
-from wardloom.llm.corpus import KEY, LAST, key_columns, whole_text
+from wardloom.llm.corpus import KEY, LAST, bind, key_columns, whole_text
 from wardloom.llm.runtime import Batches, map_batches, store
 from wardloom.operators.skew import salted_join
 from wardloom.sources.storage import release
@@ -28,9 +28,12 @@ def remove_repeated_units(
 
     Units are compared in lower case, with each run of white space as one space and none at the
     ends. Occurrences are ordered by ``rank`` (an expression over ``docs``, such as the priority of
-    the source), then ``doc_id``, then position; nulls come last. Short units recur by chance, so
-    consecutive repeats are cut only if together they have ``min_chars`` characters. A cut that
-    starts within a line leaves its line break.
+    the source), then ``doc_id``, then position; nulls come last.
+
+    Every later copy of a whole non-blank line (with `PARAGRAPHS`, of a paragraph) is cut, however
+    short it is. Parts of lines and blank lines recur by chance, so they are cut only within
+    consecutive repeats that together have ``min_chars`` characters. A cut that starts within a line
+    leaves its line break.
 
     Returns one row per input row: ``doc_id``, the remaining ``text``, ``removed_chars``, and the
     ``removed`` spans: ``start`` and ``end`` in code points of the original text, and the document
@@ -46,7 +49,7 @@ def remove_repeated_units(
         F.make_valid_utf8(whole_text()).alias("text"),
     )
     split = F.regexp_extract_all("text", F.lit(unit), 0)
-    units = store(_digested(texts.select("key.*", "rank", F.posexplode(split).alias("at", "unit"))))
+    units = store(_digested(texts.select("key.*", "rank", F.inline(bind(split, _passages)))))
     repeated = store(_earliest_of_repeated(units))
     runs = store(_runs_of_repeats(units, repeated, min_chars))
     release(units, repeated)
@@ -58,6 +61,32 @@ def remove_repeated_units(
     return cut.select("doc_id", "text", total.alias("removed_chars"), "removed")
 
 
+def _passages(units: Column) -> Column:
+    """Each unit and each line of several: ``n_units`` from ``at`` on, ``whole`` from end to end."""
+
+    def opens(at: Column) -> Column:
+        return (at == 0) | F.get(units, at - 1).endswith("\n")
+
+    def closes(at: Column) -> Column:
+        return (at == F.size(units) - 1) | units[at].endswith("\n")
+
+    def passage(text: Column, at: Column, count: Column, whole: Column) -> Column:
+        fields = {"unit": text, "at": at, "n_units": count, "whole": whole}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    def single(unit: Column, at: Column) -> Column:
+        return passage(unit, at, F.lit(1), opens(at) & closes(at))
+
+    def line(first: Column, last: Column) -> Column:
+        count = last - first + 1
+        text = F.array_join(F.slice(units, first + 1, count), "")
+        return passage(text, first, count, F.lit(True))
+
+    numbers = F.transform(units, lambda _, at: at)
+    lines = F.zip_with(F.filter(numbers, opens), F.filter(numbers, closes), line)
+    return F.concat(F.transform(units, single), F.filter(lines, lambda each: each.n_units > 1))
+
+
 def _digested(units: DataFrame) -> DataFrame:
     # Single spaces, by far the commonest case, need no replacing.
     normal = F.trim(F.regexp_replace(F.lower("unit"), r"(?U)\s{2,}|[^\S ]", " "))
@@ -71,21 +100,49 @@ def _place() -> Column:
 
 
 def _earliest_of_repeated(units: DataFrame) -> DataFrame:
-    grouped = units.groupBy("digest").agg(F.min(_place()).alias("first"), F.count("*").alias("n"))
+    """Where each recurring digest stands ``first`` as a unit, and ``first_whole`` as a line."""
+    grouped = units.groupBy("digest").agg(
+        F.min(F.when(F.col("n_units") == 1, _place())).alias("first"),
+        F.min(F.when(F.col("whole"), _place())).alias("first_whole"),
+        F.count("*").alias("n"),
+    )
     return grouped.where(F.col("n") > 1).drop("n")
 
 
+def _later(units: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Each passage that ``is_repeat`` of an earlier unit or ``is_copy`` of an earlier line."""
+    has_text = F.col("digest") != F.unhex(F.md5(F.lit("")))
+    is_repeat = (F.col("n_units") == 1) & (_place() != F.col("first"))
+    is_copy = F.col("whole") & has_text & (_place() != F.col("first_whole"))
+    origin = F.when(is_repeat, F.col("first.ordinal")).otherwise(F.col("first_whole.ordinal"))
+    later = salted_join(units, repeated, ["digest"]).where(is_repeat | is_copy)
+    return later.select(
+        F.struct(*KEY).alias("key"),
+        "at",
+        (F.col("at") + F.col("n_units") - 1).alias("last"),
+        "length",
+        is_repeat.alias("is_repeat"),
+        is_copy.alias("is_copy"),
+        F.nullif(origin, F.lit(LAST)).alias("kept_in"),
+    ).distinct()
+
+
 def _runs_of_repeats(units: DataFrame, repeated: DataFrame, min_chars: int) -> DataFrame:
     """For each document that loses text, the ``runs`` of units to cut."""
-    at, kept_in = F.col("at"), F.nullif("first.ordinal", F.lit(LAST)).alias("kept_in")
-    later = salted_join(units, repeated, ["digest"]).where(_place() != F.col("first"))
-    later = later.select(F.struct(*KEY).alias("key"), "at", "length", kept_in).distinct()
-    numbered = later.withColumn("run", at - F.rank().over(Window.partitionBy("key").orderBy(at)))
-    origin = F.max_by("kept_in", F.struct("length", "at")).alias("kept_in")
-    run = F.struct(F.min(at).alias("first"), F.max(at).alias("last"), origin).alias("units")
-    runs = numbered.groupBy("key", "run").agg(run, F.sum("length").alias("length"))
-    long_enough = runs.where(F.col("length") >= min_chars)
-    return long_enough.groupBy("key").agg(F.sort_array(F.collect_list("units")).alias("runs"))
+    at, in_order = F.col("at"), Window.partitionBy("key").orderBy("at", "last")
+    later = _later(units, repeated).withColumn("run", at - F.count_if("is_repeat").over(in_order))
+    chars = F.sum(F.when(F.col("is_repeat"), F.col("length")))
+    measured = later.withColumn("chars", chars.over(Window.partitionBy("key", "run")))
+    unwanted = measured.where(F.col("is_copy") | (F.col("chars") >= min_chars))
+
+    # Passages that overlap or touch become one cut.
+    reach = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    gaps = unwanted.withColumn("after_gap", at > reach + 1)
+    numbered = gaps.withColumn("run", F.count_if("after_gap").over(in_order))
+    origin = F.max_by("kept_in", F.struct("is_repeat", "length", "at")).alias("kept_in")
+    run = F.struct(F.min(at).alias("first"), F.max("last").alias("last"), origin).alias("units")
+    runs = numbered.groupBy("key", "run").agg(run)
+    return runs.groupBy("key").agg(F.sort_array(F.collect_list("units")).alias("runs"))
 
 
 def _cut(batches: Batches) -> Batches:
