@@ -24,6 +24,8 @@ FRAGMENTS = [
     *("=", " = ", ":", '"', "'", " ", "\n", "+", "${x}", "<pwd>", "</pwd>", "\\", "(", "]"),
     *("AKIA", "MADEUP123456", "0123456789abcdef", "abc", "Zx9!q"),
 ]
+# Made up for the tests, and no real key.
+PEM = r"-----BEGIN PRIVATE KEY-----\nTWFkZSB1cA==\n-----END PRIVATE KEY-----\n"
 
 
 def by_shape(doc_id, text):
@@ -67,6 +69,30 @@ def test_literals_are_judged_by_the_name_they_reach(source, literals):
     assert [source[each.start : each.end] for each in found] == literals
 
 
+@pytest.mark.parametrize(
+    ("source", "literals"),
+    [
+        ('{"Authorization": "Bearer Zx9qLm2Yt"}', ["Bearer Zx9qLm2Yt"]),
+        ('passphrase = "several words 42"', ["several words 42"]),
+        ('words = "only plain words"; pwd = words', ["only plain words"]),
+        (f'{{"private_key": "{PEM}"}}', [PEM]),
+        ('curl -H "Authorization: Basic Zx9+qLm2Yt=="', ["Zx9+qLm2Yt=="]),
+        ('t = "Zx9qLm2Yt"; authorization = "Bearer " + t', ["Zx9qLm2Yt"]),
+        ('auth = f"Bearer {unknown}"\nAuthorization: Bearer $UNKNOWN', []),
+        ("auth=basic user=alice123 pwd=Zx9qLm2Yt\nauth: basic\nZx9qLm2Yu", ["Zx9qLm2Yt"]),
+        ('key = "several words 42"; signature = "Kind regards, Team 7"', []),
+    ],
+)
+def test_a_space_counts_against_a_value_only_under_a_weak_name(source, literals):
+    found = sorted(sensitive_literals(source))
+    assert [source[each.start : each.end] for each in found] == literals
+
+
+def test_a_passphrase_of_several_words_is_reported(spark):
+    found = find_secrets(documents(spark, [(1, 'passphrase = "several words 42"')]))
+    assert_same_rows(found, [(1, [("literal", 14, 30, "passphrase", 1.0)])])
+
+
 @pytest.mark.parametrize("unit", ["a=a+a\n", '"\\', "'", "<a>", "${", "a:", "key=x{", " ", "a="])
 def test_long_hostile_sources_take_linear_time(unit):
     source = f'a = "Zx9!q#Lm1"\n{unit * 30_000}\npwd = "Zx9!q#Lm2"'

@@ -17,6 +17,8 @@ NAME_WEIGHTS = {
     **dict.fromkeys(["pwd", "pass", "auth", "bearer", "signingkey", "encryptionkey"], 0.8),
     **dict.fromkeys(["key", "salt", "signature", "dsn"], 0.55),
 }
+# From this weight on, a name is believed even if its value has spaces, as passphrases do.
+_STRONG_WEIGHT = 0.8
 # Last words of names that describe a secret rather than hold it.
 _DESCRIPTIVE = frozenset(
     "count dir endpoint env expiry field file header hint id label length name path policy prompt"
@@ -25,6 +27,8 @@ _DESCRIPTIVE = frozenset(
 _PLACEHOLDER = re.compile(
     r"(?i)<.*>|\{.*\}|%\(?\w+\)?s?|(your|my)[-_ ].*|.*(example|changeme|placeholder|redacted).*"
 )
+# What stands before the credential in an HTTP header, and is no secret by itself.
+_SCHEME = re.compile(r"(?i)(?:basic|bearer|token) ++")
 
 _TOKEN = re.compile(
     r"""
@@ -39,6 +43,9 @@ _TOKEN = re.compile(
     re.VERBOSE,
 )
 _UNQUOTED_VALUE = re.compile(r"""(?:\$\{[\w.]++\}|[^\s"'`,;&()\[\]{}<>])++""")
+_AFTER_SCHEME = re.compile(
+    _SCHEME.pattern + r"""((?:\$\{[\w.]++\}|[\w.~+/$-])++=*+)(?![^\s"'`,;)\]}<\\])"""
+)
 _NAME = re.compile(r"[-$@]*+([A-Za-z_][\w.-]*+)")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _INTERPOLATION = re.compile(r"\$?\{([\w.]+)\}|\$([A-Za-z_]\w*)")
@@ -70,7 +77,8 @@ class _Constant:
     reported: bool = False
 
     def add_literal(self, text: str, start: int, end: int) -> None:
-        if start < end and not _PLACEHOLDER.fullmatch(text, start, end):
+        is_harmless = any(form.fullmatch(text, start, end) for form in (_PLACEHOLDER, _SCHEME))
+        if start < end and not is_harmless:
             self.literals.append((start, end))
             self._grow(end - start, set(text[start:end]))
 
@@ -82,13 +90,16 @@ class _Constant:
         self.length = min(self.length + length, _CONVINCING_LENGTH)
         self.characters |= characters
 
-    def plausibility(self) -> float:
-        """From 0 to 1, how much the value looks like a secret: long, varied, and not a phrase."""
+    def plausibility(self, may_be_phrase: bool) -> float:
+        """From 0 to 1, how much the value looks like a secret: long, varied, and of one word.
+
+        Spaces do not count against a value that ``may_be_phrase``.
+        """
         if self.length < MIN_LENGTH or len(self.characters) < 4:
             return 0.0
         classes = {(sign.isdigit(), sign.islower(), sign.isupper()) for sign in self.characters}
         looks = 0.2 + 0.35 * self.length / _CONVINCING_LENGTH + 0.15 * min(len(classes), 3)
-        return looks * (0.45 if " " in self.characters else 1)
+        return looks * (0.45 if " " in self.characters and not may_be_phrase else 1)
 
 
 def sensitivity(name: str) -> float:
@@ -108,7 +119,8 @@ def sensitive_literals(text: str, min_score: float = 0.5) -> Iterator[Finding]:
     Assignments take effect in the order of the text, and a literal is reported once.
     """
     for name, value in _Parser(text, 0, len(text), {}).assignments():
-        score = round(sensitivity(name) * value.plausibility(), 3)
+        weight = sensitivity(name)
+        score = round(weight * value.plausibility(may_be_phrase=weight >= _STRONG_WEIGHT), 3)
         waiting = [value] if score and score >= min_score else []
         while waiting:
             if not (constant := waiting.pop()).reported:
@@ -166,8 +178,10 @@ class _Parser:
                 value.include(known)
             else:
                 end = (_UNQUOTED_VALUE.match(self.text, token.start(), self.end) or token).end()
-                if not _WORDLIKE.fullmatch(self.text, token.start(), end):
-                    self._interpolate(token.start(), end, value)
+                credential = _AFTER_SCHEME.match(self.text, token.start(), self.end)
+                span = credential.span(1) if credential else (token.start(), end)
+                if not _WORDLIKE.fullmatch(self.text, *span):
+                    self._interpolate(*span, value)
             self.position = end
             if upcoming != "+" or end != token.end():
                 return
