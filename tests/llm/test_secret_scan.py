@@ -30,7 +30,7 @@ PEM = r"-----BEGIN PRIVATE KEY-----\nTWFkZSB1cA==\n-----END PRIVATE KEY-----\n"
 
 def by_shape(doc_id, text):
     spans = sorted(
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, group, least) in enumerate(SHAPES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -103,13 +103,19 @@ def test_spans_of_shapes_and_of_the_lexer_stand_together(spark):
     long = prose(random.Random(1), 160_000)
     text = f'😀 token = "{"ab12" * 8}"\nv = "Zx9!q#Lm2"\npwd = v'
     rows = [(1, text), (1, text), (2, f"{long} AKIAMADEUP123456"), *odd_rows()]
-    spans = [("assign", 11, 43, None, None), ("hex", 11, 43, None, None)]
+    spans = [("assign", 2, 43, None, None), ("hex", 11, 43, None, None)]
+    spans.append(("literal", 11, 43, "token", 0.765))
     spans.append(("propagated", 50, 59, "pwd", 0.73))
     access = [("access", len(long) + 1, len(long) + 17, None, None)]
     expected = [(1, spans), (1, spans), (2, access), *((doc_id, []) for doc_id, _ in odd_rows())]
     assert_same_rows(find_secrets(documents(spark, rows)), expected)
 
 
+def test_an_assignment_starts_at_its_name_and_only_its_value_must_be_long(spark):
+    found = find_secrets(documents(spark, [(1, "my Token: abcdefgh"), (2, "password = abcdefg")]))
+    assert_same_rows(found, [(1, [("assign", 3, 18, None, None)]), (2, [])])
+
+
 def test_an_empty_table_has_no_secrets(spark):
     assert tuples(find_secrets(documents(spark, []))) == []
 
