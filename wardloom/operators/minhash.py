@@ -11,17 +11,19 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardloom.operators.bloom import might_match
 from wardloom.operators.reshape import with_computed
-from wardloom.operators.skew import heavy_keys, salted_join
-from wardloom.sources.storage import checkpoint
+from wardloom.operators.skew import heavy_keys, is_heavy, salted_join, task_count
+from wardloom.sources.storage import checkpoint, checkpoint_counting, release
 
 GRAM = 3
 # Hashes per band. Texts of similarity s share a given bucket with chance s ** width.
 BAND_WIDTH = 7
+# A bucket is named by so many bits of its hash. A collision only adds a candidate.
+_BUCKET_BITS = 48
+_MASKS = ("mask_0", "mask_1")
 
 
 def band_count(width: int, threshold: float, recall: float) -> int:
@@ -38,34 +40,88 @@ def similar_texts(
     A pair at the threshold is found with a chance of about ``recall``, closer pairs more surely,
     and texts with equal sets always. Texts without a trigram are ignored.
     """
-    signature = _band_hashes(band_count(width, threshold, recall), width)
-    # Buckets hold a hash in place of the text. A collision only adds a candidate.
-    signed = checkpoint(
+    members = _with_shared_bands(texts, text, band_count(width, threshold, recall), width)
+    met = _sharing_a_bucket(members).where(_in_reach(threshold))
+    # Candidates grow with the square of a bucket, so they are judged in the task that forms them.
+    compared = _compared(met.select("text", "other_text").toDF(text, "other"), text)
+    return compared.where(F.col("similarity") >= threshold).distinct()
+
+
+def _with_shared_bands(texts: DataFrame, text: str, bands: int, width: int) -> DataFrame:
+    """Each ``text`` that is not alone in all its buckets, with those ``bands`` and its `_outline`.
+
+    Most buckets hold a single text. They are told from the others by short row numbers alone.
+    """
+    numbered, counts = checkpoint_counting(
         texts.where(F.length(text) >= GRAM).select(
-            text,
-            F.xxhash64(text).alias("id"),
-            F.size(_trigrams(F.col(text))).alias("size"),
-            signature(F.col(text)).alias("bands"),
+            F.col(text).alias("text"), F.monotonically_increasing_id().alias("id")
         )
     )
-    named, buckets = signed.select(text, "id"), signed.select("id", "size", F.explode("bands"))
-    met = _sharing_a_bucket(buckets.toDF("id", "size", "band"), threshold)
-    pairs = met.distinct().join(named, "id").join(named.toDF("other", "other_id"), "other_id")
-    ordered = pairs.select(F.least(text, "other"), F.greatest(text, "other")).toDF(text, "other")
-    return _compared(ordered, text).where(F.col("similarity") >= threshold)
+    tasks = task_count(texts, counts["rows"] * bands)
+    hashes = _band_hashes(bands, width)(F.col("text"))
+    shared = (
+        numbered.select("id", F.explode_outer(hashes).alias("band"))
+        .withColumn("band", F.col("band").bitwiseAND(2**_BUCKET_BITS - 1))
+        .repartition(tasks, "band")
+        .withColumn("texts", F.count("*").over(Window.partitionBy("band")))
+        .where(F.col("texts") > 1)
+        .repartition(tasks, "id")
+        .groupBy("id")
+        .agg(F.collect_list("band").alias("bands"))
+    )
+    members = checkpoint(_outline(shared.join(numbered.hint("merge"), "id").drop("id")))
+    release(numbered)
+    return members
+
+
+def _outline(texts: DataFrame) -> DataFrame:
+    """Add the ``size`` of each trigram set, and `_MASKS` in which each trigram flips one bit."""
+    places = F.transform(
+        _trigrams(F.col("text")), lambda gram: F.pmod(F.hash(gram), F.lit(64 * len(_MASKS)))
+    )
+
+    def mask(word: int) -> Column:
+        one = F.lit(1).cast("long")
+        return F.aggregate(
+            F.filter("_places", lambda place: F.shiftright(place, 6) == word),
+            F.lit(0).cast("long"),
+            lambda bits, place: bits.bitwiseXOR(F.call_function("shiftleft", one, place % 64)),
+        )
+
+    masks = {name: mask(word) for word, name in enumerate(_MASKS)}
+    placed = with_computed(texts, "_places", places)
+    return placed.withColumns({"size": F.size("_places"), **masks}).drop("_places")
+
 
+def _sharing_a_bucket(members: DataFrame) -> DataFrame:
+    """The members that meet, once per common bucket; the second's columns start with other_."""
 
-def _sharing_a_bucket(buckets: DataFrame, threshold: float) -> DataFrame:
-    """The ids that meet in a bucket and whose set sizes allow the threshold."""
+    def as_others(rows: DataFrame) -> DataFrame:
+        names = {name: f"other_{name}" for name in rows.columns if name != "band"}
+        return rows.withColumnsRenamed(names).hint("merge")
+
+    size = members.select(F.sum(F.size("bands"))).first()[0] or 0
+    buckets = members.withColumn("band", F.explode("bands")).drop("bands")
     heavy = heavy_keys(buckets, ["band"])
-    # Most buckets hold a single text, and are left out before any pair is formed.
-    shared = checkpoint(buckets.groupBy("band").count().where(F.col("count") > 1))
-    thinned = might_match(buckets, shared, ["band"])
-    members = checkpoint(salted_join(thinned, shared, ["band"], "left_semi", heavy))
-    others = members.withColumnsRenamed({"id": "other_id", "size": "other_size"})
-    met = salted_join(members, others.hint("merge"), ["band"], heavy=heavy)
-    in_reach = F.least("size", "other_size") / F.greatest("size", "other_size") >= threshold
-    return met.where((F.col("id") < F.col("other_id")) & in_reach).select("id", "other_id")
+    crowded = buckets.where(is_heavy(["band"], heavy))
+    # Both sides of this join read one shuffle.
+    usual = buckets.where(~is_heavy(["band"], heavy)).repartition(task_count(members, size), "band")
+    return usual.join(as_others(usual), "band").unionByName(
+        salted_join(crowded, as_others(crowded), ["band"], heavy=heavy)
+    )
+
+
+def _in_reach(threshold: float) -> Column:
+    """Whether the outlines of two texts allow the threshold; true in one of their orders only.
+
+    Two sets differ in at least as many trigrams as their masks differ in bits (Sandes, Teodoro
+    and Melo, "Bitmap Filter", 2017), so this never loses a pair.
+    """
+    flips = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"other_{name}"))) for name in _MASKS)
+    size, other_size = F.col("size"), F.col("other_size")
+    differing = F.greatest(flips, F.abs(size - other_size))
+    at_best = (size + other_size - differing) / (size + other_size + differing)
+    return F.when(at_best >= threshold, F.col("text") < F.col("other_text")).otherwise(False)
 
 
 def _compared(pairs: DataFrame, text: str) -> DataFrame:

@@ -17,6 +17,8 @@ SAMPLE_SHARE = 0.01
 ROWS_PER_SALT = 200
 SALTS_PER_PARTITION = 8
 BROADCAST_BYTES = 32 * 1024 * 1024
+# So many narrow rows are sorted or grouped by one task without spilling.
+ROWS_PER_TASK = 1_000_000
 
 # The estimated number of rows of each heavy key, by the key's hash.
 HeavyKeys = Mapping[int, int]
@@ -53,6 +55,15 @@ def is_heavy(keys: Sequence[str], heavy: HeavyKeys) -> Column:
     return F.xxhash64(*keys).isin(list(heavy))
 
 
+def task_count(rows: DataFrame, size: int) -> int:
+    """The partitions in which ``size`` narrow rows come to `ROWS_PER_TASK` each, or fewer.
+
+    Spark sizes partitions by their compressed bytes. That is too coarse for rows that compress
+    very well, or are multiplied after the shuffle.
+    """
+    return max(rows.sparkSession.sparkContext.defaultParallelism, -(-size // ROWS_PER_TASK))
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
