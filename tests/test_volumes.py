@@ -2,9 +2,27 @@
 
 import random
 
-from tests.helpers import frame, tuples
+import pytest
+
+from tests.helpers import assert_same_rows, frame, tuples, write_tables
 from tests.volumes import shuffled
 from wardloom.operators.minhash import BAND_WIDTH, band_count, similar_texts
+from wardloom.plans.population import Population
+
+KEYS = [str(number) for number in range(1000, 1300)]
+LINES = [f"{number} rue des Essais" for number in range(40)]
+ADDRESS_COUNT = len(KEYS) * len(LINES)
+
+
+@pytest.fixture(scope="module")
+def movers_dir(tmp_path_factory):
+    """Patients with many addresses each; the first key is merged into the second."""
+    return write_tables(
+        tmp_path_factory.mktemp("movers"),
+        patients=[(key, f"Nom{key}", None, '["Anna"]', "1980-01-02", "F") for key in KEYS],
+        identifiants_ipp=[(KEYS[0], "DEPRECIE", KEYS[1]), *((key, "ACTIF") for key in KEYS[1:])],
+        adresses=[(key, line, "10000", "Ville") for key in KEYS for line in LINES],
+    )
 
 
 def test_namesakes_that_are_not_similar_enough_enter_no_shuffle_as_pairs(shuffling):
@@ -13,3 +31,15 @@ def test_namesakes_that_are_not_similar_enough_enter_no_shuffle_as_pairs(shuffli
     with shuffled(shuffling) as moved:
         assert tuples(similar_texts(texts, "text", 0.7))
     assert 0 < moved["rows"] < 1.5 * len(days) * band_count(BAND_WIDTH, 0.7, 0.95)
+
+
+def test_consolidation_shuffles_the_addresses_of_unmerged_keys_once(shuffling, movers_dir):
+    with shuffled(shuffling) as moved:
+        assert len(tuples(Population.read(shuffling, movers_dir).consolidated)) == len(KEYS) - 1
+    assert ADDRESS_COUNT < moved["rows"] < 1.5 * ADDRESS_COUNT
+
+
+@pytest.mark.parametrize("folder", ["awkward_dir", "skewed_dir"], indirect=True)
+def test_addresses_by_patient_are_the_distinct_addresses(shuffling, folder):
+    population = Population.read(shuffling, folder)
+    assert_same_rows(population.addresses_by_patient, population.distinct_addresses)

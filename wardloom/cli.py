@@ -57,7 +57,8 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
 def _publish(args: argparse.Namespace) -> None:
     spark = build_session()
     target = (args.output, args.run_date)
-    options = {"uris": Uris(args.identifier_system, args.extension_url), "files": args.files}
+    uris = Uris(args.identifier_system, args.extension_url)
+    options = {"uris": uris, "files": args.files, "compression": args.compression}
     if args.format == "delivery":
         lines = csv_files.read_delivery_lines(spark, args.input)
         report = publication.publish_delivery(lines, *target, **options)
@@ -128,6 +129,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         help="delivery: any number of <extract>_<n>.csv files, each with its own header",
     )
     publish.add_argument("--files", type=int, help="number of NDJSON and of reject files")
+    publish.add_argument(
+        "--compression", choices=["none", "gzip"], default="none", help="of the NDJSON files"
+    )
     publish.set_defaults(command=_publish)
 
     run = commands.add_parser("run", help="run one job on a folder of Parquet tables")
