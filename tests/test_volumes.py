@@ -1,11 +1,13 @@
 """How much the jobs shuffle and store. All people and addresses are made up for the tests."""
 
+import gzip
 import random
 
 import pytest
 
 from tests.helpers import assert_same_rows, frame, tuples, write_tables
 from tests.volumes import shuffled
+from wardloom.jobs import api
 from wardloom.operators.minhash import BAND_WIDTH, band_count, similar_texts
 from wardloom.plans.population import Population
 
@@ -25,6 +27,11 @@ def movers_dir(tmp_path_factory):
     )
 
 
+def unzipped_lines(folder) -> list[str]:
+    texts = (gzip.decompress(part.read_bytes()).decode() for part in folder.rglob("part-*"))
+    return sorted(line for text in texts for line in text.splitlines())
+
+
 def test_namesakes_that_are_not_similar_enough_enter_no_shuffle_as_pairs(shuffling):
     days = random.Random(1).sample(range(10**8), 3000)
     texts = frame(shuffling, "text string", [(f"brunol anna {day:08}",) for day in days])
@@ -43,3 +50,8 @@ def test_consolidation_shuffles_the_addresses_of_unmerged_keys_once(shuffling, m
 def test_addresses_by_patient_are_the_distinct_addresses(shuffling, folder):
     population = Population.read(shuffling, folder)
     assert_same_rows(population.addresses_by_patient, population.distinct_addresses)
+
+
+def test_the_export_that_changes_are_found_against_is_stored_gzipped(spark, movers_dir, tmp_path):
+    assert tuples(api.export_changed_resources(spark, movers_dir, str(tmp_path))) == []
+    assert len(unzipped_lines(tmp_path / "previous")) == len(KEYS) - 1
