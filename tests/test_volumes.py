@@ -5,11 +5,13 @@ import random
 
 import pytest
 
-from tests.helpers import assert_same_rows, frame, tuples, write_tables
+from tests.helpers import assert_same_rows, frame, sql_table, tuples, write_tables
 from tests.volumes import shuffled
-from wardloom.jobs import api
+from wardloom.jobs import EXTRACT_DATE, api, publication
+from wardloom.jobs.publication_sql import PATIENT_DOCUMENTS
 from wardloom.operators.minhash import BAND_WIDTH, band_count, similar_texts
 from wardloom.plans.population import Population
+from wardloom.sources.layouts import EXTRACT_COLUMNS
 
 KEYS = [str(number) for number in range(1000, 1300)]
 LINES = [f"{number} rue des Essais" for number in range(40)]
@@ -55,3 +57,14 @@ def test_addresses_by_patient_are_the_distinct_addresses(shuffling, folder):
 def test_the_export_that_changes_are_found_against_is_stored_gzipped(spark, movers_dir, tmp_path):
     assert tuples(api.export_changed_resources(spark, movers_dir, str(tmp_path))) == []
     assert len(unzipped_lines(tmp_path / "previous")) == len(KEYS) - 1
+
+
+def test_gzipped_extracts_are_published_as_gzipped_documents(spark, movers_dir, tmp_path):
+    for name in EXTRACT_COLUMNS:
+        rows = spark.read.parquet(f"{movers_dir}/{name}.parquet")
+        rows.write.csv(f"{tmp_path}/{name}.csv", header=True, escape='"', compression="gzip")
+    publication.publish_csv_extracts(
+        spark, str(tmp_path), f"{tmp_path}/out", EXTRACT_DATE, compression="gzip"
+    )
+    expected = sql_table(movers_dir, PATIENT_DOCUMENTS)["fhir_json"].to_pylist()
+    assert unzipped_lines(tmp_path / "out/patients_fhir_ndjson") == sorted(expected)
