@@ -9,9 +9,11 @@ from tests.helpers import assert_same_rows, frame, sql_table, tuples, write_tabl
 from tests.volumes import shuffled
 from wardloom.jobs import EXTRACT_DATE, api, publication
 from wardloom.jobs.publication_sql import PATIENT_DOCUMENTS
+from wardloom.operators.bloom import without_match
 from wardloom.operators.minhash import BAND_WIDTH, band_count, similar_texts
 from wardloom.plans.population import Population
 from wardloom.sources.layouts import EXTRACT_COLUMNS
+from wardloom.streaming.store import BatchTable, Lookup, hashed
 
 KEYS = [str(number) for number in range(1000, 1300)]
 LINES = [f"{number} rue des Essais" for number in range(40)]
@@ -68,3 +70,19 @@ def test_gzipped_extracts_are_published_as_gzipped_documents(spark, movers_dir,
     )
     expected = sql_table(movers_dir, PATIENT_DOCUMENTS)["fhir_json"].to_pylist()
     assert unzipped_lines(tmp_path / "out/patients_fhir_ndjson") == sorted(expected)
+
+
+def test_looking_up_many_keys_leaves_the_rest_of_a_store_unshuffled(shuffling, tmp_path):
+    table = BatchTable(shuffling, str(tmp_path), "id bigint", layout=hashed("id", 4))
+    table.load(lambda: shuffling.range(50_000))
+    lookup = Lookup(shuffling.range(500), table.layout)
+    with shuffled(shuffling) as moved:
+        assert_same_rows(lookup.rows_in(table), list(zip(range(500))))
+    assert 0 < moved["rows"] < 5000
+
+
+def test_rows_without_a_match_pass_unshuffled(shuffling):
+    kept = without_match(shuffling.range(50_000), shuffling.range(500), ["id"])
+    with shuffled(shuffling) as moved:
+        assert_same_rows(kept, list(zip(range(500, 50_000))))
+    assert 0 < moved["rows"] < 5000

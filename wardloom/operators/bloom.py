@@ -17,6 +17,16 @@ def might_match(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFram
     The keys are broadcast as a blocked Bloom filter. It lets 1% of the other rows through at ten
     million keys and more beyond, but never loses a match. Both sides need the same column types.
     """
+    return _filtered(rows, keys, on, "left_semi")
+
+
+def without_match(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An exact anti join that shuffles only the rows that `might_match`, and reads all twice."""
+    doubtful = might_match(rows, keys, on).join(keys, list(on), "left_anti")
+    return _filtered(rows, keys, on, "left_anti").unionByName(doubtful)
+
+
+def _filtered(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     hashed = F.xxhash64(*on)
     word = F.shiftrightunsigned(hashed, 64 - _WORD_NUMBER_BITS)
     places = (F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY))
@@ -24,4 +34,4 @@ def might_match(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFram
     mask = reduce(lambda some, bit: some.bitwiseOR(bit), bits)
     words = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     is_held = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-    return rows.join(F.broadcast(words), is_held, "left_semi")
+    return rows.join(F.broadcast(words), is_held, how)

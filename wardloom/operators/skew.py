@@ -10,6 +10,8 @@ from types import MappingProxyType
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardloom.operators.bloom import might_match
+
 HEAVY_KEY_ROWS = 2_000
 MAX_HEAVY_KEYS = 500
 SAMPLE_SHARE = 0.01
@@ -124,6 +126,14 @@ def narrowed(lookup: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame
     return lookup
 
 
+def preselected(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The ``rows`` to join with a selection of ``keys``: those that `might_match` one.
+
+    If the keys are few enough to be broadcast, the join itself spares the rows a shuffle.
+    """
+    return rows if _is_slight(keys) else might_match(rows, keys, on)
+
+
 def is_small(table: DataFrame) -> bool:
     """Measure whether a table, written out as text, takes at most `BROADCAST_BYTES`."""
     size = table.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]

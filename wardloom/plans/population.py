@@ -31,6 +31,10 @@ def latest_entries(addresses: DataFrame) -> DataFrame:
     return greatest_per_key(addresses, ["ipp", "line_key"], ADDRESS_ORDER)
 
 
+def _latest_lines(addresses: DataFrame) -> DataFrame:
+    return latest_entries(cleaning.with_line_key(addresses))
+
+
 def latest_answers(answers: DataFrame) -> DataFrame:
     """Of the cleaned answers of each key, the one that stands."""
     latest = greatest_per_key(answers, ["ipp"], ANSWER_ORDER)
@@ -110,6 +114,12 @@ class Population:
         """One entry per reference key and line; old and new keys compete together."""
         return latest_entries(self.remapped_addresses)
 
+    @cached_property
+    def entered_addresses(self) -> DataFrame:
+        """The `addresses` that have a key, without line key, and without a heavy key's repeats."""
+        keyed = cleaning.with_key(self.addresses.select("ipp", *ADDRESS_ORDER))
+        return thinned(keyed, ["ipp"], _latest_lines)
+
     @cached_property
     def addresses_by_patient(self) -> DataFrame:
         """The `distinct_addresses`, partitioned by key for steps that go on to group by patient.
@@ -118,17 +128,12 @@ class Population:
         where they are. Only the rows of merged keys move again.
         """
         fields = ("ipp", *ADDRESS_ORDER)
-
-        def latest(rows: DataFrame) -> DataFrame:
-            return latest_entries(cleaning.with_line_key(rows))
-
-        entered = thinned(cleaning.with_key(self.addresses.select(*fields)), ["ipp"], latest)
-        routed = entered.join(identity.routes(self.key_map).hint("merge"), "ipp")
+        routed = self.entered_addresses.join(identity.routes(self.key_map).hint("merge"), "ipp")
         # The filters stay above the join, so that both parts read the same shuffles.
         routed = with_computed(routed, "moves", F.col("ipp") != F.col("ipp_ref"))
         staying = routed.where(~F.col("moves")).select(*fields)
-        moving = latest(routed.where("moves").withColumn("ipp", F.col("ipp_ref")))
-        return latest(staying.union(moving.select(*fields).repartition("ipp")))
+        moving = _latest_lines(routed.where("moves").withColumn("ipp", F.col("ipp_ref")))
+        return _latest_lines(staying.union(moving.select(*fields).repartition("ipp")))
 
     @cached_property
     def standing_answers(self) -> DataFrame:

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardloom.operators.skew import preselected
 from wardloom.sources import storage
 from wardloom.sources.sinks import write_table
 
@@ -138,7 +139,8 @@ class Lookup:
     """Some keys, to be looked up in any tables whose layout numbers parts like ``layout``.
 
     Only the keys' parts are read. Up to `PUSHED_KEYS` keys also go into the scan as a filter, with
-    which Parquet skips most pages of the sorted files.
+    which Parquet skips most pages of the sorted files. Of more keys, a Bloom filter keeps nearly
+    all other rows out of the shuffle.
     """
 
     PUSHED_KEYS = 200
@@ -154,5 +156,6 @@ class Lookup:
         """The `BatchTable.unmerged` rows of these keys."""
         rows, key = table.unmerged(before, self._parts), table.layout.key
         if self._few is None:
-            return rows.join(self._keys.toDF(key), key, "left_semi").select(*rows.columns)
+            keys = self._keys.toDF(key)
+            return preselected(rows, keys, [key]).join(keys, key, "left_semi").select(*rows.columns)
         return rows.where(F.col(key).isin(self._few))

@@ -9,11 +9,12 @@ from pyspark.sql.types import StructType
 
 from wardloom.codes import ORPHAN_KEY_REASON
 from wardloom.functions.text import trimmed
+from wardloom.operators.bloom import without_match
 from wardloom.operators.reshape import stack
 from wardloom.operators.survivors import latest_versions
 from wardloom.plans import cleaning, documents, identity, updates
 from wardloom.plans.documents import DEFAULT_URIS, Uris
-from wardloom.plans.population import Population, latest_entries
+from wardloom.plans.population import Population
 from wardloom.session import together
 from wardloom.sources.layouts import (
     PATIENTS,
@@ -153,7 +154,7 @@ class DocumentRefresh(FeedJob):
         self._merged_keys = table(
             "merges", "ipp_ref string, ipp string", merge=_merges, layout=hashed("ipp_ref", buckets)
         )
-        address_fields = f"ipp string, line_key string, {ADDRESS_FIELDS}"
+        address_fields = f"ipp string, {ADDRESS_FIELDS}"
         self._addresses = table("addresses", address_fields, layout=by_key)
         self._answers = table("answers", f"ipp string, {ANSWER_FIELDS}", layout=by_key)
         self._revisions = table("revisions", "revision int, run_date date, buckets int")
@@ -168,7 +169,7 @@ class DocumentRefresh(FeedJob):
             self.spark,
             self.patients.prepare,
             self.key_map.prepare,
-            lambda: self._addresses.load(lambda: latest_entries(extracted.addresses)),
+            lambda: self._addresses.load(lambda: extracted.entered_addresses),
             lambda: self._answers.load(lambda: extracted.own_answers),
         )
 
@@ -200,7 +201,10 @@ class DocumentRefresh(FeedJob):
         self.documents.add(self._rebuilt(affected, len(self._run_dates) - 1, batch_id), batch_id)
 
     def read(self) -> DataFrame:
-        latest = _latest_documents(stack([self.documents.unmerged(), self._redated.unmerged()]))
+        stored = stack([self.documents.unmerged(), self._redated.unmerged()])
+        rebuilt = stored.where(F.col("revision").isNotNull())
+        untouched = without_match(self.documents.unmerged(0), rebuilt.select("ipp"), ["ipp"])
+        latest = stack([untouched, _latest_documents(rebuilt)])
         return latest.select("ipp", "fhir_json").where(F.col("fhir_json").isNotNull())
 
     @cached_property
