@@ -86,3 +86,10 @@ def test_rows_without_a_match_pass_unshuffled(shuffling):
     with shuffled(shuffling) as moved:
         assert_same_rows(kept, list(zip(range(500, 50_000))))
     assert 0 < moved["rows"] < 5000
+
+
+def test_gzipped_bundles_hold_the_documents_letter_for_letter(spark, movers_dir, tmp_path):
+    entries = api.export_api_bundles(spark, movers_dir, str(tmp_path), compression="gzip")
+    (bundle,) = unzipped_lines(tmp_path / "bundles_ndjson")
+    assert entries.count() == len(KEYS) - 1
+    assert all(text in bundle for _, text in tuples(sql_table(movers_dir, PATIENT_DOCUMENTS)))
