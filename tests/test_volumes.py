@@ -93,3 +93,11 @@ def test_gzipped_bundles_hold_the_documents_letter_for_letter(spark, movers_dir,
     (bundle,) = unzipped_lines(tmp_path / "bundles_ndjson")
     assert entries.count() == len(KEYS) - 1
     assert all(text in bundle for _, text in tuples(sql_table(movers_dir, PATIENT_DOCUMENTS)))
+
+
+def test_a_release_moves_addresses_once_and_is_gzipped(shuffling, movers_dir, tmp_path):
+    with shuffled(shuffling) as moved:
+        released = api.release_valid_resources(shuffling, movers_dir, str(tmp_path)).toArrow()
+    assert ADDRESS_COUNT < moved["rows"] < 1.5 * ADDRESS_COUNT
+    stored = unzipped_lines(tmp_path / "release/patients_ndjson")
+    assert stored == sorted(released["fhir_json"].to_pylist()) and len(stored) == len(KEYS) - 1
