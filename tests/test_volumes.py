@@ -9,6 +9,7 @@ from tests.helpers import assert_same_rows, frame, sql_table, tuples, write_tabl
 from tests.volumes import shuffled
 from wardloom.jobs import EXTRACT_DATE, api, publication
 from wardloom.jobs.publication_sql import PATIENT_DOCUMENTS
+from wardloom.operators.agreement import pattern_counts
 from wardloom.operators.bloom import without_match
 from wardloom.operators.minhash import BAND_WIDTH, band_count, similar_texts
 from wardloom.plans.population import Population
@@ -101,3 +102,16 @@ def test_a_release_moves_addresses_once_and_is_gzipped(shuffling, movers_dir, tm
     assert ADDRESS_COUNT < moved["rows"] < 1.5 * ADDRESS_COUNT
     stored = unzipped_lines(tmp_path / "release/patients_ndjson")
     assert stored == sorted(released["fhir_json"].to_pylist()) and len(stored) == len(KEYS) - 1
+
+
+def test_rows_are_multiplied_by_the_patterns_after_the_shuffle(shuffling):
+    rows = shuffling.range(4000).selectExpr("id % 100 AS block", "id AS f", "id AS g", "0 AS h")
+    with shuffled(shuffling) as moved:
+        assert pattern_counts(rows, "block", ["f", "g", "h"]) == [0, 0, 0, 0, 78_000, 0, 0, 0]
+    assert 0 < moved["rows"] < 5000
+
+
+def test_patterns_are_counted_in_a_block_too_large_for_one_task(shuffling):
+    rows = shuffling.range(80_010).selectExpr("id < 10 AS block", "id DIV 2 AS f")
+    pairs = 80_000 * 79_999 // 2 + 45
+    assert pattern_counts(rows, "block", ["f"]) == [pairs - 40_005, 40_005]

@@ -7,6 +7,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardloom.operators.reshape import stack
+from wardloom.operators.skew import by_block
+from wardloom.sources.storage import checkpoint, release
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -27,17 +31,24 @@ def pattern_counts(rows: DataFrame, block: str, fields: Sequence[str]) -> list[i
 
     Null agrees with nothing. A group of n rows with equal values of some fields holds n(n-1)/2
     pairs that agree on at least those, so group sizes and inclusion-exclusion give the exact
-    counts. Only one number per pattern is collected.
+    counts. Rows are multiplied by the patterns after the shuffle, unless their block is too
+    large for one task. Only one number per pattern is collected.
     """
     patterns = range(2 ** len(fields))
     chosen = {name: F.getbit("pattern", F.lit(bit)) == 1 for bit, name in enumerate(fields)}
-    projected = rows.withColumn("pattern", F.explode(F.lit(list(patterns))))
-    for name in fields:
-        projected = projected.where(~chosen[name] | F.col(name).isNotNull())
-    values = (F.when(chosen[name], F.col(name)).alias(name) for name in fields)
-    groups = projected.groupBy("pattern", block, *values).count()
+
+    def groups_of(part: DataFrame) -> DataFrame:
+        projected = part.withColumn("pattern", F.explode(F.lit(list(patterns))))
+        for name in fields:
+            projected = projected.where(~chosen[name] | F.col(name).isNotNull())
+        values = (F.when(chosen[name], F.col(name)).alias(name) for name in fields)
+        return projected.groupBy("pattern", block, *values).count()
+
+    stored = checkpoint(rows.select(block, *fields))
+    groups = stack(map(groups_of, by_block(stored, block, len(patterns))))
     size = F.col("count").cast("decimal(18,0)")
     doubled = dict(groups.groupBy("pattern").agg(F.sum(size * (size - 1))).collect())
+    release(stored)
 
     at_least = [int(doubled.get(pattern, 0)) // 2 for pattern in patterns]
     return [

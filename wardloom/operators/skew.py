@@ -21,6 +21,7 @@ SALTS_PER_PARTITION = 8
 BROADCAST_BYTES = 32 * 1024 * 1024
 # So many narrow rows are sorted or grouped by one task without spilling.
 ROWS_PER_TASK = 1_000_000
+ROWS_PER_BLOCK = 100_000
 
 # The estimated number of rows of each heavy key, by the key's hash.
 HeavyKeys = Mapping[int, int]
@@ -77,6 +78,18 @@ def task_count(rows: DataFrame, size: int) -> int:
     return max(rows.sparkSession.sparkContext.defaultParallelism, -(-size // ROWS_PER_TASK))
 
 
+def by_block(rows: DataFrame, block: str, copies: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary blocks, partitioned by ``block``, and those of very large blocks.
+
+    Each row can then be made into ``copies`` rows that are grouped within their block with no
+    further shuffle. ``rows`` are read several times, so give a checkpoint.
+    """
+    sizes = heavy_keys(rows, [block])
+    large = is_heavy([block], {key: n for key, n in sizes.items() if n * copies > ROWS_PER_BLOCK})
+    tasks = task_count(rows, rows.count() * copies)
+    return rows.where(~large).repartition(tasks, block), rows.where(large)
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

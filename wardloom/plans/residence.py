@@ -27,7 +27,7 @@ AGE_BANDS = {"80+": 80, "65-79": 65, "40-64": 40, "18-39": 18, "0-17": 0}
 def latest_homes(population: Population, run_date: date) -> DataFrame:
     """Per reference key, the latest of its addresses valid on ``run_date``, and their number."""
     today = F.lit(run_date)
-    current = population.distinct_addresses.where(
+    current = population.addresses_by_patient.where(
         (address_use(F.col("type_adresse")) == "home")
         & today.between(F.coalesce("date_debut", today), F.coalesce("date_fin", today))
     )
