@@ -115,3 +115,9 @@ def test_patterns_are_counted_in_a_block_too_large_for_one_task(shuffling):
     rows = shuffling.range(80_010).selectExpr("id < 10 AS block", "id DIV 2 AS f")
     pairs = 80_000 * 79_999 // 2 + 45
     assert pattern_counts(rows, "block", ["f"]) == [pairs - 40_005, 40_005]
+
+
+def test_documents_through_chains_are_stored_gzipped(spark, movers_dir, tmp_path):
+    found = tuples(publication.consolidate_through_chains(spark, movers_dir, str(tmp_path)))
+    stored = unzipped_lines(tmp_path / "patients_fhir_ndjson")
+    assert stored == sorted(text for _, text in found) and len(stored) == len(KEYS) - 1
