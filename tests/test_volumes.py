@@ -121,3 +121,9 @@ def test_documents_through_chains_are_stored_gzipped(spark, movers_dir, tmp_path
     found = tuples(publication.consolidate_through_chains(spark, movers_dir, str(tmp_path)))
     stored = unzipped_lines(tmp_path / "patients_fhir_ndjson")
     assert stored == sorted(text for _, text in found) and len(stored) == len(KEYS) - 1
+
+
+def test_pruned_documents_are_stored_gzipped(spark, movers_dir, tmp_path):
+    found = tuples(api.export_pruned_resources(spark, movers_dir, str(tmp_path)))
+    stored = unzipped_lines(tmp_path / "patients_pruned_ndjson")
+    assert stored == sorted(text for _, text, _ in found) and len(stored) == len(KEYS) - 1
