@@ -11,6 +11,7 @@ from wardloom.jobs import EXTRACT_DATE, api, publication
 from wardloom.jobs.publication_sql import PATIENT_DOCUMENTS
 from wardloom.operators.agreement import pattern_counts
 from wardloom.operators.bloom import without_match
+from wardloom.operators.edit_distance import close_texts
 from wardloom.operators.minhash import BAND_WIDTH, band_count, similar_texts
 from wardloom.plans.population import Population
 from wardloom.sources.layouts import EXTRACT_COLUMNS
@@ -127,3 +128,20 @@ def test_pruned_documents_are_stored_gzipped(spark, movers_dir, tmp_path):
     found = tuples(api.export_pruned_resources(spark, movers_dir, str(tmp_path)))
     stored = unzipped_lines(tmp_path / "patients_pruned_ndjson")
     assert stored == sorted(text for _, text, _ in found) and len(stored) == len(KEYS) - 1
+
+
+def lone_texts_and_one_pair(spark, size: int, blocks: int):
+    lone = spark.range(size).selectExpr(f"id % {blocks} AS block", "md5(string(id)) AS text")
+    return lone.union(frame(spark, "block bigint, text string", [(0, "brunol"), (0, "brunols")]))
+
+
+def test_segments_that_meet_no_other_text_enter_no_shuffle(shuffling):
+    texts = lone_texts_and_one_pair(shuffling, 4000, blocks=100)
+    with shuffled(shuffling) as moved:
+        assert tuples(close_texts(texts, None, "block", "text", 2)) == [(0, "brunols", "brunol", 1)]
+    assert 0 < moved["rows"] < 5000
+
+
+def test_close_texts_are_found_in_a_block_too_large_for_one_task(shuffling):
+    texts = lone_texts_and_one_pair(shuffling, 15_000, blocks=1)
+    assert tuples(close_texts(texts, None, "block", "text", 2)) == [(0, "brunols", "brunol", 1)]

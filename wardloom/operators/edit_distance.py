@@ -12,11 +12,11 @@ Texts meet only through equal signatures, chosen so that no close pair can be mi
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardloom.operators.bloom import might_match
-from wardloom.operators.skew import HeavyKeys, heavy_keys, salted_join
+from wardloom.operators.skew import HeavyKeys, by_block, heavy_keys, salted_join
 from wardloom.sources.storage import checkpoint, checkpoint_counting
 
 CROWDED_SEGMENT_TEXTS = 256
@@ -39,12 +39,15 @@ def close_texts(
     read several times, so give checkpoints.
     """
     probes = left.select(block, text)
-    targets = (left if right is None else right).select(block, F.col(text).alias("other"))
-    # Within one table it is enough that the longer text of a pair looks for the shorter.
-    length_gaps = range(0 if right is None else -max_distance, max_distance + 1)
-    wanted = _segments(probes, max_distance, _placements(length_gaps, max_distance))
-    in_place = [(0, segment, 0) for segment in range(max_distance + 1)]
-    offered = _segments(targets, max_distance, in_place)
+    if right is None:
+        wanted = _shared_segments(probes, max_distance)
+        offered = wanted.where("in_place").withColumnRenamed(text, "other")
+    else:
+        length_gaps = range(-max_distance, max_distance + 1)
+        wanted = _segments(probes, max_distance, _placements(length_gaps, max_distance))
+        in_place = [(0, segment, 0) for segment in range(max_distance + 1)]
+        offered = _segments(right.select(block, F.col(text).alias("other")), max_distance, in_place)
+    wanted, offered = wanted.drop("in_place"), offered.drop("in_place")
 
     # The signature includes the block and comes first, so that sorting rarely looks any further.
     on = ["signature", block]
@@ -126,14 +129,33 @@ def _placements(length_gaps: Sequence[int], edits: int) -> list[tuple[int, int,
 
 
 def _segments(rows: DataFrame, edits: int, placements: Sequence[tuple[int, int, int]]) -> DataFrame:
-    """Each ``(block, text)`` with the ``signature`` of its segment at each placement."""
+    """Each ``(block, text)`` with the ``signature`` of its segment at each placement.
+
+    ``in_place`` marks the text's own segments, neither shifted nor cut for another length.
+    """
     block, text = rows.columns
     placed = rows.withColumn("_at", F.explode(F.lit([list(place) for place in placements])))
     gap, segment, shift = (F.col("_at")[index] for index in range(3))
     length = F.length(text) - gap
     start, end = ((length * cut / (edits + 1)).cast("int") for cut in (segment, segment + 1))
     piece = F.substr(F.col(text), start + shift + 1, end - start)
-    return placed.select(block, text, F.xxhash64(block, length, segment, piece).alias("signature"))
+    signature = F.xxhash64(block, length, segment, piece).alias("signature")
+    return placed.select(block, text, signature, ((gap == 0) & (shift == 0)).alias("in_place"))
+
+
+def _shared_segments(rows: DataFrame, edits: int) -> DataFrame:
+    """The `_segments` with which the texts of one table look for each other.
+
+    Nearly all of them meet no other text. In blocks that fit a task, those are dropped on the spot.
+    """
+    block, _ = rows.columns
+    # Within one table it is enough that the longer text of a pair looks for the shorter.
+    placements = _placements(range(edits + 1), edits)
+    ordinary, large = by_block(rows, block, len(placements))
+    equals = Window.partitionBy("signature", block)
+    meets = (F.count("*").over(equals) > 1) & F.max("in_place").over(equals)
+    shared = _segments(ordinary, edits, placements).withColumn("meets", meets).where("meets")
+    return checkpoint(shared.drop("meets")).union(_segments(large, edits, placements))
 
 
 def _deletions(rows: DataFrame, edits: int) -> DataFrame:

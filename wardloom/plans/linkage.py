@@ -16,7 +16,7 @@ from wardloom.functions.text import search_form, trimmed
 from wardloom.operators.agreement import Mixture, agreement_flags, fit_mixture, pattern_counts
 from wardloom.operators.pairs import distinct_pairs
 from wardloom.operators.reshape import clean_columns
-from wardloom.operators.skew import HeavyKeys, heavy_keys, salted_join
+from wardloom.operators.skew import HeavyKeys, heavy_keys, preselected, salted_join
 from wardloom.plans import residence
 from wardloom.plans.duplicates import PAIR, known_birth_date
 from wardloom.plans.places import PLACE, with_place
@@ -149,6 +149,7 @@ def pair_features(pairs: DataFrame, population: Population) -> DataFrame:
         compared = salted_join(compared, people.toDF(key, side), [key], heavy=heavy)
 
     addresses = population.addresses.select("ipp", "ligne_adresse", "ville")
+    addresses = preselected(addresses, mentions, ["ipp"])
     addresses = salted_join(addresses, mentioned, ["ipp"], "left_semi")
     sharing = _sharing_a_place(pairs, addresses, heavy).withColumn("place_shared", F.lit(True))
     evidence = {**_comparisons(F.col("a"), F.col("b")), "place_shared": F.col("place_shared")}
