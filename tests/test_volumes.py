@@ -9,10 +9,12 @@ from tests.helpers import assert_same_rows, frame, sql_table, tuples, write_tabl
 from tests.volumes import shuffled
 from wardloom.jobs import EXTRACT_DATE, api, publication
 from wardloom.jobs.publication_sql import PATIENT_DOCUMENTS
+from wardloom.operators import skew
 from wardloom.operators.agreement import pattern_counts
 from wardloom.operators.bloom import without_match
 from wardloom.operators.edit_distance import close_texts
 from wardloom.operators.minhash import BAND_WIDTH, band_count, similar_texts
+from wardloom.plans import rejects
 from wardloom.plans.population import Population
 from wardloom.sources.layouts import EXTRACT_COLUMNS
 from wardloom.streaming.store import BatchTable, Lookup, hashed
@@ -145,3 +147,14 @@ def test_segments_that_meet_no_other_text_enter_no_shuffle(shuffling):
 def test_close_texts_are_found_in_a_block_too_large_for_one_task(shuffling):
     texts = lone_texts_and_one_pair(shuffling, 15_000, blocks=1)
     assert tuples(close_texts(texts, None, "block", "text", 2)) == [(0, "brunols", "brunol", 1)]
+
+
+def test_more_rows_are_judged_for_the_ledger_by_more_tasks(shuffling, movers_dir, monkeypatch):
+    def as_if_larger(rows, size):
+        return skew.task_count(rows, size * (10_000 if rows.sparkSession is shuffling else 1))
+
+    monkeypatch.setattr(rejects, "task_count", as_if_larger)
+    with shuffled(shuffling) as moved:
+        ledger = rejects.full_ledger(Population.read(shuffling, movers_dir))
+    assert moved["tasks"] >= ADDRESS_COUNT * 10_000 / skew.ROWS_PER_TASK
+    assert_same_rows(ledger.drop("raw_values"), [("patients", KEYS[0], "retired_record")])

@@ -9,7 +9,7 @@ from wardloom.functions.dates import iso_day, parse_date
 from wardloom.functions.text import trimmed
 from wardloom.operators.bloom import might_match
 from wardloom.operators.reshape import stack
-from wardloom.operators.skew import salted_join
+from wardloom.operators.skew import salted_join, task_count, thinned
 from wardloom.plans import cleaning, identity
 from wardloom.plans.population import Population
 from wardloom.sources.layouts import ADDRESSES, ANSWERS, EXTRACT_COLUMNS, PATIENTS, REGISTRY, Tables
@@ -73,18 +73,24 @@ def _key_standing(population: Population, *more_keys: DataFrame) -> DataFrame:
     These are the registered keys and ``more_keys``; ``mapped`` is null for an unregistered one.
     """
     registered = cleaning.with_key(cleaning.keys(population.extracts[REGISTRY]))
-    published = population.patients.select("ipp", F.lit(True).alias("published"))
+    # The joins are stored, as under a union Spark would merge their partitions into very few.
+    published = checkpoint(population.patients.select("ipp", F.lit(True).alias("published")))
     routes = identity.routes(population.key_map)
     targets = published.toDF("ipp_ref", "reaches")
     heavy = identity.heavy_principals(population.extracts[REGISTRY])
+    mentions = stack(
+        [registered.withColumn("mapped", F.lit(False)), *(keys.toDF("ipp") for keys in more_keys)]
+    )
+    routed = checkpoint(salted_join(routes, targets, ["ipp_ref"], "left", heavy).drop("ipp_ref"))
     facts = [
-        registered.withColumn("mapped", F.lit(False)),
-        salted_join(routes, targets, ["ipp_ref"], "left", heavy).withColumn("mapped", F.lit(True)),
+        thinned(mentions, ["ipp"], lambda rows: rows.distinct()),
+        routed.withColumn("mapped", F.lit(True)),
         published,
-        *(keys.toDF("ipp") for keys in more_keys),
     ]
+    # Grouping before the shuffle would have each task hold all keys of its input, and merge few.
     return (
         stack(facts)
+        .repartition(task_count(mentions, mentions.count()), "ipp")
         .groupBy(F.col("ipp").alias("key"))
         .agg(
             F.bool_or("mapped").alias("mapped"),
