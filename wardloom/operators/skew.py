@@ -22,6 +22,8 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 # So many narrow rows are sorted or grouped by one task without spilling.
 ROWS_PER_TASK = 1_000_000
 ROWS_PER_BLOCK = 100_000
+# Compressed input takes ten to twenty times its size in memory, once it is sorted and joined.
+INPUT_BYTES_PER_TASK = 8 * 1024 * 1024
 
 # The estimated number of rows of each heavy key, by the key's hash.
 HeavyKeys = Mapping[int, int]
@@ -30,11 +32,15 @@ NO_HEAVY_KEYS: HeavyKeys = MappingProxyType({})
 _SALT = "_salt"
 
 
+def _input_sizes(rows: DataFrame) -> list[int]:
+    """The bytes of each input that ``rows`` are computed from."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size())]
+
+
 def _is_slight(rows: DataFrame) -> bool:
     """Whether all that ``rows`` are computed from is within the session's broadcast threshold."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return sum(_input_sizes(rows)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> HeavyKeys:
@@ -78,6 +84,43 @@ def task_count(rows: DataFrame, size: int) -> int:
     return max(rows.sparkSession.sparkContext.defaultParallelism, -(-size // ROWS_PER_TASK))
 
 
+def partition_count(*tables: DataFrame) -> int | None:
+    """The partitions in which ``tables`` are joined at `INPUT_BYTES_PER_TASK` each, or less.
+
+    None if Spark's own partitions are that small already. Input of unknown size does not count.
+    """
+    if not tables:
+        return None
+    spark = tables[0].sparkSession
+    unknown = spark._jconf.defaultSizeInBytes()
+    total = sum(size for table in tables for size in _input_sizes(table) if size < unknown)
+    needed = -(-total // INPUT_BYTES_PER_TASK)
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if needed <= min(usual, spark.sparkContext.defaultParallelism):
+        return None
+    # A join would not adopt fewer partitions than the session's, and would shuffle again.
+    return max(needed, usual)
+
+
+def in_partitions(rows: DataFrame, keys: Sequence[str], partitions: int | None) -> DataFrame:
+    """The ``rows`` in a `partition_count` of partitions by ``keys``; without one, as they are."""
+    return rows.repartition(partitions, *keys) if partitions else rows
+
+
+def gathered(
+    rows: DataFrame,
+    keys: Sequence[str],
+    partitions: int | None,
+    reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows.distinct(),
+) -> DataFrame:
+    """The ``rows``, `thinned` and `in_partitions`, for a grouping that merges few of them.
+
+    Otherwise Spark groups before the shuffle as well, where a task holds all that it reads. That
+    is a whole file if the file cannot be split.
+    """
+    return in_partitions(thinned(rows, keys, reduce), keys, partitions) if partitions else rows
+
+
 def by_block(rows: DataFrame, block: str, copies: int) -> tuple[DataFrame, DataFrame]:
     """The rows of ordinary blocks, partitioned by ``block``, and those of very large blocks.
 
@@ -96,29 +139,32 @@ def salted_join(
     on: Sequence[str],
     how: str = "inner",
     heavy: HeavyKeys | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """``rows.join(lookup, on, how)``, with the rows of each heavy key spread over many tasks.
 
     Only the ``lookup`` rows of heavy keys are replicated, in proportion to the key's weight. The
     key columns must have the same types on both sides. Without ``heavy``, the keys are looked for
-    in ``rows``, unless ``lookup`` is so small that Spark will not shuffle for the join.
+    in ``rows``, unless ``lookup`` is so small that Spark will not shuffle for the join. A join that
+    shuffles runs in ``partitions``, if a `partition_count` is given.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the replicated lookup rows")
     if heavy is None and not _is_slight(lookup):
         heavy = heavy_keys(rows, on)
     if not heavy:
-        return rows.join(lookup, list(on), how)
+        return rows.join(in_partitions(lookup, on, partitions), list(on), how)
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts, spread = _salt_count(on, heavy, partitions * SALTS_PER_PARTITION), is_heavy(on, heavy)
+    tasks = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts, spread = _salt_count(on, heavy, tasks * SALTS_PER_PARTITION), is_heavy(on, heavy)
     # Adding the partition number deals identical rows out evenly. Unlike a random salt, this one
     # does not depend on row order, so a task that is run again sends each row to the same place.
     salt = F.pmod(F.hash(*rows.columns).cast("long") + F.spark_partition_id(), salts)
     all_salts = F.sequence(F.lit(0), F.when(spread, salts - 1).otherwise(0))
+    salted = lookup.withColumn(_SALT, F.explode(all_salts.cast("array<long>")))
     return (
         rows.withColumn(_SALT, F.when(spread, salt).otherwise(0))
-        .join(lookup.withColumn(_SALT, F.explode(all_salts)), [*on, _SALT], how)
+        .join(in_partitions(salted, [*on, _SALT], partitions), [*on, _SALT], how)
         .drop(_SALT)
     )
 

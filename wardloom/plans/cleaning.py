@@ -11,6 +11,7 @@ from wardloom.functions.coded import given_names, key_status, objection, sex_cod
 from wardloom.functions.dates import parse_date
 from wardloom.functions.text import lower_label, match_key, title_case, trimmed, upper_name
 from wardloom.operators.reshape import Cleaners, clean_columns
+from wardloom.operators.skew import gathered
 from wardloom.operators.survivors import greatest_per_key
 
 PATIENT_CLEANERS: Cleaners = {
@@ -54,9 +55,14 @@ def patient_rows(raw: DataFrame) -> DataFrame:
     return clean_columns(raw, PATIENT_CLEANERS)
 
 
-def patient_records(raw: DataFrame) -> DataFrame:
+def _greatest_records(rows: DataFrame) -> DataFrame:
+    return greatest_per_key(rows, ["ipp"], PATIENT_FIELDS)
+
+
+def patient_records(raw: DataFrame, partitions: int | None = None) -> DataFrame:
     """One cleaned record per key. Of several, the greatest survives whole; fields never mix."""
-    return greatest_per_key(with_key(patient_rows(raw)), ["ipp"], PATIENT_FIELDS)
+    rows = with_key(patient_rows(raw))
+    return _greatest_records(gathered(rows, ["ipp"], partitions, _greatest_records))
 
 
 def registry_rows(raw: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardloom.codes import ACTIVE, RETIRED
 from wardloom.functions.conditions import first_that_applies
 from wardloom.operators.reshape import findings
-from wardloom.operators.skew import HeavyKeys, heavy_keys, salted_join
+from wardloom.operators.skew import HeavyKeys, gathered, heavy_keys, in_partitions, salted_join
 from wardloom.plans import cleaning
 
 ATTACHED = "attached"
@@ -50,14 +50,15 @@ def reference_key() -> Column:
     return F.when(is_active(), F.coalesce(principal, "ipp")).when(is_retired(), principal)
 
 
-def key_map(registry: DataFrame) -> DataFrame:
+def key_map(registry: DataFrame, partitions: int | None = None) -> DataFrame:
     """The distinct ``(ipp, ipp_ref, statut)`` of the usable rows of a raw registry.
 
     Contradictory rows of a key all stay, so a key can have several reference keys.
     """
     rows = cleaning.with_key(cleaning.registry_rows(registry))
     links = rows.select("ipp", reference_key().alias("ipp_ref"), "statut")
-    states = links.where(F.col("ipp_ref").isNotNull()).groupBy("ipp", "ipp_ref").agg(
+    usable = gathered(links.where(F.col("ipp_ref").isNotNull()), ["ipp", "ipp_ref"], partitions)
+    states = usable.groupBy("ipp", "ipp_ref").agg(
         F.bool_or(is_active()).alias(ACTIVE), F.bool_or(is_retired()).alias(RETIRED)
     )
     # Unlike with a plain distinct, no filter on the status can move below the shuffle. So all uses
@@ -65,9 +66,9 @@ def key_map(registry: DataFrame) -> DataFrame:
     return findings(states, ["ipp", "ipp_ref"], {s: F.col(s) for s in (ACTIVE, RETIRED)}, "statut")
 
 
-def registered_keys(registry: DataFrame) -> DataFrame:
+def registered_keys(registry: DataFrame, partitions: int | None = None) -> DataFrame:
     """The distinct keys of a raw registry, whatever their status."""
-    return cleaning.with_key(cleaning.keys(registry)).distinct()
+    return gathered(cleaning.with_key(cleaning.keys(registry)), ["ipp"], partitions).distinct()
 
 
 def heavy_principals(registry: DataFrame) -> HeavyKeys:
@@ -76,9 +77,9 @@ def heavy_principals(registry: DataFrame) -> HeavyKeys:
     return heavy_keys(named, ["ipp_principal"])
 
 
-def active_keys(links: DataFrame) -> DataFrame:
+def active_keys(links: DataFrame, partitions: int | None = None) -> DataFrame:
     """The distinct active keys of a key map."""
-    return links.where(is_active()).select("ipp").distinct()
+    return in_partitions(links.where(is_active()).select("ipp"), ["ipp"], partitions).distinct()
 
 
 def former_keys(links: DataFrame) -> DataFrame:

@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardloom.operators.reshape import with_computed
-from wardloom.operators.skew import NO_HEAVY_KEYS, HeavyKeys, salted_join, thinned
+from wardloom.operators.skew import (
+    NO_HEAVY_KEYS,
+    HeavyKeys,
+    gathered,
+    in_partitions,
+    partition_count,
+    salted_join,
+    thinned,
+)
 from wardloom.operators.survivors import greatest_per_key, nest
 from wardloom.plans import cleaning, identity
 from wardloom.sources.layouts import ADDRESSES, ANSWERS, PATIENTS, REGISTRY, Tables
@@ -25,6 +33,14 @@ ADDRESS_ORDER = (
 # The newest answer wins, readable or not. On one day, yes beats no and no beats unreadable.
 ANSWER_ORDER = ("date_recueil", "opposition")
 
+# The extract that each ready-made stage of a `Population` stands in for.
+_EXTRACTS = {
+    "records": PATIENTS,
+    "key_map": REGISTRY,
+    "addresses": ADDRESSES,
+    "own_answers": ANSWERS,
+}
+
 
 def latest_entries(addresses: DataFrame) -> DataFrame:
     """Of the cleaned address rows with one key and line, the one that starts last."""
@@ -46,7 +62,8 @@ class Population:
 
     A patient is *published* if their key is active and has a record. Stages are planned on
     first use, so a job reads only the extracts that it needs. Some stages can be given
-    ready-made, for instance a key map that follows merges to their end.
+    ready-made, for instance a key map that follows merges to their end. Rows are grouped by key
+    in so many ``partitions``, or else in as many as Spark chooses.
     """
 
     def __init__(
@@ -57,31 +74,41 @@ class Population:
         key_map: DataFrame | None = None,
         addresses: DataFrame | None = None,
         own_answers: DataFrame | None = None,
+        partitions: int | None = None,
     ):
         self.extracts = extracts
-        if records is not None:
-            self.records = records
-        if key_map is not None:
-            self.key_map = key_map
-        if addresses is not None:
-            self.addresses = addresses
-        if own_answers is not None:
-            self.own_answers = own_answers
+        self.partitions = partitions
+        stages = zip(_EXTRACTS, (records, key_map, addresses, own_answers), strict=True)
+        self._given = {stage: rows for stage, rows in stages if rows is not None}
+        vars(self).update(self._given)
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "Population":
         """The population of the extracts stored as Parquet tables in ``folder``."""
         return cls(TableFolder(spark, folder))
 
+    @cached_property
+    def partitioned(self) -> "Population":
+        """This population with ``partitions`` that suit the size of the extracts that it reads.
+
+        It serves the steps that use all four. A task then gets the same share however large they
+        are, and need not spill it to disk at each of its sorts.
+        """
+        raw = (self.extracts[name] for stage, name in _EXTRACTS.items() if stage not in self._given)
+        partitions = self.partitions or partition_count(*raw)
+        if partitions == self.partitions:
+            return self
+        return Population(self.extracts, partitions=partitions, **self._given)
+
     @cached_property
     def records(self) -> DataFrame:
         """One cleaned patient record per key, published or not."""
-        return cleaning.patient_records(self.extracts[PATIENTS])
+        return cleaning.patient_records(self.extracts[PATIENTS], self.partitions)
 
     @cached_property
     def key_map(self) -> DataFrame:
         """The distinct links ``(ipp, ipp_ref, statut)`` from keys to reference keys."""
-        return identity.key_map(self.extracts[REGISTRY])
+        return identity.key_map(self.extracts[REGISTRY], self.partitions)
 
     @cached_property
     def addresses(self) -> DataFrame:
@@ -96,7 +123,7 @@ class Population:
     @cached_property
     def own_answers(self) -> DataFrame:
         """The latest answer filed under each key itself, whatever the registry says."""
-        return latest_answers(self.answers)
+        return latest_answers(gathered(self.answers, ["ipp"], self.partitions, latest_answers))
 
     @cached_property
     def patients(self) -> DataFrame:
@@ -128,17 +155,20 @@ class Population:
         where they are. Only the rows of merged keys move again.
         """
         fields = ("ipp", *ADDRESS_ORDER)
-        routed = self.entered_addresses.join(identity.routes(self.key_map).hint("merge"), "ipp")
+        entered = self._by_key(self.entered_addresses)
+        routed = entered.join(identity.routes(self.key_map).hint("merge"), "ipp")
         # The filters stay above the join, so that both parts read the same shuffles.
         routed = with_computed(routed, "moves", F.col("ipp") != F.col("ipp_ref"))
         staying = routed.where(~F.col("moves")).select(*fields)
         moving = _latest_lines(routed.where("moves").withColumn("ipp", F.col("ipp_ref")))
-        return _latest_lines(staying.union(moving.select(*fields).repartition("ipp")))
+        moved = self._by_key(moving) if self.partitions else moving.repartition("ipp")
+        return _latest_lines(staying.union(moved.select(*fields)))
 
     @cached_property
     def standing_answers(self) -> DataFrame:
         """The latest answer of each reference key, across all keys merged into it."""
-        return latest_answers(identity.remap(self.own_answers, self.key_map, NO_HEAVY_KEYS))
+        remapped = identity.remap(self.own_answers, self.key_map, NO_HEAVY_KEYS)
+        return latest_answers(self._by_key(remapped))
 
     @cached_property
     def consolidated(self) -> DataFrame:
@@ -148,7 +178,7 @@ class Population:
         shuffle. Lists are built last, from distinct entries and for active keys only: a key with
         millions of rows costs no more memory than its document.
         """
-        return self.consolidated_with(self.addresses_by_patient)
+        return self.partitioned.consolidated_with(self.partitioned.addresses_by_patient)
 
     def consolidated_with(self, addresses: DataFrame, *more_fields: str) -> DataFrame:
         """`consolidated` from the `addresses_by_patient` with some further fields to keep."""
@@ -172,4 +202,7 @@ class Population:
         return salted_join(rows, self.patients.select("ipp"), ["ipp"], "left_semi", heavy)
 
     def _only_active(self, rows: DataFrame) -> DataFrame:
-        return rows.join(identity.active_keys(self.key_map), "ipp", "left_semi")
+        return rows.join(identity.active_keys(self.key_map, self.partitions), "ipp", "left_semi")
+
+    def _by_key(self, rows: DataFrame) -> DataFrame:
+        return in_partitions(rows, ["ipp"], self.partitions)

@@ -9,7 +9,7 @@ from wardloom.functions.dates import iso_day, parse_date
 from wardloom.functions.text import trimmed
 from wardloom.operators.bloom import might_match
 from wardloom.operators.reshape import stack
-from wardloom.operators.skew import salted_join, task_count, thinned
+from wardloom.operators.skew import partition_count, salted_join, task_count, thinned
 from wardloom.plans import cleaning, identity
 from wardloom.plans.population import Population
 from wardloom.sources.layouts import ADDRESSES, ANSWERS, EXTRACT_COLUMNS, PATIENTS, REGISTRY, Tables
@@ -28,9 +28,11 @@ def _screened(extracts: Tables) -> DataFrame:
         parse_date(F.col("date_modification")).alias("day"),
         F.when(identity.is_orphan(), codes.ORPHAN_KEY_REASON).alias("motif"),
     )
-    registered = identity.registered_keys(extracts[REGISTRY]).withColumn("registered", F.lit(True))
+    partitions = partition_count(extracts[REGISTRY], extracts[ANSWERS])
+    keys = identity.registered_keys(extracts[REGISTRY], partitions)
+    registered = keys.withColumn("registered", F.lit(True))
     dated = extracts[ANSWERS].select(trimmed(F.col("ipp")).alias("ipp"), "date_recueil")
-    answers = salted_join(dated, registered, ["ipp"], "left").select(
+    answers = salted_join(dated, registered, ["ipp"], "left", partitions=partitions).select(
         F.lit(ANSWERS).alias("source"),
         "ipp",
         parse_date(F.col("date_recueil")).alias("day"),

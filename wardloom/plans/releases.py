@@ -33,6 +33,7 @@ def candidates(
         )
         return F.when(address["status"] == places.REPAIRED, repair)
 
+    population = population.partitioned
     checked = places.with_checked_post_code(population.addresses_by_patient, street_list)
     patients = population.consolidated_with(checked, "status", "final_code").withColumns(
         {

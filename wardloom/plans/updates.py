@@ -64,13 +64,14 @@ def live_links(links: DataFrame) -> DataFrame:
 
 def updated_population(tables: Tables) -> Population:
     """The population of the extracts after all patient and registry messages."""
-    before = Population(tables)
+    before = Population(tables).partitioned
     records = winners(stack([as_initial(before.records), record_versions(tables[PATIENT_FEED])]))
     links = winners(stack([as_initial(before.key_map), link_versions(tables[REGISTRY_FEED])]))
     return Population(
         tables,
         records=records.drop(*VERSION),
         key_map=checkpoint(live_links(links).drop(*VERSION)),
+        partitions=before.partitions,
     )
 
 

@@ -175,7 +175,8 @@ class DocumentRefresh(FeedJob):
 
         def initial_documents() -> DataFrame:
             stores = (self.patients.table, self.key_map.table, self._addresses, self._answers)
-            return self._build(*(stored.unmerged(0) for stored in stores), dates[0])
+            loaded = (stored.unmerged(0) for stored in stores)
+            return self._build(*loaded, dates[0], extracted.partitioned.partitions)
 
         together(
             self.spark,
@@ -265,6 +266,7 @@ class DocumentRefresh(FeedJob):
         addresses: DataFrame,
         answers: DataFrame,
         run_date: date,
+        partitions: int | None = None,
     ) -> DataFrame:
         population = Population(
             self._extracts,
@@ -272,6 +274,7 @@ class DocumentRefresh(FeedJob):
             key_map=links.drop(*updates.VERSION),
             addresses=addresses,
             own_answers=answers,
+            partitions=partitions,
         )
         table = documents.patient_table(population.consolidated, run_date, self._uris)
         return documents.as_json(table)
