@@ -9,6 +9,7 @@ from tests.conftest import without_broadcasts
 from tests.helpers import JOBS, STATEMENTS, assert_same_rows, sql_table, tuples, write_tables
 from tests.volumes import shuffled
 from wardloom.operators import skew
+from wardloom.plans import rejects
 from wardloom.plans.population import Population
 from wardloom.sources.tables import TableFolder
 
@@ -46,12 +47,27 @@ def test_large_extracts_are_consolidated_in_small_shares_with_one_shuffle(narrow
     assert moved["rows"] < 1.5 * sum(shares)
 
 
+def test_the_keys_of_large_extracts_are_judged_in_small_shares(narrow, tmp_path):
+    keys, chance = [str(number) for number in range(6000)], random.Random(2)
+    folder = write_tables(
+        tmp_path,
+        patients=[(key, chance.randbytes(6000).hex()) for key in keys],
+        identifiants_ipp=[(keys[0], "DEPRECIE", keys[1]), *((key, "ACTIF") for key in keys[1:])],
+    )
+    with shuffled(narrow) as moved:
+        ledger = rejects.full_ledger(Population(TableFolder(narrow, folder, spread=False)))
+    assert 0 < moved["share"] < 0.75 * len(keys)
+    assert_same_rows(ledger.drop("raw_values"), [("patients", keys[0], "retired_record")])
+
+
 @pytest.mark.parametrize(
     ("name", "folder"),
     [
         ("consolidate_patients", "awkward_dir"),
         ("consolidate_patients", "skewed_dir"),
         ("export_reject_ledger", "skewed_dir"),
+        ("full_reject_ledger", "skewed_dir"),
+        ("row_accounting", "awkward_dir"),
         ("release_valid_resources", "awkward_dir"),
         ("export_changed_resources", "awkward_dir"),
     ],

@@ -8,7 +8,10 @@ from contextlib import contextmanager
 
 @contextmanager
 def shuffled(spark) -> Iterator[Counter]:
-    """After the block: the ``rows`` and ``bytes`` that it shuffled, and the most ``tasks``."""
+    """After the block: the ``rows`` and ``bytes`` that it shuffled, and the most ``tasks``.
+
+    ``share`` is the most rows per task, on average, that any stage read from shuffles.
+    """
     context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -24,3 +27,4 @@ def shuffled(spark) -> Iterator[Counter]:
             stage = store.lastStageAttempt(number)
             totals.update(rows=stage.shuffleWriteRecords(), bytes=stage.shuffleWriteBytes())
             totals["tasks"] = max(totals["tasks"], known.numTasks)
+            totals["share"] = max(totals["share"], stage.shuffleReadRecords() // known.numTasks)

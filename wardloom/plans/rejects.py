@@ -74,6 +74,7 @@ def _key_standing(population: Population, *more_keys: DataFrame) -> DataFrame:
 
     These are the registered keys and ``more_keys``; ``mapped`` is null for an unregistered one.
     """
+    population = population.partitioned
     registered = cleaning.with_key(cleaning.keys(population.extracts[REGISTRY]))
     # The joins are stored, as under a union Spark would merge their partitions into very few.
     published = checkpoint(population.patients.select("ipp", F.lit(True).alias("published")))
@@ -83,16 +84,18 @@ def _key_standing(population: Population, *more_keys: DataFrame) -> DataFrame:
     mentions = stack(
         [registered.withColumn("mapped", F.lit(False)), *(keys.toDF("ipp") for keys in more_keys)]
     )
-    routed = checkpoint(salted_join(routes, targets, ["ipp_ref"], "left", heavy).drop("ipp_ref"))
+    joined = salted_join(routes, targets, ["ipp_ref"], "left", heavy, population.partitions)
+    routed = checkpoint(joined.drop("ipp_ref"))
     facts = [
         thinned(mentions, ["ipp"], lambda rows: rows.distinct()),
         routed.withColumn("mapped", F.lit(True)),
         published,
     ]
+    tasks = max(task_count(mentions, mentions.count()), population.partitions or 0)
     # Grouping before the shuffle would have each task hold all keys of its input, and merge few.
     return (
         stack(facts)
-        .repartition(task_count(mentions, mentions.count()), "ipp")
+        .repartition(tasks, "ipp")
         .groupBy(F.col("ipp").alias("key"))
         .agg(
             F.bool_or("mapped").alias("mapped"),
